@@ -5,9 +5,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Products are scored this many at a time; between steps, the persons who are done drop out.
-STEP = 128
+STEP = 64
 
-RESULT = pa.schema({"person": pa.string(), "rank": pa.int32(), "product_id": pa.string(), "score": pa.float64()})
+ENTRY = pa.struct({"product_id": pa.string(), "score": pa.float64()})
+RESULT = pa.schema({"person": pa.string(), "norm": pa.float64(), "best": pa.list_(ENTRY)})
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -15,27 +16,30 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 
 def best_in_block(persons: pa.Table, products: pa.Table, length: int) -> pa.Table:
-    """Each person's ``length`` best products of the block that beat their ``floor`` and are not ``owned``."""
+    """Each person with the ``length`` ``best`` products of the block that beat their ``floor`` and are not ``owned``."""
     if not persons.num_rows or not products.num_rows:
         return RESULT.empty_table()
     products = products.sort_by([("norm", "descending"), ("product_id", "ascending")])
+    product_ids, owned = products["product_id"].combine_chunks(), persons["owned"].combine_chunks()
     tastes, traits = _matrix(persons), _matrix(products)
     person_norms, product_norms = persons["norm"].to_numpy(), products["norm"].to_numpy()
-    owned = persons["owned"].combine_chunks()
     owners = pc.list_parent_indices(owned).to_numpy()
-    owned_slots = pc.index_in(pc.list_flatten(owned), products["product_id"].combine_chunks()).to_numpy()
+    owned_steps, owned_columns = np.divmod(pc.index_in(pc.list_flatten(owned), product_ids).to_numpy(), STEP)
 
-    best = np.repeat(persons["floor"].to_numpy()[:, None], length, axis=1)
+    floors = persons["floor"].to_numpy()[:, None]
+    best = np.repeat(floors, length, axis=1)
     slots = np.full(best.shape, -1)
-    for start in range(0, products.num_rows, STEP):
+    for step, start in enumerate(range(0, products.num_rows, STEP)):
         can_improve = person_norms * product_norms[start] > best[:, 0]
         active = np.flatnonzero(can_improve)
         if not len(active):
             break
         scores = tastes[active] @ traits[start : start + STEP].T
-        barred = can_improve[owners] & (owned_slots // STEP == start // STEP)
-        scores[np.searchsorted(active, owners[barred]), owned_slots[barred] - start] = -np.inf
-        merged = np.hstack([best[active], scores])
+        barred = can_improve[owners] & (owned_steps == step)
+        scores[np.searchsorted(active, owners[barred]), owned_columns[barred]] = -np.inf
+        improves = scores.max(axis=1) > best[active, 0]
+        active = active[improves]
+        merged = np.hstack([best[active], scores[improves]])
         # Partitioning leaves the lowest of the kept scores in the first column.
         kept = np.argpartition(merged, -length, axis=1)[:, -length:]
         earlier_slots = np.take_along_axis(slots[active], np.minimum(kept, length - 1), axis=1)
@@ -44,6 +48,7 @@ def best_in_block(persons: pa.Table, products: pa.Table, length: int) -> pa.Tabl
 
     order = np.lexsort((slots, -best))
     best, slots = np.take_along_axis(best, order, axis=1), np.take_along_axis(slots, order, axis=1)
-    rows, places = np.nonzero(best > persons["floor"].to_numpy()[:, None])
-    found = [persons["person"].take(rows), places + 1, products["product_id"].take(slots[rows, places])]
-    return pa.table([*found, best[rows, places]], schema=RESULT)
+    is_found = best > floors
+    entries = pa.StructArray.from_arrays([product_ids.take(slots[is_found]), best[is_found]], fields=list(ENTRY))
+    lists = pa.ListArray.from_arrays(np.append(0, is_found.sum(axis=1).cumsum()), entries)
+    return pa.table([persons["person"], persons["norm"], lists], schema=RESULT)

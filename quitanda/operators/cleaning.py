@@ -67,11 +67,18 @@ def priced_lines(items: DataFrame) -> DataFrame:
 
 
 def line_totals(lines: DataFrame, *keys: str) -> DataFrame:
-    """Typed lines reduced to ``items``, ``revenue_cents`` and the ``valued_items`` that have a revenue."""
+    """Typed lines reduced to their number of ``items`` and their summed amounts.
+
+    ``priced_items`` and ``valued_items`` count the lines that have a price and a revenue. ``worth_cents``
+    is the revenue with negative and unreadable lines taken as nothing.
+    """
     return lines.groupBy(*keys).agg(
-        F.count("*").alias("items"),
-        F.count("revenue_cents").alias("valued_items"),
-        F.sum("revenue_cents").alias("revenue_cents"),
+        F.expr("count(*) AS items"),
+        F.expr("count(price_cents) AS priced_items"),
+        F.expr("sum(price_cents) AS price_cents"),
+        F.expr("count(revenue_cents) AS valued_items"),
+        F.expr("sum(revenue_cents) AS revenue_cents"),
+        F.expr("sum(greatest(revenue_cents, 0)) AS worth_cents"),
     )
 
 

@@ -34,3 +34,10 @@ def profiles(lines: DataFrame, categories: DataFrame) -> DataFrame:
         money("coalesce(sum(revenue_cents), 0)").alias("total_spend"),
     )
     return per_person.selectExpr("*", "products >= 2 AS at_least_two", "products >= 3 AS at_least_three")
+
+
+def without_sales(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """The persons who have none of the sales per order, under any of their customer ids."""
+    buying = sales.selectExpr("customer_id", "true AS has_bought").distinct()
+    per_person = customers.join(buying, "customer_id", "left").groupBy(PERSON)
+    return per_person.agg(F.count("has_bought").alias("orders")).where("orders = 0").select(PERSON)

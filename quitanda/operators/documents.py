@@ -10,20 +10,12 @@ from quitanda.functions.arithmetic import ratio
 from quitanda.operators.customers import PERSON
 from quitanda.operators.ranking import highest, top_ranked
 from quitanda.operators.relational import listed, stack
-from quitanda.operators.shelves import Lists
-
-
-def nested(lists: Lists, model: str, generated_at: datetime) -> DataFrame:
-    """One model's documents. A person for whom nothing is left gets an empty list."""
-    fields = [column for column in lists.entries.columns if column not in lists.owners.columns]
-    entries = lists.entries.select(*lists.owners.columns, F.struct(*fields).alias("entry"))
-    gathered = (
-        stack([entries, lists.owners])
-        .where(f"model = '{model}'")
-        .groupBy(PERSON)
-        .agg(F.lit(model).alias("model"), F.sort_array(F.collect_list("entry")).alias("recommendations"))
-    )
-    return gathered.withColumns({"n_recommendations": F.size("recommendations"), "generated_at": F.lit(generated_at)})
+
+
+def of_model(lists: DataFrame, model: str, generated_at: datetime) -> DataFrame:
+    """One model's lists as documents, with their length and the time of the run."""
+    stamps = {"n_recommendations": F.size("recommendations"), "generated_at": F.lit(generated_at)}
+    return lists.where(F.col("model") == model).withColumns(stamps)
 
 
 def nested_by_score(flat: DataFrame, model: str, generated_at: datetime) -> DataFrame:
@@ -36,9 +28,9 @@ def nested_by_score(flat: DataFrame, model: str, generated_at: datetime) -> Data
     )
 
 
-def flattened(documents: DataFrame) -> Lists:
-    """The lists that documents hold."""
-    return Lists(documents.select(PERSON, "model"), documents.select(PERSON, "model", F.inline("recommendations")))
+def entries_of(lists: DataFrame) -> DataFrame:
+    """One row per entry of lists or documents."""
+    return lists.select(PERSON, F.inline("recommendations"))
 
 
 def most_recommended(entries: DataFrame, count: int) -> DataFrame:
@@ -61,14 +53,14 @@ def most_recommended_above(entries: DataFrame, threshold: float, count: int) ->
     return ranked.select("rank", "product_id", "customers", "avg_score")
 
 
-def list_statistics(lists: Lists, models: Sequence[str]) -> DataFrame:
+def list_statistics(lists: DataFrame, models: Sequence[str]) -> DataFrame:
     """The number of lists, their entries and their mean length for each model."""
-    owners = lists.owners.selectExpr("model", "true AS is_owner")
-    counted = stack([listed(owners.sparkSession, "model", models), owners, lists.entries.select("model", "rank")])
-    return counted.groupBy("model").agg(
-        F.count("is_owner").alias("customers"),
-        F.count("rank").alias("total_recommendations"),
-        ratio("count(rank)", "count(is_owner)", 2).alias("avg_recommendations"),
+    lengths = lists.selectExpr("model", "size(recommendations) AS length")
+    per_model = stack([listed(lists.sparkSession, "model", models), lengths]).groupBy("model")
+    return per_model.agg(
+        F.count("length").alias("customers"),
+        F.expr("coalesce(sum(length), 0) AS total_recommendations"),
+        ratio("sum(length)", "count(length)", 2).alias("avg_recommendations"),
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quitanda.functions import block_search
 from quitanda.operators.ranking import highest, number_rows, top_per_group
 from quitanda.operators.relational import lookup
-from quitanda.sources.scratch import materialise
+from quitanda.sources.scratch import materialise, materialise_measured
 
 # The search step travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(block_search)
@@ -27,7 +27,7 @@ BLOCK_PRODUCTS = 16_384
 # The persons who need a further block are split into groups of about this size.
 GROUP_PERSONS = 20_000
 
-_RESULT = "person STRING, rank INT, product_id STRING, score DOUBLE"
+_RESULT = "person STRING, norm DOUBLE, best ARRAY<STRUCT<product_id: STRING, score: DOUBLE>>"
 _NORM = "sqrt(aggregate(factors, 0D, (total, factor) -> total + double(factor) * factor)) AS norm"
 _NO_FLOOR = "double('-Infinity')"
 
@@ -45,19 +45,25 @@ def best_products(
     leaders = first_block.toArrow()
     found = _search_first_block(persons, lookup(owned, first_block, "product_id", "left_semi"), leaders, length)
     if leaders.num_rows < block_products:
-        return found
-
-    found = materialise(found)
-    floors = found.where(f"rank = {length}").selectExpr("person", "score AS floor")
-    floored = persons.join(floors, "person", "left").withColumn("floor", F.expr(f"coalesce(floor, {_NO_FLOOR})"))
-    unfinished = materialise(floored.where(F.col("norm") * leaders["norm"][-1].as_py() > F.col("floor")))
-    if unfinished.isEmpty():
-        return found
+        return _entries(found)
+
+    floored = found.selectExpr("*", f"coalesce(get(best, {length - 1}).score, {_NO_FLOOR}) AS floor")
+    is_open = F.col("norm") * leaders["norm"][-1].as_py() > F.col("floor")
+    found, seen = materialise_measured(floored.withColumn("is_open", is_open), open_lists="count_if(is_open)")
+    if not seen["open_lists"]:
+        return _entries(found)
+
+    unfinished = found.where("is_open")
+    searchers = materialise(persons.join(unfinished.select("person", "floor"), "person"))
     others = products.join(first_block.select("product_id"), "product_id", "left_anti")
-    further = _search_further_blocks(unfinished, owned, others, length, block_products)
-    contenders = found.join(unfinished, "person", "left_semi").unionByName(further).drop("rank")
-    merged = top_per_group(contenders, ["person"], highest("score", "product_id"), length)
-    return found.join(unfinished, "person", "left_anti").unionByName(merged)
+    further = _search_further_blocks(searchers, owned, others, length, block_products)
+    merged = top_per_group(_entries(unfinished).union(_entries(further)), ["person"], highest("score", "product_id"), length)
+    return _entries(found.where("NOT is_open")).unionByName(merged)
+
+
+def _entries(found: DataFrame) -> DataFrame:
+    placed = found.selectExpr("person", "posexplode(best) AS (place, entry)")
+    return placed.selectExpr("person", "place + 1 AS rank", "entry.*")
 
 
 def _search_first_block(persons: DataFrame, owned: DataFrame, leaders: pa.Table, length: int) -> DataFrame:

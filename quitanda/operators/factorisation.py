@@ -5,7 +5,7 @@ from math import ceil
 from typing import Self
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.functions.arithmetic import money, ratio
@@ -14,7 +14,7 @@ from quitanda.operators.customers import PERSON
 from quitanda.operators.ranking import with_dense_ids
 from quitanda.operators.relational import listed, lookup, stack
 from quitanda.settings import FactorSettings
-from quitanda.sources.scratch import enable_checkpoints, materialise
+from quitanda.sources.scratch import enable_checkpoints, materialise_measured
 
 # Below this many ratings per block, a further task costs more than it saves.
 MIN_BLOCK_RATINGS = 8_000
@@ -22,16 +22,16 @@ MIN_BLOCK_RATINGS = 8_000
 _BOTH_IDS = f"stack(2, 'person', {PERSON}, 'product', product_id) AS (kind, source_id)"
 
 
-def interactions(lines: DataFrame) -> DataFrame:
-    """One row per person and product, from the lines that have both and a readable price.
+def interactions(purchases: DataFrame) -> DataFrame:
+    """One row per known person and product, from their ``priced_items`` and the ``price_cents`` of those.
 
-    The ``rating`` grows with the logarithm of the purchases, and by 1 for each 100 spent, up to 5.
+    The ``rating`` grows with the logarithm of the items bought, and by 1 for each 100 spent, up to 5.
     """
-    per_pair = lines.where(f"price_cents IS NOT NULL AND {PERSON} IS NOT NULL").groupBy(PERSON, "product_id")
+    per_pair = purchases.where(f"priced_items > 0 AND {PERSON} IS NOT NULL").groupBy(PERSON, "product_id")
     return per_pair.agg(
-        F.count("*").alias("purchases"),
+        F.sum("priced_items").alias("purchases"),
         money("sum(price_cents)").alias("total_spend"),
-        F.expr("(rint(10000 * log1p(count(*))) + least(sum(price_cents), 50000)) / 10000 AS rating"),
+        F.expr("(rint(10000 * log1p(sum(priced_items))) + least(sum(price_cents), 50000)) / 10000 AS rating"),
     )
 
 
@@ -62,6 +62,38 @@ def matrix_statistics(scopes: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _encoded(ratings: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ratings under the integer ``user`` and ``item`` of their shards."""
+
+    def numbers(kind: str, column: str) -> DataFrame:
+        of_kind = ids.where(f"kind = '{kind}'")
+        return of_kind.selectExpr(f"source_id AS {column}", f"dense_id AS {kind}", f"shards AS {kind}_shards")
+
+    with_persons = lookup(ratings, numbers("person", PERSON), PERSON)
+    return lookup(with_persons, numbers("product", "product_id"), "product_id").selectExpr(
+        "person + pmod(hash(product_id), person_shards) AS user",
+        f"product + pmod(hash({PERSON}), product_shards) AS item",
+        "rating",
+    )
+
+
+def _solve(encoded: DataFrame, total: int, settings: FactorSettings) -> DataFrame:
+    """The ``factors`` of each ``kind`` and integer ``id``, from ``total`` encoded ratings."""
+    spark = encoded.sparkSession
+    enable_checkpoints(spark)
+    useful_tasks = min(spark.sparkContext.defaultParallelism, ceil(total / MIN_BLOCK_RATINGS))
+    solver = ALS(
+        rank=settings.factors,
+        maxIter=settings.iterations,
+        regParam=settings.regularisation,
+        nonnegative=True,
+        seed=settings.seed,
+    )
+    solved = solver.setNumBlocks(max(useful_tasks, ceil(total / settings.block_ratings))).fit(encoded)
+    sides = {"person": solved.userFactors, "product": solved.itemFactors}
+    return stack(side.selectExpr(f"'{kind}' AS kind", "id", "features AS factors") for kind, side in sides.items())
+
+
 @dataclass(frozen=True)
 class FactorModel:
     """One row per person and product: ``kind``, ``source_id``, ``dense_id``, ``ratings`` and ``factors``."""
@@ -76,49 +108,20 @@ class FactorModel:
         a wholesale buyer or a runaway bestseller, is therefore fitted as several equal random shards, whose
         factors are averaged afterwards. No rating is left out.
         """
-        seen = Observation()
         sharded = rated_ids(ratings).selectExpr("*", f"int(ceil(ratings / {settings.block_ratings})) AS shards")
         numbered = with_dense_ids(sharded, span="shards")
-        ids = materialise(numbered.observe(seen, F.expr("sum(ratings) div 2 AS ratings")))
-        total = seen.get["ratings"]
-        if not total:
-            return cls(ids.selectExpr("kind", "source_id", "dense_id", "ratings", "array(0F) AS factors"))
-
-        def numbers(kind: str, column: str) -> DataFrame:
-            of_kind = ids.where(f"kind = '{kind}'")
-            return of_kind.selectExpr(f"source_id AS {column}", f"dense_id AS {kind}", f"shards AS {kind}_shards")
-
-        with_persons = lookup(ratings, numbers("person", PERSON), PERSON)
-        encoded = lookup(with_persons, numbers("product", "product_id"), "product_id").selectExpr(
-            "person + pmod(hash(product_id), person_shards) AS user",
-            f"product + pmod(hash({PERSON}), product_shards) AS item",
-            "rating",
-        )
-        spark = ratings.sparkSession
-        enable_checkpoints(spark)
-        useful_tasks = min(spark.sparkContext.defaultParallelism, ceil(total / MIN_BLOCK_RATINGS))
-        solver = ALS(
-            rank=settings.factors,
-            maxIter=settings.iterations,
-            regParam=settings.regularisation,
-            nonnegative=True,
-            seed=settings.seed,
-        )
-        solved = solver.setNumBlocks(max(useful_tasks, ceil(total / settings.block_ratings))).fit(encoded)
-
-        shard_factors = stack(
-            [
-                solved.userFactors.selectExpr("'person' AS kind", "id", "features"),
-                solved.itemFactors.selectExpr("'product' AS kind", "id", "features"),
-            ]
-        )
-        mean = ", ".join(f"float(avg(features[{factor}]))" for factor in range(settings.factors))
-        return cls(
-            ids.selectExpr("*", "explode(sequence(dense_id, dense_id + shards - 1)) AS id")
-            .join(shard_factors, ["kind", "id"])
-            .groupBy("kind", "source_id", "dense_id", "ratings")
-            .agg(F.expr(f"array({mean}) AS factors"))
-        )
+        ids, seen = materialise_measured(numbered, ratings="sum(ratings) div 2", most_shards="max(shards)")
+        columns = ["kind", "source_id", "dense_id", "ratings"]
+        if not seen["ratings"]:
+            return cls(ids.selectExpr(*columns, "array(0F) AS factors"))
+
+        solved = _solve(_encoded(ratings, ids), seen["ratings"], settings)
+        shards = ids.selectExpr("*", "explode(sequence(dense_id, dense_id + shards - 1)) AS id")
+        fitted = shards.join(solved, ["kind", "id"]).select(*columns, "factors")
+        if seen["most_shards"] == 1:
+            return cls(fitted)
+        means = ", ".join(f"float(avg(factors[{factor}]))" for factor in range(settings.factors))
+        return cls(fitted.groupBy(*columns).agg(F.expr(f"array({means}) AS factors")))
 
     def vectors(self, kind: str, id_column: str, factor_column: str = "factors") -> DataFrame:
         """The factors of all persons or of all products."""

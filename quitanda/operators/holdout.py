@@ -4,25 +4,29 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.functions.arithmetic import nearest, ratio
 from quitanda.operators.customers import PERSON
 from quitanda.operators.relational import listed, lookup, side_by_side, stack
-from quitanda.operators.shelves import Lists
 from quitanda.settings import RecommenderSettings
 from quitanda.sources.scratch import materialise
 
 HELD_OUT = "held_out_product"
 
 
+def _marked_by(lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The reviews, where ``is_marked`` is not null for those of an order with one of the lines."""
+    return lookup(reviews, lines.selectExpr("order_id", "true AS is_marked").distinct(), "order_id", "left")
+
+
 @dataclass(frozen=True)
 class LeaveOneOut:
-    """Lines in which each repeat buyer has one product held out.
+    """Lines, or their totals per purchase, in which each repeat buyer has one product held out.
 
-    Every line carries its person's ``held_out_product`` and number of other, ``visible_products``. Both are
-    null for persons with too few products and for unknown ones.
+    Every row carries its person's ``held_out_product`` and number of other, ``visible_products``. Both are
+    null for persons with too few products and for rows without a person.
     """
 
     lines: DataFrame
@@ -59,14 +63,23 @@ class LeaveOneOut:
         """Reviews, or figures per order, that cannot speak of a held-out purchase."""
         return lookup(rows, self.removed_lines.select("order_id").distinct(), "order_id", "left_anti")
 
+    def training_evidence(self) -> DataFrame:
+        """For a split of reviewed purchases: the training sales, and the opinions of the untouched orders."""
+        training = self.training_lines
+        opinions = self.without_removed_orders(training.where("opinion IS NOT NULL"))
+        return stack([training.where("is_sold").drop("opinion"), opinions.drop("is_sold")])
+
     def sizes(self, reviews: DataFrame) -> DataFrame:
-        """One row: the lines and reviews on either side."""
+        """For a split of reviewed purchases, one row: the delivered lines and the reviews on either side."""
         return side_by_side(
-            self.training_lines.selectExpr("count(*) AS training_lines"),
-            self.removed_lines.selectExpr("count(*) AS removed_lines"),
-            self.without_removed_orders(reviews).selectExpr("count(*) AS training_reviews"),
-            reviews.selectExpr("count(*) AS reviews"),
-        ).selectExpr("* EXCEPT (reviews)", "reviews - training_reviews AS removed_reviews")
+            self.lines.where("is_sold").selectExpr(
+                f"coalesce(sum(items) FILTER (WHERE product_id IS DISTINCT FROM {HELD_OUT}), 0) AS training_lines",
+                f"coalesce(sum(items) FILTER (WHERE product_id = {HELD_OUT}), 0) AS removed_lines",
+            ),
+            _marked_by(self.removed_lines, reviews).selectExpr(
+                "count_if(is_marked IS NULL) AS training_reviews", "count(is_marked) AS removed_reviews"
+            ),
+        )
 
     def summary(self, reviews: DataFrame) -> DataFrame:
         """One row per evaluated person: the held-out product, and the lines and reviews removed with it."""
@@ -99,9 +112,8 @@ def leakage_audit(
         "coalesce(sum(leaked), 0) AS leaked_pairs",
         "count_if(removed > 0 AND kept = 0) AS persons_without_history",
     )
-    tainted = removed_lines.selectExpr("order_id", "true AS is_tainted").distinct()
-    review_counts = lookup(training_reviews, tainted, "order_id", "left").selectExpr(
-        "count(*) AS training_reviews", "count(is_tainted) AS leaked_reviews"
+    review_counts = _marked_by(removed_lines, training_reviews).selectExpr(
+        "count(*) AS training_reviews", "count(is_marked) AS leaked_reviews"
     )
     return side_by_side(line_counts, review_counts, reviews.selectExpr("count(*) AS all_reviews")).selectExpr(
         "eligible_customers",
@@ -115,24 +127,19 @@ def leakage_audit(
     )
 
 
-def _hits(lists: Lists) -> DataFrame:
-    return lists.entries.where(f"product_id = {HELD_OUT}").selectExpr(PERSON, "model", "rank AS hit_rank")
-
-
-def hit_ranks(lists: Lists) -> DataFrame:
+def hit_ranks(lists: DataFrame) -> DataFrame:
     """For lists built from a visible history: where each held-out product is listed, or null if it is not."""
-    ranked = lists.owners.join(_hits(lists), [PERSON, "model"], "left")
-    return ranked.selectExpr(PERSON, "model", f"{HELD_OUT} AS product_id", "hit_rank")
+    hit_rank = f"nullif(int(array_position(recommendations.product_id, {HELD_OUT})), 0) AS hit_rank"
+    return lists.selectExpr(PERSON, "model", f"{HELD_OUT} AS product_id", hit_rank)
 
 
-def hit_rates(lists: Lists, models: Sequence[str]) -> DataFrame:
+def hit_rates(lists: DataFrame, models: Sequence[str]) -> DataFrame:
     """For lists built from a visible history: persons, hits and hit rate of each model."""
-    tried = lists.owners.selectExpr("model", "true AS is_tried")
-    counted = stack([listed(tried.sparkSession, "model", models), tried, _hits(lists)]).groupBy("model")
-    return counted.agg(
-        F.count("is_tried").alias("eligible_customers"),
+    trials = stack([listed(lists.sparkSession, "model", models), hit_ranks(lists)])
+    return trials.groupBy("model").agg(
+        F.count(PERSON).alias("eligible_customers"),
         F.count("hit_rank").alias("hits"),
-        ratio("count(hit_rank)", "count(is_tried)", 4).alias("hit_rate"),
+        ratio("count(hit_rank)", f"count({PERSON})", 4).alias("hit_rate"),
     )
 
 
@@ -167,26 +174,34 @@ def comparison(rates: DataFrame, baseline: str, challenger: str) -> DataFrame:
     return both.withColumns({"gain_points": F.expr(f"CAST({points} AS DOUBLE)"), "gain_pct": relative})
 
 
-def first_time_purchases(training: DataFrame, test: DataFrame) -> DataFrame:
-    """The distinct pairs of person and product in the test lines that are not in the training lines."""
-    pair = [PERSON, "product_id"]
-    pairs = stack([training.selectExpr(*pair, "true AS is_known"), test.select(*pair)]).where(f"{PERSON} IS NOT NULL")
-    return pairs.groupBy(*pair).agg(F.count("is_known").alias("known")).where("known = 0").drop("known")
+def time_split_pairs(purchases: DataFrame, is_training: Column) -> DataFrame:
+    """What the persons bought who, in the test period, bought a product that was new to them.
+
+    There is one row per person and product, and ``is_target`` marks those new products. The person's
+    ``segment`` is ``known`` if they have a training purchase, else ``new``. Purchases for which
+    ``is_training`` is null belong to neither period.
+    """
+    dated = purchases.where(f"{PERSON} IS NOT NULL").where(is_training.isNotNull())
+    pairs = materialise(dated.groupBy(PERSON, "product_id", "category").agg(F.every(~is_training).alias("is_target")))
+    persons = pairs.groupBy(PERSON).agg(
+        F.expr("any(is_target) AS is_tested"), F.expr("if(every(is_target), 'new', 'known') AS segment")
+    )
+    return materialise(lookup(pairs, persons.where("is_tested").drop("is_tested"), PERSON))
 
 
-def segmented_history(training: DataFrame, targets: DataFrame) -> DataFrame:
-    """The training purchases of the persons with targets. Those without any form the ``segment`` ``new``."""
-    persons = targets.select(PERSON).distinct()
-    known = lookup(training, persons, PERSON).selectExpr(PERSON, "'known' AS segment", "product_id", "category")
-    new = persons.join(training.select(PERSON).distinct(), PERSON, "left_anti").selectExpr(PERSON, "'new' AS segment")
-    return stack([known, new])
+def segmented_history(pairs: DataFrame) -> DataFrame:
+    """The training side of ``time_split_pairs``. New persons stay in it, without product or category."""
+    known = pairs.where("NOT is_target").drop("is_target")
+    return stack([known, pairs.where("segment = 'new'").select(PERSON, "segment")])
 
 
-def segment_hit_rates(lists: Lists, targets: DataFrame) -> DataFrame:
+def segment_hit_rates(lists: DataFrame, pairs: DataFrame) -> DataFrame:
     """For lists built from a segmented history: the share of persons whose list holds one of their targets."""
-    hits = lists.entries.join(targets, [PERSON, "product_id"], "left_semi").select(*lists.owners.columns).distinct()
-    counted = stack([lists.owners.withColumn("is_tried", F.lit(True)), hits.withColumn("is_hit", F.lit(True))])
-    return counted.groupBy("model", "segment").agg(
+    entries = lists.select(PERSON, "model", "segment", F.explode("recommendations.product_id").alias("product_id"))
+    hits = entries.join(pairs.where("is_target"), [PERSON, "product_id"], "left_semi").drop("product_id").distinct()
+    tried = lists.selectExpr("model", "segment", "true AS is_tried")
+    per_segment = stack([tried, hits.withColumn("is_hit", F.lit(True))]).groupBy("model", "segment")
+    return per_segment.agg(
         F.count("is_tried").alias("customers"),
         F.count("is_hit").alias("hits"),
         ratio("count(is_hit)", "count(is_tried)", 4).alias("hit_rate"),

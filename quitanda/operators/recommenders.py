@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.functions.arithmetic import settled
-from quitanda.operators import shelves
+from quitanda.operators import scores, shelves
 from quitanda.operators.customers import PERSON
-from quitanda.operators.scores import blended_score
-from quitanda.operators.shelves import Lists, Ranking
+from quitanda.operators.shelves import Ranking
 from quitanda.settings import RecommenderSettings
 
 POPULARITY_MODEL = "popularity_category_affinity"
@@ -20,12 +19,12 @@ SCORES = ("score", "popularity_score", "sentiment_score")
 
 def popularity_ranking(settings: RecommenderSettings) -> Ranking:
     """Bestsellers by revenue, then by orders, listed as they are found."""
-    return Ranking(POPULARITY_MODEL, F.col("popularity"), F.col("orders"), settings.list_length, by_merit=False)
+    return Ranking(POPULARITY_MODEL, F.col("revenue_cents"), F.col("orders"), settings.list_length, by_merit=False)
 
 
 def sentiment_ranking(settings: RecommenderSettings, name: str = SENTIMENT_MODEL) -> Ranking:
     """Products by blended score, with the list picked from a larger pool."""
-    score = blended_score(settings.popularity_weight, settings.sentiment_weight)
+    score = scores.blended_score(settings.popularity_weight, settings.sentiment_weight)
     return Ranking(name, score, F.lit(0), settings.pool_factor * settings.list_length, by_merit=True)
 
 
@@ -40,17 +39,11 @@ def history(purchases: DataFrame) -> DataFrame:
     return purchases.where(f"{PERSON} IS NOT NULL").select(PERSON, "product_id", "category")
 
 
-def scored_lists(purchases: DataFrame, scores: DataFrame, models: Sequence[str], settings: RecommenderSettings) -> Lists:
+def scored_lists(
+    purchases: DataFrame, products: DataFrame, models: Sequence[str], settings: RecommenderSettings
+) -> DataFrame:
     """Every buyer's lists. The sentiment model's entries explain themselves by three scores; the others' are null."""
-    explained = scores.withColumns(
-        {"popularity_score": F.col("popularity_norm"), "sentiment_score": settled("sentiment_part")}
-    )
-    lists = shelves.walk(history(purchases), explained, rankings(settings, models), settings.list_length, *SCORES[1:])
-    entries = lists.entries.withColumnRenamed("merit", "score").selectExpr(
-        PERSON,
-        "model",
-        "rank",
-        "product_id",
-        *(f"if(model = '{SENTIMENT_MODEL}', {score}, NULL) AS {score}" for score in SCORES),
-    )
-    return Lists(lists.owners, entries)
+    parts = (F.col("merit"), F.col("popularity_norm"), settled("sentiment_part"))
+    shown = {name: F.when(F.col("model") == SENTIMENT_MODEL, part) for name, part in zip(SCORES, parts)}
+    offered = scores.on_offer(products)
+    return shelves.walk(history(purchases), offered, rankings(settings, models), settings.list_length, **shown)

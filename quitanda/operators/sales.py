@@ -52,6 +52,10 @@ class Sales:
         """One row per line, with the columns of its order."""
         return lookup(self.lines, self.orders, "order_id")
 
+    def per_purchase(self) -> DataFrame:
+        """One row per purchase, that is per product of an order, with the totals of its lines."""
+        return lookup(cleaning.line_totals(self.lines, "order_id", "product_id"), self.orders, "order_id")
+
     def per_order(self) -> DataFrame:
         """One row per order that has lines, with their totals.
 
@@ -112,13 +116,7 @@ def by_zip(sales: DataFrame, geolocation: DataFrame) -> DataFrame:
 
 def by_category(lines: DataFrame, categories: DataFrame) -> DataFrame:
     """Items, revenue and mean price per category of the catalogue, from sales per line."""
-    per_product = lines.groupBy("product_id").agg(
-        F.count("*").alias("items"),
-        F.sum("revenue_cents").alias("revenue_cents"),
-        F.count("price_cents").alias("priced_items"),
-        F.sum("price_cents").alias("price_cents"),
-    )
-    per_category = per_product.join(categories, "product_id").groupBy("category")
+    per_category = cleaning.line_totals(lines, "product_id").join(categories, "product_id").groupBy("category")
     return per_category.agg(
         F.sum("items").alias("items_sold"),
         money("sum(revenue_cents)").alias("revenue"),

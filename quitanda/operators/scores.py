@@ -5,61 +5,79 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quitanda.functions.arithmetic import money, ratio, settled
-from quitanda.operators import cleaning
-from quitanda.operators.customers import PERSON
+from quitanda.functions.arithmetic import settled
+from quitanda.operators import sentiment
 from quitanda.operators.sales import Sales
-from quitanda.sources.scratch import materialise
+from quitanda.sources.scratch import materialise_measured
 
 # The sentiment that a product is assumed to have until reviews say otherwise.
 NEUTRAL = 0.5
-# Added to a range before scaling by it, so that equal values scale to 0 and not to an error.
-RANGE_MARGIN = "0.000000001BD"
 
+_SENTIMENT_UNITS = "bigint(rint(10000 * sentiment_score))"
 
-def purchases(sales: Sales, customers: DataFrame, categories: DataFrame, *extra: str) -> DataFrame:
-    """One row per line with its order, person, product, category and revenue. An unknown person is null."""
-    lines = cleaning.with_category(sales.with_customers(customers, "left").per_line(), categories)
-    return lines.select("order_id", PERSON, "product_id", "category", "revenue_cents", *extra)
 
+def popularity(purchases: DataFrame) -> DataFrame:
+    """Each product's ``revenue_cents`` and number of ``orders``, from sales per purchase with categories."""
+    return purchases.groupBy("product_id", "category").agg(
+        F.expr("coalesce(sum(revenue_cents), 0) AS revenue_cents"), F.count("*").alias("orders")
+    )
+
+
+def reviewed_purchases(sales: Sales, opinions: DataFrame) -> DataFrame:
+    """All evidence about products: the weighted purchases of every order that ``is_sold`` or has an ``opinion``.
+
+    A review counts whatever became of its order. Only sold orders bring their own columns along.
+    """
+    sold = sales.orders.withColumn("is_sold", F.lit(True))
+    orders = sentiment.order_totals(sales.lines).join(opinions, "order_id", "left").join(sold, "order_id", "left")
+    return sentiment.weighted_purchases(sales.lines, orders.where("is_sold OR opinion IS NOT NULL"))
 
-def popularity(lines: DataFrame, keys: Sequence[str] = ("product_id", "category")) -> DataFrame:
-    """Each product's revenue, as ``popularity``, and its distinct ``orders``."""
-    return lines.groupBy(*keys).agg(
-        money("coalesce(sum(revenue_cents), 0)").alias("popularity"), F.count_distinct("order_id").alias("orders")
+
+def product_figures(purchases: DataFrame, keys: Sequence[str] = ("product_id", "category")) -> DataFrame:
+    """``popularity`` and product sentiment in one aggregation of ``reviewed_purchases``."""
+    return purchases.groupBy(*keys).agg(
+        F.expr("coalesce(sum(revenue_cents) FILTER (WHERE is_sold), 0) AS revenue_cents"),
+        F.count_if("is_sold").alias("orders"),
+        *sentiment.product_measures(),
     )
 
 
-def _scaled(value: str) -> Column:
-    low, high = f"extremes.min_{value}", f"extremes.max_{value}"
-    return ratio(f"{value} - {low}", f"{high} - {low} + {RANGE_MARGIN}", 4)
+def _scaled(units: str, low: int | None, high: int | None) -> str:
+    """A whole number's place between its extremes, from 0 to 1 in four decimals.
+
+    The range counts as a hair wider than it is: equal values scale to 0, and an exact half rounds down.
+    """
+    low, high = low or 0, high or 0
+    return f"ceil(10000D * ({units} - ({low})) / {max(high - low, 1)} - 0.5D) / 10000"
 
 
-def with_sentiment_part(popular: DataFrame, opinions: DataFrame) -> DataFrame:
-    """Add to ``popularity`` the two ingredients of the blended score, each from 0 to 1.
+def with_score_parts(figures: DataFrame) -> DataFrame:
+    """Add to ``product_figures`` the two ingredients of the blended score, each from 0 to 1.
 
-    ``popularity_norm`` and ``sentiment_norm`` are scaled between their extremes. ``sentiment_part`` pulls
-    the sentiment towards neutral by the product's ``confidence``, its reviews relative to the most-reviewed
-    product's. Reviewed products that were never delivered count for the extremes, but get no row.
+    ``popularity_norm`` is scaled over the sold products and ``sentiment_norm`` over the reviewed ones.
+    ``sentiment_part`` pulls the sentiment towards neutral by the product's ``confidence``, its reviews
+    relative to the most-reviewed product's.
     """
-    exact = opinions.selectExpr("product_id", "CAST(sentiment_score AS DECIMAL(5, 4)) AS sentiment", "review_count")
-    figures = materialise(popular.join(exact, "product_id", "full"))
-    extremes = figures.selectExpr(
-        """struct(
-            min(popularity) AS min_popularity, max(popularity) AS max_popularity,
-            min(sentiment) AS min_sentiment, max(sentiment) AS max_sentiment,
-            max(review_count) AS max_reviews
-        )"""
+    sold, reviewed = "if(orders > 0, revenue_cents, NULL)", f"if(review_count > 0, {_SENTIMENT_UNITS}, NULL)"
+    stored, extremes = materialise_measured(
+        figures,
+        revenue=f"array(min({sold}), max({sold}))",
+        sentiment=f"array(min({reviewed}), max({reviewed}))",
+        reviews="greatest(max(review_count), 1)",
     )
-    sold = figures.where("orders IS NOT NULL").withColumn("extremes", extremes.scalar())
-    return sold.select(
-        *popular.columns,
-        _scaled("popularity").alias("popularity_norm"),
-        F.coalesce(_scaled("sentiment"), F.lit(NEUTRAL)).alias("sentiment_norm"),
-        F.expr("coalesce(review_count / extremes.max_reviews, 0) AS confidence"),
+    return stored.selectExpr(
+        "*",
+        f"{_scaled(sold, *extremes['revenue'])} AS popularity_norm",
+        f"coalesce({_scaled(reviewed, *extremes['sentiment'])}, {NEUTRAL}D) AS sentiment_norm",
+        f"review_count / {extremes['reviews']} AS confidence",
     ).selectExpr("*", f"confidence * sentiment_norm + (1 - confidence) * {NEUTRAL}D AS sentiment_part")
 
 
+def on_offer(products: DataFrame) -> DataFrame:
+    """The products that can be recommended: those that were sold, and not merely reviewed."""
+    return products.where("orders > 0")
+
+
 def blended_score(popularity_weight: float, sentiment_weight: float) -> Column:
     """The weighted sum of ``popularity_norm`` and ``sentiment_part``, to four places."""
     return settled(f"{popularity_weight}D * popularity_norm + {sentiment_weight}D * sentiment_part")

@@ -5,14 +5,15 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quitanda.functions import parsing
 from quitanda.functions.arithmetic import percentage, ratio, settled
 from quitanda.functions.folding import fold_letters, fold_ligatures
-from quitanda.operators.relational import computed_once, lookup, side_by_side
+from quitanda.operators import cleaning
+from quitanda.operators.relational import computed_once, side_by_side
 from quitanda.operators.reviews import DELIVERY
+from quitanda.operators.sales import Sales
 
 MESSAGE = "review_comment_message"
 # A negator turns the opinion of this many following words.
@@ -104,23 +105,33 @@ def scored_only(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def order_opinions(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Per order, its reviews with text (``texts``) and their ``score_total``. Text without words scores 0."""
+    """Per order, its reviews with text (``texts``) and their mean score (``opinion``). Wordless text scores 0."""
     scored = with_sentiment(reviews.where(_has_text(MESSAGE)), lexicon)
     return scored.groupBy("order_id").agg(
-        F.count("*").alias("texts"), F.expr("sum(coalesce(sentiment_score, 0)) AS score_total")
+        F.count("*").alias("texts"), F.expr("avg(coalesce(sentiment_score, 0)) AS opinion")
     )
 
 
-def weighted_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The typed lines of the given orders, each with its order's columns and its ``weight`` in the order.
+def order_totals(lines: DataFrame) -> DataFrame:
+    """What the purchases of each order are weighed against: its ``order_items`` and ``order_cents``."""
+    totals = cleaning.line_totals(lines, "order_id")
+    return totals.selectExpr("order_id", "items AS order_items", "worth_cents AS order_cents")
 
-    A line weighs its share of the order's revenue; the lines of an order without revenue weigh the same.
-    The totals come from an aggregate and not from a window, which would put a whole order into one task.
+
+def weighted_purchases(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The purchases in the given ``order_totals``, each with its order's columns and its ``weight`` in the order.
+
+    A purchase weighs its share of the order's revenue, or of its lines if the order has no revenue. The
+    totals come from an aggregate and not from a window, which would put a whole order into one task.
     """
-    valued = lines.selectExpr("order_id", "product_id", "greatest(revenue_cents, 0) AS line_cents")
-    totals = valued.groupBy("order_id").agg(F.sum("line_cents").alias("order_cents"), F.count("*").alias("order_lines"))
-    weight = F.expr("if(order_cents > 0, line_cents / order_cents, 1 / order_lines)")
-    return lookup(valued, totals.join(orders, "order_id"), "order_id").withColumn("weight", weight)
+    weight = F.expr("if(order_cents > 0, worth_cents / order_cents, items / order_items)")
+    return Sales(orders, lines).per_purchase().withColumn("weight", weight)
+
+
+def product_measures() -> list[Column]:
+    """The aggregates ``sentiment_score`` and ``review_count`` over one product's weighted purchases."""
+    weighted_mean = "try_divide(sum(weight * opinion), sum(weight) FILTER (WHERE opinion IS NOT NULL))"
+    return [settled(f"coalesce({weighted_mean}, 0)").alias("sentiment_score"), F.count("opinion").alias("review_count")]
 
 
 def product_opinions(opinions: DataFrame, lines: DataFrame) -> DataFrame:
@@ -128,16 +139,13 @@ def product_opinions(opinions: DataFrame, lines: DataFrame) -> DataFrame:
 
     Reviews are about whole orders, so a product takes on an order's sentiment by its share of the revenue.
     """
-    per_product = weighted_lines(lines, opinions).groupBy("product_id")
-    return per_product.agg(
-        settled("coalesce(try_divide(sum(weight * score_total / texts), sum(weight)), 0)").alias("sentiment_score"),
-        F.count_distinct("order_id").alias("review_count"),
-    )
+    purchases = weighted_purchases(lines, order_totals(lines).join(opinions, "order_id"))
+    return purchases.groupBy("product_id").agg(*product_measures())
 
 
-def by_star_score(scored: DataFrame) -> DataFrame:
-    """Reviews, scored reviews and their mean sentiment per star score."""
-    return scored.groupBy(parsing.whole("review_score").alias("review_score")).agg(
+def summary(scored: DataFrame, *keys: Column) -> DataFrame:
+    """Reviews, scored reviews and their mean sentiment, per group or else in one row."""
+    return scored.groupBy(*keys).agg(
         F.count("*").alias("reviews"),
         F.count("sentiment_score").alias("scored_reviews"),
         settled("coalesce(avg(sentiment_score), 0)").alias("mean_sentiment"),

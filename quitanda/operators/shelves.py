@@ -4,22 +4,24 @@ A shelf is a list of products, best first. There is one per category, and one wi
 walks the shelves of the categories they bought in, in alphabetical order, and then the overall shelf. They
 take every product that they neither own nor have taken already, until their pool is full.
 
-Pairing persons with the products of their categories would be quadratic. Instead, the first 64 products of
-each shelf, its head, are the bits of one number, and a person's history reduces to a mask of free places per
-shelf. A running count of free places then tells which products they take, so the work per person is little
-more than their list. The few persons who own so much that they walk past the end of a head get their pools
-from a complete ranking, so that every list is exact.
+Pairing persons with the products of their categories would be quadratic. Instead, each shelf is cut to its
+first 64 products, its head, and a person's history to one number per shelf, whose bits are the places that
+they own in the head. A list then comes about in one of three ways, all exact:
+
+- Nearly everyone fills their pool at the first stop, so their list is a slice of one head.
+- Those with small categories have the slices of several stops gathered.
+- The few who own so much that they could walk past the end of a head are served from complete shelves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.operators.ranking import number_rows, top_per_group
 from quitanda.operators.relational import lookup
-from quitanda.sources.scratch import materialise
+from quitanda.sources.scratch import materialise, materialise_measured
 
 HEAD_PLACES = 64
 # A long walk is cut into stretches of this many places, which different tasks can take.
@@ -47,48 +49,40 @@ class Ranking:
     by_merit: bool
 
 
-@dataclass(frozen=True)
-class Lists:
-    """Recommendation lists in flat form.
-
-    ``owners`` has one row per person and ``model``, even if the list is empty. ``entries`` has one row per
-    listed product, with its ``rank``.
-    """
-
-    owners: DataFrame
-    entries: DataFrame
-
-
-def walk(history: DataFrame, products: DataFrame, rankings: Sequence[Ranking], length: int, *shown: str) -> Lists:
-    """Give every person in ``history`` a list of up to ``length`` products under each ranking.
+def walk(
+    history: DataFrame, products: DataFrame, rankings: Sequence[Ranking], length: int, **shown: Column
+) -> DataFrame:
+    """One row per person and ``model``, with up to ``length`` ``recommendations`` of ``rank`` and ``product_id``.
 
-    ``history`` has a ``product_id`` and ``category`` per purchase, or one row with both null for a person
-    without purchases. Its other columns identify the person and come back in the result. ``products`` has
-    one row per product, with its ``category``. Each entry carries its ``merit`` and the ``shown`` columns.
+    ``history`` has a ``product_id`` and ``category`` per purchase, and both null for a person without
+    purchases. Its other columns identify the person and come back in the result. ``products`` has one row
+    per product, with its ``category``. ``shown`` gives the entries further fields, which may use the product's
+    columns, its ``merit`` and the ``model``.
     """
     person = [column for column in history.columns if column not in ("product_id", "category")]
     owner = [*person, "model"]
-    shelved = _shelved(products, rankings, shown)
-    heads = materialise(_heads(shelved))
-    seen = Observation()
-    stops = materialise(_stops(history, heads, person).observe(seen, F.count_if("is_long").alias("long")))
-
-    # A pool that comes from one shelf is already in order of merit, so most lists need no sorting.
-    needs_sorting = "by_merit AND (taken > 0 OR bit_count(free) < pool)"
-    short = stops.where("NOT is_long")
-    entry = [*owner, "product_id", "merit", *shown]
-    in_order = _taken(short.where(f"NOT ({needs_sorting})"), heads, length).selectExpr(*entry, "position AS rank")
-    pools = _taken(short.where(needs_sorting), heads, length).select(*entry, "by_merit", "position")
-    if seen.get["long"]:
-        walkers = stops.where("is_long AND is_first").select(*owner, "pool")
-        pools = pools.unionByName(_long_walks(history, shelved, walkers, person, rankings).select(*pools.columns))
-    best = top_per_group(pools, owner, [F.desc(F.expr("if(by_merit, merit, 0)")), "position"], length)
-    return Lists(stops.where("is_first").select(*owner), in_order.unionByName(best.select(*in_order.columns)))
+    shelved = _rated(products, rankings).selectExpr("*", _ON_BOTH_SHELVES)
+    heads = materialise(_heads(shelved, shown))
+    stops, seen = materialise_measured(_stops(history, heads, rankings, person), long_pool="max(if(is_long, pool, 0))")
+
+    pools = _gathered_pools(stops.where("NOT is_only"), heads, owner, length)
+    if seen["long_pool"]:
+        passed = _free_places(history, shelved, stops.where("is_long").select(*owner, "pool"), person)
+        taken = top_per_group(passed, owner, ["shelf", "place"], seen["long_pool"], "position").where("position <= pool")
+        long_pools = materialise(taken.groupBy(*owner).agg(_in_order("position", shown).alias("long_pool")))
+        pools = pools.join(long_pools, owner, "left").withColumn("taken", F.expr("if(is_long, long_pool, taken)"))
+
+    merit_first = "transform(taken, (offer, at) -> struct(if(by_merit, 0 - offer.merit, 0), at, offer AS offer))"
+    gathered = pools.selectExpr(*owner, f"slice(sort_array({merit_first}).offer, 1, {length}) AS taken")
+    direct = _with_taken(stops.where("is_only"), heads, length).select(*owner, "taken")
+    fields = ", ".join(f"offer.{field} AS {field}" for field in ("product_id", *shown))
+    ranked = f"transform(coalesce(taken, array()), (offer, at) -> struct(at + 1 AS rank, {fields}))"
+    return direct.union(gathered).selectExpr(*owner, f"{ranked} AS recommendations")
 
 
 def overall_lists(persons: DataFrame, products: DataFrame, rankings: Sequence[Ranking], length: int) -> DataFrame:
-    """The entries of persons without history, who all get the start of each overall shelf."""
-    best = top_per_group(_rated(products, rankings, []), ["model"], _best_first(), length)
+    """One row per entry for persons without history, who all get the start of each overall shelf."""
+    best = top_per_group(_rated(products, rankings), ["model"], _best_first(), length)
     entries = best.selectExpr("collect_list(struct(model, rank, product_id))").scalar()
     return persons.withColumn("entries", entries).selectExpr(*persons.columns, "inline(entries)")
 
@@ -97,90 +91,95 @@ def _best_first() -> list[Column]:
     return [F.desc("merit"), F.desc("tie_break"), F.asc("product_id")]
 
 
-def _rated(products: DataFrame, rankings: Sequence[Ranking], shown: Sequence[str]) -> DataFrame:
+def _rated(products: DataFrame, rankings: Sequence[Ranking]) -> DataFrame:
     """One row per product and ranking."""
-    ratings = [
-        F.struct(F.lit(ranking.name), ranking.merit, ranking.tie_break, F.lit(ranking.pool), F.lit(ranking.by_merit))
-        for ranking in rankings
-    ]
-    layout = "STRUCT<model: STRING, merit: DOUBLE, tie_break: BIGINT, pool: INT, by_merit: BOOLEAN>"
-    return products.select("product_id", "category", *shown, F.inline(F.array(*(r.cast(layout) for r in ratings))))
+    layout = "STRUCT<model: STRING, merit: DOUBLE, tie_break: BIGINT>"
+    ratings = [F.struct(F.lit(ranking.name), ranking.merit, ranking.tie_break).cast(layout) for ranking in rankings]
+    return products.select("*", F.inline(F.array(*ratings)))
 
 
-def _shelved(products: DataFrame, rankings: Sequence[Ranking], shown: Sequence[str]) -> DataFrame:
-    """One row per product, ranking and shelf that the product is on."""
-    return _rated(products, rankings, shown).selectExpr("*", _ON_BOTH_SHELVES).drop("category")
+def _in_order(number: str, shown: Mapping[str, Column]) -> Column:
+    """An aggregate of a few numbered, shelved products: the array of their offers."""
+    details = [value.alias(name) for name, value in shown.items()]
+    offer = F.struct("product_id", F.expr(f"{_CATEGORY_SHELF} AS home"), "merit", *details)
+    return F.sort_array(F.collect_list(F.struct(number, offer.alias("offer"))))["offer"]
 
 
-def _heads(shelved: DataFrame) -> DataFrame:
-    """The first products of each shelf, each with its own ``bit`` and the mask of the places ``ahead``."""
+def _heads(shelved: DataFrame, shown: Mapping[str, Column]) -> DataFrame:
+    """One row per model and shelf, with the offers in its ``head``."""
     first = top_per_group(shelved, ["model", "shelf"], _best_first(), HEAD_PLACES, "place")
-    return first.selectExpr("*", "shiftleft(1L, place - 1) AS bit", "~shiftleft(-1L, place - 1) AS ahead")
+    return first.groupBy("model", "shelf").agg(_in_order("place", shown).alias("head"))
 
 
-def _stops(history: DataFrame, heads: DataFrame, person: list[str]) -> DataFrame:
-    """The shelves that each person reaches, with the mask of ``free`` places and the number ``taken`` before.
+def _stops(history: DataFrame, heads: DataFrame, rankings: Sequence[Ranking], person: list[str]) -> DataFrame:
+    """The shelves that each person reaches, with the ``owned`` places and the ``room`` in the pool on arrival.
 
-    ``is_long`` marks all stops of a walk on which a full head ran out.
+    A stop ``is_only`` if it is the whole walk. It ``is_long``, and the last one listed, if the person has by
+    then passed so many products of their own that a head may not be enough.
     """
-    in_a_head = heads.selectExpr("product_id", "true AS in_a_head").distinct()
-    # After this reduction a person has at most one row per category and one per product in a head.
-    relevant = (
-        lookup(history, in_a_head, "product_id", "left")
-        .selectExpr(*person, "category", "if(in_a_head, product_id, NULL) AS product_id")
-        .distinct()
-        .repartition(*person)
+    models = [F.struct(F.lit(ranking.name), F.lit(ranking.pool), F.lit(ranking.by_merit)) for ranking in rankings]
+    visits = history.select(
+        *person,
+        "product_id",
+        F.expr(f"coalesce({_CATEGORY_SHELF}, {_OVERALL_SHELF}) AS shelf"),
+        F.inline(F.array(*models)).alias("model", "pool", "by_merit"),
     )
-    stock = heads.groupBy("model", "shelf", "pool", "by_merit").agg(F.bit_or("bit").alias("stock"))
-    bars = heads.groupBy("model", "shelf", "barred_by").agg(F.bit_or("bit").alias("barred"))
-    visits = lookup(relevant.selectExpr(*person, _ON_BOTH_SHELVES), stock, "shelf")
-    free = (
-        lookup(visits, bars, ["model", "shelf", "barred_by"], "left")
-        .groupBy(*person, "model", "shelf", "pool", "by_merit", "stock")
-        .agg(F.expr("bit_and(stock & ~coalesce(barred, 0)) AS free"))
+    stocked = heads.selectExpr("model", "shelf", "head.product_id AS stock")
+    per_shelf = (
+        lookup(visits, stocked, ["model", "shelf"], "left")
+        .selectExpr("*", "int(array_position(stock, product_id)) AS place")
+        .groupBy(*person, "model", "shelf", "pool", "by_merit")
+        .agg(
+            F.expr("bit_or(if(place > 0, shiftleft(1L, place - 1), 0)) AS owned"),
+            F.expr("coalesce(max(array_size(stock)), 0) AS places"),
+        )
     )
-    route = f"PARTITION BY {', '.join(person)}, model ORDER BY shelf"
-    earlier = f"sum(bit_count(free)) OVER ({route} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    reached = free.selectExpr("*", f"{earlier} AS earlier").where("earlier IS NULL OR earlier < pool")
-    ran_out = f"bit_count(stock) = {HEAD_PLACES} AND coalesce(earlier, 0) + bit_count(free) < pool"
-    return reached.selectExpr(
+    before = f"PARTITION BY {', '.join(person)}, model ORDER BY shelf ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    reached = per_shelf.selectExpr(
         "*",
-        "earlier IS NULL AS is_first",
-        "CAST(coalesce(earlier, 0) AS INT) AS taken",
-        f"max({ran_out}) OVER (PARTITION BY {', '.join(person)}, model) AS is_long",
-    ).drop("earlier", "stock")
-
-
-def _taken(stops: DataFrame, heads: DataFrame, length: int) -> DataFrame:
-    """The products taken at each stop, with their ``position`` in the pool.
-
-    Only a stop's first ``length`` can reach the list, as the others rank behind them in any case.
-    """
-    offered = lookup(stops, heads.drop("pool", "by_merit"), ["model", "shelf"])
-    placed = offered.selectExpr("*", "taken + bit_count(free & ahead) + 1 AS position")
-    return placed.where(f"free & bit != 0 AND position <= least(pool, taken + {length})")
+        "places - bit_count(owned) AS free",
+        f"int(pool - coalesce(sum(places - bit_count(owned)) OVER ({before}), 0)) AS room",
+        f"sum(bit_count(owned)) OVER ({before}) AS owned_before",
+    ).where(f"owned_before IS NULL OR (room > 0 AND owned_before + pool <= {HEAD_PLACES})")
+    is_long = f"coalesce(owned_before, 0) + bit_count(owned) + pool > {HEAD_PLACES}"
+    is_only = f"owned_before IS NULL AND NOT ({is_long}) AND (free >= pool OR shelf = {_OVERALL_SHELF})"
+    return reached.selectExpr("*", f"{is_long} AS is_long", f"{is_only} AS is_only").drop("places", "owned_before")
+
+
+def _with_taken(stops: DataFrame, heads: DataFrame, length: int) -> DataFrame:
+    """Add the offers ``taken`` at each stop. Those after the first ``length`` could not reach the list anyway."""
+    free = f"filter(slice(head, 1, {length} + bit_count(owned)), (offer, at) -> bit_get(owned, at) = 0)"
+    taken = F.expr(f"slice({free}, 1, least(room, {length}))")
+    return lookup(stops, heads, ["model", "shelf"], "left").withColumn("taken", taken)
+
+
+def _gathered_pools(stops: DataFrame, heads: DataFrame, owner: list[str], length: int) -> DataFrame:
+    """What each person has ``taken`` at their stops, of which they have at most 64, and from the overall head."""
+    per_walk = _with_taken(stops, heads, length).groupBy(*owner, "by_merit")
+    walks = per_walk.agg(
+        F.expr("sort_array(collect_list(struct(shelf, coalesce(taken, array()) AS taken))) AS route"),
+        F.expr("greatest(min(room - free), 0) AS room"),
+        F.max("is_long").alias("is_long"),
+    )
+    free = "filter(coalesce(head, array()), offer -> NOT array_contains(route.shelf, offer.home))"
+    taken = F.expr(f"concat(flatten(route.taken), slice({free}, 1, least(room, {length})))")
+    return lookup(walks, heads.where(f"shelf = {_OVERALL_SHELF}"), "model", "left").withColumn("taken", taken)
 
 
-def _long_walks(
-    history: DataFrame, shelved: DataFrame, walkers: DataFrame, person: list[str], rankings: Sequence[Ranking]
-) -> DataFrame:
-    """The pools of the given walkers, from completely numbered shelves.
+def _free_places(history: DataFrame, shelved: DataFrame, walkers: DataFrame, person: list[str]) -> DataFrame:
+    """The products that the given walkers could take, with their ``place`` on completely numbered shelves.
 
     Someone who owns n products of a shelf finds all they can take within its first n + pool places, so the
     work is proportional to their purchases.
     """
-    owned = lookup(history, walkers, person, "left_semi").distinct()
-    bars = materialise(owned.selectExpr(*person, _ON_BOTH_SHELVES))
+    owned = materialise(lookup(history, walkers, person, "left_semi").distinct())
+    bars = owned.selectExpr(*person, _ON_BOTH_SHELVES)
     reach = bars.groupBy(*person, "shelf").count().join(walkers, person).selectExpr("*", "count + pool AS reach")
     places = (
         reach.selectExpr("*", f"explode(sequence(1, reach, {STRETCH_PLACES})) AS start")
         .repartition(*person, "shelf", "start")
-        .selectExpr(*person, "model", "shelf", f"sequence(start, least(start + {STRETCH_PLACES - 1}, reach)) AS place")
-        .withColumn("place", F.explode("place"))
+        .selectExpr("*", f"explode(sequence(start, least(start + {STRETCH_PLACES - 1}, reach))) AS place")
     )
     numbered = number_rows(shelved, ["model", "shelf"], _best_first(), "place")
-    passed = lookup(places, numbered, ["model", "shelf", "place"])
-    free = lookup(passed, bars.distinct(), [*person, "shelf", "barred_by"], "left_anti")
-    longest_pool = max(ranking.pool for ranking in rankings)
-    pools = top_per_group(free, [*person, "model"], ["shelf", "place"], longest_pool, "position")
-    return pools.where("position <= pool")
+    passed = lookup(places.select(*person, "model", "pool", "shelf", "place"), numbered, ["model", "shelf", "place"])
+    return lookup(passed, bars.distinct(), [*person, "shelf", "barred_by"], "left_anti")

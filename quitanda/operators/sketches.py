@@ -44,10 +44,10 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
     tracked = round(FREQUENT_ITEMS_ERROR / (error / 2))
     most_possible = round(1 / (share - error))
     sketches = rows.withColumn("merge_group", F.expr(f"spark_partition_id() % {MERGE_GROUPS}")).groupBy("merge_group")
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"), F.count("*").alias("total")
-    ).agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
-    candidates = merged.where("total > 0").selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {most_possible})) AS (value, estimate)", "total"
+    grouped = sketches.agg(F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"), F.count("*").alias("n"))
+    # Grouped by a constant, no input gives no row. Spark cannot combine an empty set of sketches.
+    merged = grouped.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total")
     )
-    return candidates.where(f"estimate >= total * {share - error / 2}D")
+    found = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_possible})) AS (value, estimate)", "total")
+    return found.where(f"estimate >= total * {share - error / 2}D")

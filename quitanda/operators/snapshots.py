@@ -1,21 +1,34 @@
-"""Checks that a stored copy of a collection is complete."""
+"""Checks that stored copies of collections are complete."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def control_totals(collection: str, documents: DataFrame, control: str, *further: str) -> DataFrame:
-    """One row: a collection's number of documents, the sum of its control column, and further aggregates."""
-    return documents.selectExpr(
-        f"'{collection}' AS collection",
-        "count(*) AS documents",
-        f"CAST(coalesce(sum({control}), 0) AS DECIMAL(18, 2)) AS control_total",
-        *further,
-    )
+from quitanda.operators.relational import listed, stack
 
 
-def fingerprint(name: str) -> str:
-    """An aggregate that changes if any value of any document does, but not with the documents' order.
+def control_totals(spark: SparkSession, collections: Mapping[str, DataFrame], controls: Mapping[str, str]) -> DataFrame:
+    """One row per collection: its ``documents``, the sum of its control expression, and a ``fingerprint``.
 
-    Two collections can be compared by it in one scan each, without a shuffle of the documents.
+    The fingerprint changes with any value of any document, but not with the documents' order.
     """
-    return f"coalesce(sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(20))), 0) AS {name}"
+    ledgers = [
+        rows.selectExpr(
+            f"'{name}' AS collection", f"CAST({controls[name]} AS DECIMAL(18, 2)) AS control", "xxhash64(*) AS digest"
+        )
+        for name, rows in collections.items()
+    ]
+    per_collection = stack([listed(spark, "collection", collections), *ledgers]).groupBy("collection")
+    return per_collection.agg(
+        F.count("digest").alias("documents"),
+        F.expr("CAST(coalesce(sum(control), 0) AS DECIMAL(18, 2)) AS control_total"),
+        F.expr("coalesce(sum(CAST(digest AS DECIMAL(20))), 0) AS fingerprint"),
+    )
+
+
+def verified(copies: DataFrame, originals: DataFrame) -> DataFrame:
+    """Compare two sets of ``control_totals``. That takes one scan of each side and no shuffle of documents."""
+    expected = originals.selectExpr("collection", "documents AS expected_documents", "fingerprint AS expected")
+    is_same = "documents = expected_documents AND fingerprint = expected AS verified"
+    return copies.join(expected, "collection").selectExpr("collection", "documents", "control_total", is_same)

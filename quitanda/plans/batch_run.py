@@ -12,6 +12,7 @@ from quitanda.concurrency import run_together
 from quitanda.operators.relational import stack
 from quitanda.plans import curated, dashboard, factors, landing, line_jobs, recommendations, warehouse
 from quitanda.reporting import log
+from quitanda.sources.scratch import releasing_scratch
 from quitanda.sources.store import Store
 
 Stage = Callable[[SparkSession, str, str], int]
@@ -86,7 +87,7 @@ def _logged_to(store: Store, name: str) -> Iterator[None]:
 
 def _run_stage(name: str, stage: Stage, data_dir: str, store: Store) -> int | None:
     """The rows that the stage stored, or None if it failed."""
-    with _logged_to(store, f"logs/{name}.log"):
+    with _logged_to(store, f"logs/{name}.log"), releasing_scratch():
         log.info("Stage %s started", name)
         try:
             output_rows = stage(store.spark, data_dir, store.folder)

@@ -12,11 +12,11 @@ from quitanda.functions.arithmetic import money
 from quitanda.operators import cleaning, customers, delivery, documents, reviews, sales, snapshots
 from quitanda.operators.customers import PERSON
 from quitanda.operators.ranking import highest
-from quitanda.operators.relational import side_by_side, stack
+from quitanda.operators.relational import side_by_side
 from quitanda.operators.sales import Sales
 from quitanda.plans.recommendations import store_sentiment_documents
 from quitanda.reporting import log, report
-from quitanda.sources.scratch import materialise
+from quitanda.sources.scratch import materialise, releasing_scratch
 from quitanda.sources.shop import Shop
 from quitanda.sources.store import Store
 
@@ -39,6 +39,7 @@ COLLECTIONS = {
     "repeat_customers": Collection("total_customers", "repeat_customers"),
     "recommendations": Collection(PERSON, "size(recommendations)"),
 }
+CONTROLS = {name: collection.control for name, collection in COLLECTIONS.items()}
 # Without these, the dashboard's main pages are blank.
 ESSENTIAL_COLLECTIONS = ("category_stats", "monthly_gmv", "recommendations")
 TOP_PRODUCTS = 100
@@ -119,6 +120,7 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releasing_scratch()
 def _store_aggregates(shop: Shop, store: Store) -> dict[str, DataFrame]:
     """Replace the eight aggregate collections. Five of them share two passes over the order lines."""
 
@@ -161,33 +163,32 @@ def _store_aggregates(shop: Shop, store: Store) -> dict[str, DataFrame]:
 def serving_aggregates_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the dashboard's eight aggregate collections, and return their sizes and control totals as stored."""
     stored = _store_aggregates(Shop(spark, data_dir), Store(spark, out_dir))
-    return stack(snapshots.control_totals(name, rows, COLLECTIONS[name].control) for name, rows in stored.items())
+    return snapshots.control_totals(spark, stored, CONTROLS).drop("fingerprint")
+
+
+def stored_top_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 5) -> DataFrame:
+    """The leading categories as a dashboard page gets them: from the stored collection, which is built if missing."""
+    store, name = Store(spark, out_dir), "collections/category_stats"
+    stored = store.load(name) if store.has(name) else store.save(name, category_stats(spark, data_dir))
+    return stored.where(F.col("rank") <= count)
 
 
 def export_snapshot(collections: dict[str, DataFrame], store: Store) -> DataFrame:
     """Write the given collections as compressed JSON in key order, reload them, and compare."""
 
     def export(name: str, exported: DataFrame) -> DataFrame:
-        key, control = COLLECTIONS[name]
-        reloaded = store.save_json(f"snapshot/{name}", exported.orderBy(key), compression="gzip")
+        reloaded = store.save_json(f"snapshot/{name}", exported.orderBy(COLLECTIONS[name].key), compression="gzip")
         if name in ESSENTIAL_COLLECTIONS and reloaded.isEmpty():
             log.error("The snapshot's collection %s is empty", name)
         if name == "recommendations":
-            entries = documents.flattened(reloaded).entries
-            report("Most recommended products in the snapshot", documents.most_recommended(entries, 10))
-        written = exported.selectExpr(f"'{name}' AS collection", snapshots.fingerprint("written"))
-        return stack([written, snapshots.control_totals(name, reloaded, control, snapshots.fingerprint("reloaded"))])
-
-    checks = run_together(store.spark, *(partial(export, name, rows) for name, rows in collections.items()))
-    return (
-        stack(checks)
-        .groupBy("collection")
-        .agg(
-            F.max("documents").alias("documents"),
-            F.max("control_total").alias("control_total"),
-            F.expr("max(written) = max(reloaded) AS verified"),
-        )
-    )
+            leading = documents.most_recommended(documents.entries_of(reloaded), 10)
+            report("Most recommended products in the snapshot", leading)
+        return reloaded
+
+    spark = store.spark
+    reloaded = run_together(spark, *(partial(export, name, rows) for name, rows in collections.items()))
+    copies = snapshots.control_totals(spark, dict(zip(collections, reloaded)), CONTROLS)
+    return snapshots.verified(copies, snapshots.control_totals(spark, collections, CONTROLS))
 
 
 def snapshot_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -46,6 +46,8 @@ SELECT category, row_number() OVER (ORDER BY sum(line_revenue) DESC NULLS LAST,
     coalesce({mean("order_review", 2)}, 0) AS avg_review
 FROM sold GROUP BY category"""
 
+LEADING_CATEGORIES = f"SELECT * FROM ({CATEGORY_STATS}) WHERE rank <= 5"
+
 OVERVIEW_KPIS = f"""
 SELECT * FROM (
     SELECT coalesce(sum(orders), 0)::BIGINT AS total_orders, coalesce(sum(gmv), 0)::DECIMAL(18, 2) AS total_gmv

@@ -12,43 +12,37 @@ from pyspark.sql import functions as F
 
 from quitanda.concurrency import run_together
 from quitanda.functions import parsing
-from quitanda.operators import cleaning, holdout, recommenders, scores, sentiment, shelves
+from quitanda.operators import holdout, recommenders, scores, shelves
 from quitanda.operators.customers import PERSON
 from quitanda.operators.holdout import LeaveOneOut
 from quitanda.operators.recommenders import MODELS, POPULARITY_MODEL, SENTIMENT_MODEL
 from quitanda.operators.sales import Sales
-from quitanda.operators.sentiment import Lexicon
-from quitanda.operators.shelves import Lists, Ranking
-from quitanda.plans.recommendations import DEFAULTS, purchases
-from quitanda.plans.sentiment import product_opinions
+from quitanda.operators.shelves import Ranking
+from quitanda.plans.recommendations import DEFAULTS, reviewed_purchases
 from quitanda.reporting import report
 from quitanda.settings import RecommenderSettings
-from quitanda.sources.scratch import materialise
+from quitanda.sources.scratch import materialise, releasing_scratch
 from quitanda.sources.shop import Shop
 from quitanda.sources.store import Store
 
 
-def _plain_split(shop: Shop, settings: RecommenderSettings) -> LeaveOneOut:
-    """The split of the delivered lines, without the categories that only the recommenders need."""
+def _split_lines(shop: Shop, settings: RecommenderSettings) -> LeaveOneOut:
+    """The split of the single delivered lines, without the categories and opinions that the recommenders need."""
     sales = Sales.warehouse(shop.orders, shop.items)
     lines = sales.with_customers(shop.customers, "left").per_line()
     return LeaveOneOut.of(lines.select(PERSON, *sales.lines.columns), settings)
 
 
-def _trained(shop: Shop, settings: RecommenderSettings) -> tuple[LeaveOneOut, DataFrame]:
-    """The split of the purchases, and the product scores of its training side."""
-    split, opinions = run_together(
-        shop.spark,
-        lambda: LeaveOneOut.of(purchases(shop), settings),
-        lambda: materialise(sentiment.order_opinions(shop.reviews, Lexicon.from_table(shop.lexicon))),
-    )
-    spoken_of = sentiment.product_opinions(split.without_removed_orders(opinions), cleaning.typed_lines(shop.items))
-    return split, scores.with_sentiment_part(scores.popularity(split.training_lines), spoken_of)
+def _offered_products(evidence: DataFrame) -> DataFrame:
+    return scores.on_offer(scores.with_score_parts(scores.product_figures(evidence)))
+
+
+def _lists(split: LeaveOneOut, rankings: Sequence[Ranking], length: int) -> DataFrame:
+    return shelves.walk(split.visible_history, _offered_products(split.training_evidence()), rankings, length)
 
 
-def _holdout_lists(shop: Shop, rankings: Sequence[Ranking], settings: RecommenderSettings) -> Lists:
-    split, products = _trained(shop, settings)
-    return shelves.walk(split.visible_history, products, rankings, settings.list_length)
+def _holdout_lists(shop: Shop, rankings: Sequence[Ranking], settings: RecommenderSettings) -> DataFrame:
+    return _lists(LeaveOneOut.of(reviewed_purchases(shop, "order_id"), settings), rankings, settings.list_length)
 
 
 def holdout_split(
@@ -59,7 +53,7 @@ def holdout_split(
     The reviews of an order with a held-out line are removed too, since they are partly about that product.
     """
     shop, store = Shop(spark, data_dir), Store(spark, out_dir)
-    split = _plain_split(shop, settings)
+    split = _split_lines(shop, settings)
     run_together(
         spark,
         lambda: store.save("holdout/training_lines", split.training_lines),
@@ -71,7 +65,7 @@ def holdout_split(
 def holdout_leakage_audit(spark: SparkSession, data_dir: str, settings: RecommenderSettings = DEFAULTS) -> DataFrame:
     """Search the training lines and reviews for anything held out. A sound split has zeros in the last three columns."""
     shop = Shop(spark, data_dir)
-    split = _plain_split(shop, settings)
+    split = _split_lines(shop, settings)
     training_reviews = split.without_removed_orders(shop.reviews)
     return holdout.leakage_audit(split.removed_lines, split.training_lines, shop.reviews, training_reviews)
 
@@ -81,15 +75,16 @@ def holdout_hits(spark: SparkSession, data_dir: str, settings: RecommenderSettin
     return holdout.hit_ranks(_holdout_lists(Shop(spark, data_dir), recommenders.rankings(settings), settings))
 
 
+@releasing_scratch()
 def recommender_evaluation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: RecommenderSettings = DEFAULTS
 ) -> DataFrame:
     """Measure hit rate, precision, recall and F1 of both models on the leave-one-out split, and store them."""
     shop = Shop(spark, data_dir)
-    split, products = _trained(shop, settings)
+    split = LeaveOneOut.of(reviewed_purchases(shop, "order_id", "items"), settings)
     lists, _ = run_together(
         spark,
-        lambda: shelves.walk(split.visible_history, products, recommenders.rankings(settings), settings.list_length),
+        lambda: _lists(split, recommenders.rankings(settings), settings.list_length),
         lambda: report("Leave-one-out split", split.sizes(shop.reviews)),
     )
     metrics = holdout.ranking_metrics(holdout.hit_rates(lists, MODELS), settings.list_length)
@@ -131,17 +126,13 @@ def time_split_evaluation(
     shop = Shop(spark, data_dir)
     moment = F.to_timestamp_ntz(F.lit(cut))
     early_reviews = shop.reviews.where(parsing.clock_time("review_answer_timestamp") < moment)
-    bought, opinions = run_together(
-        spark,
-        lambda: materialise(purchases(shop, "purchased_at")),
-        lambda: materialise(product_opinions(shop, early_reviews)),
-    )
-    training, test = bought.where(F.col("purchased_at") < moment), bought.where(F.col("purchased_at") >= moment)
-    products, targets = run_together(
+    evidence = materialise(reviewed_purchases(shop, "purchased_at", reviews=early_reviews))
+    is_training = F.col("purchased_at") < moment
+    products, pairs = run_together(
         spark,
-        lambda: scores.with_sentiment_part(scores.popularity(training), opinions),
-        lambda: materialise(holdout.first_time_purchases(training, test)),
+        lambda: _offered_products(evidence.withColumn("is_sold", is_training)),
+        lambda: holdout.time_split_pairs(evidence, is_training),
     )
-    history = holdout.segmented_history(training, targets)
-    lists = shelves.walk(history, products, recommenders.rankings(settings), settings.list_length)
-    return holdout.segment_hit_rates(lists, targets)
+    rankings = recommenders.rankings(settings)
+    lists = shelves.walk(holdout.segmented_history(pairs), products, rankings, settings.list_length)
+    return holdout.segment_hit_rates(lists, pairs)

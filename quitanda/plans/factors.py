@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from quitanda.concurrency import run_together
 from quitanda.functions.arithmetic import ratio
 from quitanda.functions.sampling import is_sampled
-from quitanda.operators import documents, factorisation, recommenders, scores, shelves
+from quitanda.operators import documents, factorisation, holdout, recommenders, scores, shelves
 from quitanda.operators.customers import PERSON
 from quitanda.operators.factorisation import FactorModel
-from quitanda.operators.holdout import HELD_OUT, LeaveOneOut
+from quitanda.operators.holdout import LeaveOneOut
 from quitanda.operators.ranking import with_dense_ids
 from quitanda.operators.relational import lookup
 from quitanda.operators.sales import Sales
 from quitanda.plans.recommendations import purchases
 from quitanda.reporting import report
 from quitanda.settings import FactorSettings, RecommenderSettings
-from quitanda.sources.scratch import materialise
+from quitanda.sources.scratch import materialise, releasing_scratch
 from quitanda.sources.shop import Shop
 from quitanda.sources.store import Store
 
@@ -31,7 +31,8 @@ FULL_MODEL = "models/als_full"
 
 def _interactions(shop: Shop) -> DataFrame:
     lines = Sales.warehouse(shop.orders, shop.items).with_customers(shop.customers).per_line()
-    return materialise(factorisation.interactions(lines))
+    counted = lines.selectExpr("*", "int(price_cents IS NOT NULL) AS priced_items")
+    return materialise(factorisation.interactions(counted))
 
 
 def _ratings(shop: Shop, settings: FactorSettings) -> DataFrame:
@@ -87,6 +88,7 @@ def als_holdout_predictions(spark: SparkSession, data_dir: str, settings: Factor
     return _predictions(Shop(spark, data_dir), settings)
 
 
+@releasing_scratch()
 def als_training_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: FactorSettings = DEFAULTS
 ) -> DataFrame:
@@ -94,6 +96,7 @@ def als_training_metrics(
     return _store_metrics(_predictions(Shop(spark, data_dir), settings), Store(spark, out_dir), settings)
 
 
+@releasing_scratch()
 def als_factor_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: FactorSettings = DEFAULTS
 ) -> DataFrame:
@@ -102,6 +105,7 @@ def als_factor_model(
     return Store(spark, out_dir).save(FULL_MODEL, model.table).drop("dense_id")
 
 
+@releasing_scratch()
 def als_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: FactorSettings = DEFAULTS
 ) -> DataFrame:
@@ -141,7 +145,7 @@ def als_hit_rate_with_fallback(spark: SparkSession, data_dir: str, settings: Fac
     in it. The hit rates per source and overall go to the log.
     """
     fallback = RecommenderSettings(list_length=settings.list_length, seed=settings.seed)
-    split = LeaveOneOut.of(purchases(Shop(spark, data_dir), "price_cents"), fallback)
+    split = LeaveOneOut.of(purchases(Shop(spark, data_dir), "priced_items", "price_cents"), fallback)
     training = split.training_lines
     ratings = materialise(factorisation.modelled(factorisation.interactions(training), settings.min_products))
     rated = ratings.selectExpr(PERSON, "'als' AS source").distinct()
@@ -154,7 +158,7 @@ def als_hit_rate_with_fallback(spark: SparkSession, data_dir: str, settings: Fac
         thin = lookup(split.visible_history, rated, PERSON, "left_anti")
         ranking = recommenders.popularity_ranking(fallback)
         lists = shelves.walk(thin, scores.popularity(training), [ranking], settings.list_length)
-        return lists.entries.where(f"product_id = {HELD_OUT}")
+        return holdout.hit_ranks(lists).withColumnRenamed("hit_rank", "rank")
 
     pair = [PERSON, "product_id"]
     by_factors, by_popularity = (

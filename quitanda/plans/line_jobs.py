@@ -11,7 +11,7 @@ from quitanda.operators import raw_lines
 from quitanda.operators.ranking import highest, top_ranked
 from quitanda.reporting import report
 from quitanda.sources.schemas import ITEMS, ORDERS
-from quitanda.sources.scratch import materialise
+from quitanda.sources.scratch import materialise, releasing_scratch
 from quitanda.sources.shop import Shop
 from quitanda.sources.store import Store
 
@@ -30,6 +30,7 @@ def _product_revenue(tallies: DataFrame) -> DataFrame:
     return tallies.where("counter = 'valid'").select("product_id", money("revenue_cents").alias("revenue"))
 
 
+@releasing_scratch()
 def revenue_by_product(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sum price and freight per product over the raw order item lines with a positive price.
 
@@ -54,6 +55,7 @@ def top_raw_products(spark: SparkSession, data_dir: str, count: int = LEADING_PR
     return top_ranked(revenue, highest("revenue", "product_id"), count)
 
 
+@releasing_scratch()
 def orders_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the raw lines of delivered orders per purchase month, and log why the other lines were rejected."""
     lines = raw_lines.order_lines(Shop(spark, data_dir).landing_files)

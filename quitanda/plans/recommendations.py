@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quitanda.concurrency import run_together
+from quitanda.functions.arithmetic import money
 from quitanda.functions.labels import product_label
 from quitanda.operators import cleaning, customers, documents, recommenders, scores, shelves
 from quitanda.operators.customers import PERSON
@@ -14,10 +15,9 @@ from quitanda.operators.ranking import highest
 from quitanda.operators.recommenders import MODELS, POPULARITY_MODEL, SCORES, SENTIMENT_MODEL
 from quitanda.operators.relational import stack
 from quitanda.operators.sales import Sales
-from quitanda.operators.shelves import Lists
-from quitanda.plans.sentiment import product_opinions, store_product_sentiment
+from quitanda.plans.sentiment import order_opinions, store_product_sentiment
 from quitanda.settings import RecommenderSettings
-from quitanda.sources.scratch import materialise
+from quitanda.sources.scratch import materialise, releasing_scratch
 from quitanda.sources.shop import Shop
 from quitanda.sources.store import Store
 
@@ -28,38 +28,54 @@ COLLECTIONS = {
 }
 
 
+def _with_category(rows: DataFrame, shop: Shop) -> DataFrame:
+    return cleaning.with_category(rows, cleaning.product_categories(shop.products, shop.translation))
+
+
+def _narrowed(rows: DataFrame, shop: Shop, *extra: str) -> DataFrame:
+    return _with_category(rows, shop).select(PERSON, "product_id", "category", "revenue_cents", *extra)
+
+
 def purchases(shop: Shop, *extra: str) -> DataFrame:
-    """The delivered lines as the recommenders see them."""
-    categories = cleaning.product_categories(shop.products, shop.translation)
-    return scores.purchases(Sales.warehouse(shop.orders, shop.items), shop.customers, categories, *extra)
+    """One row per product of each delivered order, with its person, category and revenue. Unknown persons are null."""
+    sales = Sales.warehouse(shop.orders, shop.items).with_customers(shop.customers, "left")
+    return _narrowed(sales.per_purchase(), shop, *extra)
 
 
-def _lists(shop: Shop, models: Sequence[str], settings: RecommenderSettings, store: Store | None = None) -> Lists:
-    """Build the lists of the named models. Given a store, the product sentiment is kept in it on the way."""
-    bought, opinions = run_together(
-        shop.spark,
-        lambda: materialise(purchases(shop)),
-        lambda: store_product_sentiment(shop, store) if store else materialise(product_opinions(shop, shop.reviews)),
-    )
-    products = scores.with_sentiment_part(scores.popularity(bought), opinions)
-    return recommenders.scored_lists(bought, products, models, settings)
+def reviewed_purchases(shop: Shop, *extra: str, reviews: DataFrame | None = None) -> DataFrame:
+    """``purchases`` with their order's opinion, and those of undelivered orders that have one, without a person."""
+    sales = Sales.warehouse(shop.orders, shop.items).with_customers(shop.customers, "left")
+    evidence = scores.reviewed_purchases(sales, order_opinions(shop, reviews))
+    return _narrowed(evidence, shop, "is_sold", "weight", "opinion", *extra)
+
 
+def _products_and_lists(shop: Shop, models: Sequence[str], settings: RecommenderSettings) -> tuple[DataFrame, DataFrame]:
+    evidence = materialise(reviewed_purchases(shop))
+    products = scores.with_score_parts(scores.product_figures(evidence))
+    return products, recommenders.scored_lists(evidence, products, models, settings)
 
-def _store_documents(lists: Lists, model: str, store: Store, generated_at: datetime) -> DataFrame:
+
+def _lists(shop: Shop, models: Sequence[str], settings: RecommenderSettings = DEFAULTS) -> DataFrame:
+    return _products_and_lists(shop, models, settings)[1]
+
+
+def _store_documents(lists: DataFrame, model: str, store: Store, generated_at: datetime) -> DataFrame:
     """Replace a model's collection. Its files are sorted by person, so a lookup skips most of each."""
-    return store.save(COLLECTIONS[model], documents.nested(lists, model, generated_at).sortWithinPartitions(PERSON))
+    return store.save(COLLECTIONS[model], documents.of_model(lists, model, generated_at).sortWithinPartitions(PERSON))
 
 
+@releasing_scratch()
 def store_sentiment_documents(shop: Shop, store: Store) -> DataFrame:
     """Replace only the collection that the dashboard serves."""
-    return _store_documents(_lists(shop, [SENTIMENT_MODEL], DEFAULTS), SENTIMENT_MODEL, store, datetime.now(UTC))
+    return _store_documents(_lists(shop, [SENTIMENT_MODEL]), SENTIMENT_MODEL, store, datetime.now(UTC))
 
 
-def _served_lists(shop: Shop, out_dir: str | None, models: Sequence[str]) -> Lists:
-    """The lists that ``recommendation_documents`` stored in ``out_dir``; without a folder, freshly built ones."""
-    if out_dir is None:
-        return _lists(shop, models, DEFAULTS)
-    return documents.flattened(stack(Store(shop.spark, out_dir).load(COLLECTIONS[model]) for model in models))
+def _served_lists(shop: Shop, out_dir: str | None, models: Sequence[str]) -> DataFrame:
+    """The lists that ``recommendation_documents`` stored in ``out_dir``, or else freshly built ones."""
+    store = Store(shop.spark, out_dir) if out_dir else None
+    if store and all(store.has(COLLECTIONS[model]) for model in models):
+        return stack(store.load(COLLECTIONS[model]) for model in models)
+    return _lists(shop, models)
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,18 +85,25 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.profiles(lines, cleaning.product_categories(shop.products, shop.translation))
 
 
-def _product_scores(shop: Shop) -> DataFrame:
-    lines = Sales.warehouse(shop.orders, shop.items).per_line()
-    categories = cleaning.product_categories(shop.products, shop.translation)
-    popular = cleaning.with_category(scores.popularity(lines, keys=["product_id"]), categories)
-    ordered = popular.select("product_id", "category", "popularity", "orders")
-    return scores.with_sentiment_part(ordered, product_opinions(shop, shop.reviews))
+def _offered_products(shop: Shop) -> DataFrame:
+    evidence = scores.reviewed_purchases(Sales.warehouse(shop.orders, shop.items), order_opinions(shop))
+    figures = _with_category(scores.product_figures(evidence, keys=["product_id"]), shop)
+    return scores.on_offer(scores.with_score_parts(figures))
 
 
 def product_scores(spark: SparkSession, data_dir: str, settings: RecommenderSettings = DEFAULTS) -> DataFrame:
     """Blend each sold product's popularity with its review sentiment, trusted by the number of its reviews."""
-    score = scores.blended_score(settings.popularity_weight, settings.sentiment_weight)
-    return _product_scores(Shop(spark, data_dir)).withColumn("nlp_score", score)
+    return _offered_products(Shop(spark, data_dir)).select(
+        "product_id",
+        "category",
+        money("revenue_cents").alias("popularity"),
+        "orders",
+        "popularity_norm",
+        "sentiment_norm",
+        "confidence",
+        "sentiment_part",
+        scores.blended_score(settings.popularity_weight, settings.sentiment_weight).alias("nlp_score"),
+    )
 
 
 def baseline_recommendations(spark: SparkSession, data_dir: str, settings: RecommenderSettings = DEFAULTS) -> DataFrame:
@@ -88,14 +111,14 @@ def baseline_recommendations(spark: SparkSession, data_dir: str, settings: Recom
     bought = materialise(purchases(Shop(spark, data_dir)))
     ranking = recommenders.popularity_ranking(settings)
     lists = shelves.walk(recommenders.history(bought), scores.popularity(bought), [ranking], settings.list_length)
-    return lists.entries.select(PERSON, "rank", "product_id")
+    return documents.entries_of(lists)
 
 
 def sentiment_recommendations(
     spark: SparkSession, data_dir: str, settings: RecommenderSettings = DEFAULTS
 ) -> DataFrame:
     """Recommend to every buyer the products with the best blended score in a pool drawn from their categories."""
-    return _lists(Shop(spark, data_dir), [SENTIMENT_MODEL], settings).entries.drop("model")
+    return documents.entries_of(_lists(Shop(spark, data_dir), [SENTIMENT_MODEL], settings))
 
 
 def cold_start_recommendations(
@@ -103,29 +126,24 @@ def cold_start_recommendations(
 ) -> DataFrame:
     """Give every known person without a delivered purchase the overall leaders of each model."""
     shop = Shop(spark, data_dir)
-    buying = Sales.warehouse(shop.orders, shop.items).per_order().selectExpr("customer_id", "true AS has_bought")
-    cold = (
-        shop.customers.join(buying.distinct(), "customer_id", "left")
-        .groupBy(PERSON)
-        .agg(F.count("has_bought").alias("orders"))
-        .where("orders = 0")
-        .select(PERSON)
-    )
-    return shelves.overall_lists(cold, _product_scores(shop), recommenders.rankings(settings), settings.list_length)
+    cold = customers.without_sales(shop.customers, Sales.warehouse(shop.orders, shop.items).per_order())
+    return shelves.overall_lists(cold, _offered_products(shop), recommenders.rankings(settings), settings.list_length)
 
 
+@releasing_scratch()
 def recommendation_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: RecommenderSettings = DEFAULTS
 ) -> DataFrame:
     """Store one ranked document per buyer and model, the product sentiment, and a flat CSV export for other tools."""
     store, now = Store(spark, out_dir), datetime.now(UTC)
-    lists = _lists(Shop(spark, data_dir), MODELS, settings, store)
-    flat = lists.entries.where(f"model = '{SENTIMENT_MODEL}'").select(PERSON, "product_id", "rank", "score")
-    by_popularity, by_sentiment, _ = run_together(
+    products, lists = _products_and_lists(Shop(spark, data_dir), MODELS, settings)
+    flat = documents.entries_of(lists.where(F.col("model") == SENTIMENT_MODEL))
+    by_popularity, by_sentiment, *_ = run_together(
         spark,
         lambda: _store_documents(lists, POPULARITY_MODEL, store, now),
         lambda: _store_documents(lists, SENTIMENT_MODEL, store, now),
-        lambda: store.save_csv("exports/recommendations", flat),
+        lambda: store.save_csv("exports/recommendations", flat.select(PERSON, "product_id", "rank", "score")),
+        lambda: store_product_sentiment(products, store),
     )
     return by_popularity.unionByName(by_sentiment)
 
@@ -141,17 +159,17 @@ def recommendation_lookup(
 ) -> DataFrame:
     """One person's stored list with each product's category; by default that of the most frequent buyer.
 
-    The list comes from the documents in ``out_dir``. Without a folder, the documents are stored first.
+    The list comes from the documents in ``out_dir``, which are stored first if they are not there yet.
     """
     shop, store = Shop(spark, data_dir), Store(spark, out_dir)
+    collection = COLLECTIONS[SENTIMENT_MODEL]
     stored, wanted = run_together(
         spark,
-        lambda: store.load(COLLECTIONS[SENTIMENT_MODEL]) if out_dir else store_sentiment_documents(shop, store),
+        lambda: store.load(collection) if store.has(collection) else store_sentiment_documents(shop, store),
         lambda: _most_frequent_buyer(shop) if person is None else person,
     )
-    entries = documents.flattened(stored.where(F.col(PERSON) == F.lit(wanted))).entries
-    categorised = cleaning.with_category(entries, cleaning.product_categories(shop.products, shop.translation))
-    return categorised.select(PERSON, "rank", "product_id", "category", *SCORES)
+    entries = documents.entries_of(stored.where(F.col(PERSON) == F.lit(wanted)))
+    return _with_category(entries, shop).select(PERSON, "rank", "product_id", "category", *SCORES)
 
 
 def most_recommended_products(
@@ -159,8 +177,8 @@ def most_recommended_products(
 ) -> DataFrame:
     """The products in the most lists of the sentiment model: those stored in ``out_dir``, or else fresh ones."""
     shop = Shop(spark, data_dir)
-    leading = documents.most_recommended(_served_lists(shop, out_dir, [SENTIMENT_MODEL]).entries, count)
-    return cleaning.with_category(leading, cleaning.product_categories(shop.products, shop.translation)).select(
+    entries = documents.entries_of(_served_lists(shop, out_dir, [SENTIMENT_MODEL]))
+    return _with_category(documents.most_recommended(entries, count), shop).select(
         "product_id", "rank", "customers", "category", product_label("product_id", "category").alias("label")
     )
 
@@ -177,7 +195,9 @@ def product_audience(
 
     The default product is the first on the list of the person with the smallest id.
     """
-    entries = _served_lists(Shop(spark, data_dir), out_dir, [SENTIMENT_MODEL]).entries
+    lists = _served_lists(Shop(spark, data_dir), out_dir, [SENTIMENT_MODEL])
     if product_id is None:
-        product_id = entries.where("rank = 1").agg(F.min_by("product_id", PERSON)).first()[0]
-    return documents.audience(entries, product_id)
+        leading = lists.selectExpr(PERSON, "get(recommendations, 0).product_id AS product_id")
+        first = leading.orderBy(F.isnull("product_id"), PERSON).first()
+        product_id = first.product_id if first else None
+    return documents.audience(documents.entries_of(lists), product_id)

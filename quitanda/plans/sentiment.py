@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quitanda.concurrency import run_together
+from quitanda.functions import parsing
 from quitanda.operators import classifier, cleaning, sentiment
 from quitanda.operators.sentiment import Lexicon
 from quitanda.reporting import report
@@ -14,17 +15,23 @@ from quitanda.sources.store import Store
 PRODUCT_SENTIMENT = "collections/product_sentiment"
 
 
-def product_opinions(shop: Shop, reviews: DataFrame) -> DataFrame:
-    """Sentiment per product, from the given reviews and the lines of all orders."""
-    opinions = sentiment.order_opinions(reviews, Lexicon.from_table(shop.lexicon))
-    return sentiment.product_opinions(opinions, cleaning.typed_lines(shop.items))
+def order_opinions(shop: Shop, reviews: DataFrame | None = None) -> DataFrame:
+    """Sentiment per order, from all reviews or from the given ones."""
+    return sentiment.order_opinions(shop.reviews if reviews is None else reviews, Lexicon.from_table(shop.lexicon))
 
 
-def store_product_sentiment(shop: Shop, store: Store) -> DataFrame:
-    """Replace the product sentiment collection."""
-    categories = cleaning.product_categories(shop.products, shop.translation)
-    products = cleaning.with_category(product_opinions(shop, shop.reviews), categories)
-    return store.save(PRODUCT_SENTIMENT, products.select("product_id", "category", "sentiment_score", "review_count"))
+def store_product_sentiment(products: DataFrame, store: Store) -> DataFrame:
+    """Replace the product sentiment collection by those of the products that have reviews."""
+    reviewed = products.where("review_count > 0")
+    return store.save(PRODUCT_SENTIMENT, reviewed.select("product_id", "category", "sentiment_score", "review_count"))
+
+
+def _product_opinions(shop: Shop) -> DataFrame:
+    return sentiment.product_opinions(order_opinions(shop), cleaning.typed_lines(shop.items))
+
+
+def _scored_reviews(shop: Shop) -> DataFrame:
+    return sentiment.with_sentiment(shop.reviews, Lexicon.from_table(shop.lexicon))
 
 
 def review_text_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +48,15 @@ def review_sentiment(spark: SparkSession, data_dir: str, text_column: str = sent
     return scored.select("review_id", "order_id", "has_text", "positive_hits", "negative_hits", "sentiment_score")
 
 
+def sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overall mood in one row: all reviews, those with words to score, and their mean sentiment."""
+    return sentiment.summary(_scored_reviews(Shop(spark, data_dir)))
+
+
 def sentiment_by_star_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean text sentiment per star score, to see whether the lexicon agrees with the ratings."""
-    shop = Shop(spark, data_dir)
-    return sentiment.by_star_score(sentiment.with_sentiment(shop.reviews, Lexicon.from_table(shop.lexicon)))
+    stars = parsing.whole("review_score").alias("review_score")
+    return sentiment.summary(_scored_reviews(Shop(spark, data_dir)), stars)
 
 
 def sentiment_by_month_and_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +68,15 @@ def sentiment_by_month_and_lateness(spark: SparkSession, data_dir: str) -> DataF
 
 def product_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one sentiment score per product: the mean over its reviewed orders, weighted by its share of each."""
-    return store_product_sentiment(Shop(spark, data_dir), Store(spark, out_dir))
+    shop = Shop(spark, data_dir)
+    categories = cleaning.product_categories(shop.products, shop.translation)
+    return store_product_sentiment(cleaning.with_category(_product_opinions(shop), categories), Store(spark, out_dir))
 
 
 def sentiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reviews carry text, how many products that gives a score, and how those scores are spread."""
     shop = Shop(spark, data_dir)
-    return sentiment.coverage(shop.reviews, product_opinions(shop, shop.reviews))
+    return sentiment.coverage(shop.reviews, _product_opinions(shop))
 
 
 def review_sentiment_classifier(

@@ -84,6 +84,11 @@ SELECT review_id, order_id, normalised_text, len(word_list)::INTEGER AS words FR
 REVIEW_SENTIMENT = f"""WITH {SCORED}
 SELECT review_id, order_id, has_text, positive_hits, negative_hits, sentiment_score FROM scored_reviews"""
 
+SENTIMENT_SUMMARY = f"""WITH {SCORED}
+SELECT count(*) AS reviews, count(sentiment_score) AS scored_reviews,
+    {settled("coalesce(avg(sentiment_score), 0)")} AS mean_sentiment
+FROM scored_reviews"""
+
 SENTIMENT_BY_STAR_SCORE = f"""WITH {SCORED}
 SELECT stars AS review_score, count(*) AS reviews, count(sentiment_score) AS scored_reviews,
     {settled("coalesce(avg(sentiment_score), 0)")} AS mean_sentiment

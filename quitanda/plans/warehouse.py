@@ -7,27 +7,33 @@ from quitanda.functions import parsing
 from quitanda.operators import cleaning, order_updates
 from quitanda.reporting import report
 from quitanda.sources.partitioned import PartitionedTable
-from quitanda.sources.scratch import materialise
+from quitanda.sources.scratch import materialise, releasing_scratch
 from quitanda.sources.shop import Shop
 from quitanda.sources.store import Store
 
 DELIVERED_ORDERS = "orders_partitioned"
 CURRENT_ORDERS = "orders_current"
 MONTH = "purchase_year_month"
+KEPT_COLUMNS = (
+    "order_id",
+    "customer_id",
+    "order_status",
+    "order_purchase_timestamp",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+)
 
 
 def _load_delivered_orders(shop: Shop, store: Store) -> DataFrame:
     dated = cleaning.delivered_orders(shop.orders).where("purchase_month IS NOT NULL")
-    rows = dated.selectExpr(
-        "order_id",
-        "customer_id",
-        "order_status",
-        "order_purchase_timestamp",
-        "order_delivered_customer_date",
-        "order_estimated_delivery_date",
-        f"purchase_month AS {MONTH}",
-    )
-    return store.save_partitioned(DELIVERED_ORDERS, rows, MONTH)
+    return store.save_partitioned(DELIVERED_ORDERS, dated.selectExpr(*KEPT_COLUMNS, f"purchase_month AS {MONTH}"), MONTH)
+
+
+def _stored_orders(shop: Shop, store: Store) -> DataFrame:
+    """The table of delivered orders, which is loaded first if the store does not have it yet."""
+    if not store.has(DELIVERED_ORDERS):
+        return _load_delivered_orders(shop, store)
+    return store.load(DELIVERED_ORDERS, ", ".join(f"{column} STRING" for column in (*KEPT_COLUMNS, MONTH)))
 
 
 def warehouse_orders_partitioned(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,8 +44,8 @@ def warehouse_orders_partitioned(spark: SparkSession, data_dir: str, out_dir: st
 
 
 def warehouse_partition_sizes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the delivered orders and count them in each stored partition, to spot thin or missing months."""
-    table = _load_delivered_orders(Shop(spark, data_dir), Store(spark, out_dir))
+    """Count the delivered orders in each stored partition, to spot thin or missing months."""
+    table = _stored_orders(Shop(spark, data_dir), Store(spark, out_dir))
     return table.groupBy(MONTH).agg(F.count("*").alias("orders"))
 
 
@@ -51,11 +57,12 @@ def purchase_hours(
     last_month: str = "2018-08",
 ) -> DataFrame:
     """Delivered orders per hour of the day, read from only those stored partitions that lie in the range."""
-    table = _load_delivered_orders(Shop(spark, data_dir), Store(spark, out_dir))
+    table = _stored_orders(Shop(spark, data_dir), Store(spark, out_dir))
     hour = F.hour(parsing.clock_time("order_purchase_timestamp")).alias("purchase_hour")
     return table.where(F.col(MONTH).between(first_month, last_month)).groupBy(hour).agg(F.count("*").alias("orders"))
 
 
+@releasing_scratch()
 def merge_orders(orders: DataFrame, files: DataFrame, store: Store) -> DataFrame:
     """Apply delivered order files to the stored order table, which starts from ``orders`` if it is new.
 

@@ -1,20 +1,28 @@
-"""A Spark session with the settings that suit these jobs. Any other session works as well."""
+"""A Spark session with the settings that suit these jobs. Any other session gives the same results."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column operation triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many stages. The default cache is too small to keep their compiled code for the next job.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# These give way to whatever the cluster or the caller has set.
+SUGGESTED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Join by hashing instead of sorting wherever every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Leave ``master`` out under ``spark-submit``, which supplies it."""
-    builder = SparkSession.builder.appName("quitanda").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("quitanda").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SUGGESTED_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark

@@ -11,6 +11,10 @@ class SharedPath:
         self._path = context._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, as Spark reports it."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -28,9 +32,17 @@ class SharedPath:
         finally:
             stream.close()
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that goes when the application ends. An existing path is refused, never adopted."""
+
+class TemporaryFolder(SharedPath):
+    """A folder made by this object, which goes when it is released or when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(f"{path} already exists, so it cannot serve as a temporary folder")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def release(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

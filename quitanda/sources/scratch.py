@@ -1,14 +1,21 @@
 """Scratch space that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from quitanda.sources.files import SharedPath
+from quitanda.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_releases: ContextVar[ExitStack | None] = ContextVar("scratch_releases", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -34,14 +41,32 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/quitanda-{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the scratch tables made meanwhile. As a decorator, it suits every job that returns a stored result."""
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
+
+
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table that lasts until the application ends, and read them from there.
+    """Compute rows once into a scratch table, and read them from there.
 
     Unlike a cache, the table survives the loss of executors. It also tells the planner the true size of
-    the rows, so they are broadcast only when they are small.
+    the rows, so they are broadcast only when they are small. It lasts until the end of the enclosing
+    ``releasing_scratch``, or else of the application.
     """
     spark = rows.sparkSession
-    folder = unused_path(spark, "scratch")
-    SharedPath(spark, folder).make_temporary_folder()
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    path = unused_path(spark, "scratch")
+    folder = TemporaryFolder(spark, path)
+    if releases := _releases.get():
+        releases.callback(folder.release)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialise_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialise``, and take some aggregates of the rows on the way instead of in a second pass."""
+    seen = Observation()
+    stored = materialise(rows.observe(seen, *(F.expr(value).alias(name) for name, value in aggregates.items())))
+    return stored, seen.get

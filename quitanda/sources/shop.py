@@ -1,5 +1,8 @@
 """The marketplace's source tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -10,6 +13,17 @@ class MissingSourceError(FileNotFoundError):
     """An input that a job needs does not exist."""
 
 
+@contextmanager
+def required_source(name: str, path: str) -> Iterator[None]:
+    """Around the opening of a source: say which one it is if nothing is at its path."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingSourceError(f"Source '{name}' is missing: nothing at {path}") from error
+        raise
+
+
 def _table(name: str) -> property:
     return property(lambda shop: shop.table(name), doc=f"The table ``{name}``.")
 
@@ -34,6 +48,9 @@ class Shop:
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """A table with its declared columns. Its files are listed once, so a job sees one version of it."""
         if name not in self._opened:
@@ -46,15 +63,10 @@ class Shop:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
+        reader = self.spark.readStream.schema(self.table(name).schema)
         # The file source takes a directory or a pattern; as a pattern, the name also matches a single file.
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def _open(self, name: str, reader: DataFrameReader) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
-        try:
-            return reader.parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                raise MissingSourceError(f"Source table '{name}' is missing: nothing at {path}") from error
-            raise
+        with required_source(name, self.path(name)):
+            return reader.parquet(self.path(name))

@@ -43,6 +43,10 @@ class Store:
     def file(self, name: str) -> SharedPath:
         return SharedPath(self.spark, self.path(name))
 
+    def has(self, name: str) -> bool:
+        """Whether an output is there in full, as opposed to missing or left half-written by a stop."""
+        return self.file(f"{name}/_SUCCESS").exists()
+
     def load(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored Parquet table."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read

@@ -8,6 +8,7 @@ from quitanda.functions import parsing
 from quitanda.functions.arithmetic import settled
 from quitanda.operators import cleaning, sentiment
 from quitanda.operators.ranking import highest, top_per_group
+from quitanda.operators.relational import lookup
 from quitanda.operators.sentiment import MESSAGE, Lexicon
 from quitanda.sources.partitioned import PartitionedTable
 from quitanda.sources.schemas import REVIEWS
@@ -136,7 +137,7 @@ def stream_product_sentiment(
     """
     shop, store, name = Shop(spark, data_dir), Store(spark, out_dir), "live/product_sentiment"
     lexicon, lines = Lexicon.from_table(shop.lexicon), cleaning.typed_lines(shop.items)
-    opinions = BatchLog(store, f"{name}_orders", StructType.fromDDL("order_id STRING, texts BIGINT, score_total DOUBLE"))
+    opinions = BatchLog(store, f"{name}_orders", StructType.fromDDL("order_id STRING, texts BIGINT, opinion DOUBLE"))
     columns = "product_id STRING, weighted DOUBLE, weight DOUBLE, review_count BIGINT, batch_id BIGINT, bucket STRING"
     products = PartitionedTable(store, name, StructType.fromDDL(columns), "bucket")
 
@@ -146,18 +147,20 @@ def stream_product_sentiment(
             opinions.read(before=batch_id)
             .join(added, "order_id", "left_semi")
             .groupBy("order_id")
-            .agg(F.sum("texts").alias("old_texts"), F.sum("score_total").alias("old_total"))
+            .agg(F.sum("texts").alias("old_texts"), F.expr("sum(texts * opinion) / sum(texts) AS old_opinion"))
         )
-        revised_by = "(old_total + score_total) / (old_texts + texts) - old_total / old_texts"
+        revised_by = "(opinion - old_opinion) * texts / (old_texts + texts)"
         changes = added.join(earlier, "order_id", "left").selectExpr(
-            "order_id", "old_texts IS NULL AS is_new", f"coalesce({revised_by}, score_total / texts) AS change"
+            "order_id", "old_texts IS NULL AS is_new", f"coalesce({revised_by}, opinion) AS change"
         )
-        per_product = sentiment.weighted_lines(lines, changes).groupBy("product_id")
+        reviewed = lookup(lines, added, "order_id", "left_semi")
+        orders = sentiment.order_totals(reviewed).join(changes, "order_id")
+        per_product = sentiment.weighted_purchases(reviewed, orders).groupBy("product_id")
         increments = per_product.agg(
             F.expr(f"string(pmod(xxhash64(product_id), {PRODUCT_BUCKETS})) AS bucket"),
             F.expr("sum(weight * change) AS weighted"),
             F.expr("sum(if(is_new, weight, 0)) AS weight"),
-            F.expr("count(DISTINCT if(is_new, order_id, NULL)) AS review_count"),
+            F.count_if("is_new").alias("review_count"),
         )
         add_to_totals(products, increments, ["bucket", "product_id"], batch_id)
 
