@@ -25,10 +25,12 @@ def nearest(numerator: str, denominator: str) -> Column:
 def ratio(numerator: str, denominator: str, places: int) -> Column:
     """The quotient of two exact numbers as a double, rounded half up; null without a positive denominator.
 
-    The division is exact, so a quotient that lies precisely on a half always goes the same way.
+    The division is exact, so a quotient that lies precisely on a half always goes the same way. Both
+    numbers may be huge, as long as the result has at most 18 digits.
     """
     shift = 10**places
-    return F.expr(f"{_nearest(f'({numerator}) * {shift}BD', denominator)} / {shift}D")
+    units = _nearest(f"({numerator}) * {shift}BD", f"({denominator}) * 1BD")
+    return F.expr(f"{units} / {shift}D")
 
 
 def mean_of_hundredths(total: str, count: str) -> Column:

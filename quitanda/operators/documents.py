@@ -30,7 +30,8 @@ def nested_by_score(flat: DataFrame, model: str, generated_at: datetime) -> Data
 
 def entries_of(lists: DataFrame) -> DataFrame:
     """One row per entry of lists or documents."""
-    return lists.select(PERSON, F.inline("recommendations"))
+    # Before a plain inline, Spark adds a filter for empty lists, which would build each list three times.
+    return lists.select(PERSON, F.inline_outer("recommendations")).where("rank IS NOT NULL")
 
 
 def most_recommended(entries: DataFrame, count: int) -> DataFrame:

@@ -97,11 +97,9 @@ def _search_further_blocks(
         .agg(F.collect_set("product_id").alias("owned"))
     )
     groups = visits.groupBy("block").agg(F.expr(f"ceil(count(*) / {GROUP_PERSONS}) AS groups"))
-    visitors = lookup(visits.join(barred, ["person", "block"], "left"), groups, "block")
-    copies = lookup(blocked, groups, "block").selectExpr("*", "explode(sequence(0L, groups - 1)) AS group")
-    return (
-        visitors.selectExpr("*", "pmod(xxhash64(person), groups) AS group")
-        .groupBy("block", "group")
-        .cogroup(copies.groupBy("block", "group"))
-        .applyInArrow(lambda group, block: block_search.best_in_block(group, block, length), _RESULT)
+    visitors = lookup(visits.join(barred, ["person", "block"], "left"), groups, "block").selectExpr(
+        *persons.columns, "owned", "block", "pmod(xxhash64(person), groups) AS group"
     )
+    copies = lookup(blocked, groups, "block").selectExpr(*blocked.columns, "explode(sequence(0L, groups - 1)) AS group")
+    meetings = visitors.groupBy("block", "group").cogroup(copies.groupBy("block", "group"))
+    return meetings.applyInArrow(lambda group, block: block_search.best_in_block(group, block, length), _RESULT)

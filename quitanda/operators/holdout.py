@@ -197,7 +197,7 @@ def segmented_history(pairs: DataFrame) -> DataFrame:
 
 def segment_hit_rates(lists: DataFrame, pairs: DataFrame) -> DataFrame:
     """For lists built from a segmented history: the share of persons whose list holds one of their targets."""
-    entries = lists.select(PERSON, "model", "segment", F.explode("recommendations.product_id").alias("product_id"))
+    entries = lists.selectExpr(PERSON, "model", "segment", "explode_outer(recommendations.product_id) AS product_id")
     hits = entries.join(pairs.where("is_target"), [PERSON, "product_id"], "left_semi").drop("product_id").distinct()
     tried = lists.selectExpr("model", "segment", "true AS is_tried")
     per_segment = stack([tried, hits.withColumn("is_hit", F.lit(True))]).groupBy("model", "segment")

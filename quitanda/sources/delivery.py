@@ -25,8 +25,8 @@ class Delivery:
     def records(self, entity: Entity, multi_line: bool = True) -> DataFrame:
         """An entity's RFC 4180 records, after each file's header, in its declared text columns.
 
-        A file in which fields may span lines has to be read by one task. If they cannot, turn ``multi_line``
-        off, and Spark splits large files.
+        A file's own line end reads as a line feed inside fields too. A file in which fields may span lines has
+        to be read by one task. If they cannot, turn ``multi_line`` off, and Spark splits large files.
         """
         reader = self.spark.read.schema(entity.schema).options(header=True, multiLine=multi_line, escape='"')
         with required_source(entity.name, self._pattern(entity)):

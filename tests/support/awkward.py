@@ -35,7 +35,7 @@ ODD_WHOLES = [*UNREADABLE, "0", "-1", "10", "007", " 2 ", "4.0", "+3", "12345678
 ODD_STATUSES = [None, "", " delivered ", "Delivered", "delivered\t", "shipped", "canceled"]
 ODD_STATES = [None, "", "sp", " SP", "XX", "DF", "unknown"]
 ODD_TYPES = [None, "", " boleto", "Voucher", "not_defined", "unknown", 'a"b', "tab\tbed"]
-ODD_NAMES = ["", " padded ", "it's", 'say "so"', "a,b", "two\r\nlines", "back\\slash", "ü￮", "ü\U0001f600", "#7"]
+ODD_NAMES = ["", " padded ", "it's", 'say "so"', "a,b", "two\r\nlines", "back\\slash", "ü\uffee", "ü\U0001f600", "#7"]
 CATEGORIES = ["casa", " casa ", "CASA", "lar", "esporte", "livros", "sem_traducao", "unknown", None, " ", *ODD_NAMES]
 TRANSLATIONS = {"casa": "home", "lar": "home", "esporte": "sport", "livros": None, "": "blank", "it's": "", "nada": "none"}
 LEXICON = {
@@ -46,13 +46,13 @@ LEXICON = {
     "other": ["produto"],
 }
 WORDS = [
-    *"bom BOM Ótimo ótimo gostei recomendo eﬁciente ｂｏｍ caro legal ruim defeito Não nao nunca sem".split(),
-    *"péssimo chegou produto entrega muito ½ ™ İ ß 😀 — , ! \\ \" ' 10 ​ ㎒ \U0001d401om".split(),
+    *"bom BOM Ótimo o\u0301timo gostei recomendo eﬁciente ｂｏｍ caro legal ruim defeito Não nao nunca sem".split(),
+    *"péssimo chegou produto entrega muito ½ ™ İ ß 😀 — , ! \\ \" ' 10 \u200b ㎒ \U0001d401om".split(),
     "\r\n",
-    " ",
+    "\u00a0",
     "\x00",
 ]
-ODD_MESSAGES = [None, None, None, "", " ", "  \n", "\x1c", "​", "!!!", "😀", "bom " * 3000 + "nao gostei"]
+ODD_MESSAGES = [None, None, None, "", " ", "\u00a0\u2003\n", "\x1c", "\u200b", "!!!", "😀", "bom " * 3000 + "nao gostei"]
 
 
 class _Draws(random.Random):
@@ -116,7 +116,7 @@ def _entities(draw: _Draws, order_ids: list[str]) -> dict[str, list[tuple]]:
 def _csv_file(draw: _Draws, header: list[str], records: list[tuple]) -> str:
     text = io.StringIO()
     writer = csv.writer(text, quoting=draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), lineterminator="\r\n")
-    text.write(draw.choice(["", "", "﻿", "\n", "﻿\r\n"]))
+    text.write(draw.choice(["", "", "\ufeff", "\n", "\ufeff\r\n"]))
     writer.writerow(header)
     for record in records:
         writer.writerow(draw.mostly(record, [record[:3], (*record, "extra"), header, (), [" "], [""], ("", *record[1:])]))
@@ -126,7 +126,7 @@ def _csv_file(draw: _Draws, header: list[str], records: list[tuple]) -> str:
 
 def _landing_files(draw: _Draws) -> list[dict]:
     delivered = _entities(draw, [f"o{number}" for number in range(1900, 2100)])
-    contents = [("orders", ""), ("orders", "﻿"), ("reviews", "review_id"), ("", "a\nb"), ("a/b=c%", "a\nb\n")]
+    contents = [("orders", ""), ("orders", "\ufeff"), ("reviews", "review_id"), ("", "a\nb"), ("a/b=c%", "a\nb\n")]
     for entity in ENTITIES:
         records = draw.resent(delivered[entity.name]) if entity.name != "sellers" else []
         for start in range(0, len(records), 70):

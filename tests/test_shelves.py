@@ -1,0 +1,73 @@
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from quitanda.operators import shelves
+from quitanda.operators.shelves import Ranking
+from tests.support import plain
+from tests.support.tables import rows
+
+PRODUCTS = "product_id STRING, category STRING, quality DOUBLE, sold BIGINT"
+HISTORY = "person STRING, product_id STRING, category STRING"
+CATEGORY_SIZES = {"": 1, "A": 3, "b": 12, "c": 29, "d": 31, "e": 64, "f": 65, "overall": 5, "é": 200}
+
+
+def rankings(length):
+    return [
+        Ranking("first", F.col("quality"), F.col("sold"), length, by_merit=False),
+        Ranking("best", F.col("quality"), F.col("sold"), 3 * length, by_merit=True),
+    ]
+
+
+def random_market(seed):
+    """Products with many ties, and persons who own from nothing to everything, at random or from the top."""
+    draw = random.Random(seed)
+    categories = [category for category, size in CATEGORY_SIZES.items() for _ in range(size)]
+    draw.shuffle(categories)
+    products = [(f"p{n}", category, draw.randint(-3, 6) / 2, draw.randint(0, 2)) for n, category in enumerate(categories)]
+    best_first = sorted(products, key=lambda row: (-row[2], -row[3], row[0]))
+    owned = {"nothing": set(), "everything": {row[0] for row in products}, "nearly": {row[0] for row in products[4:]}}
+    for person in range(400):
+        liked = draw.sample(list(CATEGORY_SIZES), draw.choice([1, 1, 2, 3, 9]))
+        stock = [product for product, category, *_ in best_first if category in liked]
+        count = min(len(stock), draw.choice([1, 2, 5, 30, 34, 35, 54, 55, 64, 150]))
+        owned[f"u{person}"] = set(draw.choice([stock[:count], draw.sample(stock, count)]))
+    return products, owned
+
+
+@pytest.mark.parametrize("length", [1, 10, 25])
+def test_lists_equal_a_walk_over_all_products(spark, monkeypatch, length):
+    monkeypatch.setattr(shelves, "STRETCH_PLACES", 50)
+    products, owned = random_market(seed=length)
+    category, quality = {row[0]: row[1] for row in products}, {row[0]: row[2] for row in products}
+    history = [(person, product, category.get(product)) for person, held in owned.items() for product in held or [None]]
+    lists = shelves.walk(
+        spark.createDataFrame(history + history[::5], HISTORY),
+        spark.createDataFrame(products, PRODUCTS),
+        rankings(length),
+        length,
+        doubled=2 * F.col("merit"),
+    )
+
+    expected = []
+    for person, held in owned.items():
+        for ranking in rankings(length):
+            listed = plain.recommended(held, products, ranking.pool, ranking.by_merit, length)
+            entries = [(rank, product, 2 * quality[product]) for rank, product in enumerate(listed, start=1)]
+            expected.append((person, ranking.name, entries))
+    assert sorted(lists.collect()) == sorted(expected)
+
+
+def test_everyone_gets_an_empty_list_when_there_are_no_products(spark):
+    history = spark.createDataFrame([("buyer", "gone", "toys"), ("newcomer", None, None)], HISTORY)
+    lists = shelves.walk(history, spark.createDataFrame([], PRODUCTS), rankings(3)[:1], 3)
+    assert rows(lists) == [("buyer", "first", []), ("newcomer", "first", [])]
+
+
+def test_a_newcomer_gets_a_short_catalogue_once(spark):
+    products = spark.createDataFrame([("a", "toys", 1.0, 1), ("b", "tools", 2.0, 1)], PRODUCTS)
+    newcomer = spark.createDataFrame([("newcomer", None, None)], HISTORY)
+    assert shelves.walk(newcomer, products, rankings(3)[1:], 3).first().recommendations == [(1, "b"), (2, "a")]
+    entries = shelves.overall_lists(newcomer.select("person"), products, rankings(3)[1:], 3)
+    assert rows(entries) == [("newcomer", "best", 1, "b"), ("newcomer", "best", 2, "a")]
