@@ -16,7 +16,7 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 
 def best_in_block(persons: pa.Table, products: pa.Table, length: int) -> pa.Table:
-    """Each person with the ``length`` ``best`` products of the block that beat their ``floor`` and are not ``owned``."""
+    """Each person's ``best``: up to ``length`` products that beat their ``floor`` and are not ``owned``."""
     if not persons.num_rows or not products.num_rows:
         return RESULT.empty_table()
     products = products.sort_by([("norm", "descending"), ("product_id", "ascending")])

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # RFC 4180 syntax. A quote opens a quoted field only as the field's first character.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+# A field whose quotes, if it has any, protect nothing. Most records have only such fields.
+_PLAIN_FIELD = r'(?:"[^",\r\n]*+"|[^",\r\n]*+)'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -33,18 +35,32 @@ def records(content: str) -> Column:
     return F.expr(f"regexp_extract_all({_without_mark(content)}, r'{_RECORD}', 0)")
 
 
-def fields(record: str) -> Column:
-    """The values of a record, with quoting undone and nothing else changed."""
+def _is_plain(record: str) -> str:
+    return rf"""(NOT contains({record}, '"') OR {record} RLIKE r'^{_PLAIN_FIELD}(?:,{_PLAIN_FIELD})*+\z')"""
+
+
+def _without_quotes(record: str) -> str:
+    return f"""replace({record}, '"', '')"""
+
+
+def _field_by_field(record: str) -> str:
     written = f"regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1)"
     value = f"""if({_is_quoted("field")}, replace({_inside_quotes("field")}, '""', '"'), field)"""
-    return F.expr(f"""if(contains({record}, '"'), transform({written}, field -> {value}), split({record}, ','))""")
+    return f"transform({written}, field -> {value})"
+
+
+def fields(record: str) -> Column:
+    """The values of a record, with quoting undone and nothing else changed."""
+    return F.expr(f"if({_is_plain(record)}, split({_without_quotes(record)}, ','), {_field_by_field(record)})")
 
 
-def safe_line(values: str) -> Column:
-    """Values joined into a line that any line-based reader can split: no line breaks and no escapes."""
-    quoted = """if(contains(value, ','), concat('"', replace(value, '"', chr(39)), '"'), replace(value, '"', chr(39)))"""
-    joined = f"array_join(transform({values}, value -> {quoted}), ',')"
-    return F.expr(rf"replace(regexp_replace({joined}, r'\r\n?|\n', ' '), chr(92), '/')")
+def safe_line(record: str) -> Column:
+    """A record as a line that any line-based reader can split: no line breaks and no escapes."""
+    value = """replace(value, '"', chr(39))"""
+    quoted = f"""if(contains(value, ','), concat('"', {value}, '"'), {value})"""
+    joined = f"array_join(transform({_field_by_field(record)}, value -> {quoted}), ',')"
+    one_line = rf"regexp_replace({joined}, r'\r\n?|\n', ' ')"
+    return F.expr(f"replace(if({_is_plain(record)}, {_without_quotes(record)}, {one_line}), chr(92), '/')")
 
 
 def physical_lines(content: str) -> Column:

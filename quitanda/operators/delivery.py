@@ -24,7 +24,7 @@ def by_order(orders: DataFrame, min_orders: int) -> DataFrame:
 
 def by_line(sales: DataFrame, min_orders: int) -> DataFrame:
     """Calendar days per line and late lines per order for large states, from sales per order with customers."""
-    per_state = sales.where("delivered_at IS NOT NULL").groupBy("customer_state")
+    per_state = sales.where("delivery_days IS NOT NULL").groupBy("customer_state")
     return per_state.agg(
         F.count("*").alias("orders"),
         ratio("sum(delivery_days * items)", "sum(items)", 1).alias("avg_delivery_days"),

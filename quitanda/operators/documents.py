@@ -10,6 +10,7 @@ from quitanda.functions.arithmetic import ratio
 from quitanda.operators.customers import PERSON
 from quitanda.operators.ranking import highest, top_ranked
 from quitanda.operators.relational import listed, stack
+from quitanda.sources.scratch import materialise_measured
 
 
 def of_model(lists: DataFrame, model: str, generated_at: datetime) -> DataFrame:
@@ -68,4 +69,5 @@ def list_statistics(lists: DataFrame, models: Sequence[str]) -> DataFrame:
 def audience(entries: DataFrame, product_id: str | None) -> DataFrame:
     """Everyone who is recommended a product, with its rank and score for them and their total number."""
     found = entries.where(F.col("product_id") == F.lit(product_id)).select(PERSON, "product_id", "rank", "score")
-    return found.withColumn("audience_size", found.agg(F.count("*")).scalar())
+    stored, seen = materialise_measured(found, persons="count(*)")
+    return stored.withColumn("audience_size", F.lit(seen["persons"]).cast("bigint"))

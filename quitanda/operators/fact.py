@@ -8,6 +8,17 @@ from quitanda.operators import cleaning
 from quitanda.operators.relational import lookup, side_by_side
 from quitanda.operators.sales import Sales
 
+_ORDER_COLUMNS = (
+    "order_status",
+    "purchase_month",
+    "delivery_days",
+    "is_late",
+    "customer_state",
+    "payment_type",
+    "paid_cents",
+    "review_hundredths",
+)
+
 
 def joined_lines(
     curated: Sales, customers: DataFrame, payments: DataFrame, reviews: DataFrame, categories: DataFrame
@@ -43,6 +54,24 @@ def fact_rows(joined: DataFrame) -> DataFrame:
     )
 
 
+def stored_lines(table: DataFrame) -> DataFrame:
+    """The rows of a stored fact, with the exact measures that the reports add up."""
+    return table.selectExpr(
+        "*",
+        "1 AS items",
+        "bigint(100 * line_revenue) AS revenue_cents",
+        "bigint(100 * order_value) AS paid_cents",
+        "int(avg_review_score IS NOT NULL) AS reviewed_items",
+        "bigint(rint(100 * avg_review_score)) AS review_hundredths",
+    )
+
+
+def stored_orders(table: DataFrame) -> DataFrame:
+    """A stored fact as sales per order with payments, reviews and customers."""
+    per_order = stored_lines(table).groupBy("order_id", *_ORDER_COLUMNS)
+    return per_order.agg(F.count("*").alias("items"), F.sum("revenue_cents").alias("revenue_cents"))
+
+
 def line_fates(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row: all lines, those that the fact must keep, and the others by the first reason to drop them.
 

@@ -41,8 +41,8 @@ def best_products(
     lists the pairs of ``person`` and ``product_id`` to leave out.
     """
     persons, products = persons.selectExpr("*", _NORM), products.selectExpr("*", _NORM)
-    first_block = products.orderBy(*highest("norm", "product_id")).limit(block_products)
-    leaders = first_block.toArrow()
+    leaders = products.orderBy(*highest("norm", "product_id")).limit(block_products).toArrow()
+    first_block = products.sparkSession.createDataFrame(leaders.select(["product_id"]))
     found = _search_first_block(persons, lookup(owned, first_block, "product_id", "left_semi"), leaders, length)
     if leaders.num_rows < block_products:
         return _entries(found)
@@ -55,9 +55,10 @@ def best_products(
 
     unfinished = found.where("is_open")
     searchers = materialise(persons.join(unfinished.select("person", "floor"), "person"))
-    others = products.join(first_block.select("product_id"), "product_id", "left_anti")
+    others = products.join(first_block, "product_id", "left_anti")
     further = _search_further_blocks(searchers, owned, others, length, block_products)
-    merged = top_per_group(_entries(unfinished).union(_entries(further)), ["person"], highest("score", "product_id"), length)
+    contenders = _entries(unfinished).union(_entries(further))
+    merged = top_per_group(contenders, ["person"], highest("score", "product_id"), length)
     return _entries(found.where("NOT is_open")).unionByName(merged)
 
 

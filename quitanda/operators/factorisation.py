@@ -19,7 +19,7 @@ from quitanda.sources.scratch import enable_checkpoints, materialise_measured
 # Below this many ratings per block, a further task costs more than it saves.
 MIN_BLOCK_RATINGS = 8_000
 
-_BOTH_IDS = f"stack(2, 'person', {PERSON}, 'product', product_id) AS (kind, source_id)"
+_BOTH_IDS = f"explode(map('person', {PERSON}, 'product', product_id)) AS (kind, source_id)"
 
 
 def interactions(purchases: DataFrame) -> DataFrame:
@@ -46,19 +46,17 @@ def rated_ids(ratings: DataFrame) -> DataFrame:
     return ratings.selectExpr(_BOTH_IDS).groupBy("kind", "source_id").agg(F.count("*").alias("ratings"))
 
 
-def matrix_statistics(scopes: dict[str, DataFrame]) -> DataFrame:
-    """Pairs, persons, products and pairs per person of each named set of interactions."""
-    ids = [rated_ids(pairs).withColumn("scope", F.lit(scope)) for scope, pairs in scopes.items()]
-    pairs, persons = "coalesce(sum(ratings) FILTER (WHERE kind = 'person'), 0)", "count_if(kind = 'person')"
-    return (
-        stack([*ids, listed(ids[0].sparkSession, "scope", scopes)])
-        .groupBy("scope")
-        .agg(
-            F.expr(f"{pairs} AS pairs"),
-            F.expr(f"{persons} AS customers"),
-            F.expr("count_if(kind = 'product') AS products"),
-            F.zeroifnull(ratio(pairs, persons, 2)).alias("pairs_per_customer"),
-        )
+def matrix_statistics(pairs: DataFrame, min_products: int) -> DataFrame:
+    """Pairs, persons, products and pairs per person of ``all`` interactions and of those in the ``model``."""
+    scopes = {"all": pairs, "model": modelled(pairs, min_products)}
+    ids = [rated_ids(scoped).withColumn("scope", F.lit(scope)) for scope, scoped in scopes.items()]
+    total, persons = "coalesce(sum(ratings) FILTER (WHERE kind = 'person'), 0)", "count_if(kind = 'person')"
+    per_scope = stack([*ids, listed(pairs.sparkSession, "scope", scopes)]).groupBy("scope")
+    return per_scope.agg(
+        F.expr(f"{total} AS pairs"),
+        F.expr(f"{persons} AS customers"),
+        F.expr("count_if(kind = 'product') AS products"),
+        F.zeroifnull(ratio(total, persons, 2)).alias("pairs_per_customer"),
     )
 
 
@@ -146,8 +144,9 @@ class FactorModel:
         return found.selectExpr(f"person AS {PERSON}", "rank", "product_id", "round(score, 4) AS score")
 
 
-def error_metrics(predictions: DataFrame) -> DataFrame:
+def error_metrics(model: FactorModel, split: DataFrame) -> DataFrame:
     """One row: the sizes of the split, and the test error against always predicting the mean training rating."""
+    predictions = stack([model.predict(split.where("is_test")), split.where("NOT is_test")])
     test, training = "FILTER (WHERE is_test)", "FILTER (WHERE NOT is_test)"
     # The squared error of a constant is the variance plus the squared bias, so one pass is enough.
     constant_error = f"var_pop(rating) {test} + pow(avg(rating) {test} - avg(rating) {training}, 2)"

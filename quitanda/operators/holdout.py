@@ -11,7 +11,7 @@ from quitanda.functions.arithmetic import nearest, ratio
 from quitanda.operators.customers import PERSON
 from quitanda.operators.relational import listed, lookup, side_by_side, stack
 from quitanda.settings import RecommenderSettings
-from quitanda.sources.scratch import materialise
+from quitanda.sources.scratch import materialise, materialised
 
 HELD_OUT = "held_out_product"
 
@@ -34,17 +34,13 @@ class LeaveOneOut:
     @classmethod
     def of(cls, lines: DataFrame, settings: RecommenderSettings) -> Self:
         """Hold out each person's product with the smallest seeded hash, a choice that no other row can affect."""
-        lines = materialise(lines)
         draw = f"md5(concat_ws('|', '{settings.seed}', {PERSON}, product_id))"
-        per_person = (
-            lines.select(PERSON, "product_id")
-            .dropna()
-            .distinct()
-            .groupBy(PERSON)
-            .agg(F.expr(f"min_by(product_id, {draw}) AS {HELD_OUT}"), F.expr("count(*) - 1 AS visible_products"))
-        )
-        eligible = per_person.where(f"visible_products + 1 >= {settings.holdout_min_products}")
-        return cls(materialise(lookup(lines, eligible, PERSON, "left")))
+        with materialised(lines) as stored:
+            per_person = stored.select(PERSON, "product_id").dropna().distinct().groupBy(PERSON)
+            eligible = per_person.agg(
+                F.expr(f"min_by(product_id, {draw}) AS {HELD_OUT}"), F.expr("count(*) - 1 AS visible_products")
+            ).where(f"visible_products + 1 >= {settings.holdout_min_products}")
+            return cls(materialise(lookup(stored, eligible, PERSON, "left")))
 
     @property
     def training_lines(self) -> DataFrame:
@@ -182,11 +178,12 @@ def time_split_pairs(purchases: DataFrame, is_training: Column) -> DataFrame:
     ``is_training`` is null belong to neither period.
     """
     dated = purchases.where(f"{PERSON} IS NOT NULL").where(is_training.isNotNull())
-    pairs = materialise(dated.groupBy(PERSON, "product_id", "category").agg(F.every(~is_training).alias("is_target")))
-    persons = pairs.groupBy(PERSON).agg(
-        F.expr("any(is_target) AS is_tested"), F.expr("if(every(is_target), 'new', 'known') AS segment")
-    )
-    return materialise(lookup(pairs, persons.where("is_tested").drop("is_tested"), PERSON))
+    per_pair = dated.groupBy(PERSON, "product_id", "category")
+    with materialised(per_pair.agg(F.every(~is_training).alias("is_target"))) as pairs:
+        persons = pairs.groupBy(PERSON).agg(
+            F.expr("any(is_target) AS is_tested"), F.expr("if(every(is_target), 'new', 'known') AS segment")
+        )
+        return materialise(lookup(pairs, persons.where("is_tested").drop("is_tested"), PERSON))
 
 
 def segmented_history(pairs: DataFrame) -> DataFrame:

@@ -8,17 +8,23 @@ from quitanda.operators.relational import computed_once
 from quitanda.sources.schemas import Entity
 
 
+def _written_records(files: DataFrame) -> DataFrame:
+    written = files.select("*", F.posexplode(csv_text.records("content")).alias("position", "record"))
+    return written.drop("content").where("position > 0")
+
+
 def file_records(files: DataFrame) -> DataFrame:
     """One row per record after each file's header: the file's columns, ``position`` and ``fields``."""
-    written = files.select("*", F.posexplode(csv_text.records("content")).alias("position", "record"))
-    after_header = written.drop("content").where("position > 0")
-    return computed_once(after_header, "fields", csv_text.fields("record")).drop("record")
+    return computed_once(_written_records(files), "fields", csv_text.fields("record")).drop("record")
 
 
 def clean_records(files: DataFrame) -> DataFrame:
-    """One line-safe ``clean_line`` per record, with its own number of fields."""
-    return file_records(files).select(
-        "entity", "file_path", F.size("fields").alias("n_fields"), csv_text.safe_line("fields").alias("clean_line")
+    """One line-safe ``clean_line`` per record after each file's header, with its own number of fields."""
+    return _written_records(files).select(
+        "entity",
+        "file_path",
+        F.size(csv_text.fields("record")).alias("n_fields"),
+        csv_text.safe_line("record").alias("clean_line"),
     )
 
 

@@ -9,7 +9,7 @@ from quitanda.sources.scratch import materialise
 
 # Part of the definition of the dense ids: another number of buckets gives other ids. Even with the
 # largest number of ids that fits an int, a bucket holds about half a million.
-ID_BUCKETS = 4096
+ID_BUCKETS = 1 << 12
 
 
 def highest(measure: str, tie_break: str) -> list[Column]:
@@ -56,7 +56,7 @@ def with_dense_ids(ids: DataFrame, span: str = "1") -> DataFrame:
     consecutive numbers, a SQL expression, of which ``dense_id`` is the first.
     """
     bucket = ["kind", "_bucket"]
-    bucketed = ids.selectExpr("*", f"pmod(xxhash64(source_id), {ID_BUCKETS}) AS _bucket", f"{span} AS _span")
+    bucketed = ids.selectExpr("*", f"xxhash64(source_id) & {ID_BUCKETS - 1} AS _bucket", f"{span} AS _span")
     offsets = (
         bucketed.groupBy(*bucket)
         .agg(F.sum("_span").alias("_span"))

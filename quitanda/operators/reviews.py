@@ -37,7 +37,7 @@ def by_category(items: DataFrame, reviews: DataFrame, categories: DataFrame) ->
 
 def by_lateness(sales: DataFrame) -> DataFrame:
     """Lines and their mean review for late and punctual deliveries, from sales per order with reviews."""
-    reviewed = sales.where("delivered_at IS NOT NULL AND review_hundredths IS NOT NULL")
+    reviewed = sales.where("delivery_days IS NOT NULL AND review_hundredths IS NOT NULL")
     return reviewed.groupBy(F.expr(DELIVERY)).agg(
         F.sum("items").alias("items"),
         mean_of_hundredths("sum(review_hundredths * items)", "sum(items)").alias("avg_review_score"),

@@ -11,7 +11,7 @@ from quitanda.functions.arithmetic import mean_of_hundredths, money, ratio
 from quitanda.functions.labels import product_label, state_label, state_name
 from quitanda.operators import cleaning
 from quitanda.operators.ranking import highest, top_per_group, top_ranked
-from quitanda.operators.relational import lookup
+from quitanda.operators.relational import lookup, side_by_side
 
 UNDEFINED_PAYMENT = "not_defined"
 
@@ -222,3 +222,22 @@ def by_payment_type(payments: DataFrame) -> DataFrame:
         ratio("sum(installments)", "count(installments)", 2).alias("avg_installments"),
         F.expr(f"payment_type IS DISTINCT FROM '{UNDEFINED_PAYMENT}' AS charted"),
     )
+
+
+def overview(months: DataFrame, categories: DataFrame, repeats: DataFrame, payment_types: DataFrame) -> DataFrame:
+    """One row of headline figures from the reports by month, by category, on repeat buyers and by payment type."""
+    repeat_columns = ["total_customers", "repeat_customers", "repeat_rate_pct"]
+    return side_by_side(
+        months.selectExpr("sum(orders) AS orders", "sum(gmv) AS gmv"),
+        categories.select("category", "revenue").orderBy(*highest("revenue", "category")).limit(1),
+        repeats.select(*repeat_columns),
+        payment_types.where(f"payment_type = '{UNDEFINED_PAYMENT}'").select("transactions", "total_value"),
+    ).selectExpr(
+        "coalesce(orders, 0) AS total_orders",
+        "CAST(coalesce(gmv, 0) AS DECIMAL(18, 2)) AS total_gmv",
+        "coalesce(category, 'N/A') AS top_category",
+        "coalesce(revenue, 0) AS top_category_revenue",
+        *repeat_columns,
+        "coalesce(transactions, 0) AS undefined_transactions",
+        "coalesce(total_value, 0) AS undefined_value",
+    )

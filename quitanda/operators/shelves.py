@@ -68,8 +68,9 @@ def walk(
     pools = _gathered_pools(stops.where("NOT is_only"), heads, owner, length)
     if seen["long_pool"]:
         passed = _free_places(history, shelved, stops.where("is_long").select(*owner, "pool"), person)
-        taken = top_per_group(passed, owner, ["shelf", "place"], seen["long_pool"], "position").where("position <= pool")
-        long_pools = materialise(taken.groupBy(*owner).agg(_in_order("position", shown).alias("long_pool")))
+        taken = top_per_group(passed, owner, ["shelf", "place"], seen["long_pool"], "position")
+        per_walk = taken.where("position <= pool").groupBy(*owner)
+        long_pools = materialise(per_walk.agg(_in_order("position", shown).alias("long_pool")))
         pools = pools.join(long_pools, owner, "left").withColumn("taken", F.expr("if(is_long, long_pool, taken)"))
 
     merit_first = "transform(taken, (offer, at) -> struct(if(by_merit, 0 - offer.merit, 0), at, offer AS offer))"

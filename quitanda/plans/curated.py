@@ -1,8 +1,8 @@
 """The curated layer: cleaned orders and lines, the fact table that combines them, and reports on its rows.
 
 The curated rules are stricter than the warehouse's: a line needs a positive price and its order a purchase
-time, and statuses are trimmed. Each report applies these rules to only the tables that it needs, which
-gives the figures of the full fact at a fraction of its joins.
+time, and statuses are trimmed. A report reads the fact that is stored in ``out_dir``. If there is none, it
+applies these rules to only the tables that it needs, which gives the same figures.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from quitanda.concurrency import run_together
 from quitanda.functions.arithmetic import money
 from quitanda.operators import cleaning, delivery, fact, quality, reviews, sales
+from quitanda.operators.cleaning import IS_DELIVERED
 from quitanda.operators.ranking import highest
 from quitanda.operators.sales import Sales
 from quitanda.reporting import report
-from quitanda.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, TRANSLATION
+from quitanda.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, TRANSLATION, Entity
 from quitanda.sources.shop import Shop
-from quitanda.sources.store import Store
+from quitanda.sources.store import Store, stored_output
 
+FACT = "curated_fact"
 FACT_SOURCES = (ORDERS, ITEMS, CUSTOMERS, PRODUCTS, TRANSLATION, PAYMENTS, REVIEWS)
 
 
@@ -31,6 +33,26 @@ def _joined_lines(shop: Shop) -> DataFrame:
     return fact.joined_lines(curated, shop.customers, shop.payments, shop.reviews, categories)
 
 
+def _fact_orders(shop: Shop, out_dir: str | None, detail: Entity) -> DataFrame:
+    """Curated sales per order, with at least the details that come from one further entity."""
+    if stored := stored_output(shop.spark, out_dir, FACT):
+        return fact.stored_orders(stored)
+    curated = Sales.curated(shop.orders, shop.items)
+    if detail is PAYMENTS:
+        return curated.with_payments(shop.payments).per_order()
+    if detail is REVIEWS:
+        return curated.with_reviews(shop.reviews).per_order()
+    return curated.with_customers(shop.customers, "left").per_order()
+
+
+def _delivered_categories(shop: Shop, out_dir: str | None) -> DataFrame:
+    if stored := stored_output(shop.spark, out_dir, FACT):
+        return sales.reviewed_categories(fact.stored_lines(stored).where(IS_DELIVERED))
+    lines = Sales.curated(shop.orders, shop.items).delivered().with_reviews(shop.reviews).per_line()
+    categories = cleaning.product_categories(shop.products, shop.translation)
+    return sales.reviewed_categories(sales.reviewed_products(lines, categories))
+
+
 def curated_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one row per kept order line, with its customer, category, payment and review, partitioned by month.
 
@@ -42,7 +64,7 @@ def curated_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     store = Store(spark, out_dir)
     table, _, (fates,) = run_together(
         spark,
-        lambda: store.save_partitioned("curated_fact", fact.fact_rows(_joined_lines(shop)), "purchase_month"),
+        lambda: store.save_partitioned(FACT, fact.fact_rows(_joined_lines(shop)), "purchase_month"),
         lambda: report("Source tables", quality.row_counts(sources)),
         lambda: report("Order lines", fact.line_fates(shop.orders, shop.items)),
     )
@@ -96,49 +118,44 @@ def order_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_order_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delivered orders, sales and the line-weighted mean payment total per purchase month."""
-    shop = Shop(spark, data_dir)
-    orders = Sales.curated(shop.orders, shop.items).delivered().with_payments(shop.payments).per_order()
+    orders = _fact_orders(Shop(spark, data_dir), out_dir, PAYMENTS).where(IS_DELIVERED)
     return sales.with_paid_value(orders, "purchase_month").withColumnRenamed("revenue", "gmv")
 
 
-def revenue_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_payment_type(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Orders, revenue and the line-weighted mean payment total by leading payment type, over all statuses."""
-    shop = Shop(spark, data_dir)
-    orders = Sales.curated(shop.orders, shop.items).with_payments(shop.payments).per_order()
-    return sales.with_paid_value(orders, "payment_type")
+    return sales.with_paid_value(_fact_orders(Shop(spark, data_dir), out_dir, PAYMENTS), "payment_type")
 
 
 def category_summary_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export delivered items, revenue and mean review of every category as CSV, highest revenue first."""
-    shop = Shop(spark, data_dir)
-    lines = Sales.curated(shop.orders, shop.items).delivered().with_reviews(shop.reviews).per_line()
-    products = sales.reviewed_products(lines, cleaning.product_categories(shop.products, shop.translation))
     order = highest("revenue", "category")
-    exported = Store(spark, out_dir).save_csv("category_summary", sales.reviewed_categories(products).orderBy(*order))
+    categories = _delivered_categories(Shop(spark, data_dir), out_dir).orderBy(*order)
+    exported = Store(spark, out_dir).save_csv("category_summary", categories)
     report("Leading categories", exported.orderBy(*order).limit(10))
     return exported
 
 
-def curated_top_states(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def curated_top_states(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10) -> DataFrame:
     """The customer states with the highest delivered revenue. Unknown customers count under the null state."""
-    shop = Shop(spark, data_dir)
-    orders = Sales.curated(shop.orders, shop.items).delivered().with_customers(shop.customers, "left").per_order()
-    states = sales.by_state(orders).drop("avg_order_value")
-    return states.orderBy(*highest("revenue", "customer_state")).limit(count)
+    orders = _fact_orders(Shop(spark, data_dir), out_dir, CUSTOMERS).where(IS_DELIVERED)
+    return sales.by_state(orders).drop("avg_order_value").orderBy(*highest("revenue", "customer_state")).limit(count)
 
 
 def late_lines_by_state(
-    spark: SparkSession, data_dir: str, count: int = 10, min_orders: int = delivery.LARGE_STATE_ORDERS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    count: int = 10,
+    min_orders: int = delivery.LARGE_STATE_ORDERS,
 ) -> DataFrame:
     """Among states with more than ``min_orders`` deliveries, those with the most late lines per order."""
-    shop = Shop(spark, data_dir)
-    orders = Sales.curated(shop.orders, shop.items).delivered().with_customers(shop.customers, "left").per_order()
+    orders = _fact_orders(Shop(spark, data_dir), out_dir, CUSTOMERS).where(IS_DELIVERED)
     return delivery.by_line(orders, min_orders).orderBy(*highest("late_pct", "customer_state")).limit(count)
 
 
-def review_score_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_score_by_lateness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The mean review of lines delivered late against those delivered on time: what lateness costs in stars."""
-    shop = Shop(spark, data_dir)
-    return reviews.by_lateness(Sales.curated(shop.orders, shop.items).with_reviews(shop.reviews).per_order())
+    return reviews.by_lateness(_fact_orders(Shop(spark, data_dir), out_dir, REVIEWS))

@@ -1,4 +1,7 @@
-"""The figures that the dashboard shows, the collections that it reads them from, and their portable snapshot."""
+"""The figures that the dashboard shows, the collections that it reads them from, and their portable snapshot.
+
+A job that summarises collections reads those stored in ``out_dir``, and computes the ones that are not there.
+"""
 
 from datetime import UTC, datetime
 from functools import partial
@@ -11,14 +14,12 @@ from quitanda.concurrency import run_together
 from quitanda.functions.arithmetic import money
 from quitanda.operators import cleaning, customers, delivery, documents, reviews, sales, snapshots
 from quitanda.operators.customers import PERSON
-from quitanda.operators.ranking import highest
-from quitanda.operators.relational import side_by_side
 from quitanda.operators.sales import Sales
 from quitanda.plans.recommendations import store_sentiment_documents
 from quitanda.reporting import log, report
 from quitanda.sources.scratch import materialise, releasing_scratch
 from quitanda.sources.shop import Shop
-from quitanda.sources.store import Store
+from quitanda.sources.store import Store, stored_output
 
 
 class Collection(NamedTuple):
@@ -54,11 +55,34 @@ def _reviewed_products(shop: Shop) -> DataFrame:
     return sales.reviewed_products(lines, cleaning.product_categories(shop.products, shop.translation))
 
 
-def sales_trend(spark: SparkSession, data_dir: str, start_month: str = "2017-01") -> DataFrame:
+def _stored(shop: Shop, out_dir: str | None, collection: str) -> DataFrame | None:
+    return stored_output(shop.spark, out_dir, f"collections/{collection}")
+
+
+def _months(shop: Shop) -> DataFrame:
+    return sales.by_month(Sales.warehouse(shop.orders, shop.items).per_order().where("purchase_month IS NOT NULL"))
+
+
+def _product_totals(shop: Shop) -> DataFrame:
+    return cleaning.line_totals(Sales.warehouse(shop.orders, shop.items).per_line(), "product_id")
+
+
+def _category_revenue(shop: Shop) -> DataFrame:
+    categories = cleaning.product_categories(shop.products, shop.translation)
+    per_category = cleaning.with_category(_product_totals(shop), categories).groupBy("category")
+    return per_category.agg(money("sum(revenue_cents)").alias("revenue"))
+
+
+def _repeat_rate(shop: Shop) -> DataFrame:
+    return customers.repeat_rate(customers.customer_orders(shop.orders, shop.customers))
+
+
+def sales_trend(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, start_month: str = "2017-01"
+) -> DataFrame:
     """Monthly orders and sales from a start month on, which keeps the thin first months out of the chart."""
     shop = Shop(spark, data_dir)
-    orders = Sales.warehouse(shop.orders, shop.items).per_order()
-    return sales.by_month(orders.where(F.col("purchase_month") >= start_month))
+    return (_stored(shop, out_dir, "monthly_gmv") or _months(shop)).where(F.col("purchase_month") >= start_month)
 
 
 def state_revenue_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,16 +97,17 @@ def delivery_performance_labelled(
     return delivery.by_labelled_state(_customer_sales(Shop(spark, data_dir)), min_orders)
 
 
-def delivery_insight(spark: SparkSession, data_dir: str, min_orders: int = delivery.LARGE_STATE_ORDERS) -> DataFrame:
+def delivery_insight(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The delivery page's headline: the mean over the large states, and the one with the worst late rate."""
-    return delivery.insight(delivery_performance_labelled(spark, data_dir, min_orders))
+    stored = _stored(Shop(spark, data_dir), out_dir, "delivery_performance")
+    return delivery.insight(stored or delivery_performance_labelled(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str, count: int = TOP_PRODUCTS) -> DataFrame:
     """The products with the highest delivered revenue, with category and display label."""
     shop = Shop(spark, data_dir)
-    products = cleaning.line_totals(Sales.warehouse(shop.orders, shop.items).per_line(), "product_id")
-    return sales.leading_products(products, cleaning.product_categories(shop.products, shop.translation), count)
+    categories = cleaning.product_categories(shop.products, shop.translation)
+    return sales.leading_products(_product_totals(shop), categories, count)
 
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,33 +115,14 @@ def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.ranked_categories(_reviewed_products(Shop(spark, data_dir)))
 
 
-def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def overview_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The executive summary in one row: orders, sales, leading category, repeat rate and undefined payments."""
     shop = Shop(spark, data_dir)
-    delivered = Sales.warehouse(shop.orders, shop.items)
-    totals = (
-        delivered.per_order()
-        .where("purchase_month IS NOT NULL")
-        .selectExpr("count(*) AS total_orders", "sum(revenue_cents) AS gmv_cents")
-    )
-    products = cleaning.line_totals(delivered.per_line(), "product_id")
-    leader = (
-        cleaning.with_category(products, cleaning.product_categories(shop.products, shop.translation))
-        .groupBy("category")
-        .agg(F.sum("revenue_cents").alias("category_cents"))
-        .orderBy(*highest("category_cents", "category"))
-        .limit(1)
-    )
-    repeats = customers.repeat_rate(customers.customer_orders(shop.orders, shop.customers))
-    undefined = sales.by_payment_type(shop.payments).where("NOT charted").select("transactions", "total_value")
-    return side_by_side(totals, leader, repeats, undefined).select(
-        "total_orders",
-        money("coalesce(gmv_cents, 0)").alias("total_gmv"),
-        F.expr("coalesce(category, 'N/A') AS top_category"),
-        money("coalesce(category_cents, 0)").alias("top_category_revenue"),
-        *repeats.columns,
-        F.expr("coalesce(transactions, 0) AS undefined_transactions"),
-        F.expr("coalesce(total_value, 0) AS undefined_value"),
+    return sales.overview(
+        months=_stored(shop, out_dir, "monthly_gmv") or _months(shop),
+        categories=_stored(shop, out_dir, "category_stats") or _category_revenue(shop),
+        repeats=_stored(shop, out_dir, "repeat_customers") or _repeat_rate(shop),
+        payment_types=_stored(shop, out_dir, "payment_distribution") or sales.by_payment_type(shop.payments),
     )
 
 
@@ -144,7 +150,6 @@ def _store_aggregates(shop: Shop, store: Store) -> dict[str, DataFrame]:
             category_stats=sales.ranked_categories(products),
         )
 
-    repeats = customers.repeat_rate(customers.customer_orders(shop.orders, shop.customers))
     # All sources are opened here, before anything is written, so a missing one leaves the old collections intact.
     groups = run_together(
         store.spark,
@@ -154,7 +159,7 @@ def _store_aggregates(shop: Shop, store: Store) -> dict[str, DataFrame]:
             save,
             payment_distribution=sales.by_payment_type(shop.payments.where("payment_type IS NOT NULL")),
             review_distribution=reviews.score_distribution(shop.reviews),
-            repeat_customers=repeats.withColumn("computed_at", F.lit(datetime.now(UTC))),
+            repeat_customers=_repeat_rate(shop).withColumn("computed_at", F.lit(datetime.now(UTC))),
         ),
     )
     return {name: stored for group in groups for name, stored in group.items()}
@@ -168,8 +173,8 @@ def serving_aggregates_load(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def stored_top_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 5) -> DataFrame:
     """The leading categories as a dashboard page gets them: from the stored collection, which is built if missing."""
-    store, name = Store(spark, out_dir), "collections/category_stats"
-    stored = store.load(name) if store.has(name) else store.save(name, category_stats(spark, data_dir))
+    name = "collections/category_stats"
+    stored = stored_output(spark, out_dir, name) or Store(spark, out_dir).save(name, category_stats(spark, data_dir))
     return stored.where(F.col("rank") <= count)
 
 

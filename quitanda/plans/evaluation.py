@@ -21,7 +21,7 @@ from quitanda.operators.shelves import Ranking
 from quitanda.plans.recommendations import DEFAULTS, reviewed_purchases
 from quitanda.reporting import report
 from quitanda.settings import RecommenderSettings
-from quitanda.sources.scratch import materialise, releasing_scratch
+from quitanda.sources.scratch import materialised, releasing_scratch
 from quitanda.sources.shop import Shop
 from quitanda.sources.store import Store
 
@@ -63,7 +63,7 @@ def holdout_split(
 
 
 def holdout_leakage_audit(spark: SparkSession, data_dir: str, settings: RecommenderSettings = DEFAULTS) -> DataFrame:
-    """Search the training lines and reviews for anything held out. A sound split has zeros in the last three columns."""
+    """Search the training lines and reviews for anything held out. A sound split ends in three zeros."""
     shop = Shop(spark, data_dir)
     split = _split_lines(shop, settings)
     training_reviews = split.without_removed_orders(shop.reviews)
@@ -126,13 +126,13 @@ def time_split_evaluation(
     shop = Shop(spark, data_dir)
     moment = F.to_timestamp_ntz(F.lit(cut))
     early_reviews = shop.reviews.where(parsing.clock_time("review_answer_timestamp") < moment)
-    evidence = materialise(reviewed_purchases(shop, "purchased_at", reviews=early_reviews))
     is_training = F.col("purchased_at") < moment
-    products, pairs = run_together(
-        spark,
-        lambda: _offered_products(evidence.withColumn("is_sold", is_training)),
-        lambda: holdout.time_split_pairs(evidence, is_training),
-    )
+    with materialised(reviewed_purchases(shop, "purchased_at", reviews=early_reviews)) as evidence:
+        products, pairs = run_together(
+            spark,
+            lambda: _offered_products(evidence.withColumn("is_sold", is_training)),
+            lambda: holdout.time_split_pairs(evidence, is_training),
+        )
     rankings = recommenders.rankings(settings)
     lists = shelves.walk(holdout.segmented_history(pairs), products, rankings, settings.list_length)
     return holdout.segment_hit_rates(lists, pairs)

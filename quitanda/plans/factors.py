@@ -27,6 +27,8 @@ DEFAULTS = FactorSettings()
 # The model of the training ratings, and that of all ratings.
 TRAINED_MODEL = "models/als"
 FULL_MODEL = "models/als_full"
+EXPORT = "exports/als_recommendations"
+EXPORT_COLUMNS = f"{PERSON} STRING, rank INT, product_id STRING, score DOUBLE"
 
 
 def _interactions(shop: Shop) -> DataFrame:
@@ -39,33 +41,40 @@ def _ratings(shop: Shop, settings: FactorSettings) -> DataFrame:
     return factorisation.modelled(_interactions(shop), settings.min_products)
 
 
-def _with_test_flag(ratings: DataFrame, settings: FactorSettings) -> DataFrame:
-    return ratings.withColumn("is_test", is_sampled(settings.test_share, settings.seed, PERSON, "product_id"))
+def _stored_ratings(shop: Shop, settings: FactorSettings) -> DataFrame:
+    return materialise(_ratings(shop, settings).select(PERSON, "product_id", "rating"))
 
 
-def _predictions(shop: Shop, settings: FactorSettings) -> DataFrame:
-    split = materialise(_with_test_flag(_ratings(shop, settings).select(PERSON, "product_id", "rating"), settings))
-    return FactorModel.fit(split.where("NOT is_test"), settings).predict(split)
+def _trained(ratings: DataFrame, settings: FactorSettings) -> tuple[FactorModel, DataFrame]:
+    """A model of the ratings less a test share, and the ratings with ``is_test``."""
+    split = ratings.withColumn("is_test", is_sampled(settings.test_share, settings.seed, PERSON, "product_id"))
+    return FactorModel.fit(split.where("NOT is_test"), settings), split
 
 
-def _store_metrics(predictions: DataFrame, store: Store, settings: FactorSettings) -> DataFrame:
-    metrics = factorisation.error_metrics(predictions)
+def _store_metrics(model: FactorModel, split: DataFrame, store: Store, settings: FactorSettings) -> DataFrame:
     parameters = F.struct(*(F.lit(value).alias(name) for name, value in asdict(settings).items()))
-    return store.save_json("metrics/als", metrics.withColumn("parameters", parameters)).drop("parameters")
+    metrics = factorisation.error_metrics(model, split).withColumn("parameters", parameters)
+    return store.save_json("metrics/als", metrics).drop("parameters")
 
 
 def train_and_export(ratings: DataFrame, store: Store, settings: FactorSettings) -> DataFrame:
     """Train on stored ratings less a test share; store the model, its metrics and its recommendations."""
-    split = _with_test_flag(ratings, settings)
-    model = FactorModel(store.save(TRAINED_MODEL, FactorModel.fit(split.where("NOT is_test"), settings).table))
+    fitted, split = _trained(ratings, settings)
+    model = FactorModel(store.save(TRAINED_MODEL, fitted.table))
     exported, _ = run_together(
         store.spark,
-        lambda: store.save_csv("exports/als_recommendations", model.recommend(ratings, settings.list_length)),
-        lambda: _store_metrics(model.predict(split), store, settings),
+        lambda: store.save_csv(EXPORT, model.recommend(ratings, settings.list_length)),
+        lambda: _store_metrics(model, split, store, settings),
     )
     return exported
 
 
+def _exported(data_dir: str, store: Store, settings: FactorSettings) -> DataFrame:
+    if store.has(EXPORT):
+        return store.load_csv(EXPORT, EXPORT_COLUMNS)
+    return als_recommendations(store.spark, data_dir, store.folder, settings)
+
+
 def als_ratings(spark: SparkSession, data_dir: str, settings: FactorSettings = DEFAULTS) -> DataFrame:
     """Turn purchase counts and spend into ratings, for the persons with enough distinct products to learn from."""
     return _ratings(Shop(spark, data_dir), settings)
@@ -73,8 +82,7 @@ def als_ratings(spark: SparkSession, data_dir: str, settings: FactorSettings = D
 
 def interaction_matrix_stats(spark: SparkSession, data_dir: str, settings: FactorSettings = DEFAULTS) -> DataFrame:
     """Size and sparsity of the person-by-product matrix, for ``all`` persons and for those in the ``model``."""
-    pairs = _interactions(Shop(spark, data_dir))
-    return factorisation.matrix_statistics({"all": pairs, "model": factorisation.modelled(pairs, settings.min_products)})
+    return factorisation.matrix_statistics(_interactions(Shop(spark, data_dir)), settings.min_products)
 
 
 def dense_id_index(spark: SparkSession, data_dir: str, settings: FactorSettings = DEFAULTS) -> DataFrame:
@@ -85,7 +93,8 @@ def dense_id_index(spark: SparkSession, data_dir: str, settings: FactorSettings
 
 def als_holdout_predictions(spark: SparkSession, data_dir: str, settings: FactorSettings = DEFAULTS) -> DataFrame:
     """Train on the ratings less a repeatable test share, and predict every rating, held-out ones included."""
-    return _predictions(Shop(spark, data_dir), settings)
+    model, split = _trained(_stored_ratings(Shop(spark, data_dir), settings), settings)
+    return model.predict(split)
 
 
 @releasing_scratch()
@@ -93,7 +102,8 @@ def als_training_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: FactorSettings = DEFAULTS
 ) -> DataFrame:
     """Store the model's held-out error next to that of predicting the mean, to tell if it learned anything."""
-    return _store_metrics(_predictions(Shop(spark, data_dir), settings), Store(spark, out_dir), settings)
+    model, split = _trained(_stored_ratings(Shop(spark, data_dir), settings), settings)
+    return _store_metrics(model, split, Store(spark, out_dir), settings)
 
 
 @releasing_scratch()
@@ -101,7 +111,7 @@ def als_factor_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: FactorSettings = DEFAULTS
 ) -> DataFrame:
     """Fit factors to all ratings, save them with their id mappings, and return them as reloaded."""
-    model = FactorModel.fit(materialise(_ratings(Shop(spark, data_dir), settings)), settings)
+    model = FactorModel.fit(_stored_ratings(Shop(spark, data_dir), settings), settings)
     return Store(spark, out_dir).save(FULL_MODEL, model.table).drop("dense_id")
 
 
@@ -113,16 +123,18 @@ def als_recommendations(
 
     The model and its metrics are stored, and the recommendations are exported as CSV.
     """
-    return train_and_export(materialise(_ratings(Shop(spark, data_dir), settings)), Store(spark, out_dir), settings)
+    return train_and_export(_stored_ratings(Shop(spark, data_dir), settings), Store(spark, out_dir), settings)
 
 
 def als_recommendation_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: FactorSettings = DEFAULTS
 ) -> DataFrame:
-    """Run ``als_recommendations``, and nest its CSV export into one stored, ranked document per person."""
+    """Nest the CSV export of ``als_recommendations`` into one stored, ranked document per person.
+
+    That job is run first if ``out_dir`` has no export.
+    """
     store = Store(spark, out_dir)
-    exported = als_recommendations(spark, data_dir, store.folder, settings)
-    nested = documents.nested_by_score(exported, settings.name, datetime.now(UTC))
+    nested = documents.nested_by_score(_exported(data_dir, store, settings), settings.name, datetime.now(UTC))
     return store.save("collections/als_recommendations", nested.sortWithinPartitions(PERSON))
 
 
@@ -134,8 +146,11 @@ def als_high_score_products(
     count: int = 5,
     settings: FactorSettings = DEFAULTS,
 ) -> DataFrame:
-    """Run ``als_recommendations``, and find the products it most often recommends with a score above ``threshold``."""
-    return documents.most_recommended_above(als_recommendations(spark, data_dir, out_dir, settings), threshold, count)
+    """The products that ``als_recommendations`` most often lists with a score above ``threshold``.
+
+    That job is run first if ``out_dir`` has no export.
+    """
+    return documents.most_recommended_above(_exported(data_dir, Store(spark, out_dir), settings), threshold, count)
 
 
 def als_hit_rate_with_fallback(spark: SparkSession, data_dir: str, settings: FactorSettings = DEFAULTS) -> DataFrame:
@@ -149,21 +164,19 @@ def als_hit_rate_with_fallback(spark: SparkSession, data_dir: str, settings: Fac
     training = split.training_lines
     ratings = materialise(factorisation.modelled(factorisation.interactions(training), settings.min_products))
     rated = ratings.selectExpr(PERSON, "'als' AS source").distinct()
+    pair = [PERSON, "product_id"]
 
-    def factor_entries() -> DataFrame:
+    def factor_ranks() -> DataFrame:
         model = FactorModel(materialise(FactorModel.fit(ratings, settings).table))
-        return model.recommend(training, settings.list_length)
+        return model.recommend(training, settings.list_length).selectExpr(*pair, "rank AS hit_rank")
 
-    def popularity_hits() -> DataFrame:
+    def popularity_ranks() -> DataFrame:
         thin = lookup(split.visible_history, rated, PERSON, "left_anti")
         ranking = recommenders.popularity_ranking(fallback)
         lists = shelves.walk(thin, scores.popularity(training), [ranking], settings.list_length)
-        return holdout.hit_ranks(lists).withColumnRenamed("hit_rank", "rank")
+        return holdout.hit_ranks(lists).select(*pair, "hit_rank")
 
-    pair = [PERSON, "product_id"]
-    by_factors, by_popularity = (
-        entries.selectExpr(*pair, "rank AS hit_rank") for entries in run_together(spark, factor_entries, popularity_hits)
-    )
+    by_factors, by_popularity = run_together(spark, factor_ranks, popularity_ranks)
     held_out = split.removed_lines.select(*pair).distinct().join(rated, PERSON, "left").fillna({"source": "popularity"})
     outcome = materialise(held_out.join(by_factors.union(by_popularity), pair, "left"))
     rates = outcome.rollup("source").agg(

@@ -17,9 +17,9 @@ from quitanda.operators.relational import stack
 from quitanda.operators.sales import Sales
 from quitanda.plans.sentiment import order_opinions, store_product_sentiment
 from quitanda.settings import RecommenderSettings
-from quitanda.sources.scratch import materialise, releasing_scratch
+from quitanda.sources.scratch import materialised, releasing_scratch
 from quitanda.sources.shop import Shop
-from quitanda.sources.store import Store
+from quitanda.sources.store import Store, stored_output
 
 DEFAULTS = RecommenderSettings()
 COLLECTIONS = {
@@ -49,10 +49,12 @@ def reviewed_purchases(shop: Shop, *extra: str, reviews: DataFrame | None = None
     return _narrowed(evidence, shop, "is_sold", "weight", "opinion", *extra)
 
 
-def _products_and_lists(shop: Shop, models: Sequence[str], settings: RecommenderSettings) -> tuple[DataFrame, DataFrame]:
-    evidence = materialise(reviewed_purchases(shop))
-    products = scores.with_score_parts(scores.product_figures(evidence))
-    return products, recommenders.scored_lists(evidence, products, models, settings)
+def _products_and_lists(
+    shop: Shop, models: Sequence[str], settings: RecommenderSettings
+) -> tuple[DataFrame, DataFrame]:
+    with materialised(reviewed_purchases(shop)) as evidence:
+        products = scores.with_score_parts(scores.product_figures(evidence))
+        return products, recommenders.scored_lists(evidence, products, models, settings)
 
 
 def _lists(shop: Shop, models: Sequence[str], settings: RecommenderSettings = DEFAULTS) -> DataFrame:
@@ -72,10 +74,8 @@ def store_sentiment_documents(shop: Shop, store: Store) -> DataFrame:
 
 def _served_lists(shop: Shop, out_dir: str | None, models: Sequence[str]) -> DataFrame:
     """The lists that ``recommendation_documents`` stored in ``out_dir``, or else freshly built ones."""
-    store = Store(shop.spark, out_dir) if out_dir else None
-    if store and all(store.has(COLLECTIONS[model]) for model in models):
-        return stack(store.load(COLLECTIONS[model]) for model in models)
-    return _lists(shop, models)
+    stored = [stored_output(shop.spark, out_dir, COLLECTIONS[model]) for model in models]
+    return stack(stored) if all(stored) else _lists(shop, models)
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +108,9 @@ def product_scores(spark: SparkSession, data_dir: str, settings: RecommenderSett
 
 def baseline_recommendations(spark: SparkSession, data_dir: str, settings: RecommenderSettings = DEFAULTS) -> DataFrame:
     """Recommend to every buyer the bestsellers of their categories, filled up with overall bestsellers."""
-    bought = materialise(purchases(Shop(spark, data_dir)))
     ranking = recommenders.popularity_ranking(settings)
-    lists = shelves.walk(recommenders.history(bought), scores.popularity(bought), [ranking], settings.list_length)
+    with materialised(purchases(Shop(spark, data_dir))) as bought:
+        lists = shelves.walk(recommenders.history(bought), scores.popularity(bought), [ranking], settings.list_length)
     return documents.entries_of(lists)
 
 
@@ -162,10 +162,9 @@ def recommendation_lookup(
     The list comes from the documents in ``out_dir``, which are stored first if they are not there yet.
     """
     shop, store = Shop(spark, data_dir), Store(spark, out_dir)
-    collection = COLLECTIONS[SENTIMENT_MODEL]
     stored, wanted = run_together(
         spark,
-        lambda: store.load(collection) if store.has(collection) else store_sentiment_documents(shop, store),
+        lambda: stored_output(spark, out_dir, COLLECTIONS[SENTIMENT_MODEL]) or store_sentiment_documents(shop, store),
         lambda: _most_frequent_buyer(shop) if person is None else person,
     )
     entries = documents.entries_of(stored.where(F.col(PERSON) == F.lit(wanted)))

@@ -26,7 +26,8 @@ KEPT_COLUMNS = (
 
 def _load_delivered_orders(shop: Shop, store: Store) -> DataFrame:
     dated = cleaning.delivered_orders(shop.orders).where("purchase_month IS NOT NULL")
-    return store.save_partitioned(DELIVERED_ORDERS, dated.selectExpr(*KEPT_COLUMNS, f"purchase_month AS {MONTH}"), MONTH)
+    rows = dated.selectExpr(*KEPT_COLUMNS, f"purchase_month AS {MONTH}")
+    return store.save_partitioned(DELIVERED_ORDERS, rows, MONTH)
 
 
 def _stored_orders(shop: Shop, store: Store) -> DataFrame:

@@ -49,6 +49,16 @@ def releasing_scratch() -> Iterator[None]:
         yield
 
 
+def _write(rows: DataFrame, releases: ExitStack | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = unused_path(spark, "scratch")
+    folder = TemporaryFolder(spark, path)
+    if releases:
+        releases.callback(folder.release)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, and read them from there.
 
@@ -56,13 +66,14 @@ def materialise(rows: DataFrame) -> DataFrame:
     the rows, so they are broadcast only when they are small. It lasts until the end of the enclosing
     ``releasing_scratch``, or else of the application.
     """
-    spark = rows.sparkSession
-    path = unused_path(spark, "scratch")
-    folder = TemporaryFolder(spark, path)
-    if releases := _releases.get():
-        releases.callback(folder.release)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, _releases.get())
+
+
+@contextmanager
+def materialised(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialise`` for the length of a ``with`` block, for large tables that no result goes on to read."""
+    with ExitStack() as releases:
+        yield _write(rows, releases)
 
 
 def materialise_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

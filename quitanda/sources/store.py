@@ -89,3 +89,9 @@ class Store:
         writer = rows.write.mode("overwrite").option("timestampFormat", JSON_TIME_FORMAT)
         writer.json(self.path(name), compression=compression, ignoreNullFields=False)
         return self.spark.read.schema(rows.schema).json(self.path(name))
+
+
+def stored_output(spark: SparkSession, out_dir: str | None, name: str) -> DataFrame | None:
+    """The Parquet table that an earlier job left under a name in ``out_dir``, if there is one."""
+    store = Store(spark, out_dir) if out_dir else None
+    return store.load(name) if store and store.has(name) else None

@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 
 from quitanda.sources.schemas import ENTITIES, LANDING_TABLE, LEXICON_TABLE
 
-UNREADABLE = [None, "", "  ", "\\N", "n/d", "null"]
+UNREADABLE = [None, "", "  ", "\\N", "n/d", "null", "١٢", "3\t"]
 ODD_TIMES = [
     *UNREADABLE,
     " 2018-07-01 00:00:00 ",
@@ -30,14 +30,14 @@ ODD_TIMES = [
     "0999-05-05 05:05:05",
     "2999-12-31 23:59:59",
 ]
-ODD_AMOUNTS = [*UNREADABLE, "0", "0.00", "-0.00", "-35.5", " 7.10 ", "12,90", "1e3", ".5", "5.", "+5", "1.005", "١٢", "3\t"]
+ODD_AMOUNTS = [*UNREADABLE, "0", "0.00", "-0.00", "-35.5", " 7.10 ", "12,90", "1e3", ".5", "5.", "+5", "1.005"]
 ODD_WHOLES = [*UNREADABLE, "0", "-1", "10", "007", " 2 ", "4.0", "+3", "1234567890", "999999999"]
 ODD_STATUSES = [None, "", " delivered ", "Delivered", "delivered\t", "shipped", "canceled"]
 ODD_STATES = [None, "", "sp", " SP", "XX", "DF", "unknown"]
 ODD_TYPES = [None, "", " boleto", "Voucher", "not_defined", "unknown", 'a"b', "tab\tbed"]
 ODD_NAMES = ["", " padded ", "it's", 'say "so"', "a,b", "two\r\nlines", "back\\slash", "ü\uffee", "ü\U0001f600", "#7"]
 CATEGORIES = ["casa", " casa ", "CASA", "lar", "esporte", "livros", "sem_traducao", "unknown", None, " ", *ODD_NAMES]
-TRANSLATIONS = {"casa": "home", "lar": "home", "esporte": "sport", "livros": None, "": "blank", "it's": "", "nada": "none"}
+TRANSLATIONS = {"casa": "home", "lar": "home", "esporte": "sport", "livros": None, "": "blank", "it's": "", "x": "y"}
 LEXICON = {
     "positive": ["bom", "otimo", "gostei", "recomendo", "eficiente", "caro", "Legal", "muito bom", "d'agua"],
     "negative": ["ruim", "defeito", "nao", "nunca", "caro", "péssimo"],
@@ -99,14 +99,16 @@ def _entities(draw: _Draws, order_ids: list[str]) -> dict[str, list[tuple]]:
             stars = draw.mostly(str(draw.randint(1, 5)), ODD_WHOLES)
             reviews.append((review, order, stars, None, draw.message(), draw.time(arrived), answered))
     degrees = ["-23.5", "-23.50", " -46.633308 ", "0", "-0.0", "181", "1e1", *UNREADABLE]
-    points = [(draw.choice(["01310", "1310", "20040", "x"]), *draw.choices(degrees, k=2), None, "SP") for _ in range(300)]
+    zip_codes = draw.choices(["01310", "1310", "20040", "x"], k=300)
+    points = [(zip_code, *draw.choices(degrees, k=2), None, "SP") for zip_code in zip_codes]
+    listed = [(product, draw.mostly("casa", CATEGORIES, 0.5), *draw.choices(ODD_WHOLES, k=7)) for product in products]
     return {
         "orders": orders,
         "order_items": draw.resent(items),
         "payments": draw.resent(payments),
         "reviews": draw.resent(reviews),
         "customers": customers,
-        "products": [(product, draw.mostly("casa", CATEGORIES, 0.5), *draw.choices(ODD_WHOLES, k=7)) for product in products],
+        "products": listed,
         "sellers": [("s1", "01310", "cidade", "SP"), ("s2", None, None, None)],
         "geolocation": draw.resent(points),
         "category_translation": list(TRANSLATIONS.items()),
@@ -119,7 +121,8 @@ def _csv_file(draw: _Draws, header: list[str], records: list[tuple]) -> str:
     text.write(draw.choice(["", "", "\ufeff", "\n", "\ufeff\r\n"]))
     writer.writerow(header)
     for record in records:
-        writer.writerow(draw.mostly(record, [record[:3], (*record, "extra"), header, (), [" "], [""], ("", *record[1:])]))
+        damaged = [record[:3], (*record, "extra"), ("", *record[1:]), header, (), [" "], [""]]
+        writer.writerow(draw.mostly(record, damaged))
     content = draw.choice([text.getvalue(), text.getvalue().replace("\r\n", "\n")])
     return draw.choice([content, content.rstrip("\r\n")])
 

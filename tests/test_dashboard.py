@@ -35,8 +35,18 @@ def test_a_load_replaces_all_collections_or_none(spark, tiny_dir, awkward, awkwa
     for name, statement in statements.items():
         assert_same(store.load(f"collections/{name}"), sql_result(statement, awkward_dir))
     assert rows(store.load("collections/repeat_customers"), "computed_at") >= [(started,)]
-    leading = dashboard.stored_top_categories(spark, tiny_dir, store.folder)
-    assert_same(leading, sql_result(dashboard_sql.LEADING_CATEGORIES, awkward_dir))
+
+
+def test_pages_need_only_the_stored_collections(spark, awkward_dir, out):
+    dashboard.serving_aggregates_load(spark, awkward_dir, out)
+    statements = {
+        dashboard.overview_kpis: dashboard_sql.OVERVIEW_KPIS,
+        dashboard.sales_trend: dashboard_sql.SALES_TREND,
+        dashboard.stored_top_categories: dashboard_sql.LEADING_CATEGORIES,
+        dashboard.delivery_insight: dashboard_sql.DELIVERY_INSIGHT,
+    }
+    for job, statement in statements.items():
+        assert_same(job(spark, out / "no tables", out), sql_result(statement, awkward_dir))
 
 
 def test_a_snapshot_is_gzipped_json_in_key_order(spark, store, out, configure, caplog):

@@ -29,8 +29,9 @@ def test_training_lines_and_reviews_are_delivered(spark, awkward, awkward_dir, s
     lines = store.load("holdout/training_lines")
     assert Counter(rows(lines, "customer_unique_id", "order_id", "product_id")) == Counter(kept)
     touched = {order for _, order, _ in removed}
-    reviews = [(row["review_id"], row["order_id"]) for row in awkward["order_reviews"] if row["order_id"] not in touched]
-    assert rows(store.load("holdout/training_reviews"), "review_id", "order_id") == sorted(reviews)
+    reviews = sorted((row["review_id"], row["order_id"]) for row in awkward["order_reviews"])
+    untouched = [(review, order) for review, order in reviews if order not in touched]
+    assert rows(store.load("holdout/training_reviews"), "review_id", "order_id") == untouched
 
 
 def test_neither_removed_reviews_nor_row_order_affect_the_hits(spark, awkward, awkward_dir, tmp_path, split):

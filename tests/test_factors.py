@@ -9,11 +9,9 @@ from quitanda.operators.recommenders import POPULARITY_MODEL
 from quitanda.plans import evaluation_sql, factors, factors_sql
 from quitanda.settings import FactorSettings
 from quitanda.sources.scratch import materialise
-from quitanda.sources.store import Store
 from tests.support.tables import one_row, rows, sql_result
 
 PAIR = ("customer_unique_id", "product_id")
-EXPORT = "customer_unique_id STRING, rank INT, product_id STRING, score DOUBLE"
 
 
 def ratings_in(folder):
@@ -42,7 +40,7 @@ def test_factors_fit_all_ratings(spark, sample_dir, out):
 
 def test_held_out_predictions_and_their_metrics(spark, sample_dir, store):
     predictions = factors.als_holdout_predictions(spark, sample_dir).collect()
-    assert sorted(row[:3] for row in predictions) == [(*pair, rating) for pair, rating in ratings_in(sample_dir).items()]
+    assert sorted((row[:2], row.rating) for row in predictions) == list(ratings_in(sample_dir).items())
     training, test = [row for row in predictions if not row.is_test], [row for row in predictions if row.is_test]
     persons, products = ({row[column] for row in training} for column in PAIR)
     for row in predictions:
@@ -71,7 +69,7 @@ def test_held_out_predictions_and_their_metrics(spark, sample_dir, store):
 
 def test_lists_are_the_best_unowned_products_under_the_saved_model(spark, awkward_dir, store):
     stored = factors.als_recommendation_documents(spark, awkward_dir, store.folder)
-    exported = store.load_csv("exports/als_recommendations", EXPORT)
+    exported = store.load_csv(factors.EXPORT, factors.EXPORT_COLUMNS)
     assert rows(documents.entries_of(stored), *PAIR, "score") == rows(exported, *PAIR, "score")
     model, ratings = store.load(factors.TRAINED_MODEL).collect(), ratings_in(awkward_dir)
     tastes, traits = factors_of(model, "person"), factors_of(model, "product")
@@ -85,12 +83,14 @@ def test_lists_are_the_best_unowned_products_under_the_saved_model(spark, awkwar
         assert entries == sorted(entries, key=lambda entry: (-entry.score, entry.product_id))
 
 
-def test_high_score_products_agree_with_the_stored_export(spark, sample_dir, tmp_path):
-    leaders = factors.als_high_score_products(spark, sample_dir, tmp_path)
+def test_high_score_products_agree_with_the_stored_export(spark, sample_dir, empty_dir, store):
+    factors.als_recommendations(spark, sample_dir, store.folder)
+    leaders = factors.als_high_score_products(spark, empty_dir, store.folder)
     scores = defaultdict(list)
-    for entry in Store(spark, tmp_path).load_csv("exports/als_recommendations", EXPORT).where("score > 4").collect():
+    for entry in store.load_csv(factors.EXPORT, factors.EXPORT_COLUMNS).where("score > 4").collect():
         scores[entry.product_id].append(entry.score)
     expected = sorted(scores.items(), key=lambda item: (-len(item[1]), item[0]))[:5]
+    assert len(expected) == 5
     assert rows(leaders) == [
         (rank, product, len(high), pytest.approx(np.mean(high), abs=0.00051))
         for rank, (product, high) in enumerate(expected, start=1)

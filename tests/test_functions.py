@@ -71,9 +71,12 @@ def test_fields_are_unquoted_and_otherwise_unchanged(spark):
     assert applied(spark, csv_text.fields, expected) == expected
 
 
-def test_safe_lines_have_no_breaks_or_escapes(spark):
-    frame = spark.createDataFrame([(['a\r\nb "c" \\d', "e\r\rf\n", "g,h", ""],)], "values ARRAY<STRING>")
-    assert frame.select(csv_text.safe_line("values")).first()[0] == "a b 'c' /d,e  f ,\"g,h\","
+def test_safe_lines_have_no_breaks_escapes_or_needless_quotes(spark):
+    expected = {
+        '"a\r\nb ""c"" \\d","e\r\rf\n","g,h",': "a b 'c' /d,e  f ,\"g,h\",",
+        '"a",b\\,""': "a,b/,",
+    }
+    assert applied(spark, csv_text.safe_line, expected) == expected
 
 
 def test_labels_fall_back_to_the_code(spark):

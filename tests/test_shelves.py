@@ -25,7 +25,7 @@ def random_market(seed):
     draw = random.Random(seed)
     categories = [category for category, size in CATEGORY_SIZES.items() for _ in range(size)]
     draw.shuffle(categories)
-    products = [(f"p{n}", category, draw.randint(-3, 6) / 2, draw.randint(0, 2)) for n, category in enumerate(categories)]
+    products = [(f"p{n}", name, draw.randint(-3, 6) / 2, draw.randint(0, 2)) for n, name in enumerate(categories)]
     best_first = sorted(products, key=lambda row: (-row[2], -row[3], row[0]))
     owned = {"nothing": set(), "everything": {row[0] for row in products}, "nearly": {row[0] for row in products[4:]}}
     for person in range(400):

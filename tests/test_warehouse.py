@@ -2,14 +2,14 @@ from datetime import UTC, datetime
 
 import pytest
 
-from quitanda.plans import curated, warehouse, warehouse_sql
+from quitanda.plans import curated, curated_sql, warehouse, warehouse_sql
 from quitanda.sources.shop import Shop
 from tests.support.tables import add_file, assert_same, rows, sql_result, write_shop
 
 
 def order(order_id, month):
-    purchased = f"{month}-10 12:00:00"
-    return {"order_id": order_id, "customer_id": "c", "order_status": "delivered", "order_purchase_timestamp": purchased}
+    time = f"{month}-10 12:00:00"
+    return {"order_id": order_id, "customer_id": "c", "order_status": "delivered", "order_purchase_timestamp": time}
 
 
 def order_file(name, day, *records):
@@ -20,7 +20,8 @@ def order_file(name, day, *records):
 def test_a_reload_leaves_only_the_new_partitions(spark, tiny_dir, tmp_path, out, caplog):
     warehouse.warehouse_orders_partitioned(spark, tiny_dir, out)
     caplog.set_level("INFO", "quitanda")
-    folder = write_shop(tmp_path / "shop", shop_orders=[order("a", "2018-01"), order("b", "2018-03"), order("c", "n/d")])
+    orders = [order("a", "2018-01"), order("b", "2018-03"), order("c", "n/d")]
+    folder = write_shop(tmp_path / "shop", shop_orders=orders)
     assert rows(warehouse.warehouse_orders_partitioned(spark, folder, out), "order_id") == [("a",), ("b",)]
     months = sorted(path.name for path in (out / warehouse.DELIVERED_ORDERS).glob("purchase*"))
     assert months == ["purchase_year_month=2018-01", "purchase_year_month=2018-03"]
@@ -71,6 +72,20 @@ def test_the_fact_is_stored_by_month_and_its_sources_are_reported(spark, tiny_di
     assert f"table_name=order_items  row_count={Shop(spark, tiny_dir).items.count()}" in caplog.text
 
 
+def test_reports_need_only_the_stored_fact(spark, awkward_dir, out):
+    curated.curated_fact(spark, awkward_dir, out)
+    statements = {
+        curated.monthly_order_value: curated_sql.MONTHLY_ORDER_VALUE,
+        curated.revenue_by_payment_type: curated_sql.REVENUE_BY_PAYMENT_TYPE,
+        curated.category_summary_export: curated_sql.CATEGORY_SUMMARY,
+        curated.curated_top_states: curated_sql.CURATED_TOP_STATES,
+        curated.late_lines_by_state: curated_sql.LATE_LINES_BY_STATE,
+        curated.review_score_by_lateness: curated_sql.REVIEW_SCORE_BY_LATENESS,
+    }
+    for job, statement in statements.items():
+        assert_same(job(spark, out / "no tables", out), sql_result(statement, awkward_dir))
+
+
 def test_a_repeated_key_fails_the_fact_and_unbalances_the_audit(spark, tmp_path):
     item = {"order_id": "a", "order_item_id": "1", "product_id": "p", "seller_id": "s", "price": "5"}
     twice = [{"product_id": "p"}] * 2
