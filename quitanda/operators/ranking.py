@@ -67,4 +67,5 @@ def with_dense_ids(ids: DataFrame, span: str = "1") -> DataFrame:
     )
     # The offsets have at most ID_BUCKETS rows per kind, whatever the number of ids.
     numbered = within.join(F.broadcast(offsets), bucket)
-    return numbered.selectExpr(*ids.columns, "CAST(_offset + _before + 1 AS INT) AS dense_id")
+    dense_id = "coalesce(try_cast(_offset + _before + 1 AS INT), raise_error('More ids than an int can number'))"
+    return numbered.selectExpr(*ids.columns, f"{dense_id} AS dense_id")

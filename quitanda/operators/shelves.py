@@ -112,29 +112,36 @@ def _heads(shelved: DataFrame, shown: Mapping[str, Column]) -> DataFrame:
     return first.groupBy("model", "shelf").agg(_in_order("place", shown).alias("head"))
 
 
+def _visits(history: DataFrame, heads: DataFrame, rankings: Sequence[Ranking], person: list[str]) -> DataFrame:
+    """One row per person, model and shelf of a category that they bought in, with the ``owned`` places.
+
+    The models travel through the shuffles as columns, so that comparing many costs little more than using one.
+    """
+    models = {f"bit_{number}": ranking for number, ranking in enumerate(rankings)}
+    by_category = heads.where(f"shelf != {_OVERALL_SHELF}")
+    placed = by_category.selectExpr("model", "posexplode(head.product_id) AS (at, product_id)")
+    bit = F.expr("shiftleft(1L, at)")
+    bits = placed.groupBy("product_id").agg(
+        *(F.bit_or(F.when(F.col("model") == model.name, bit)).alias(column) for column, model in models.items())
+    )
+    per_model = [
+        F.struct(F.lit(model.name), F.lit(model.pool), F.lit(model.by_merit), F.zeroifnull(F.bit_or(column)))
+        for column, model in models.items()
+    ]
+    per_category = lookup(history, bits, "product_id", "left").groupBy(*person, "category")
+    by_person = per_category.agg(F.array(*per_model).alias("models")).repartition(*person)
+    shelf = f"coalesce({_CATEGORY_SHELF}, {_OVERALL_SHELF}) AS shelf"
+    return by_person.selectExpr(*person, shelf, "inline(models) AS (model, pool, by_merit, owned)")
+
+
 def _stops(history: DataFrame, heads: DataFrame, rankings: Sequence[Ranking], person: list[str]) -> DataFrame:
     """The shelves that each person reaches, with the ``owned`` places and the ``room`` in the pool on arrival.
 
     A stop ``is_only`` if it is the whole walk. It ``is_long``, and the last one listed, if the person has by
     then passed so many products of their own that a head may not be enough.
     """
-    models = [F.struct(F.lit(ranking.name), F.lit(ranking.pool), F.lit(ranking.by_merit)) for ranking in rankings]
-    visits = history.select(
-        *person,
-        "product_id",
-        F.expr(f"coalesce({_CATEGORY_SHELF}, {_OVERALL_SHELF}) AS shelf"),
-        F.inline(F.array(*models)).alias("model", "pool", "by_merit"),
-    )
-    stocked = heads.selectExpr("model", "shelf", "head.product_id AS stock")
-    per_shelf = (
-        lookup(visits, stocked, ["model", "shelf"], "left")
-        .selectExpr("*", "int(array_position(stock, product_id)) AS place")
-        .groupBy(*person, "model", "shelf", "pool", "by_merit")
-        .agg(
-            F.expr("bit_or(if(place > 0, shiftleft(1L, place - 1), 0)) AS owned"),
-            F.expr("coalesce(max(array_size(stock)), 0) AS places"),
-        )
-    )
+    sizes = heads.selectExpr("model", "shelf", "size(head) AS places")
+    per_shelf = lookup(_visits(history, heads, rankings, person), sizes, ["model", "shelf"], "left").fillna(0, "places")
     before = f"PARTITION BY {', '.join(person)}, model ORDER BY shelf ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     reached = per_shelf.selectExpr(
         "*",

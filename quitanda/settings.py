@@ -1,4 +1,4 @@
-"""Tunable parameters of the recommenders."""
+"""Tunable parameters of the recommenders and the streaming jobs."""
 
 from dataclasses import dataclass
 
@@ -40,6 +40,22 @@ class FactorSettings:
     # The most ratings that one task is given to solve.
     block_ratings: int = 1_000_000
 
+    def __post_init__(self):
+        if min(self.factors, self.iterations, self.list_length, self.block_ratings) < 1:
+            raise ValueError("factors, iterations, list_length and block_ratings must be at least 1")
+        if not 0 <= self.test_share < 1:
+            raise ValueError("test_share must be at least 0 and below 1")
+
     @property
     def name(self) -> str:
         return f"ALS rank={self.factors} regParam={self.regularisation}"
+
+
+@dataclass(frozen=True)
+class StreamSettings:
+    """How a streaming job takes in its files."""
+
+    # Bounds the work that a stop can undo, also while catching up on a long history.
+    files_per_batch: int = 2_000
+    # With 0 the job returns once it has caught up. Otherwise it looks for new files this often until it is stopped.
+    poll_seconds: int = 0

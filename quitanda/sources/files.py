@@ -18,6 +18,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def has_content(self) -> bool:
+        """Whether the path is a file, or a folder with anything in it."""
+        return self.exists() and self._system.listStatusIterator(self._path).hasNext()
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -1,7 +1,8 @@
 """A partitioned Parquet table that is updated a few partitions at a time."""
 
 import json
-from collections.abc import Collection, Sequence
+import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from quitanda.sources.store import Store
 
 # The folder name that Spark gives to the partition of nulls.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PLAIN_NAME = re.compile("[0-9A-Za-z-]+")
 
 
 class PartitionedTable:
@@ -54,19 +56,13 @@ class PartitionedTable:
 
     def replace(self, partitions: Collection[str | None], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the given partitions. They may be derived from the table itself."""
+        if not all(value is None or _PLAIN_NAME.fullmatch(value) for value in partitions):
+            raise ValueError(f"Values of {self._partition} must consist of letters, digits and hyphens")
         if partitions:
             self._store.save_partitioned(self._staged, rows, self._partition)
             self._state.write_text(json.dumps(list(partitions)))
             self._publish(partitions)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows or replace those with the same key. A key must always fall into the same partition."""
-        if not self.exists():
-            self.create(rows)
-            return
-        touched = self.partitions_of(rows)
-        self.replace(touched, self.read(touched).join(rows, list(key), "left_anti").unionByName(rows))
-
     def _publish(self, partitions: Collection[str | None]) -> None:
         if not partitions:
             return

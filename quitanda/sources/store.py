@@ -10,6 +10,7 @@ from quitanda.sources.scratch import unused_path
 
 log = logging.getLogger(__name__)
 
+MARKER = "_QUITANDA_OUTPUT"
 # Spark's default for JSON stops at milliseconds, which would not read back as the same time.
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -24,11 +25,16 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet().limit(0)
 
 
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    return SharedPath(spark, f"{path}/_SUCCESS").exists()
+
+
 class Store:
     """Outputs below one folder, each in a subfolder of its own.
 
     Saving under a name replaces that output through Spark's commit protocol and touches nothing else in
-    the folder. Every ``save`` method returns the rows as read back from storage.
+    the folder. So that this can never hit someone else's files, a store takes only a folder that is new,
+    empty or already a store. Every ``save`` method returns the rows as read back from storage.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -36,6 +42,10 @@ class Store:
         self.folder = str(folder).rstrip("/") if folder else unused_path(spark, "output")
         if not folder:
             log.info("No output folder was given; writing to %s", self.folder)
+        if not SharedPath(spark, self.folder).has_content():
+            self.file(MARKER).write_text("Jobs replace what is in this folder.\n")
+        elif not self.file(MARKER).exists():
+            raise FileExistsError(f"{self.folder} holds files that no job wrote; choose a new or empty output folder")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -45,7 +55,7 @@ class Store:
 
     def has(self, name: str) -> bool:
         """Whether an output is there in full, as opposed to missing or left half-written by a stop."""
-        return self.file(f"{name}/_SUCCESS").exists()
+        return _is_complete(self.spark, self.path(name))
 
     def load(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored Parquet table."""
@@ -93,5 +103,5 @@ class Store:
 
 def stored_output(spark: SparkSession, out_dir: str | None, name: str) -> DataFrame | None:
     """The Parquet table that an earlier job left under a name in ``out_dir``, if there is one."""
-    store = Store(spark, out_dir) if out_dir else None
-    return store.load(name) if store and store.has(name) else None
+    path = f"{out_dir}/{name}"
+    return spark.read.parquet(path) if out_dir and _is_complete(spark, path) else None

@@ -2,6 +2,7 @@
 
 Each job works through the files that have arrived and then returns its stored result. Run again with the
 same ``out_dir``, it resumes from its checkpoint, so a schedule of any frequency keeps the result current.
+With ``poll_seconds`` in its settings, it keeps running instead.
 
 The jobs set no watermark: reviews and lines arrive weeks late and must still count. Aggregation state is
 kept only where the calendar and the vocabulary bound it; anything per order or per review lives in tables.

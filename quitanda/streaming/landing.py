@@ -2,33 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quitanda.operators import landing
+from quitanda.settings import StreamSettings
 from quitanda.sources.clean_layer import CleanLayer
 from quitanda.sources.schemas import LANDING_TABLE
-from quitanda.sources.shop import Shop
-from quitanda.sources.store import Store
-from quitanda.streaming.sinks import FILES_PER_BATCH, BatchLog, consume
-
-LIVE_CLEAN_LAYER = "live/clean"
+from quitanda.streaming.job import DEFAULTS, LiveJob
+from quitanda.streaming.sinks import BatchLog
 
 
 def stream_landing_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StreamSettings = DEFAULTS
 ) -> DataFrame:
     """Add each newly delivered file to the clean layer exactly once, and return the register of loaded files.
 
     A file enters the register, with its number of records, only after those records are stored.
     """
-    store = Store(spark, out_dir)
-    layer = CleanLayer(spark, store.path(LIVE_CLEAN_LAYER))
-    columns = StructType.fromDDL("file_path STRING, entity STRING, clean_records BIGINT")
-    loaded = BatchLog(store, "live/loaded_files", columns)
+    job = LiveJob("clean", spark, data_dir, out_dir, settings)
+    layer = CleanLayer(spark, job.store.path(job.name))
+    loaded = BatchLog(job.store, f"{job.name}_files", "file_path STRING, entity STRING, clean_records BIGINT")
 
     def apply(files: DataFrame, batch_id: int) -> None:
         layer.write(landing.clean_records(files).withColumn("batch_id", F.lit(batch_id)), "batch_id")
         loaded.append(landing.record_counts(files), batch_id)
 
-    consume(Shop(spark, data_dir).stream(LANDING_TABLE, files_per_batch), store, LIVE_CLEAN_LAYER, apply)
+    job.consume(job.arrivals(LANDING_TABLE), apply)
     return loaded.read()

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quitanda.functions import parsing
 from quitanda.functions.arithmetic import settled
@@ -10,11 +9,11 @@ from quitanda.operators import cleaning, sentiment
 from quitanda.operators.ranking import highest, top_per_group
 from quitanda.operators.relational import lookup
 from quitanda.operators.sentiment import MESSAGE, Lexicon
-from quitanda.sources.partitioned import PartitionedTable
+from quitanda.settings import StreamSettings
 from quitanda.sources.schemas import REVIEWS
-from quitanda.sources.shop import Shop
-from quitanda.sources.store import Store
-from quitanda.streaming.sinks import FILES_PER_BATCH, BatchLog, add_to_totals, cached, consume, keep_current
+from quitanda.sources.scratch import materialised
+from quitanda.streaming.job import DEFAULTS, LiveJob
+from quitanda.streaming.sinks import BatchLog, add_to_totals, merge, upsert
 
 ANSWERED = "review_answer_timestamp"
 # Shorter words are mostly articles and prepositions.
@@ -22,11 +21,11 @@ MIN_WORD_LENGTH = 5
 PRODUCT_BUCKETS = 16
 
 
-def _opinion_windows(shop: Shop, files_per_batch: int, window: Column) -> DataFrame:
-    """The streaming count of scored reviews by sign, and their mean score, per window of ``answered_at``."""
-    scored = sentiment.scored_only(shop.stream(REVIEWS.table, files_per_batch), Lexicon.from_table(shop.lexicon))
+def _opinion_windows(job: LiveJob, window: Column) -> DataFrame:
+    """Keep the count of scored reviews by sign, and their mean score, per window of ``answered_at``."""
+    scored = sentiment.scored_only(job.arrivals(REVIEWS.table), Lexicon.from_table(job.shop.lexicon))
     per_window = scored.withColumn("answered_at", parsing.utc_time(ANSWERED)).groupBy(window)
-    return per_window.agg(
+    windows = per_window.agg(
         F.count("*").alias("reviews"),
         F.expr("count_if(sentiment_score > 0) AS positive"),
         F.expr("count_if(sentiment_score < 0) AS negative"),
@@ -36,40 +35,38 @@ def _opinion_windows(shop: Shop, files_per_batch: int, window: Column) -> DataFr
         "window.start AS window_start",
         "window.end AS window_end",
         "* EXCEPT (window)",
-        "left(string(date_from_unix_date(int(unix_seconds(window.start) div 86400))), 4) AS year",
+        "string(year(date_from_unix_date(int(unix_seconds(window.start) div 86400)))) AS year",
     )
+    table = job.result_table(windows.schema.toDDL(), "year")
+    job.consume(windows, lambda changed, _batch_id: upsert(table, changed, ["window_start"]))
+    return table.read().drop("year")
 
 
 def stream_sentiment_per_minute(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StreamSettings = DEFAULTS
 ) -> DataFrame:
     """Score reviews as they arrive, and keep each minute's counts and mean sentiment current."""
-    minutes = _opinion_windows(Shop(spark, data_dir), files_per_batch, F.window("answered_at", "1 minute"))
-    store = Store(spark, out_dir)
-    return keep_current(minutes.drop("window_end"), store, "live/sentiment_per_minute", ["window_start"], "year")
+    job = LiveJob("sentiment_per_minute", spark, data_dir, out_dir, settings)
+    return _opinion_windows(job, F.window("answered_at", "1 minute")).drop("window_end")
 
 
 def stream_sentiment_sliding(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StreamSettings = DEFAULTS
 ) -> DataFrame:
     """Keep one-hour counts of positive and negative reviews, moving by 15 minutes, to show swings of opinion."""
-    hours = _opinion_windows(Shop(spark, data_dir), files_per_batch, F.window("answered_at", "1 hour", "15 minutes"))
-    counts = hours.drop("neutral", "mean_sentiment")
-    return keep_current(counts, Store(spark, out_dir), "live/sentiment_sliding", ["window_start"], "year")
+    job = LiveJob("sentiment_sliding", spark, data_dir, out_dir, settings)
+    return _opinion_windows(job, F.window("answered_at", "1 hour", "15 minutes")).drop("neutral", "mean_sentiment")
 
 
 def stream_trending_words(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
-    count: int = 5,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StreamSettings = DEFAULTS, count: int = 5
 ) -> DataFrame:
     """Keep each day's most used review words current. A word counts once per review.
 
-    Counts only grow, so a day's new leaders are among its old leaders and the words that just changed.
+    Counts only grow, so a day's new leaders are among its old leaders and the leaders of the words that changed.
     """
-    reviews = Shop(spark, data_dir).stream(REVIEWS.table, files_per_batch).where(f"{MESSAGE} IS NOT NULL")
+    job = LiveJob("trending_words", spark, data_dir, out_dir, settings)
+    reviews = job.arrivals(REVIEWS.table).where(f"{MESSAGE} IS NOT NULL")
     dated = reviews.withColumn("day", F.to_date(parsing.clock_time(ANSWERED))).where("day IS NOT NULL")
     counts = (
         sentiment.with_words(dated)
@@ -78,39 +75,32 @@ def stream_trending_words(
         .groupBy("day", "word")
         .agg(F.count("*").alias("reviews"), F.expr("string(year(day)) AS year"))
     )
-    store, name = Store(spark, out_dir), "live/trending_words"
-    columns = StructType.fromDDL("day DATE, rank INT, word STRING, reviews BIGINT, year STRING")
-    table = PartitionedTable(store, name, columns, "year")
+    table = job.result_table("day DATE, rank INT, word STRING, reviews BIGINT, year STRING", "year")
 
     def leaders(words: DataFrame) -> DataFrame:
         return top_per_group(words, ["day"], highest("reviews", "word"), count)
 
     def apply(changed: DataFrame, _batch_id: int) -> None:
-        if not table.exists():
-            table.create(leaders(changed))
-            return
-        with cached(changed):
-            touched = table.partitions_of(changed)
-            contenders = table.read(touched).drop("rank").unionByName(changed).groupBy("year", "day", "word")
-            table.replace(touched, leaders(contenders.agg(F.max("reviews").alias("reviews"))))
-
-    consume(counts, store, name, apply)
+        risers, latest = leaders(changed), F.max("reviews").alias("reviews")
+        merge(table, risers, lambda old: leaders(old.unionByName(risers).groupBy("year", "day", "word").agg(latest)))
+
+    job.consume(counts, apply)
     return table.read().drop("year")
 
 
 def stream_reviews_once(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StreamSettings = DEFAULTS
 ) -> DataFrame:
     """Append each arriving review, with its sentiment, to a table exactly once, however late a copy comes.
 
     The table itself is the memory of what has been seen. A copy has the answer time of its original, so a
     batch is compared only with the stored months that it has reviews in.
     """
-    shop, store, name = Shop(spark, data_dir), Store(spark, out_dir), "live/scored_reviews"
-    lexicon = Lexicon.from_table(shop.lexicon)
+    job = LiveJob("scored_reviews", spark, data_dir, out_dir, settings)
+    lexicon = Lexicon.from_table(job.shop.lexicon)
     key = ["review_id", "order_id"]
     columns = "review_id STRING, order_id STRING, answered_at TIMESTAMP, review_score INT, sentiment_score DOUBLE"
-    table = BatchLog(store, name, StructType.fromDDL(f"{columns}, month STRING"), partition="month")
+    table = BatchLog(job.store, job.name, f"{columns}, month STRING", partition="month")
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
         dated = arrived.withColumn("month", F.coalesce(parsing.month(ANSWERED), F.lit(cleaning.UNKNOWN)))
@@ -123,47 +113,51 @@ def stream_reviews_once(
         )
         table.append(scored.select(*key, "answered_at", "review_score", "sentiment_score", "month"), batch_id)
 
-    consume(shop.stream(REVIEWS.table, files_per_batch), store, name, apply)
+    job.consume(job.arrivals(REVIEWS.table), apply)
     return table.read().drop("month")
 
 
+def _opinion_changes(added: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``change`` that a batch's opinions make to the mean of each order, and whether the order ``is_new``."""
+    per_order = earlier.join(added, "order_id", "left_semi").groupBy("order_id")
+    before = per_order.agg(F.sum("texts").alias("old_texts"), F.expr("sum(texts * opinion) / sum(texts) AS old_mean"))
+    revised_by = "(opinion - old_mean) * texts / (old_texts + texts)"
+    return added.join(before, "order_id", "left").selectExpr(
+        "order_id", "old_texts IS NULL AS is_new", f"coalesce({revised_by}, opinion) AS change"
+    )
+
+
+def _product_increments(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    purchases = sentiment.weighted_purchases(lines, sentiment.order_totals(lines).join(changes, "order_id"))
+    return purchases.groupBy("product_id").agg(
+        F.expr(f"string(pmod(xxhash64(product_id), {PRODUCT_BUCKETS})) AS bucket"),
+        F.expr("sum(weight * change) AS weighted"),
+        F.expr("sum(if(is_new, weight, 0)) AS weight"),
+        F.count_if("is_new").alias("review_count"),
+    )
+
+
 def stream_product_sentiment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StreamSettings = DEFAULTS
 ) -> DataFrame:
     """Keep product sentiment current as reviews arrive, scoring each text only once.
 
     Products are stored as weighted sums. A further review of an order adds only the change in that order's
     mean, which a log of each order's earlier scores provides.
     """
-    shop, store, name = Shop(spark, data_dir), Store(spark, out_dir), "live/product_sentiment"
-    lexicon, lines = Lexicon.from_table(shop.lexicon), cleaning.typed_lines(shop.items)
-    opinions = BatchLog(store, f"{name}_orders", StructType.fromDDL("order_id STRING, texts BIGINT, opinion DOUBLE"))
+    job = LiveJob("product_sentiment", spark, data_dir, out_dir, settings)
+    lexicon = Lexicon.from_table(job.shop.lexicon)
+    lines = cleaning.typed_lines(job.shop.items).select("order_id", "product_id", "price_cents", "revenue_cents")
+    opinions = BatchLog(job.store, f"{job.name}_orders", "order_id STRING, texts BIGINT, opinion DOUBLE")
     columns = "product_id STRING, weighted DOUBLE, weight DOUBLE, review_count BIGINT, batch_id BIGINT, bucket STRING"
-    products = PartitionedTable(store, name, StructType.fromDDL(columns), "bucket")
+    products = job.result_table(columns, "bucket")
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
         added = opinions.append(sentiment.order_opinions(arrived, lexicon), batch_id)
-        earlier = (
-            opinions.read(before=batch_id)
-            .join(added, "order_id", "left_semi")
-            .groupBy("order_id")
-            .agg(F.sum("texts").alias("old_texts"), F.expr("sum(texts * opinion) / sum(texts) AS old_opinion"))
-        )
-        revised_by = "(opinion - old_opinion) * texts / (old_texts + texts)"
-        changes = added.join(earlier, "order_id", "left").selectExpr(
-            "order_id", "old_texts IS NULL AS is_new", f"coalesce({revised_by}, opinion) AS change"
-        )
-        reviewed = lookup(lines, added, "order_id", "left_semi")
-        orders = sentiment.order_totals(reviewed).join(changes, "order_id")
-        per_product = sentiment.weighted_purchases(reviewed, orders).groupBy("product_id")
-        increments = per_product.agg(
-            F.expr(f"string(pmod(xxhash64(product_id), {PRODUCT_BUCKETS})) AS bucket"),
-            F.expr("sum(weight * change) AS weighted"),
-            F.expr("sum(if(is_new, weight, 0)) AS weight"),
-            F.count_if("is_new").alias("review_count"),
-        )
-        add_to_totals(products, increments, ["bucket", "product_id"], batch_id)
+        changes = _opinion_changes(added, opinions.read(before=batch_id))
+        with materialised(lookup(lines, added, "order_id", "left_semi")) as reviewed:
+            add_to_totals(products, _product_increments(reviewed, changes), ["bucket", "product_id"], batch_id)
 
-    consume(shop.stream(REVIEWS.table, files_per_batch), store, name, apply)
+    job.consume(job.arrivals(REVIEWS.table), apply)
     score = settled("coalesce(try_divide(weighted, weight), 0)")
     return products.read().select("product_id", score.alias("sentiment_score"), "review_count")

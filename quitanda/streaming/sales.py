@@ -2,45 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quitanda.functions.arithmetic import money
 from quitanda.operators.sales import Sales
-from quitanda.sources.partitioned import PartitionedTable
+from quitanda.settings import StreamSettings
 from quitanda.sources.schemas import ITEMS
-from quitanda.sources.shop import Shop
-from quitanda.sources.store import Store
-from quitanda.streaming.sinks import FILES_PER_BATCH, BatchLog, add_to_totals, consume
+from quitanda.streaming.job import DEFAULTS, LiveJob
+from quitanda.streaming.sinks import BatchLog, add_to_totals
+
+_TOTALS = "purchase_month STRING, items BIGINT, revenue_cents BIGINT"
+
+
+def _monthly_increments(added: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What a batch's sales per order add to their months, given those of the earlier batches."""
+    known = earlier.join(added, "order_id", "left_semi").selectExpr("order_id", "true AS is_known").distinct()
+    marked = added.join(known, "order_id", "left")
+    return marked.groupBy(F.expr("left(purchase_month, 4) AS year"), "purchase_month").agg(
+        F.expr("count_if(is_known IS NULL) AS orders"),
+        F.sum("items").alias("items"),
+        F.sum("revenue_cents").alias("revenue_cents"),
+    )
 
 
 def stream_monthly_gmv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: StreamSettings = DEFAULTS
 ) -> DataFrame:
     """Keep the monthly orders, items and sales of delivered orders current as their lines arrive.
 
     A log of the orders seen so far makes an order count once, even if its lines arrive months apart.
     """
-    shop, store, name = Shop(spark, data_dir), Store(spark, out_dir), "live/monthly_gmv"
-    orders = shop.orders
-    logged = StructType.fromDDL("order_id STRING, purchase_month STRING, items BIGINT, revenue_cents BIGINT")
-    seen = BatchLog(store, f"{name}_orders", logged)
-    columns = "purchase_month STRING, orders BIGINT, items BIGINT, revenue_cents BIGINT, batch_id BIGINT, year STRING"
-    months = PartitionedTable(store, name, StructType.fromDDL(columns), "year")
+    job = LiveJob("monthly_gmv", spark, data_dir, out_dir, settings)
+    orders = job.shop.orders
+    seen = BatchLog(job.store, f"{job.name}_orders", f"order_id STRING, {_TOTALS}")
+    months = job.result_table(f"{_TOTALS}, orders BIGINT, batch_id BIGINT, year STRING", "year")
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
         dated = Sales.warehouse(orders, arrived).per_order().where("purchase_month IS NOT NULL")
-        added = seen.append(dated.select(*logged.names), batch_id)
-        earlier = seen.read(before=batch_id).join(added, "order_id", "left_semi")
-        increments = (
-            added.join(earlier.selectExpr("order_id", "true AS is_known").distinct(), "order_id", "left")
-            .groupBy(F.expr("left(purchase_month, 4) AS year"), "purchase_month")
-            .agg(
-                F.expr("count_if(is_known IS NULL) AS orders"),
-                F.sum("items").alias("items"),
-                F.sum("revenue_cents").alias("revenue_cents"),
-            )
-        )
+        added = seen.append(dated.select("order_id", "purchase_month", "items", "revenue_cents"), batch_id)
+        increments = _monthly_increments(added, seen.read(before=batch_id))
         add_to_totals(months, increments, ["year", "purchase_month"], batch_id)
 
-    consume(shop.stream(ITEMS.table, files_per_batch), store, name, apply)
+    job.consume(job.arrivals(ITEMS.table), apply)
     return months.read().select("purchase_month", "orders", "items", money("revenue_cents").alias("gmv"))

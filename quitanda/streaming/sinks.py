@@ -1,7 +1,6 @@
 """Ways to apply micro-batches to stored tables such that a batch that is replayed after a stop counts once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,39 +9,22 @@ from pyspark.sql.types import StructType
 from quitanda.sources.partitioned import PartitionedTable
 from quitanda.sources.store import Store
 
-# Bounds the work that a stop can undo, also while catching up on a long history.
-FILES_PER_BATCH = 2_000
 
-
-def consume(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Apply all that has arrived since the last run. Of an aggregation, ``apply`` gets the changed rows."""
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", store.path(f"checkpoints/{name}"))
-    query = writer.foreachBatch(apply).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in the executors for the length of one micro-batch."""
+def merge(table: PartitionedTable, arrived: DataFrame, merged_with: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the partitions that the arrived rows fall into by what ``merged_with`` makes of their stored rows."""
+    if not table.exists():
+        table.create(arrived)
+        return
     try:
-        yield rows.persist()
+        touched = table.partitions_of(arrived.persist())
+        table.replace(touched, merged_with(table.read(touched)))
     finally:
-        rows.unpersist()
+        arrived.unpersist()
 
 
-def keep_current(aggregates: DataFrame, store: Store, name: str, key: Sequence[str], partition: str) -> DataFrame:
-    """Mirror a streaming aggregation in a table with one current row per key, and return the table."""
-    table = PartitionedTable(store, name, aggregates.schema, partition)
-
-    def apply(changed: DataFrame, _batch_id: int) -> None:
-        with cached(changed):
-            table.upsert(changed, key)
-
-    consume(aggregates, store, name, apply)
-    return table.read().drop(partition)
+def upsert(table: PartitionedTable, changed: DataFrame, key: Sequence[str]) -> None:
+    """Insert rows or replace those with the same key. A key must always fall into the same partition."""
+    merge(table, changed, lambda stored: stored.join(changed, list(key), "left_anti").unionByName(changed))
 
 
 def add_to_totals(table: PartitionedTable, increments: DataFrame, key: Sequence[str], batch_id: int) -> None:
@@ -52,24 +34,23 @@ def add_to_totals(table: PartitionedTable, increments: DataFrame, key: Sequence[
     """
     measures = [column for column in increments.columns if column not in key]
     stamped = increments.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if not table.exists():
-        table.create(stamped)
-        return
-    with cached(stamped):
-        touched = table.partitions_of(stamped)
-        both = table.read(touched).withColumn("is_stored", F.lit(True)).unionByName(stamped, allowMissingColumns=True)
-        is_replayed = f"max(batch_id) FILTER (WHERE is_stored) >= {batch_id}"
-        totals = [f"if({is_replayed}, sum({m}) FILTER (WHERE is_stored), sum({m})) AS {m}" for m in measures]
-        table.replace(touched, both.groupBy(*key).agg(*map(F.expr, totals), F.max("batch_id").alias("batch_id")))
+    is_replayed = f"max(batch_id) FILTER (WHERE is_stored) >= {batch_id}"
+    totals = [f"if({is_replayed}, sum({m}) FILTER (WHERE is_stored), sum({m})) AS {m}" for m in measures]
+
+    def added_to(stored: DataFrame) -> DataFrame:
+        both = stored.withColumn("is_stored", F.lit(True)).unionByName(stamped, allowMissingColumns=True)
+        return both.groupBy(*key).agg(*map(F.expr, totals), F.max("batch_id").alias("batch_id"))
+
+    merge(table, stamped, added_to)
 
 
 class BatchLog:
     """An append-only table with one folder per micro-batch. A replayed batch rewrites only its own folder."""
 
-    def __init__(self, store: Store, name: str, schema: StructType, partition: str | None = None):
+    def __init__(self, store: Store, name: str, columns: str, partition: str | None = None):
         self._store = store
         self._name = name
-        self._schema = StructType(list(schema.fields)).add("batch_id", "long")
+        self._schema = StructType.fromDDL(f"{columns}, batch_id BIGINT")
         self._partition = partition
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:

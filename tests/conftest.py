@@ -9,13 +9,15 @@ from quitanda.sources.store import Store
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_shop
 
+# On tables this small, the JVM's optimising compiler and its concurrent collector cost more time than they gain.
+SMALL_TABLE_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # On tables this small, the JVM's optimising compiler costs more time than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": SMALL_TABLE_JVM,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -21,7 +21,8 @@ def add_file(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns})
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), files / f"part-{len(list(files.iterdir())):03}.parquet")
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), files / "_arriving")
+    (files / "_arriving").rename(files / f"part-{len(list(files.iterdir())):03}.parquet")
 
 
 def write_shop(folder: Path, **tables: Iterable[Mapping]) -> str:

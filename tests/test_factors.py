@@ -27,9 +27,14 @@ def root_mean_square(errors):
     return float(np.sqrt(np.mean(np.square(list(errors)))))
 
 
-def test_factors_fit_all_ratings(spark, sample_dir, out):
-    ratings = ratings_in(sample_dir)
-    model = factors.als_factor_model(spark, sample_dir, out).collect()
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_factors_fit_all_ratings(spark, folder, out):
+    ratings = ratings_in(folder)
+    model = factors.als_factor_model(spark, folder, out).collect()
     counts = Counter(key for person, product in ratings for key in (("person", person), ("product", product)))
     assert sorted(row[:3] for row in model) == sorted((*key, count) for key, count in counts.items())
     assert all(len(row.factors) == 10 and min(row.factors) >= 0 and np.isfinite(row.factors).all() for row in model)
@@ -38,9 +43,9 @@ def test_factors_fit_all_ratings(spark, sample_dir, out):
     assert root_mean_square(errors) <= 0.5 * np.std(list(ratings.values()))
 
 
-def test_held_out_predictions_and_their_metrics(spark, sample_dir, store):
-    predictions = factors.als_holdout_predictions(spark, sample_dir).collect()
-    assert sorted((row[:2], row.rating) for row in predictions) == list(ratings_in(sample_dir).items())
+def test_held_out_predictions_and_their_metrics(spark, folder, store):
+    predictions = factors.als_holdout_predictions(spark, folder).collect()
+    assert sorted((row[:2], row.rating) for row in predictions) == list(ratings_in(folder).items())
     training, test = [row for row in predictions if not row.is_test], [row for row in predictions if row.is_test]
     persons, products = ({row[column] for row in training} for column in PAIR)
     for row in predictions:
@@ -54,7 +59,7 @@ def test_held_out_predictions_and_their_metrics(spark, sample_dir, store):
     assert root_mean_square(row.prediction - row.rating for row in training) <= 0.5 * baseline
     assert error <= 1.25 * baseline
 
-    assert one_row(factors.als_training_metrics(spark, sample_dir, store.folder)) == {
+    assert one_row(factors.als_training_metrics(spark, folder, store.folder)) == {
         "model_pairs": len(predictions),
         "model_customers": len({row.customer_unique_id for row in predictions}),
         "train_rows": len(training),

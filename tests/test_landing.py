@@ -2,7 +2,7 @@ import csv
 from collections import Counter
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from quitanda.operators.landing import file_records
 from quitanda.plans import landing, line_jobs, line_jobs_sql
@@ -43,10 +43,13 @@ def test_ingest_keeps_exact_copies_and_replaces_earlier_layers(spark, tiny_dir,
         assert b"\r" not in clean and b"\\" not in clean
 
 
-def test_a_failed_write_fails_the_ingest(spark, tiny_dir, tmp_path):
-    (tmp_path / "file").touch()
-    with pytest.raises(Py4JJavaError):
-        landing.landing_ingest(spark, tiny_dir, tmp_path / "file")
+def test_a_failed_write_fails_the_ingest(spark, tiny_dir, monkeypatch):
+    def fail(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(DataFrameWriter, "text", fail)
+    with pytest.raises(OSError, match="disk full"):
+        landing.landing_ingest(spark, tiny_dir)
 
 
 def test_reviews_cannot_be_read_without_a_review_file(spark, empty_dir):

@@ -1,6 +1,6 @@
 import pytest
 
-from quitanda.operators import documents, scores
+from quitanda.operators import documents, scores, shelves
 from quitanda.operators.recommenders import POPULARITY_MODEL, SCORES, SENTIMENT_MODEL
 from quitanda.plans import recommendations, recommendations_sql, sentiment_sql
 from quitanda.plans.sentiment import PRODUCT_SENTIMENT
@@ -54,10 +54,9 @@ def test_the_flat_export_and_product_sentiment_are_stored_too(served, awkward_di
     ],
     ids=["lookup", "most_recommended", "list_stats", "audience"],
 )
-def test_questions_are_answered_from_stored_documents(spark, served, awkward_dir, job, statement):
-    answer = job(spark, awkward_dir, served[0].folder)
-    assert any("collections/recommendations" in path for path in answer.inputFiles())
-    assert_same(answer, sql_result(statement, awkward_dir))
+def test_questions_are_answered_without_building_lists_again(spark, served, awkward_dir, monkeypatch, job, statement):
+    monkeypatch.delattr(shelves, "walk")
+    assert_same(job(spark, awkward_dir, served[0].folder), sql_result(statement, awkward_dir))
 
 
 def test_unknown_persons_and_products_give_no_rows(spark, served, awkward_dir):

@@ -1,10 +1,9 @@
 """Every job with a fixed result gives what its SQL statement says, on ordinary, awkward and empty tables."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from quitanda.concurrency import run_together
 from quitanda.plans import (
     analytics,
     analytics_sql,
@@ -126,17 +125,25 @@ CASES = [
 
 
 def check(spark, job, statement, folder):
-    try:
-        assert_same(job(spark, folder), sql_result(statement, folder))
-    except Exception as error:
-        error.add_note(f"on the tables in {folder}")
-        raise
+    assert_same(job(spark, folder), sql_result(statement, folder))
 
 
-@pytest.mark.parametrize(("job", "statement"), CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_agrees_with_sql(spark, sample_dir, awkward_dir, empty_dir, job, statement):
-    folders = (sample_dir, awkward_dir, empty_dir)
-    run_together(spark, *(partial(check, spark, job, statement, folder) for folder in folders))
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, started ahead and a few at a time, because one alone leaves most cores idle."""
+    pool, started = ThreadPoolExecutor(max_workers=6), {}
+    for item in request.session.items:
+        if item.originalname == "test_job_agrees_with_sql":
+            job, tables = item.callspec.params["job"], item.callspec.params["tables"]
+            started[job, tables] = pool.submit(check, spark, job, dict(CASES)[job], request.getfixturevalue(tables))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("job", [job for job, _ in CASES])
+def test_job_agrees_with_sql(checks, job, tables):
+    checks[job, tables].result()
 
 
 def test_raw_reviews_agree_with_sql(spark, sample_dir, awkward_dir):

@@ -8,6 +8,8 @@ from quitanda.concurrency import run_together
 from quitanda.sources import scratch
 from quitanda.sources.files import TemporaryFolder
 from quitanda.sources.partitioned import PartitionedTable
+from quitanda.sources.store import Store
+from quitanda.streaming.sinks import upsert
 from tests.support.tables import rows
 
 COLUMNS = "id INT, month STRING"
@@ -35,12 +37,22 @@ def test_saving_replaces_one_output_whatever_the_sessions_overwrite_mode(spark,
     assert store.load("neighbour").count() == 3
 
 
+def test_a_folder_with_someone_elses_files_is_refused(spark, out):
+    (out / "raw").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="no job wrote"):
+        Store(spark, out)
+    Store(spark, out / "raw").save("table", spark.range(3))
+    assert Store(spark, out / "raw").has("table")
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_are_released_by_scope(spark):
     earlier = scratch.materialise(spark.range(3))
     with scratch.releasing_scratch():
         inner = [scratch.materialise(earlier), *run_together(spark, lambda: scratch.materialise(earlier))]
         folders = [folder_of(table) for table in inner]
         assert all(folder.parent == Path(urlparse(scratch.shared_folder(spark)).path) for folder in folders)
+    with scratch.materialised(earlier) as brief:
+        folders.append(folder_of(brief))
     assert not any(folder.exists() for folder in folders)
     assert earlier.count() == 3
 
@@ -64,6 +76,8 @@ def test_partitions_that_lose_all_rows_are_emptied(spark, store):
     table.create(first)
     table.replace(["01", "02", None], table.read(["01", None]).selectExpr("id", "'02' AS month"))
     assert rows(table.read()) == [(1, "02"), (2, "02"), (3, "03")]
+    with pytest.raises(ValueError, match="letters, digits and hyphens"):
+        table.replace(["01/../.."], first.limit(0))
 
 
 def test_a_swap_that_stopped_halfway_is_finished_on_opening(spark, store, out, monkeypatch):
@@ -78,6 +92,6 @@ def test_a_swap_that_stopped_halfway_is_finished_on_opening(spark, store, out, m
 
     monkeypatch.setattr(table, "_publish", lose_the_old_rows_and_stop)
     with pytest.raises(InterruptedError):
-        table.upsert(spark.createDataFrame([(2, "01"), (4, "01")], COLUMNS), ["id"])
+        upsert(table, spark.createDataFrame([(2, "01"), (4, "01")], COLUMNS), ["id"])
     reopened = PartitionedTable(store, "table", first.schema, "month")
     assert rows(reopened.read()) == [(1, "01"), (2, "01"), (3, "02"), (4, "01")]

@@ -1,12 +1,15 @@
 """Streaming jobs end with the batch result, however rows arrive and wherever a run stops."""
 
+import time
 from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from quitanda.concurrency import run_together
 from quitanda.plans import landing_sql
+from quitanda.settings import StreamSettings
 from quitanda.sources.shop import MissingSourceError
 from quitanda.streaming import landing, results_sql, reviews, sales
 from tests.support.tables import add_file, assert_same, rows, sql_result, write_shop
@@ -48,19 +51,43 @@ def test_late_rows_and_replayed_batches_count_once(spark, awkward, tmp_path, out
     for batch_id, late in enumerate([arriving[1::3], arriving[2::3]]):
         stops.add(batch_id)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            job(spark, shop, out, files_per_batch=1)
+            job(spark, shop, out, StreamSettings(files_per_batch=1))
         add_file(shop, table, late)
     expected = sql_result(statement, shop)
-    assert_same(job(spark, shop, out, files_per_batch=1), expected)
+    assert_same(job(spark, shop, out, StreamSettings(files_per_batch=1)), expected)
     assert_same(job(spark, shop, out), expected)
 
 
+def test_a_polling_job_picks_up_files_while_it_runs(spark, awkward, tmp_path, out):
+    lines, shop = awkward["order_items"], tmp_path / "shop"
+    write_shop(shop, **{**awkward, "order_items": lines[0::2]})
+
+    def wait_for_batch(batch_id):
+        deadline = time.monotonic() + 120
+        while not list(out.glob(f"checkpoints/**/commits/{batch_id}")):
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    def deliver_and_stop():
+        try:
+            wait_for_batch(0)
+            add_file(shop, "order_items", lines[1::2])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    polling = StreamSettings(poll_seconds=1)
+    months, _ = run_together(spark, lambda: sales.stream_monthly_gmv(spark, shop, out, polling), deliver_and_stop)
+    assert_same(months, sql_result(results_sql.MONTHLY_GMV, shop))
+
+
 def test_the_live_clean_layer_holds_each_record_once(spark, awkward_dir, store, stops):
     stops.add(0)
     with pytest.raises(StreamingQueryException):
         landing.stream_landing_ingest(spark, awkward_dir, store.folder)
     landing.stream_landing_ingest(spark, awkward_dir, store.folder)
-    stored = spark.read.text(store.path(landing.LIVE_CLEAN_LAYER)).fillna({"entity": ""})
+    stored = spark.read.text(store.path("live/clean")).fillna({"entity": ""})
     records = rows(sql_result(landing_sql.CLEAN_LAYER_RECORDS, awkward_dir), "entity", "clean_line")
     expected = Counter((entity, line if line.strip() else f'"{line}"') for entity, line in records)
     assert Counter(rows(stored, "entity", "value")) == expected
