@@ -25,6 +25,16 @@ def repeat_rate(orders: DataFrame) -> DataFrame:
     )
 
 
+def cohorts(orders: DataFrame) -> DataFrame:
+    """The persons behind ``customer_orders`` by their first month, counted in each month in which they bought."""
+    # A person's set of months is bounded by the calendar, however many orders they have.
+    persons = orders.groupBy(PERSON).agg(F.collect_set("purchase_month").alias("months"))
+    active = persons.selectExpr("array_min(months) AS cohort_month", "explode(months) AS purchase_month")
+    counted = active.groupBy("cohort_month", "purchase_month").agg(F.count("*").alias("buyers"))
+    sized = counted.selectExpr("*", "max(buyers) OVER (PARTITION BY cohort_month) AS cohort_size")
+    return sized.withColumn("active_pct", percentage("buyers", "cohort_size"))
+
+
 def profiles(lines: DataFrame, categories: DataFrame) -> DataFrame:
     """Each buyer's number of products, their categories and spend, from sales per line with customers."""
     bought = cleaning.with_category(cleaning.line_totals(lines, PERSON, "product_id"), categories)

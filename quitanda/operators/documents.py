@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quitanda.functions.arithmetic import ratio
+from quitanda.functions.arithmetic import percentage, ratio, settled
 from quitanda.operators.customers import PERSON
 from quitanda.operators.ranking import highest, top_ranked
 from quitanda.operators.relational import listed, stack
@@ -66,6 +66,22 @@ def list_statistics(lists: DataFrame, models: Sequence[str]) -> DataFrame:
     )
 
 
+def coverage(lists: DataFrame, products: DataFrame) -> DataFrame:
+    """Per model: how many of the catalogue's products are recommended at all, and how evenly.
+
+    ``effective_products`` is the number of equally frequent products that would be as concentrated as the
+    entries are (the inverse Simpson index).
+    """
+    entries = lists.selectExpr("model", "explode_outer(recommendations.product_id) AS product_id").dropna()
+    per_product = entries.groupBy("model", "product_id").agg(F.count("*").alias("entries"))
+    per_model = per_product.groupBy("model").agg(
+        F.count("*").alias("recommended_products"),
+        settled("pow(sum(entries), 2) / sum(pow(entries, 2))").alias("effective_products"),
+    )
+    sized = per_model.withColumn("catalogue_products", products.agg(F.count("*")).scalar())
+    return sized.withColumn("coverage_pct", percentage("recommended_products", "catalogue_products"))
+
+
 def audience(entries: DataFrame, product_id: str | None) -> DataFrame:
     """Everyone who is recommended a product, with its rank and score for them and their total number."""
     found = entries.where(F.col("product_id") == F.lit(product_id)).select(PERSON, "product_id", "rank", "score")

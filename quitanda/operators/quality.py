@@ -107,3 +107,26 @@ def reconcile_revenue(orders: DataFrame, items: DataFrame, customers: DataFrame,
         money("curated - warehouse").alias("difference"),
         F.expr("curated = warehouse AS agrees"),
     )
+
+
+def reconcile_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders, and what they were billed and paid, per ``outcome`` of comparing the two amounts."""
+    billed = cleaning.typed_lines(items).selectExpr("order_id", "revenue_cents AS billed")
+    paid = payments.select("order_id", parsing.cents("payment_value").alias("paid"))
+    per_order = stack([billed, paid]).groupBy("order_id")
+    totals = per_order.agg(
+        F.sum("billed").alias("billed"),
+        F.sum("paid").alias("paid"),
+        F.expr("any(billed IS NULL AND paid IS NULL) AS has_unreadable"),
+    )
+    outcome = """CASE
+        WHEN has_unreadable THEN 'unreadable_amount'
+        WHEN billed IS NULL THEN 'without_lines'
+        WHEN paid IS NULL THEN 'without_payment'
+        WHEN paid < billed THEN 'underpaid'
+        WHEN paid > billed THEN 'overpaid'
+        ELSE 'settled'
+    END AS outcome"""
+    return totals.groupBy(F.expr(outcome)).agg(
+        F.count("*").alias("orders"), money("sum(billed)").alias("billed"), money("sum(paid)").alias("paid")
+    )

@@ -8,9 +8,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quitanda.functions import parsing
 from quitanda.functions.arithmetic import percentage, ratio, settled
 from quitanda.functions.folding import fold_letters, fold_ligatures
 from quitanda.operators import cleaning
+from quitanda.operators.ranking import highest, top_per_group
 from quitanda.operators.relational import computed_once, side_by_side
 from quitanda.operators.reviews import DELIVERY
 from quitanda.operators.sales import Sales
@@ -52,6 +54,13 @@ def _has_text(column: str) -> str:
     return rf"({column} RLIKE r'\P{{IsWhite_Space}}') IS TRUE"
 
 
+def _is_negated(lexicon: Lexicon) -> str:
+    """Whether the word at the position ``at`` of ``words`` closely follows a negator."""
+    negators = _literals(lexicon.negators)
+    earlier = (f"get(words, at - {back}) IN ({negators})" for back in range(1, NEGATION_REACH + 1))
+    return f"({' OR '.join(earlier)}) IS TRUE"
+
+
 def with_words(rows: DataFrame, column: str = MESSAGE) -> DataFrame:
     """Add ``words``: the text's lower-case, accent-free runs of letters and digits. Null text has none."""
     if column not in rows.columns:
@@ -74,11 +83,9 @@ def with_sentiment(rows: DataFrame, lexicon: Lexicon, column: str = MESSAGE) ->
         f"CASE WHEN word IN ({_literals(lexicon.positive)}) THEN 1"
         f" WHEN word IN ({_literals(lexicon.negative)}) THEN -1 END"
     )
-    negators = _literals(lexicon.negators)
-    is_negated = " OR ".join(f"get(words, at - {back}) IN ({negators})" for back in range(1, NEGATION_REACH + 1))
     voted = with_words(rows, column).selectExpr(
         "*",
-        f"array_compact(transform(words, (word, at) -> {opinion} * if({is_negated}, -1, 1))) AS votes",
+        f"array_compact(transform(words, (word, at) -> {opinion} * if({_is_negated(lexicon)}, -1, 1))) AS votes",
         "array_join(words, ' ') AS normalised",
     )
     phrases = f"size(filter(array({_literals(lexicon.negative_phrases)}), phrase -> contains(normalised, phrase)))"
@@ -183,3 +190,27 @@ def coverage(reviews: DataFrame, products: DataFrame) -> DataFrame:
         F.max("sentiment_score").alias("max_sentiment"),
     )
     return side_by_side(texts, spread)
+
+
+def unlisted_opinion_words(reviews: DataFrame, lexicon: Lexicon, min_reviews: int, count: int) -> DataFrame:
+    """For each ``kind``, the words outside the lexicon that most reliably come with high or with low stars.
+
+    A word counts once per review that uses it without negation. Its ``agreement`` is the share of those
+    reviews on its side, after adding one review to either side so that rare words do not lead by chance.
+    """
+    clear = reviews.withColumn("stars", parsing.whole("review_score")).where("stars IN (1, 2, 4, 5)")
+    affirmed = f"array_distinct(filter(words, (word, at) -> NOT {_is_negated(lexicon)}))"
+    per_word = (
+        with_words(clear)
+        .selectExpr("stars", f"explode({affirmed}) AS word")
+        .groupBy("word")
+        .agg(F.count("*").alias("reviews"), F.expr("count_if(stars >= 4) AS pleased"))
+        .where(f"(word IN ({_literals(lexicon.positive | lexicon.negative | lexicon.negators)})) IS NOT TRUE")
+    )
+    sided = per_word.where(f"reviews >= {min_reviews}").select(
+        F.expr("if(2 * pleased > reviews, 'positive', 'negative') AS kind"),
+        "word",
+        "reviews",
+        ratio("greatest(pleased, reviews - pleased) + 1", "reviews + 2", 4).alias("agreement"),
+    )
+    return top_per_group(sided, ["kind"], highest("agreement", "word"), count)

@@ -15,7 +15,7 @@ from quitanda.sources.shop import Shop
 def monthly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders, items and gross merchandise value per purchase month; undated orders form a null month."""
     shop = Shop(spark, data_dir)
-    return sales.by_month(Sales.warehouse(shop.orders, shop.items).per_order())
+    return sales.by_month(Sales.warehouse(shop.orders, shop.items).per_order()).orderBy("purchase_month")
 
 
 def top_categories(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
@@ -74,9 +74,18 @@ def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repeat_rate(customers.customer_orders(shop.orders, shop.customers))
 
 
+def repeat_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the persons who first bought in each month, how many bought again in each later month.
+
+    The overall repeat rate mixes old buyers with those who have had no time to return; cohorts keep them apart.
+    """
+    shop = Shop(spark, data_dir)
+    return customers.cohorts(customers.customer_orders(shop.orders, shop.customers))
+
+
 def review_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and percentage of reviews per star score."""
-    return reviews.score_distribution(Shop(spark, data_dir).reviews)
+    return reviews.score_distribution(Shop(spark, data_dir).reviews).orderBy("review_score")
 
 
 def best_reviewed_categories(spark: SparkSession, data_dir: str, count: int = 15, min_pairs: int = 300) -> DataFrame:

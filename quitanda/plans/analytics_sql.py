@@ -71,6 +71,16 @@ SELECT count(*) AS total_customers, count(*) FILTER (orders > 1) AS repeat_custo
     coalesce({mean("if(orders > 1, 100, 0)", 2)}, 0) AS repeat_rate_pct
 FROM persons"""
 
+REPEAT_PURCHASE_COHORTS = f"""WITH {SOURCES},
+visits AS (
+    SELECT customer_unique_id AS person, purchase_month, min(purchase_month) OVER (PARTITION BY person) AS cohort_month
+    FROM typed_orders WHERE order_status = 'delivered' AND person IS NOT NULL AND purchase_month IS NOT NULL
+),
+sizes AS (SELECT cohort_month, count(DISTINCT person) AS cohort_size FROM visits GROUP BY cohort_month)
+SELECT cohort_month, purchase_month, count(DISTINCT person) AS buyers, cohort_size,
+    {quotient("100 * buyers", "cohort_size", 2)} AS active_pct
+FROM visits JOIN sizes USING (cohort_month) GROUP BY cohort_month, purchase_month, cohort_size"""
+
 REVIEW_SCORE_DISTRIBUTION = f"""WITH {SOURCES}
 SELECT stars AS review_score, count(*) AS reviews, {quotient("100 * count(*)", "sum(count(*)) OVER ()", 2)} AS pct
 FROM typed_reviews GROUP BY stars"""

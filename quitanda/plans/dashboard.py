@@ -82,7 +82,8 @@ def sales_trend(
 ) -> DataFrame:
     """Monthly orders and sales from a start month on, which keeps the thin first months out of the chart."""
     shop = Shop(spark, data_dir)
-    return (_stored(shop, out_dir, "monthly_gmv") or _months(shop)).where(F.col("purchase_month") >= start_month)
+    months = _stored(shop, out_dir, "monthly_gmv") or _months(shop)
+    return months.where(F.col("purchase_month") >= start_month).orderBy("purchase_month")
 
 
 def state_revenue_labelled(spark: SparkSession, data_dir: str) -> DataFrame:

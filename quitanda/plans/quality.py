@@ -35,6 +35,12 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_revenue(shop.orders, shop.items, shop.customers, categories)
 
 
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the orders whose payments do and do not add up to their lines, which is why sales and takings differ."""
+    shop = Shop(spark, data_dir)
+    return quality.reconcile_payments(shop.items, shop.payments)
+
+
 def _store_without_copies(shop: Shop, store: Store, table: str) -> DataFrame:
     # The metrics are taken in the writing stage, where Spark counts each task once even if it is retried.
     seen = Observation()

@@ -35,6 +35,18 @@ SELECT dimension, coalesce(name, 'unknown') AS member,
     (curated_revenue - warehouse_revenue)::DECIMAL(18, 2) AS difference, difference = 0 AS agrees
 FROM members GROUP BY dimension, member"""
 
+PAYMENT_RECONCILIATION = f"""WITH {SOURCES},
+bills AS (SELECT order_id, sum(line_revenue) AS bill FROM typed_lines GROUP BY order_id),
+unreadable AS (
+    SELECT order_id FROM typed_lines WHERE line_revenue IS NULL
+    UNION SELECT order_id FROM typed_payments WHERE paid IS NULL
+)
+SELECT CASE WHEN order_id IN (FROM unreadable) THEN 'unreadable_amount' WHEN bill IS NULL THEN 'without_lines'
+        WHEN order_value IS NULL THEN 'without_payment' WHEN order_value = bill THEN 'settled'
+        ELSE if(order_value < bill, 'underpaid', 'overpaid') END AS outcome,
+    count(*) AS orders, sum(bill)::DECIMAL(18, 2) AS billed, sum(order_value)::DECIMAL(18, 2) AS paid
+FROM bills FULL JOIN paid_orders USING (order_id) GROUP BY outcome"""
+
 DUPLICATE_COUNTS = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, coalesce(sum(copies), 0)::BIGINT AS rows_in, count(*) AS rows_out,

@@ -13,11 +13,11 @@ from quitanda.operators import cleaning, customers, documents, recommenders, sco
 from quitanda.operators.customers import PERSON
 from quitanda.operators.ranking import highest
 from quitanda.operators.recommenders import MODELS, POPULARITY_MODEL, SCORES, SENTIMENT_MODEL
-from quitanda.operators.relational import stack
+from quitanda.operators.relational import lookup, stack
 from quitanda.operators.sales import Sales
 from quitanda.plans.sentiment import order_opinions, store_product_sentiment
 from quitanda.settings import RecommenderSettings
-from quitanda.sources.scratch import materialised, releasing_scratch
+from quitanda.sources.scratch import materialise, materialised, releasing_scratch
 from quitanda.sources.shop import Shop
 from quitanda.sources.store import Store, stored_output
 
@@ -167,8 +167,11 @@ def recommendation_lookup(
         lambda: stored_output(spark, out_dir, COLLECTIONS[SENTIMENT_MODEL]) or store_sentiment_documents(shop, store),
         lambda: _most_frequent_buyer(shop) if person is None else person,
     )
-    entries = documents.entries_of(stored.where(F.col(PERSON) == F.lit(wanted)))
-    return _with_category(entries, shop).select(PERSON, "rank", "product_id", "category", *SCORES)
+    # Known to be a handful of rows, the entries filter the catalogue where it lies, without a shuffle.
+    entries = materialise(documents.entries_of(stored.where(F.col(PERSON) == F.lit(wanted))))
+    listed = lookup(shop.products, entries, "product_id", "left_semi")
+    categorised = cleaning.with_category(entries, cleaning.product_categories(listed, shop.translation))
+    return categorised.select(PERSON, "rank", "product_id", "category", *SCORES).orderBy("rank")
 
 
 def most_recommended_products(
@@ -187,6 +190,12 @@ def recommendation_list_stats(spark: SparkSession, data_dir: str, out_dir: str |
     return documents.list_statistics(_served_lists(Shop(spark, data_dir), out_dir, MODELS), MODELS)
 
 
+def recommendation_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much of the catalogue each model shows to anyone, which a hit rate alone does not tell."""
+    shop = Shop(spark, data_dir)
+    return documents.coverage(_served_lists(shop, out_dir, MODELS), shop.products)
+
+
 def product_audience(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, product_id: str | None = None
 ) -> DataFrame:

@@ -119,6 +119,15 @@ counts AS (
 )
 SELECT *, {quotient("total_recommendations", "customers", 2)} AS avg_recommendations FROM counts"""
 
+CATALOGUE_COVERAGE = f"""WITH {_BUYERS}, {BOTH_MODELS},
+shares AS (
+    SELECT model, count(*) / sum(count(*)) OVER (PARTITION BY model) AS share FROM entries GROUP BY model, product_id
+)
+SELECT model, count(*) AS recommended_products, {settled("1 / sum(share * share)")} AS effective_products,
+    (SELECT count(*) FROM shop_products) AS catalogue_products,
+    {quotient("100 * count(*)", "SELECT count(*) FROM shop_products", 2)} AS coverage_pct
+FROM shares GROUP BY model"""
+
 PRODUCT_AUDIENCE = f"""WITH {_BUYERS}
 SELECT customer_unique_id, product_id, rank, score, count(*) OVER () AS audience_size FROM served
 WHERE product_id = (SELECT product_id FROM served ORDER BY customer_unique_id, rank LIMIT 1)"""

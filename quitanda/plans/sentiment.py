@@ -79,6 +79,12 @@ def sentiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.coverage(shop.reviews, _product_opinions(shop))
 
 
+def lexicon_candidates(spark: SparkSession, data_dir: str, min_reviews: int = 10, count: int = 25) -> DataFrame:
+    """Suggest words to add to the lexicon: those that it lacks and that best tell high stars from low ones."""
+    shop = Shop(spark, data_dir)
+    return sentiment.unlisted_opinion_words(shop.reviews, Lexicon.from_table(shop.lexicon), min_reviews, count)
+
+
 def review_sentiment_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, test_share: float = 0.2, seed: int = 42
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import unicodedata
 
-from quitanda.plans.shared_sql import SOURCES, mean, settled, time
+from quitanda.plans.shared_sql import SOURCES, mean, quotient, settled, time
 
 # DuckDB has no NFKD, so the ASCII that is left of each character is looked up, both by their codes.
 _REMAINDERS = ", ".join(
@@ -31,14 +31,17 @@ texts AS (
     ) USING (message_id)
 ),
 tokens AS (
-    SELECT message_id, place, word IN (SELECT term FROM sentiment_lexicon WHERE kind = 'negator') AS negates,
+    SELECT message_id, place, word, word IN (SELECT term FROM sentiment_lexicon WHERE kind = 'negator') AS negates,
         CASE WHEN word IN (SELECT term FROM sentiment_lexicon WHERE kind = 'positive') THEN 1
             WHEN word IN (SELECT term FROM sentiment_lexicon WHERE kind = 'negative') THEN -1 END AS side
     FROM (SELECT message_id, unnest(word_list) AS word, generate_subscripts(word_list, 1) AS place FROM texts)
 ),
-votes AS (
-    SELECT message_id, if(bool_or(negates) OVER two_before, -side, side) AS vote FROM tokens
+readings AS (
+    SELECT *, coalesce(bool_or(negates) OVER two_before, false) AS is_negated FROM tokens
     WINDOW two_before AS (PARTITION BY message_id ORDER BY place ROWS BETWEEN 2 PRECEDING AND 1 PRECEDING)
+),
+votes AS (
+    SELECT message_id, if(is_negated, -side, side) AS vote FROM readings
     UNION ALL
     SELECT message_id, -2 FROM texts JOIN sentiment_lexicon ON contains(normalised_text, term)
     WHERE kind = 'negative_phrase'
@@ -115,3 +118,14 @@ SELECT * FROM (
         min(sentiment_score) AS min_sentiment, max(sentiment_score) AS max_sentiment
     FROM product_opinions
 )"""
+
+LEXICON_CANDIDATES = f"""WITH {SCORED},
+unlisted AS (SELECT DISTINCT message_id, word FROM readings WHERE side IS NULL AND NOT negates AND NOT is_negated),
+uses AS (
+    SELECT word, count(*) FILTER (stars IN (4, 5)) AS high, count(*) FILTER (stars IN (1, 2)) AS low
+    FROM worded_reviews JOIN unlisted USING (message_id) GROUP BY word HAVING high + low >= 10
+)
+SELECT if(high > low, 'positive', 'negative') AS kind, word, high + low AS reviews,
+    {quotient("greatest(high, low) + 1", "high + low + 2", 4)} AS agreement,
+    row_number() OVER (PARTITION BY kind ORDER BY agreement DESC, word)::INTEGER AS rank
+FROM uses QUALIFY rank <= 25"""

@@ -60,7 +60,8 @@ def purchase_hours(
     """Delivered orders per hour of the day, read from only those stored partitions that lie in the range."""
     table = _stored_orders(Shop(spark, data_dir), Store(spark, out_dir))
     hour = F.hour(parsing.clock_time("order_purchase_timestamp")).alias("purchase_hour")
-    return table.where(F.col(MONTH).between(first_month, last_month)).groupBy(hour).agg(F.count("*").alias("orders"))
+    in_range = table.where(F.col(MONTH).between(first_month, last_month))
+    return in_range.groupBy(hour).agg(F.count("*").alias("orders")).orderBy("purchase_hour")
 
 
 @releasing_scratch()

@@ -149,15 +149,15 @@ def stream_product_sentiment(
     lexicon = Lexicon.from_table(job.shop.lexicon)
     lines = cleaning.typed_lines(job.shop.items).select("order_id", "product_id", "price_cents", "revenue_cents")
     opinions = BatchLog(job.store, f"{job.name}_orders", "order_id STRING, texts BIGINT, opinion DOUBLE")
-    columns = "product_id STRING, weighted DOUBLE, weight DOUBLE, review_count BIGINT, batch_id BIGINT, bucket STRING"
-    products = job.result_table(columns, "bucket")
+    sums = "weighted DOUBLE, weight DOUBLE, review_count BIGINT, batch_id BIGINT"
+    products = job.result_table(f"product_id STRING, sentiment_score DOUBLE, {sums}, bucket STRING", "bucket")
+    score = settled("coalesce(try_divide(weighted, weight), 0)")
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
         added = opinions.append(sentiment.order_opinions(arrived, lexicon), batch_id)
-        changes = _opinion_changes(added, opinions.read(before=batch_id))
         with materialised(lookup(lines, added, "order_id", "left_semi")) as reviewed:
-            add_to_totals(products, _product_increments(reviewed, changes), ["bucket", "product_id"], batch_id)
+            increments = _product_increments(reviewed, _opinion_changes(added, opinions.read(before=batch_id)))
+            add_to_totals(products, increments, ["bucket", "product_id"], batch_id, sentiment_score=score)
 
     job.consume(job.arrivals(REVIEWS.table), apply)
-    score = settled("coalesce(try_divide(weighted, weight), 0)")
-    return products.read().select("product_id", score.alias("sentiment_score"), "review_count")
+    return products.read().select("product_id", "sentiment_score", "review_count")

@@ -34,13 +34,13 @@ def stream_monthly_gmv(
     job = LiveJob("monthly_gmv", spark, data_dir, out_dir, settings)
     orders = job.shop.orders
     seen = BatchLog(job.store, f"{job.name}_orders", f"order_id STRING, {_TOTALS}")
-    months = job.result_table(f"{_TOTALS}, orders BIGINT, batch_id BIGINT, year STRING", "year")
+    months = job.result_table(f"{_TOTALS}, orders BIGINT, gmv DECIMAL(18, 2), batch_id BIGINT, year STRING", "year")
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
         dated = Sales.warehouse(orders, arrived).per_order().where("purchase_month IS NOT NULL")
         added = seen.append(dated.select("order_id", "purchase_month", "items", "revenue_cents"), batch_id)
         increments = _monthly_increments(added, seen.read(before=batch_id))
-        add_to_totals(months, increments, ["year", "purchase_month"], batch_id)
+        add_to_totals(months, increments, ["year", "purchase_month"], batch_id, gmv=money("revenue_cents"))
 
     job.consume(job.arrivals(ITEMS.table), apply)
-    return months.read().select("purchase_month", "orders", "items", money("revenue_cents").alias("gmv"))
+    return months.read().select("purchase_month", "orders", "items", "gmv")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,19 +27,22 @@ def upsert(table: PartitionedTable, changed: DataFrame, key: Sequence[str]) -> N
     merge(table, changed, lambda stored: stored.join(changed, list(key), "left_anti").unionByName(changed))
 
 
-def add_to_totals(table: PartitionedTable, increments: DataFrame, key: Sequence[str], batch_id: int) -> None:
-    """Add a batch's increments to stored totals. ``key`` includes the table's partition column.
+def add_to_totals(
+    table: PartitionedTable, increments: DataFrame, key: Sequence[str], batch_id: int, **derived: Column
+) -> None:
+    """Add a batch's increments to stored totals, and renew the columns that are ``derived`` from them.
 
-    Every row records the last ``batch_id`` that it includes, so a replayed batch is not added twice.
+    ``key`` includes the table's partition column. Every row records the last ``batch_id`` that it includes,
+    so a replayed batch is not added twice.
     """
     measures = [column for column in increments.columns if column not in key]
-    stamped = increments.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    stamped = increments.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumns(derived)
     is_replayed = f"max(batch_id) FILTER (WHERE is_stored) >= {batch_id}"
     totals = [f"if({is_replayed}, sum({m}) FILTER (WHERE is_stored), sum({m})) AS {m}" for m in measures]
 
     def added_to(stored: DataFrame) -> DataFrame:
         both = stored.withColumn("is_stored", F.lit(True)).unionByName(stamped, allowMissingColumns=True)
-        return both.groupBy(*key).agg(*map(F.expr, totals), F.max("batch_id").alias("batch_id"))
+        return both.groupBy(*key).agg(*map(F.expr, totals), F.max("batch_id").alias("batch_id")).withColumns(derived)
 
     merge(table, stamped, added_to)
 

@@ -60,6 +60,7 @@ CASES = [
     (analytics.payment_mix, analytics_sql.PAYMENT_MIX),
     (analytics.delivery_by_state, analytics_sql.DELIVERY_BY_STATE),
     (analytics.repeat_customer_rate, analytics_sql.REPEAT_CUSTOMER_RATE),
+    (analytics.repeat_purchase_cohorts, analytics_sql.REPEAT_PURCHASE_COHORTS),
     (analytics.review_score_distribution, analytics_sql.REVIEW_SCORE_DISTRIBUTION),
     (analytics.best_reviewed_categories, analytics_sql.BEST_REVIEWED_CATEGORIES),
     (curated.curated_fact, curated_sql.CURATED_FACT),
@@ -78,6 +79,7 @@ CASES = [
     (quality.source_row_counts, quality_sql.SOURCE_ROW_COUNTS),
     (quality.null_profile, quality_sql.NULL_PROFILE),
     (quality.revenue_reconciliation, quality_sql.REVENUE_RECONCILIATION),
+    (quality.payment_reconciliation, quality_sql.PAYMENT_RECONCILIATION),
     (quality.duplicate_row_removal, quality_sql.DUPLICATE_COUNTS),
     (dashboard.sales_trend, dashboard_sql.SALES_TREND),
     (dashboard.state_revenue_labelled, dashboard_sql.STATE_REVENUE),
@@ -94,6 +96,7 @@ CASES = [
     (sentiment.sentiment_summary, sentiment_sql.SENTIMENT_SUMMARY),
     (sentiment.sentiment_by_star_score, sentiment_sql.SENTIMENT_BY_STAR_SCORE),
     (sentiment.sentiment_by_month_and_lateness, sentiment_sql.SENTIMENT_BY_MONTH_AND_LATENESS),
+    (sentiment.lexicon_candidates, sentiment_sql.LEXICON_CANDIDATES),
     (sentiment.product_sentiment, sentiment_sql.PRODUCT_SENTIMENT),
     (sentiment.sentiment_coverage, sentiment_sql.SENTIMENT_COVERAGE),
     (recommendations.customer_profiles, recommendations_sql.CUSTOMER_PROFILES),
@@ -104,6 +107,7 @@ CASES = [
     (recommendations.recommendation_lookup, recommendations_sql.FREQUENT_BUYER_LIST),
     (recommendations.most_recommended_products, recommendations_sql.MOST_RECOMMENDED_PRODUCTS),
     (recommendations.recommendation_list_stats, recommendations_sql.LIST_STATISTICS),
+    (recommendations.recommendation_coverage, recommendations_sql.CATALOGUE_COVERAGE),
     (recommendations.product_audience, recommendations_sql.PRODUCT_AUDIENCE),
     (evaluation.holdout_split, evaluation_sql.HOLDOUT_SPLIT),
     (evaluation.holdout_leakage_audit, evaluation_sql.LEAKAGE_AUDIT),
