@@ -25,10 +25,11 @@ def joined_lines(
 ) -> DataFrame:
     """The kept lines with all that matches them, and nulls where nothing does.
 
-    Payments, reviews and customers are joined to the orders, which are fewer than the lines.
+    Payments, reviews and customers are joined to the orders, which are fewer than the lines, and categories
+    to the lines while those are still narrow. The wide rows come about only in the last join.
     """
-    detailed = curated.with_payments(payments).with_reviews(reviews).with_customers(customers, "left")
-    return lookup(detailed.per_line(), categories, "product_id", "left")
+    categorised = Sales(curated.orders, lookup(curated.lines, categories, "product_id", "left"))
+    return categorised.with_payments(payments).with_reviews(reviews).with_customers(customers, "left").per_line()
 
 
 def fact_rows(joined: DataFrame) -> DataFrame:

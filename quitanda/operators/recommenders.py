@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.functions.arithmetic import settled
-from quitanda.operators import scores, shelves
+from quitanda.operators import scores, walks
 from quitanda.operators.customers import PERSON
 from quitanda.operators.shelves import Ranking
 from quitanda.settings import RecommenderSettings
@@ -46,4 +46,4 @@ def scored_lists(
     parts = (F.col("merit"), F.col("popularity_norm"), settled("sentiment_part"))
     shown = {name: F.when(F.col("model") == SENTIMENT_MODEL, part) for name, part in zip(SCORES, parts)}
     offered = scores.on_offer(products)
-    return shelves.walk(history(purchases), offered, rankings(settings, models), settings.list_length, **shown)
+    return walks.walk(history(purchases), offered, rankings(settings, models), settings.list_length, **shown)

@@ -1,16 +1,7 @@
-"""Build recommendation lists by walking shelves.
+"""Products in the order in which the category recommenders offer them.
 
-A shelf is a list of products, best first. There is one per category, and one with all products. A person
-walks the shelves of the categories they bought in, in alphabetical order, and then the overall shelf. They
-take every product that they neither own nor have taken already, until their pool is full.
-
-Pairing persons with the products of their categories would be quadratic. Instead, each shelf is cut to its
-first 64 products, its head, and a person's history to one number per shelf, whose bits are the places that
-they own in the head. A list then comes about in one of three ways, all exact:
-
-- Nearly everyone fills their pool at the first stop, so their list is a slice of one head.
-- Those with small categories have the slices of several stops gathered.
-- The few who own so much that they could walk past the end of a head are served from complete shelves.
+A shelf is a list of products, best first. Each model has one shelf per category and an overall one with all
+products. The first 64 products of a shelf are its head, which is all that most persons ever see of it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,26 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.operators.ranking import number_rows, top_per_group
-from quitanda.operators.relational import lookup
-from quitanda.sources.scratch import materialise, materialise_measured
+from quitanda.sources.scratch import materialise
 
+# One place per bit of a long.
 HEAD_PLACES = 64
-# A long walk is cut into stretches of this many places, which different tasks can take.
-STRETCH_PLACES = 10_000
 
-# Shelf names sort in the order of the walk.
-_CATEGORY_SHELF = "concat('category:', category)"
-_OVERALL_SHELF = "'overall'"
-# On a category shelf a purchase bars its product. On the overall shelf it bars its whole category, because
-# whoever gets that far has already taken all that was free in their own categories.
-_ON_BOTH_SHELVES = f"stack(2, {_CATEGORY_SHELF}, product_id, {_OVERALL_SHELF}, category) AS (shelf, barred_by)"
+# SQL for the names of shelves. The overall shelf sorts after all category shelves.
+CATEGORY_SHELF = "concat('category:', category)"
+OVERALL_SHELF = "'overall'"
 
 
 @dataclass(frozen=True)
 class Ranking:
     """One model's order of the products: by ``merit``, then ``tie_break``, both descending, then by id.
 
-    ``pool`` products are taken. With ``by_merit`` the list is the best of them, else it is the first of them.
+    A person is offered a ``pool`` of products. With ``by_merit`` their list is the best of these, else the first.
     """
 
     name: str
@@ -49,145 +35,51 @@ class Ranking:
     by_merit: bool
 
 
-def walk(
-    history: DataFrame, products: DataFrame, rankings: Sequence[Ranking], length: int, **shown: Column
-) -> DataFrame:
-    """One row per person and ``model``, with up to ``length`` ``recommendations`` of ``rank`` and ``product_id``.
-
-    ``history`` has a ``product_id`` and ``category`` per purchase, and both null for a person without
-    purchases. Its other columns identify the person and come back in the result. ``products`` has one row
-    per product, with its ``category``. ``shown`` gives the entries further fields, which may use the product's
-    columns, its ``merit`` and the ``model``.
-    """
-    person = [column for column in history.columns if column not in ("product_id", "category")]
-    owner = [*person, "model"]
-    shelved = _rated(products, rankings).selectExpr("*", _ON_BOTH_SHELVES)
-    heads = materialise(_heads(shelved, shown))
-    stops, seen = materialise_measured(_stops(history, heads, rankings, person), long_pool="max(if(is_long, pool, 0))")
-
-    pools = _gathered_pools(stops.where("NOT is_only"), heads, owner, length)
-    if seen["long_pool"]:
-        passed = _free_places(history, shelved, stops.where("is_long").select(*owner, "pool"), person)
-        taken = top_per_group(passed, owner, ["shelf", "place"], seen["long_pool"], "position")
-        per_walk = taken.where("position <= pool").groupBy(*owner)
-        long_pools = materialise(per_walk.agg(_in_order("position", shown).alias("long_pool")))
-        pools = pools.join(long_pools, owner, "left").withColumn("taken", F.expr("if(is_long, long_pool, taken)"))
-
-    merit_first = "transform(taken, (offer, at) -> struct(if(by_merit, 0 - offer.merit, 0), at, offer AS offer))"
-    gathered = pools.selectExpr(*owner, f"slice(sort_array({merit_first}).offer, 1, {length}) AS taken")
-    direct = _with_taken(stops.where("is_only"), heads, length).select(*owner, "taken")
-    fields = ", ".join(f"offer.{field} AS {field}" for field in ("product_id", *shown))
-    ranked = f"transform(coalesce(taken, array()), (offer, at) -> struct(at + 1 AS rank, {fields}))"
-    return direct.union(gathered).selectExpr(*owner, f"{ranked} AS recommendations")
-
-
-def overall_lists(persons: DataFrame, products: DataFrame, rankings: Sequence[Ranking], length: int) -> DataFrame:
-    """One row per entry for persons without history, who all get the start of each overall shelf."""
-    best = top_per_group(_rated(products, rankings), ["model"], _best_first(), length)
-    entries = best.selectExpr("collect_list(struct(model, rank, product_id))").scalar()
-    return persons.withColumn("entries", entries).selectExpr(*persons.columns, "inline(entries)")
-
-
 def _best_first() -> list[Column]:
     return [F.desc("merit"), F.desc("tie_break"), F.asc("product_id")]
 
 
 def _rated(products: DataFrame, rankings: Sequence[Ranking]) -> DataFrame:
-    """One row per product and ranking."""
+    """One row per product and ``model``."""
     layout = "STRUCT<model: STRING, merit: DOUBLE, tie_break: BIGINT>"
     ratings = [F.struct(F.lit(ranking.name), ranking.merit, ranking.tie_break).cast(layout) for ranking in rankings]
     return products.select("*", F.inline(F.array(*ratings)))
 
 
-def _in_order(number: str, shown: Mapping[str, Column]) -> Column:
-    """An aggregate of a few numbered, shelved products: the array of their offers."""
-    details = [value.alias(name) for name, value in shown.items()]
-    offer = F.struct("product_id", F.expr(f"{_CATEGORY_SHELF} AS home"), "merit", *details)
-    return F.sort_array(F.collect_list(F.struct(number, offer.alias("offer"))))["offer"]
-
+class Shelves:
+    """The shelves of several models. ``heads`` has one row per ``model`` and ``shelf``, with its ``head``.
 
-def _heads(shelved: DataFrame, shown: Mapping[str, Column]) -> DataFrame:
-    """One row per model and shelf, with the offers in its ``head``."""
-    first = top_per_group(shelved, ["model", "shelf"], _best_first(), HEAD_PLACES, "place")
-    return first.groupBy("model", "shelf").agg(_in_order("place", shown).alias("head"))
-
-
-def _visits(history: DataFrame, heads: DataFrame, rankings: Sequence[Ranking], person: list[str]) -> DataFrame:
-    """One row per person, model and shelf of a category that they bought in, with the ``owned`` places.
-
-    The models travel through the shuffles as columns, so that comparing many costs little more than using one.
-    """
-    models = {f"bit_{number}": ranking for number, ranking in enumerate(rankings)}
-    by_category = heads.where(f"shelf != {_OVERALL_SHELF}")
-    placed = by_category.selectExpr("model", "posexplode(head.product_id) AS (at, product_id)")
-    bit = F.expr("shiftleft(1L, at)")
-    bits = placed.groupBy("product_id").agg(
-        *(F.bit_or(F.when(F.col("model") == model.name, bit)).alias(column) for column, model in models.items())
-    )
-    per_model = [
-        F.struct(F.lit(model.name), F.lit(model.pool), F.lit(model.by_merit), F.zeroifnull(F.bit_or(column)))
-        for column, model in models.items()
-    ]
-    per_category = lookup(history, bits, "product_id", "left").groupBy(*person, "category")
-    by_person = per_category.agg(F.array(*per_model).alias("models")).repartition(*person)
-    shelf = f"coalesce({_CATEGORY_SHELF}, {_OVERALL_SHELF}) AS shelf"
-    return by_person.selectExpr(*person, shelf, "inline(models) AS (model, pool, by_merit, owned)")
-
-
-def _stops(history: DataFrame, heads: DataFrame, rankings: Sequence[Ranking], person: list[str]) -> DataFrame:
-    """The shelves that each person reaches, with the ``owned`` places and the ``room`` in the pool on arrival.
-
-    A stop ``is_only`` if it is the whole walk. It ``is_long``, and the last one listed, if the person has by
-    then passed so many products of their own that a head may not be enough.
-    """
-    sizes = heads.selectExpr("model", "shelf", "size(head) AS places")
-    per_shelf = lookup(_visits(history, heads, rankings, person), sizes, ["model", "shelf"], "left").fillna(0, "places")
-    before = f"PARTITION BY {', '.join(person)}, model ORDER BY shelf ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    reached = per_shelf.selectExpr(
-        "*",
-        "places - bit_count(owned) AS free",
-        f"int(pool - coalesce(sum(places - bit_count(owned)) OVER ({before}), 0)) AS room",
-        f"sum(bit_count(owned)) OVER ({before}) AS owned_before",
-    ).where(f"owned_before IS NULL OR (room > 0 AND owned_before + pool <= {HEAD_PLACES})")
-    is_long = f"coalesce(owned_before, 0) + bit_count(owned) + pool > {HEAD_PLACES}"
-    is_only = f"owned_before IS NULL AND NOT ({is_long}) AND (free >= pool OR shelf = {_OVERALL_SHELF})"
-    return reached.selectExpr("*", f"{is_long} AS is_long", f"{is_only} AS is_only").drop("places", "owned_before")
-
-
-def _with_taken(stops: DataFrame, heads: DataFrame, length: int) -> DataFrame:
-    """Add the offers ``taken`` at each stop. Those after the first ``length`` could not reach the list anyway."""
-    free = f"filter(slice(head, 1, {length} + bit_count(owned)), (offer, at) -> bit_get(owned, at) = 0)"
-    taken = F.expr(f"slice({free}, 1, least(room, {length}))")
-    return lookup(stops, heads, ["model", "shelf"], "left").withColumn("taken", taken)
-
-
-def _gathered_pools(stops: DataFrame, heads: DataFrame, owner: list[str], length: int) -> DataFrame:
-    """What each person has ``taken`` at their stops, of which they have at most 64, and from the overall head."""
-    per_walk = _with_taken(stops, heads, length).groupBy(*owner, "by_merit")
-    walks = per_walk.agg(
-        F.expr("sort_array(collect_list(struct(shelf, coalesce(taken, array()) AS taken))) AS route"),
-        F.expr("greatest(min(room - free), 0) AS room"),
-        F.max("is_long").alias("is_long"),
-    )
-    free = "filter(coalesce(head, array()), offer -> NOT array_contains(route.shelf, offer.home))"
-    taken = F.expr(f"concat(flatten(route.taken), slice({free}, 1, least(room, {length})))")
-    return lookup(walks, heads.where(f"shelf = {_OVERALL_SHELF}"), "model", "left").withColumn("taken", taken)
-
-
-def _free_places(history: DataFrame, shelved: DataFrame, walkers: DataFrame, person: list[str]) -> DataFrame:
-    """The products that the given walkers could take, with their ``place`` on completely numbered shelves.
-
-    Someone who owns n products of a shelf finds all they can take within its first n + pool places, so the
-    work is proportional to their purchases.
+    A head is an array of offers. An offer has the ``product_id``, its category's shelf (``home``), its ``merit``
+    and the ``shown`` fields, which may use the product's columns, its ``merit`` and the ``model``.
     """
-    owned = materialise(lookup(history, walkers, person, "left_semi").distinct())
-    bars = owned.selectExpr(*person, _ON_BOTH_SHELVES)
-    reach = bars.groupBy(*person, "shelf").count().join(walkers, person).selectExpr("*", "count + pool AS reach")
-    places = (
-        reach.selectExpr("*", f"explode(sequence(1, reach, {STRETCH_PLACES})) AS start")
-        .repartition(*person, "shelf", "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {STRETCH_PLACES - 1}, reach))) AS place")
-    )
-    numbered = number_rows(shelved, ["model", "shelf"], _best_first(), "place")
-    passed = lookup(places.select(*person, "model", "pool", "shelf", "place"), numbered, ["model", "shelf", "place"])
-    return lookup(passed, bars.distinct(), [*person, "shelf", "barred_by"], "left_anti")
+
+    def __init__(self, products: DataFrame, rankings: Sequence[Ranking], shown: Mapping[str, Column]):
+        self.rankings = rankings
+        self._shown = shown
+        both = f"explode(array({CATEGORY_SHELF}, {OVERALL_SHELF})) AS shelf"
+        self._shelved = _rated(products, rankings).selectExpr("*", both)
+        first = top_per_group(self._shelved, ["model", "shelf"], _best_first(), HEAD_PLACES, "place")
+        self.heads = materialise(first.groupBy("model", "shelf").agg(self.offers("place").alias("head")))
+
+    def numbered(self) -> DataFrame:
+        """The complete shelves: one row per ``model``, ``shelf`` and ``place``."""
+        return number_rows(self._shelved, ["model", "shelf"], _best_first(), "place")
+
+    def offers(self, number: str) -> Column:
+        """An aggregate of a few rows of shelves: the array of their offers, in the order of a numbering."""
+        details = [value.alias(name) for name, value in self._shown.items()]
+        offer = F.struct("product_id", F.expr(f"{CATEGORY_SHELF} AS home"), "merit", *details)
+        return F.sort_array(F.collect_list(F.struct(number, offer.alias("offer"))))["offer"]
+
+    def as_list(self, offers: str, length: int) -> Column:
+        """The first ``length`` of an array of offers as entries of ``rank``, ``product_id`` and the shown fields."""
+        fields = ", ".join(f"offer.{field} AS {field}" for field in ("product_id", *self._shown))
+        first = f"slice(coalesce({offers}, array()), 1, {length})"
+        return F.expr(f"transform({first}, (offer, at) -> struct(at + 1 AS rank, {fields}))")
+
+
+def overall_entries(persons: DataFrame, products: DataFrame, rankings: Sequence[Ranking], length: int) -> DataFrame:
+    """One row per person, model and rank for persons without history, who all get the start of the overall shelf."""
+    best = top_per_group(_rated(products, rankings), ["model"], _best_first(), length)
+    entries = best.selectExpr("collect_list(struct(model, rank, product_id))").scalar()
+    return persons.withColumn("entries", entries).selectExpr(*persons.columns, "inline(entries)")

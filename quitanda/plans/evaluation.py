@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quitanda.concurrency import run_together
 from quitanda.functions import parsing
-from quitanda.operators import holdout, recommenders, scores, shelves
+from quitanda.operators import holdout, recommenders, scores, walks
 from quitanda.operators.customers import PERSON
 from quitanda.operators.holdout import LeaveOneOut
 from quitanda.operators.recommenders import MODELS, POPULARITY_MODEL, SENTIMENT_MODEL
@@ -38,7 +38,7 @@ def _offered_products(evidence: DataFrame) -> DataFrame:
 
 
 def _lists(split: LeaveOneOut, rankings: Sequence[Ranking], length: int) -> DataFrame:
-    return shelves.walk(split.visible_history, _offered_products(split.training_evidence()), rankings, length)
+    return walks.walk(split.visible_history, _offered_products(split.training_evidence()), rankings, length)
 
 
 def _holdout_lists(shop: Shop, rankings: Sequence[Ranking], settings: RecommenderSettings) -> DataFrame:
@@ -134,5 +134,5 @@ def time_split_evaluation(
             lambda: holdout.time_split_pairs(evidence, is_training),
         )
     rankings = recommenders.rankings(settings)
-    lists = shelves.walk(holdout.segmented_history(pairs), products, rankings, settings.list_length)
+    lists = walks.walk(holdout.segmented_history(pairs), products, rankings, settings.list_length)
     return holdout.segment_hit_rates(lists, pairs)

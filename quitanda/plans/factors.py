@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quitanda.concurrency import run_together
 from quitanda.functions.arithmetic import ratio
 from quitanda.functions.sampling import is_sampled
-from quitanda.operators import documents, factorisation, holdout, recommenders, scores, shelves
+from quitanda.operators import documents, factorisation, holdout, recommenders, scores, walks
 from quitanda.operators.customers import PERSON
 from quitanda.operators.factorisation import FactorModel
 from quitanda.operators.holdout import LeaveOneOut
@@ -173,7 +173,7 @@ def als_hit_rate_with_fallback(spark: SparkSession, data_dir: str, settings: Fac
     def popularity_ranks() -> DataFrame:
         thin = lookup(split.visible_history, rated, PERSON, "left_anti")
         ranking = recommenders.popularity_ranking(fallback)
-        lists = shelves.walk(thin, scores.popularity(training), [ranking], settings.list_length)
+        lists = walks.walk(thin, scores.popularity(training), [ranking], settings.list_length)
         return holdout.hit_ranks(lists).select(*pair, "hit_rank")
 
     by_factors, by_popularity = run_together(spark, factor_ranks, popularity_ranks)

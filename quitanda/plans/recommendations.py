@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quitanda.concurrency import run_together
 from quitanda.functions.arithmetic import money
 from quitanda.functions.labels import product_label
-from quitanda.operators import cleaning, customers, documents, recommenders, scores, shelves
+from quitanda.operators import cleaning, customers, documents, recommenders, scores, shelves, walks
 from quitanda.operators.customers import PERSON
 from quitanda.operators.ranking import highest
 from quitanda.operators.recommenders import MODELS, POPULARITY_MODEL, SCORES, SENTIMENT_MODEL
@@ -110,7 +110,7 @@ def baseline_recommendations(spark: SparkSession, data_dir: str, settings: Recom
     """Recommend to every buyer the bestsellers of their categories, filled up with overall bestsellers."""
     ranking = recommenders.popularity_ranking(settings)
     with materialised(purchases(Shop(spark, data_dir))) as bought:
-        lists = shelves.walk(recommenders.history(bought), scores.popularity(bought), [ranking], settings.list_length)
+        lists = walks.walk(recommenders.history(bought), scores.popularity(bought), [ranking], settings.list_length)
     return documents.entries_of(lists)
 
 
@@ -127,7 +127,7 @@ def cold_start_recommendations(
     """Give every known person without a delivered purchase the overall leaders of each model."""
     shop = Shop(spark, data_dir)
     cold = customers.without_sales(shop.customers, Sales.warehouse(shop.orders, shop.items).per_order())
-    return shelves.overall_lists(cold, _offered_products(shop), recommenders.rankings(settings), settings.list_length)
+    return shelves.overall_entries(cold, _offered_products(shop), recommenders.rankings(settings), settings.list_length)
 
 
 @releasing_scratch()

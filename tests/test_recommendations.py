@@ -1,6 +1,6 @@
 import pytest
 
-from quitanda.operators import documents, scores, shelves
+from quitanda.operators import documents, scores, walks
 from quitanda.operators.recommenders import POPULARITY_MODEL, SCORES, SENTIMENT_MODEL
 from quitanda.plans import recommendations, recommendations_sql, sentiment_sql
 from quitanda.plans.sentiment import PRODUCT_SENTIMENT
@@ -55,7 +55,7 @@ def test_the_flat_export_and_product_sentiment_are_stored_too(served, awkward_di
     ids=["lookup", "most_recommended", "list_stats", "audience"],
 )
 def test_questions_are_answered_without_building_lists_again(spark, served, awkward_dir, monkeypatch, job, statement):
-    monkeypatch.delattr(shelves, "walk")
+    monkeypatch.delattr(walks, "walk")
     assert_same(job(spark, awkward_dir, served[0].folder), sql_result(statement, awkward_dir))
 
 

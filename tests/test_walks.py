@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quitanda.operators import shelves
+from quitanda.operators import shelves, walks
 from quitanda.operators.shelves import Ranking
 from tests.support import plain
 from tests.support.tables import rows
@@ -38,11 +38,11 @@ def random_market(seed):
 
 @pytest.mark.parametrize("length", [1, 10, 25])
 def test_lists_equal_a_walk_over_all_products(spark, monkeypatch, length):
-    monkeypatch.setattr(shelves, "STRETCH_PLACES", 50)
+    monkeypatch.setattr(walks, "STRETCH_PLACES", 50)
     products, owned = random_market(seed=length)
     category, quality = {row[0]: row[1] for row in products}, {row[0]: row[2] for row in products}
     history = [(person, product, category.get(product)) for person, held in owned.items() for product in held or [None]]
-    lists = shelves.walk(
+    lists = walks.walk(
         spark.createDataFrame(history + history[::5], HISTORY),
         spark.createDataFrame(products, PRODUCTS),
         rankings(length),
@@ -61,13 +61,13 @@ def test_lists_equal_a_walk_over_all_products(spark, monkeypatch, length):
 
 def test_everyone_gets_an_empty_list_when_there_are_no_products(spark):
     history = spark.createDataFrame([("buyer", "gone", "toys"), ("newcomer", None, None)], HISTORY)
-    lists = shelves.walk(history, spark.createDataFrame([], PRODUCTS), rankings(3)[:1], 3)
+    lists = walks.walk(history, spark.createDataFrame([], PRODUCTS), rankings(3)[:1], 3)
     assert rows(lists) == [("buyer", "first", []), ("newcomer", "first", [])]
 
 
 def test_a_newcomer_gets_a_short_catalogue_once(spark):
     products = spark.createDataFrame([("a", "toys", 1.0, 1), ("b", "tools", 2.0, 1)], PRODUCTS)
     newcomer = spark.createDataFrame([("newcomer", None, None)], HISTORY)
-    assert shelves.walk(newcomer, products, rankings(3)[1:], 3).first().recommendations == [(1, "b"), (2, "a")]
-    entries = shelves.overall_lists(newcomer.select("person"), products, rankings(3)[1:], 3)
+    assert walks.walk(newcomer, products, rankings(3)[1:], 3).first().recommendations == [(1, "b"), (2, "a")]
+    entries = shelves.overall_entries(newcomer.select("person"), products, rankings(3)[1:], 3)
     assert rows(entries) == [("newcomer", "best", 1, "b"), ("newcomer", "best", 2, "a")]
