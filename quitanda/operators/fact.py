@@ -8,6 +8,12 @@ from quitanda.operators import cleaning
 from quitanda.operators.relational import lookup, side_by_side
 from quitanda.operators.sales import Sales
 
+COLUMNS = """
+    order_id STRING, order_item_id INT, order_status STRING, customer_unique_id STRING, customer_state STRING,
+    product_id STRING, category STRING, seller_id STRING, price DECIMAL(12, 2), freight_value DECIMAL(12, 2),
+    line_revenue DECIMAL(18, 2), order_value DECIMAL(18, 2), payment_type STRING, avg_review_score DOUBLE,
+    purchase_month STRING, delivery_days INT, is_late INT
+"""
 _ORDER_COLUMNS = (
     "order_status",
     "purchase_month",

@@ -35,7 +35,7 @@ def _joined_lines(shop: Shop) -> DataFrame:
 
 def _fact_orders(shop: Shop, out_dir: str | None, detail: Entity) -> DataFrame:
     """Curated sales per order, with at least the details that come from one further entity."""
-    if stored := stored_output(shop.spark, out_dir, FACT):
+    if stored := stored_output(shop.spark, out_dir, FACT, fact.COLUMNS):
         return fact.stored_orders(stored)
     curated = Sales.curated(shop.orders, shop.items)
     if detail is PAYMENTS:
@@ -46,7 +46,7 @@ def _fact_orders(shop: Shop, out_dir: str | None, detail: Entity) -> DataFrame:
 
 
 def _delivered_categories(shop: Shop, out_dir: str | None) -> DataFrame:
-    if stored := stored_output(shop.spark, out_dir, FACT):
+    if stored := stored_output(shop.spark, out_dir, FACT, fact.COLUMNS):
         return sales.reviewed_categories(fact.stored_lines(stored).where(IS_DELIVERED))
     lines = Sales.curated(shop.orders, shop.items).delivered().with_reviews(shop.reviews).per_line()
     categories = cleaning.product_categories(shop.products, shop.translation)

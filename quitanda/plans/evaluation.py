@@ -26,11 +26,10 @@ from quitanda.sources.shop import Shop
 from quitanda.sources.store import Store
 
 
-def _split_lines(shop: Shop, settings: RecommenderSettings) -> LeaveOneOut:
-    """The split of the single delivered lines, without the categories and opinions that the recommenders need."""
+def _delivered_lines(shop: Shop) -> DataFrame:
+    """The single lines with their persons, without the categories and opinions that the recommenders need."""
     sales = Sales.warehouse(shop.orders, shop.items)
-    lines = sales.with_customers(shop.customers, "left").per_line()
-    return LeaveOneOut.of(lines.select(PERSON, *sales.lines.columns), settings)
+    return sales.with_customers(shop.customers, "left").per_line().select(PERSON, *sales.lines.columns)
 
 
 def _offered_products(evidence: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def holdout_split(
     The reviews of an order with a held-out line are removed too, since they are partly about that product.
     """
     shop, store = Shop(spark, data_dir), Store(spark, out_dir)
-    split = _split_lines(shop, settings)
+    split = LeaveOneOut.of(_delivered_lines(shop), settings)
     run_together(
         spark,
         lambda: store.save("holdout/training_lines", split.training_lines),
@@ -65,7 +64,7 @@ def holdout_split(
 def holdout_leakage_audit(spark: SparkSession, data_dir: str, settings: RecommenderSettings = DEFAULTS) -> DataFrame:
     """Search the training lines and reviews for anything held out. A sound split ends in three zeros."""
     shop = Shop(spark, data_dir)
-    split = _split_lines(shop, settings)
+    split = LeaveOneOut.of(_delivered_lines(shop).select(PERSON, "order_id", "product_id"), settings)
     training_reviews = split.without_removed_orders(shop.reviews)
     return holdout.leakage_audit(split.removed_lines, split.training_lines, shop.reviews, training_reviews)
 

@@ -59,3 +59,6 @@ class StreamSettings:
     files_per_batch: int = 2_000
     # With 0 the job returns once it has caught up. Otherwise it looks for new files this often until it is stopped.
     poll_seconds: int = 0
+    # With 0 every row counts however late it comes. Otherwise the jobs with time windows forget a window after
+    # this many days, which bounds their state, and ignore the rows that come for it later.
+    late_days: int = 0

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quitanda.sources.store import Store
+from quitanda.sources.store import Store, empty_table
 
 # The folder name that Spark gives to the partition of nulls.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -39,7 +39,7 @@ class PartitionedTable:
 
     def create(self, rows: DataFrame) -> None:
         """The first load. It replaces what an interrupted first load left behind."""
-        self._store.save_partitioned(self._name, rows, self._partition)
+        self._save(self._name, rows)
         self._state.write_text("[]")
 
     def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
@@ -59,10 +59,16 @@ class PartitionedTable:
         if not all(value is None or _PLAIN_NAME.fullmatch(value) for value in partitions):
             raise ValueError(f"Values of {self._partition} must consist of letters, digits and hyphens")
         if partitions:
-            self._store.save_partitioned(self._staged, rows, self._partition)
+            self._save(self._staged, rows)
             self._state.write_text(json.dumps(list(partitions)))
             self._publish(partitions)
 
+    def _save(self, name: str, rows: DataFrame) -> None:
+        # The union checks the columns. It also moves a micro-batch into the store's session, which, unlike
+        # that of a stateful stream, has adaptive execution to gather the rows into few files.
+        declared = empty_table(self._store.spark, self._schema).unionByName(rows)
+        self._store.save_partitioned(name, declared, self._partition)
+
     def _publish(self, partitions: Collection[str | None]) -> None:
         if not partitions:
             return

@@ -59,8 +59,7 @@ class Store:
 
     def load(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored Parquet table."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(name))
+        return self.spark.read.load(self.path(name), "parquet", schema)
 
     def load_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """A stored Parquet table with its columns in declared order; no rows if nothing is stored yet."""
@@ -101,7 +100,10 @@ class Store:
         return self.spark.read.schema(rows.schema).json(self.path(name))
 
 
-def stored_output(spark: SparkSession, out_dir: str | None, name: str) -> DataFrame | None:
-    """The Parquet table that an earlier job left under a name in ``out_dir``, if there is one."""
+def stored_output(spark: SparkSession, out_dir: str | None, name: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table that an earlier job left under a name in ``out_dir``, if there is one.
+
+    A partitioned table needs its ``schema``, because without rows it has no file to tell it.
+    """
     path = f"{out_dir}/{name}"
-    return spark.read.parquet(path) if out_dir and _is_complete(spark, path) else None
+    return spark.read.load(path, "parquet", schema) if out_dir and _is_complete(spark, path) else None

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quitanda.settings import StreamSettings
@@ -26,6 +26,11 @@ class LiveJob:
         """A source table as a stream."""
         return self.shop.stream(table, self._settings.files_per_batch)
 
+    def with_event_time(self, stream: DataFrame, time: Column) -> DataFrame:
+        """Add ``event_time``, with a watermark if the settings limit how late a row may come."""
+        timed, days = stream.withColumn("event_time", time), self._settings.late_days
+        return timed.withWatermark("event_time", f"{days} days") if days else timed
+
     def result_table(self, columns: str, partition: str) -> PartitionedTable:
         """The job's result, for jobs that revise their rows."""
         return PartitionedTable(self.store, self.name, StructType.fromDDL(columns), partition)

@@ -1,6 +1,6 @@
 """Live figures from the stream of reviews. A review's event time is when it was answered."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quitanda.functions import parsing
@@ -20,11 +20,14 @@ ANSWERED = "review_answer_timestamp"
 MIN_WORD_LENGTH = 5
 PRODUCT_BUCKETS = 16
 
+# The UTC date on which a window starts, whatever the session's time zone.
+_WINDOW_DAY = "date_from_unix_date(int(floor(unix_seconds(window.start) / 86400)))"
 
-def _opinion_windows(job: LiveJob, window: Column) -> DataFrame:
-    """Keep the count of scored reviews by sign, and their mean score, per window of ``answered_at``."""
+
+def _opinion_windows(job: LiveJob, length: str, slide: str | None = None) -> DataFrame:
+    """Keep the count of scored reviews by sign, and their mean score, per time window."""
     scored = sentiment.scored_only(job.arrivals(REVIEWS.table), Lexicon.from_table(job.shop.lexicon))
-    per_window = scored.withColumn("answered_at", parsing.utc_time(ANSWERED)).groupBy(window)
+    per_window = job.with_event_time(scored, parsing.utc_time(ANSWERED)).groupBy(F.window("event_time", length, slide))
     windows = per_window.agg(
         F.count("*").alias("reviews"),
         F.expr("count_if(sentiment_score > 0) AS positive"),
@@ -35,7 +38,7 @@ def _opinion_windows(job: LiveJob, window: Column) -> DataFrame:
         "window.start AS window_start",
         "window.end AS window_end",
         "* EXCEPT (window)",
-        "string(year(date_from_unix_date(int(unix_seconds(window.start) div 86400)))) AS year",
+        f"string(year({_WINDOW_DAY})) AS year",
     )
     table = job.result_table(windows.schema.toDDL(), "year")
     job.consume(windows, lambda changed, _batch_id: upsert(table, changed, ["window_start"]))
@@ -47,7 +50,7 @@ def stream_sentiment_per_minute(
 ) -> DataFrame:
     """Score reviews as they arrive, and keep each minute's counts and mean sentiment current."""
     job = LiveJob("sentiment_per_minute", spark, data_dir, out_dir, settings)
-    return _opinion_windows(job, F.window("answered_at", "1 minute")).drop("window_end")
+    return _opinion_windows(job, "1 minute").drop("window_end")
 
 
 def stream_sentiment_sliding(
@@ -55,7 +58,7 @@ def stream_sentiment_sliding(
 ) -> DataFrame:
     """Keep one-hour counts of positive and negative reviews, moving by 15 minutes, to show swings of opinion."""
     job = LiveJob("sentiment_sliding", spark, data_dir, out_dir, settings)
-    return _opinion_windows(job, F.window("answered_at", "1 hour", "15 minutes")).drop("neutral", "mean_sentiment")
+    return _opinion_windows(job, "1 hour", slide="15 minutes").drop("neutral", "mean_sentiment")
 
 
 def stream_trending_words(
@@ -67,13 +70,13 @@ def stream_trending_words(
     """
     job = LiveJob("trending_words", spark, data_dir, out_dir, settings)
     reviews = job.arrivals(REVIEWS.table).where(f"{MESSAGE} IS NOT NULL")
-    dated = reviews.withColumn("day", F.to_date(parsing.clock_time(ANSWERED))).where("day IS NOT NULL")
     counts = (
-        sentiment.with_words(dated)
-        .selectExpr("day", "explode(array_distinct(words)) AS word")
+        sentiment.with_words(job.with_event_time(reviews, parsing.utc_time(ANSWERED)))
+        .selectExpr("event_time", "explode(array_distinct(words)) AS word")
         .where(f"length(word) >= {MIN_WORD_LENGTH}")
-        .groupBy("day", "word")
-        .agg(F.count("*").alias("reviews"), F.expr("string(year(day)) AS year"))
+        .groupBy(F.window("event_time", "1 day"), "word")
+        .agg(F.count("*").alias("reviews"))
+        .selectExpr(f"{_WINDOW_DAY} AS day", "word", "reviews", f"string(year({_WINDOW_DAY})) AS year")
     )
     table = job.result_table("day DATE, rank INT, word STRING, reviews BIGINT, year STRING", "year")
 

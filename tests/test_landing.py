@@ -1,4 +1,6 @@
 import csv
+import io
+import random
 from collections import Counter
 
 import pytest
@@ -24,6 +26,18 @@ def test_records_equal_those_of_pythons_csv_reader(spark, sample_dir, awkward_di
         assert rows(file_records(files), "file_path", "position", "fields") == expected
 
 
+def test_random_fields_survive_any_quoting_style(spark):
+    draw, files, expected = random.Random(3), [], []
+    for number in range(400):
+        sizes = [[draw.randint(0, 4) for _ in range(draw.randint(1, 3))] for _ in range(6)]
+        records = [["".join(draw.choices('aaé ",\\\r\n\u2028', k=size)) for size in record] for record in sizes]
+        text = io.StringIO()
+        csv.writer(text, quoting=draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerows(records)
+        files.append((number, text.getvalue()))
+        expected += [(number, position, record) for position, record in enumerate(records) if position]
+    assert rows(file_records(spark.createDataFrame(files, "number INT, content STRING"))) == expected
+
+
 def test_a_huge_quoted_field_is_read_whole(spark):
     value = 'a "b",\r\n' * 200_000
     content = 'header\n1,"' + value.replace('"', '""') + '",2\n'

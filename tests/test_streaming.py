@@ -82,6 +82,19 @@ def test_a_polling_job_picks_up_files_while_it_runs(spark, awkward, tmp_path, ou
     assert_same(months, sql_result(results_sql.MONTHLY_GMV, shop))
 
 
+@pytest.mark.parametrize("job", [reviews.stream_sentiment_per_minute, reviews.stream_trending_words])
+def test_a_lateness_limit_freezes_old_windows_and_keeps_them_stored(spark, tmp_path, out, job):
+    def answered(*days):
+        # Made-up reviews.
+        return [{"review_comment_message": "otimo", "review_answer_timestamp": f"{day} 10:00:00"} for day in days]
+
+    shop, settings = tmp_path / "shop", StreamSettings(late_days=7)
+    write_shop(shop, order_reviews=answered("2018-01-01", "2018-02-27", "2018-03-01"))
+    assert len(job(spark, shop, out, settings).inputFiles()) == 1
+    add_file(shop, "order_reviews", answered("2018-01-01", "2018-01-01", "2018-02-27"))
+    assert [row.reviews for row in sorted(job(spark, shop, out, settings).collect())] == [1, 2, 1]
+
+
 def test_the_live_clean_layer_holds_each_record_once(spark, awkward_dir, store, stops):
     stops.add(0)
     with pytest.raises(StreamingQueryException):

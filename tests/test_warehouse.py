@@ -1,7 +1,9 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql.types import StructType
 
+from quitanda.operators import fact
 from quitanda.plans import curated, curated_sql, warehouse, warehouse_sql
 from quitanda.sources.shop import Shop
 from tests.support.tables import add_file, assert_same, rows, sql_result, write_shop
@@ -72,8 +74,10 @@ def test_the_fact_is_stored_by_month_and_its_sources_are_reported(spark, tiny_di
     assert f"table_name=order_items  row_count={Shop(spark, tiny_dir).items.count()}" in caplog.text
 
 
-def test_reports_need_only_the_stored_fact(spark, awkward_dir, out):
-    curated.curated_fact(spark, awkward_dir, out)
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_reports_need_only_the_stored_fact(spark, request, tables, out):
+    folder = request.getfixturevalue(tables)
+    assert curated.curated_fact(spark, folder, out).schema == StructType.fromDDL(fact.COLUMNS)
     statements = {
         curated.monthly_order_value: curated_sql.MONTHLY_ORDER_VALUE,
         curated.revenue_by_payment_type: curated_sql.REVENUE_BY_PAYMENT_TYPE,
@@ -83,7 +87,7 @@ def test_reports_need_only_the_stored_fact(spark, awkward_dir, out):
         curated.review_score_by_lateness: curated_sql.REVIEW_SCORE_BY_LATENESS,
     }
     for job, statement in statements.items():
-        assert_same(job(spark, out / "no tables", out), sql_result(statement, awkward_dir))
+        assert_same(job(spark, out / "no tables", out), sql_result(statement, folder))
 
 
 def test_a_repeated_key_fails_the_fact_and_unbalances_the_audit(spark, tmp_path):
