@@ -4,19 +4,20 @@ A score is an inner product, so it is at most the person's norm times the produc
 tried in order of falling norm, and a person stops once that bound no longer beats the last entry of their
 list (Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product", 2015).
 
-Nearly everyone stops within the first block of products, which has a fixed size and is broadcast. The others
-are sent to just those further blocks that could still improve their list.
+Nearly everyone stops within the first block of products, which has a fixed size and is broadcast. The remaining
+products are divided into bands of similar norm, and a person who is not done visits only the bands that could
+still improve their list. There, blocks of products meet groups of persons, both of bounded size.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.functions import block_search
-from quitanda.operators.ranking import highest, number_rows, top_per_group
+from quitanda.operators.ranking import highest, top_per_group
 from quitanda.operators.relational import lookup
 from quitanda.sources.scratch import materialise, materialise_measured
 
@@ -24,8 +25,8 @@ from quitanda.sources.scratch import materialise, materialise_measured
 cloudpickle.register_pickle_by_value(block_search)
 
 BLOCK_PRODUCTS = 16_384
-# The persons who need a further block are split into groups of about this size.
 GROUP_PERSONS = 20_000
+NORM_BANDS = 64
 
 _RESULT = "person STRING, norm DOUBLE, best ARRAY<STRUCT<product_id: STRING, score: DOUBLE>>"
 _NORM = "sqrt(aggregate(factors, 0D, (total, factor) -> total + double(factor) * factor)) AS norm"
@@ -47,16 +48,18 @@ def best_products(
     if leaders.num_rows < block_products:
         return _entries(found)
 
+    next_norm = leaders["norm"][-1].as_py()
     floored = found.selectExpr("*", f"coalesce(get(best, {length - 1}).score, {_NO_FLOOR}) AS floor")
-    is_open = F.col("norm") * leaders["norm"][-1].as_py() > F.col("floor")
-    found, seen = materialise_measured(floored.withColumn("is_open", is_open), open_lists="count_if(is_open)")
+    flagged = floored.withColumn("is_open", F.col("norm") * next_norm > F.col("floor"))
+    found, seen = materialise_measured(flagged, open_lists="count_if(is_open)")
     if not seen["open_lists"]:
         return _entries(found)
 
     unfinished = found.where("is_open")
-    searchers = materialise(persons.join(unfinished.select("person", "floor"), "person"))
-    others = products.join(first_block, "product_id", "left_anti")
-    further = _search_further_blocks(searchers, owned, others, length, block_products)
+    lowest_band = _band("greatest(try_divide(floor, norm), 0)", next_norm).alias("lowest_band")
+    searchers = materialise(persons.join(unfinished.select("person", "floor", lowest_band), "person"))
+    others = products.join(first_block, "product_id", "left_anti").withColumn("band", _band("norm", next_norm))
+    further = _search_bands(searchers, owned, others, length, block_products)
     contenders = _entries(unfinished).union(_entries(further))
     merged = top_per_group(contenders, ["person"], highest("score", "product_id"), length)
     return _entries(found.where("NOT is_open")).unionByName(merged)
@@ -78,29 +81,33 @@ def _search_first_block(persons: DataFrame, owned: DataFrame, leaders: pa.Table,
     return persons.join(barred, "person", "left").withColumn("floor", F.expr(_NO_FLOOR)).mapInArrow(search, _RESULT)
 
 
-def _search_further_blocks(
+def _band(norm: str, highest_norm: float) -> Column:
+    return F.floor(NORM_BANDS * F.least(F.try_divide(F.expr(norm), F.lit(highest_norm)), F.lit(1)))
+
+
+def _search_bands(
     persons: DataFrame, owned: DataFrame, products: DataFrame, length: int, block_products: int
 ) -> DataFrame:
-    lowest_useful = persons.selectExpr(f"min(if(norm > 0, floor / norm, {_NO_FLOOR}))").scalar()
-    numbered = number_rows(products.where(F.col("norm") >= lowest_useful), [], highest("norm", "product_id"), "place")
-    blocked = materialise(numbered.selectExpr(*products.columns, f"(place - 1) div {block_products} AS block"))
-    # One number per block: even two billion products make an array of only a megabyte.
-    ceilings = blocked.groupBy("block").agg(F.max("norm").alias("norm")).agg(F.collect_list("norm")).first()[0]
-    reached = F.size(F.filter(F.lit(ceilings), lambda ceiling: F.col("norm") * ceiling > F.col("floor")))
-    visits = (
-        persons.withColumn("blocks", reached)
-        .where("blocks > 0")
-        .selectExpr(*persons.columns, "explode(sequence(0L, blocks - 1)) AS block")
-    )
+    """Each person's best products of every block in the bands from their ``lowest_band`` up."""
+    visits = persons.selectExpr("*", f"explode(sequence(lowest_band, {NORM_BANDS})) AS band")
+    groups = visits.groupBy("band").agg(F.expr(f"ceil(count(*) / {GROUP_PERSONS}) AS groups"))
+    blocks = products.groupBy("band").agg(F.expr(f"ceil(count(*) / {block_products}) AS blocks"))
+    bands = materialise(groups.join(blocks, "band"))
+    visited = lookup(products, bands, "band")
+    blocked = materialise(visited.selectExpr("*", "pmod(xxhash64(product_id), blocks) AS block"))
+
     barred = (
-        lookup(owned, blocked.select("product_id", "block"), "product_id")
-        .groupBy("person", "block")
+        lookup(owned, blocked.select("product_id", "band", "block"), "product_id")
+        .groupBy("person", "band", "block")
         .agg(F.collect_set("product_id").alias("owned"))
     )
-    groups = visits.groupBy("block").agg(F.expr(f"ceil(count(*) / {GROUP_PERSONS}) AS groups"))
-    visitors = lookup(visits.join(barred, ["person", "block"], "left"), groups, "block").selectExpr(
-        *persons.columns, "owned", "block", "pmod(xxhash64(person), groups) AS group"
+    meeting = ["band", "block", "group"]
+    visitors = (
+        lookup(visits, bands, "band")
+        .selectExpr("*", "pmod(xxhash64(person), groups) AS group", "explode(sequence(0L, blocks - 1)) AS block")
+        .join(barred, ["person", "band", "block"], "left")
+        .select(*meeting, "person", "factors", "norm", "floor", "owned")
     )
-    copies = lookup(blocked, groups, "block").selectExpr(*blocked.columns, "explode(sequence(0L, groups - 1)) AS group")
-    meetings = visitors.groupBy("block", "group").cogroup(copies.groupBy("block", "group"))
+    copies = blocked.selectExpr("*", "explode(sequence(0L, groups - 1)) AS group")
+    meetings = visitors.groupBy(*meeting).cogroup(copies.groupBy(*meeting))
     return meetings.applyInArrow(lambda group, block: block_search.best_in_block(group, block, length), _RESULT)

@@ -55,19 +55,16 @@ def _visits(history: DataFrame, shelves: Shelves, person: list[str]) -> DataFram
 
     The models travel through the shuffles as columns, so that comparing many costs little more than using one.
     """
-    models = {f"bit_{number}": ranking for number, ranking in enumerate(shelves.rankings)}
     by_category = shelves.heads.where(f"shelf != {OVERALL_SHELF}")
     placed = by_category.selectExpr("model", "posexplode(head.product_id) AS (at, product_id)")
-    bit = F.expr("shiftleft(1L, at)")
-    bits = placed.groupBy("product_id").agg(
-        *(F.bit_or(F.when(F.col("model") == model.name, bit)).alias(column) for column, model in models.items())
-    )
-    per_model = [
-        F.struct(F.lit(model.name), F.lit(model.pool), F.lit(model.by_merit), F.zeroifnull(F.bit_or(column)))
-        for column, model in models.items()
-    ]
+
+    def visit(ranking: Ranking) -> Column:
+        bit = F.when(F.col("model") == ranking.name, F.expr("shiftleft(1L, at)")).otherwise(0)
+        return F.struct(F.lit(ranking.name), F.lit(ranking.pool), F.lit(ranking.by_merit), F.bit_or(bit))
+
+    per_model = map(visit, shelves.rankings)
     visits = (
-        lookup(history, bits, "product_id", "left")
+        lookup(history, placed, "product_id", "left")
         .groupBy(*person, "category")
         .agg(F.expr(f"coalesce({CATEGORY_SHELF}, {OVERALL_SHELF}) AS shelf"), F.array(*per_model).alias("models"))
         .repartition(*person)

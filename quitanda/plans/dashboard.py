@@ -198,9 +198,15 @@ def export_snapshot(collections: dict[str, DataFrame], store: Store) -> DataFram
 
 
 def snapshot_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the nine dashboard collections and export them as a verified snapshot that needs no database."""
+    """Export the nine dashboard collections as a verified snapshot that needs no database.
+
+    The collections are built first unless ``out_dir`` has them all.
+    """
     shop, store = Shop(spark, data_dir), Store(spark, out_dir)
-    aggregates, recommendations = run_together(
-        spark, lambda: _store_aggregates(shop, store), lambda: store_sentiment_documents(shop, store)
-    )
-    return export_snapshot({**aggregates, "recommendations": recommendations}, store)
+    collections = {name: _stored(shop, out_dir, name) for name in COLLECTIONS}
+    if not all(collections.values()):
+        aggregates, recommendations = run_together(
+            spark, lambda: _store_aggregates(shop, store), lambda: store_sentiment_documents(shop, store)
+        )
+        collections = {**aggregates, "recommendations": recommendations}
+    return export_snapshot(collections, store)

@@ -1,8 +1,8 @@
 import pytest
 
 from quitanda import cli
-from quitanda.plans import batch_run
-from tests.support.tables import add_file, rows
+from quitanda.plans import batch_run, batch_run_sql, dashboard, dashboard_sql
+from tests.support.tables import add_file, assert_same, rows, sql_result
 
 
 @pytest.fixture
@@ -32,3 +32,15 @@ def test_later_stages_are_tried_after_a_failure(spark, only_orders, out):
 def test_a_failed_stage_fails_the_command(spark, only_orders, out, caplog):
     assert cli.main(["full_batch_run", "--data-dir", only_orders, "--out-dir", str(out)]) == 1
     assert "Stages failed: ingest, line_jobs, curated, als, serving" in caplog.text
+
+
+def test_a_rerun_replaces_partial_output_and_leaves_all_that_a_snapshot_needs(spark, only_orders, tiny_dir, out):
+    batch_run.full_batch_run(spark, only_orders, out)
+    (out / "curated_fact").mkdir()
+    # Deliberately corrupted, as a stop in the middle of a write might leave it.
+    (out / "curated_fact" / "part-0.parquet").write_text("half a file")
+    statuses = batch_run.full_batch_run(spark, tiny_dir, out, check=True)
+    assert_same(statuses, sql_result(batch_run_sql.STAGE_OUTPUTS, tiny_dir))
+    assert (out / "run_status").read_text() == "ok\n"
+    snapshot = dashboard.snapshot_export(spark, out / "no tables", out)
+    assert_same(snapshot, sql_result(dashboard_sql.SNAPSHOT_TOTALS, tiny_dir))

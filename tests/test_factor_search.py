@@ -9,7 +9,7 @@ def vectors(spark, matrix, column):
     return spark.createDataFrame(named, f"{column} STRING, factors ARRAY<FLOAT>")
 
 
-@pytest.mark.parametrize("block_products", [1000, 150, 7])
+@pytest.mark.parametrize("block_products", [1000, 300, 290, 150, 7])
 def test_search_equals_scoring_all_pairs(spark, monkeypatch, block_products):
     monkeypatch.setattr(factor_search, "GROUP_PERSONS", 25)
     draw = np.random.default_rng(block_products)
