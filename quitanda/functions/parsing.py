@@ -52,8 +52,8 @@ def whole(text: str) -> Column:
 
 
 def degrees(text: str) -> Column:
-    """A latitude or longitude."""
-    return _if_readable(text, DEGREES_FORM, f"try_cast({text} AS DOUBLE)")
+    """A latitude or longitude, as a decimal so that sums do not depend on the order of rows."""
+    return _if_readable(text, DEGREES_FORM, f"try_cast({text} AS DECIMAL(28, 17))")
 
 
 def zip_code(text: str) -> Column:

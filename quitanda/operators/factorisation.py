@@ -18,6 +18,8 @@ from quitanda.sources.scratch import enable_checkpoints, materialise_measured
 
 # Below this many ratings per block, a further task costs more than it saves.
 MIN_BLOCK_RATINGS = 8_000
+# The solver's default of ten iterations between checkpoints builds a lineage that can overflow an executor's stack.
+CHECKPOINT_ITERATIONS = 3
 
 _BOTH_IDS = f"explode(map('person', {PERSON}, 'product', product_id)) AS (kind, source_id)"
 
@@ -86,6 +88,7 @@ def _solve(encoded: DataFrame, total: int, settings: FactorSettings) -> DataFram
         regParam=settings.regularisation,
         nonnegative=True,
         seed=settings.seed,
+        checkpointInterval=CHECKPOINT_ITERATIONS,
     )
     solved = solver.setNumBlocks(max(useful_tasks, ceil(total / settings.block_ratings))).fit(encoded)
     sides = {"person": solved.userFactors, "product": solved.itemFactors}

@@ -104,7 +104,7 @@ def by_zip(sales: DataFrame, geolocation: DataFrame) -> DataFrame:
         points.dropna()
         .distinct()
         .groupBy("zip")
-        .agg(F.count("*").alias("points"), F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
+        .agg(F.count("*").alias("points"), *(F.expr(f"double(sum({c})) / count(*) AS {c}") for c in ("lat", "lng")))
     )
     areas = (
         sales.groupBy(parsing.zip_code("customer_zip_code_prefix").alias("zip"))

@@ -31,7 +31,7 @@ points AS (
     FROM geolocation
 ),
 centres AS (
-    SELECT zip, count(*) AS points, avg(lat) AS lat, avg(lng) AS lng
+    SELECT zip, count(*) AS points, sum(lat)::TEXT::DOUBLE / count(*) AS lat, sum(lng)::TEXT::DOUBLE / count(*) AS lng
     FROM points WHERE lat IS NOT NULL AND lng IS NOT NULL GROUP BY zip
 ),
 areas AS (

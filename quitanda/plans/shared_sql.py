@@ -23,7 +23,7 @@ def whole(text: str) -> str:
 
 
 def degrees(text: str) -> str:
-    return _readable(text, r"-?\d{1,10}(\.\d+)?", f"try_cast({text} AS DOUBLE)")
+    return _readable(text, r"-?\d{1,10}(\.\d+)?", f"try_cast({text} AS DECIMAL(28, 17))")
 
 
 def zip_code(text: str) -> str:

@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from quitanda.operators import documents
 from quitanda.operators.factorisation import FactorModel
@@ -128,6 +129,15 @@ def test_fitting_a_bestseller_in_shards_barely_changes_the_error(spark, large_di
     assert error(sharded) == pytest.approx(error(whole), rel=0.03)
 
 
+def test_the_fitted_factors_have_a_short_lineage(spark, tiny_dir, monkeypatch):
+    solved, fit = [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda solver, ratings: solved.append(fit(solver, ratings)) or solved[0])
+    factors.als_factor_model(spark, tiny_dir)
+    lineage = solved[0].userFactors.rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage
+    assert lineage.count("CoGroupedRDD") < 10
+
+
 def test_every_modelled_id_gets_a_dense_number(spark, awkward_dir):
     index = factors.dense_id_index(spark, awkward_dir).collect()
     for kind, ids in zip(("person", "product"), map(set, zip(*ratings_in(awkward_dir)))):

@@ -22,7 +22,7 @@ def applied(spark, function, texts):
             ["12,90", "1e3", ".5", "5.", "+5", "1.005", "12345678901", "NaN", "3\n", "١٢"],
         ),
         (parsing.whole, {"007": 7, " -3": -3, "999999999": 999_999_999}, ["4.0", "1234567890", "1 2"]),
-        (parsing.degrees, {"-23.5489123": -23.5489123, "181": 181.0}, ["1e1", "Infinity"]),
+        (parsing.degrees, {"-23.5489123": Decimal("-23.5489123"), "181": 181}, ["1e1", "Infinity"]),
         (parsing.zip_code, {"1310": "01310", " 20040 ": "20040"}, ["123456", "-1310"]),
         (parsing.month, {" 2016-02-29 23:59:59 ": "2016-02"}, ["2018-02-29 10:00:00", "2018-13-01 10:00:00"]),
         (
