@@ -1,6 +1,8 @@
 """Batch jobs. Each takes a session and the folder of the source tables, and returns a DataFrame.
 
-Jobs that store something also take ``out_dir``; without it they write to a new folder in the
-session's shared scratch space. Beside each module, ``<module>_sql`` states the same results in plain
-SQL, which the tests run on DuckDB as a cross-check.
+Jobs that store something also take ``out_dir``; without it they write to a new folder in the session's
+shared scratch space. Jobs that build on another's output look for it in ``out_dir`` first.
+
+Beside each module, ``<module>_sql`` states the same results in plain SQL, which the tests run on DuckDB
+as a cross-check.
 """

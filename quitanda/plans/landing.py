@@ -71,11 +71,13 @@ def warehouse_tables_register(
 ) -> DataFrame:
     """Define eight external tables over the clean layer, and count the values in each of their columns.
 
-    Analysts can then query ``<database>.orders`` and the others by name. A rerun redefines the tables.
+    Analysts can then query ``<database>.orders`` and the others by name. The layer is built first if ``out_dir``
+    has none, so a rerun redefines the tables and leaves their files as they are.
     """
     store = Store(spark, out_dir)
     clean = CleanLayer(spark, store.path(CLEAN_LAYER))
-    clean.write(landing.clean_records(Shop(spark, data_dir).landing_files))
+    if not store.has(CLEAN_LAYER):
+        clean.write(landing.clean_records(Shop(spark, data_dir).landing_files))
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :folder",
         {"database": database, "folder": store.path("database")},

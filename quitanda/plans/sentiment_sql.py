@@ -4,12 +4,14 @@ import unicodedata
 
 from quitanda.plans.shared_sql import SOURCES, mean, quotient, settled, time
 
-# DuckDB has no NFKD, so the ASCII that is left of each character is looked up, both by their codes.
-_REMAINDERS = ", ".join(
-    f"({code}, '{remainder.hex()}')"
-    for code in range(0x20000)
-    if (remainder := unicodedata.normalize("NFKD", chr(code).lower()).encode("ascii", "ignore"))
-)
+
+def _remainder(code: int) -> bytes:
+    return unicodedata.normalize("NFKD", chr(code).lower()).encode("ascii", "ignore")
+
+
+# DuckDB has no NFKD, so the ASCII that is left of each character is looked up. Hexadecimal keeps control
+# characters and quotes out of the statement.
+_REMAINDERS = ", ".join(f"({code}, '{_remainder(code).hex()}')" for code in filter(_remainder, range(0x20000)))
 
 # Adds ``worded_reviews`` and ``scored_reviews`` to the sources.
 SCORED = rf"""{SOURCES},

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column operation triples the time spent building plans.
+    # Recording the Python call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share many stages. The default cache is too small to keep their compiled code for the next job.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -75,7 +75,7 @@ def test_tables_can_be_queried_by_name_and_redefined_without_touching_files(spar
     counts = landing.warehouse_tables_register(spark, tiny_dir, out, database="named")
     orders = counts.where("entity = 'orders'").first().row_count
     files = {path: path.stat().st_mtime_ns for path in out.glob("clean/**/part-*")}
-    CleanLayer(spark, str(out / "clean")).register(ORDERS, "named")
+    landing.warehouse_tables_register(spark, tiny_dir, out, database="named")
     assert spark.sql("SELECT count(*) FROM named.orders").first()[0] == orders > 0
     assert len(spark.catalog.listTables("named")) == 8
     assert {path: path.stat().st_mtime_ns for path in out.glob("clean/**/part-*")} == files
