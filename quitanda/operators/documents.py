@@ -35,6 +35,11 @@ def entries_of(lists: DataFrame) -> DataFrame:
     return lists.select(PERSON, F.inline_outer("recommendations")).where("rank IS NOT NULL")
 
 
+def entries_for(documents: DataFrame, person: str | None) -> DataFrame:
+    """The entries of one person's document; none if there is no such document."""
+    return entries_of(documents.where(F.col(PERSON) == F.lit(person)))
+
+
 def most_recommended(entries: DataFrame, count: int) -> DataFrame:
     """The ``count`` products that are in the most lists."""
     per_product = entries.groupBy("product_id").agg(F.count("*").alias("customers"))

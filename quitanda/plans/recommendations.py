@@ -168,7 +168,7 @@ def recommendation_lookup(
         lambda: _most_frequent_buyer(shop) if person is None else person,
     )
     # Known to be a handful of rows, the entries filter the catalogue where it lies, without a shuffle.
-    entries = materialise(documents.entries_of(stored.where(F.col(PERSON) == F.lit(wanted))))
+    entries = materialise(documents.entries_for(stored, wanted))
     listed = lookup(shop.products, entries, "product_id", "left_semi")
     categorised = cleaning.with_category(entries, cleaning.product_categories(listed, shop.translation))
     return categorised.select(PERSON, "rank", "product_id", "category", *SCORES).orderBy("rank")

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from quitanda.operators.documents import entries_for
 from quitanda.operators.ranking import top_per_group
 from quitanda.operators.relational import lookup
 from quitanda.plans import analytics, curated, dashboard, evaluation, line_jobs, quality, recommendations, sentiment
+from quitanda.sources.shop import Shop
 from tests.support.tables import rows
 
 
@@ -70,6 +72,7 @@ def test_a_filter_on_the_score_does_not_score_the_text_again(spark, tiny_dir, pl
     assert plan.count("translate(review_comment_message") == 1
 
 
-def test_a_lookup_pushes_the_person_into_the_stored_documents(spark, tiny_dir, plan_of):
-    plan = plan_of(recommendations.recommendation_lookup(spark, tiny_dir, person="someone"), "formatted")
+def test_a_lookup_pushes_the_person_into_the_stored_documents(spark, tiny_dir, store, plan_of):
+    stored = recommendations.store_sentiment_documents(Shop(spark, tiny_dir), store)
+    plan = plan_of(entries_for(stored, "someone"), "formatted")
     assert "EqualTo(customer_unique_id,someone)" in plan
