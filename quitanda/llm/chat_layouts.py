@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quitanda.llm.identity import unpacked
+from quitanda.llm.identity import carried, restored
 from quitanda.llm.workspace import Workspace
 from quitanda.operators.relational import computed_once, lookup
 
@@ -137,16 +137,17 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     def paths_of(texts: pa.Array) -> pa.Array:
         return pa.array((field_paths(text.as_py()) for text in texts), pa.list_(pa.string()))
 
-    paths = F.arrow_udf(paths_of, "array<string>")("record").alias("paths")
-    printed = records.select(F.struct("*").alias("doc"), paths).withColumn("fingerprint", F.xxhash64("paths"))
+    paths = F.arrow_udf(paths_of, "array<string>")("own_record")
+    printed = records.selectExpr(*carried(records)).withColumn("paths", paths)
+    printed = printed.withColumn("fingerprint", F.xxhash64("paths"))
     first_fit = F.coalesce(*(F.when(layout.fits(F.col("paths")), layout.name) for layout in layouts))
     with Workspace(records.sparkSession) as work:
         schemas = printed.groupBy("fingerprint").agg(F.min("paths").alias("paths"))
         chosen = work.keep(schemas.select("fingerprint", first_fit.alias("layout")))
     matched = lookup(printed.drop("paths"), chosen, "fingerprint", "left")
-    parsed = computed_once(matched, "parsed", F.try_parse_json("doc.record"))
+    parsed = computed_once(matched, "parsed", F.try_parse_json("own_record"))
     turns = F.coalesce(*(F.when(F.col("layout") == layout.name, layout.turns(F.col("parsed"))) for layout in layouts))
-    return unpacked(parsed.withColumn("turns", turns), fingerprint="fingerprint", layout="layout", turns="turns")
+    return restored(parsed.withColumn("turns", turns), fingerprint="fingerprint", layout="layout", turns="turns")
 
 
 def records_of_rows(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:

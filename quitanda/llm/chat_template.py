@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
-from quitanda.llm.identity import unpacked
+from quitanda.llm.identity import carried, restored
 from quitanda.operators.relational import computed_once
 
 TURN_START = "<|im_start|>"
@@ -35,15 +35,14 @@ def format_chats(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Dat
     A span has the ``start`` and the exclusive ``end``, in code points from 0, of one assistant text. Both columns
     are null for a record without a layout; nulls, repeats and other columns are treated as by ``canonical_turns``.
     """
-    turns = canonical_turns(records, layouts).select(F.struct("*").alias("doc"))
-    pieces = F.transform("doc.turns", _piece)
-    rendered = computed_once(turns, "pieces", pieces).withColumns(
+    turns = canonical_turns(records, layouts)
+    rendered = computed_once(turns.selectExpr(*carried(turns)), "pieces", F.transform("own_turns", _piece)).withColumns(
         {
             "formatted": F.array_join(F.transform("pieces", lambda p: F.concat(p.head, p.body, F.lit(TURN_END))), ""),
             "loss_spans": _loss_spans(F.col("pieces")),
         }
     )
-    return unpacked(rendered, formatted="formatted", loss_spans="loss_spans")
+    return restored(rendered, formatted="formatted", loss_spans="loss_spans")
 
 
 def _piece(turn: Column) -> Column:

@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quitanda.llm.arrays import bounds_of, long_lists
+from quitanda.llm.arrays import RunningHash, bounds_of, long_lists
 from quitanda.llm.identity import KEY, KEY_COLUMNS, annotated, keyed
-from quitanda.llm.tiling import RunningHash, greedy_tiles
+from quitanda.llm.tiling import greedy_tiles
 from quitanda.llm.words import WITHOUT_PUNCTUATION, Words, hash_words, text_batches
 from quitanda.llm.workspace import Workspace
 from quitanda.operators.relational import lookup

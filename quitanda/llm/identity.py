@@ -1,12 +1,17 @@
-"""What tells one document from another, even where ids are null or repeated."""
+"""What tells one document from another, and how an operator carries a caller's columns past its own."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # A document is an id with a text. Neither key is ever null, and a null id sorts after all others.
 KEY = ["doc_key", "text_key"]
 KEY_COLUMNS = "doc_key LONG, text_key LONG"
 _KEY_VALUES = (f"coalesce(bigint(doc_id), {2**63 - 1}L) AS doc_key", "xxhash64(text) AS text_key")
+# No working column starts like this, so a carried column cannot clash with one.
+_OWN = "own_"
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def keyed(docs: DataFrame, *columns: str) -> DataFrame:
@@ -14,18 +19,18 @@ def keyed(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.selectExpr(*_KEY_VALUES, *columns)
 
 
-def annotated(docs: DataFrame, findings: DataFrame, **columns: str) -> DataFrame:
-    """Every row of ``docs``, with further columns from ``findings``, which has at most one row per ``KEY``.
+def carried(rows: DataFrame) -> list[str]:
+    """SQL that selects every column ``x`` as ``own_x``."""
+    return [f"{_quoted(name)} AS {_quoted(_OWN + name)}" for name in rows.columns]
 
-    The new columns are SQL expressions over the findings, which are null for a document without any, and over
-    the document's own columns as ``doc.*``. They replace columns of the same name; no other name can clash.
-    """
-    return unpacked(keyed(docs, "struct(*) AS doc").join(findings, KEY, "left"), **columns)
 
+def restored(rows: DataFrame, **columns: str) -> DataFrame:
+    """The ``carried`` columns under their old names, with some replaced or added by SQL expressions."""
+    names = [name.removeprefix(_OWN) for name in rows.columns if name.startswith(_OWN)]
+    selected = {name.lower(): f"{_quoted(_OWN + name)} AS {_quoted(name)}" for name in names}
+    return rows.selectExpr(*(selected | {name: f"{value} AS {name}" for name, value in columns.items()}).values())
 
-def unpacked(rows: DataFrame, **columns: str) -> DataFrame:
-    """The fields of the struct ``doc`` as columns, with some added or replaced by SQL expressions."""
-    doc = rows["doc"]
-    for name, value in columns.items():
-        doc = doc.withField(name, F.expr(value))
-    return rows.select(F.inline(F.array(doc)))
+
+def annotated(docs: DataFrame, findings: DataFrame, **columns: str) -> DataFrame:
+    """Every row of ``docs``, ``restored`` with columns from ``findings``, which has at most one row per ``KEY``."""
+    return restored(keyed(docs, *carried(docs)).join(findings, KEY, "left"), **columns)

@@ -17,7 +17,7 @@ from math import gcd, lcm
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quitanda.llm.identity import unpacked
+from quitanda.llm.identity import carried, restored
 from quitanda.llm.workspace import Workspace, shuffle_partitions
 from quitanda.operators.ranking import number_rows
 from quitanda.operators.relational import lookup
@@ -80,7 +80,7 @@ def interleave(docs: DataFrame, weights: DataFrame, settings: MixSettings = DEFA
     """
     # Many more buckets than tasks, so that even a single source spreads evenly. The order does not depend on them.
     bucket_bits = (8 * shuffle_partitions(docs.sparkSession)).bit_length()
-    drawn = docs.selectExpr("struct(*) AS doc", _SOURCE, f"xxhash64({settings.seed}L, doc_id, text) AS draw")
+    drawn = docs.selectExpr(*carried(docs), _SOURCE, f"xxhash64({settings.seed}L, doc_id, text) AS draw")
     drawn = drawn.withColumn("bucket", F.shiftright("draw", 64 - bucket_bits))
     with Workspace(docs.sparkSession) as work:
         buckets = work.store(drawn.groupBy("source", "bucket").agg(F.count("*").alias("docs")))
@@ -94,10 +94,10 @@ def interleave(docs: DataFrame, weights: DataFrame, settings: MixSettings = DEFA
         starts = buckets.selectExpr("source", "bucket", before).join(sources.select("source", "weight"), "source")
         starts = work.keep(starts)
 
-    number = "before + row_number() OVER (PARTITION BY source, bucket ORDER BY draw, doc.doc_id) - 1 AS number"
-    numbered = drawn.join(starts, ["source", "bucket"], "left").selectExpr("doc", "source", "weight", number)
+    number = "before + row_number() OVER (PARTITION BY source, bucket ORDER BY draw, own_doc_id) - 1 AS number"
+    numbered = drawn.join(starts, ["source", "bucket"], "left").selectExpr("*", number)
     blocks = numbered.selectExpr("*", f"number div {settings.block_docs} AS block", "block % weight AS turn")
-    return unpacked(
+    return restored(
         lookup(blocks, calendar.select("source", "turn", "offset"), ["source", "turn"], "left"),
         target_share=f"coalesce(weight / {period}, 0)",
         block="block",

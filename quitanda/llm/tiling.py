@@ -5,22 +5,7 @@ from collections import defaultdict, deque
 
 import numpy as np
 
-from quitanda.llm.arrays import GOLDEN, bounds_of
-
-_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
-
-
-class RunningHash:
-    """Karp-Rabin hashes of all windows of a token sequence, for any window length, in one step each."""
-
-    def __init__(self, tokens: np.ndarray):
-        self._sums = np.append(np.uint64(0), np.cumsum(tokens * np.cumprod(np.full(len(tokens), GOLDEN))))
-        self._shifts = np.cumprod(np.full(len(tokens), _INVERSE))
-
-    def windows(self, length: int) -> np.ndarray:
-        """The hash of the ``length`` tokens from each position that has as many."""
-        sums = self._sums[length:] - self._sums[:-length]
-        return sums * self._shifts[: len(sums)]
+from quitanda.llm.arrays import RunningHash, bounds_of
 
 
 class _Sequence:
