@@ -2,7 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quitanda.llm import decontamination, html_text, importance, mixing, neighbours
+from quitanda.llm import (
+    decontamination,
+    html_text,
+    importance,
+    line_runs,
+    mixing,
+    near_duplicates,
+    neighbours,
+    perplexity,
+    personal_data,
+    pitman_yor,
+)
+from quitanda.llm.chat_layouts import records_of_rows
+from quitanda.llm.chat_template import format_chats
+from quitanda.llm.identifiers import IDENTIFIER, KINDS
 from quitanda.llm.identity import KEY
 from quitanda.sources.shop import required_source
 
@@ -20,6 +34,14 @@ def sample_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return importance.resample(docs, target, importance.labelled_good_share(docs, labels))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents under a Pitman-Yor model of four fifths of them. The others are ``held_out``."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = "crc32(string(doc_id)) % 5 <=> 1"
+    scores = perplexity.score(docs, pitman_yor.fit(docs.where(f"NOT ({held_out})")))
+    return scores.selectExpr("doc_id", f"{held_out} AS held_out", "* EXCEPT (doc_id)")
+
+
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document by its resemblance to those labelled good, and tell which the resampling keeps."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
@@ -31,18 +53,56 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_text.extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
 
 
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier place has too, and which lines those were."""
+    cleaned = line_runs.delete_repeated_runs(read_table(spark, data_dir, "documents"))
+    return cleaned.selectExpr(
+        "doc_id",
+        "text",
+        "bigint(length(text)) AS n_chars",
+        "aggregate(deleted_runs, 0L, (lines, run) -> lines + run.last_line - run.first_line + 1) AS n_deleted_lines",
+        "deleted_runs",
+        "longest_shared_run",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 2) -> DataFrame:
+    """Group the documents that share four fifths of their shingles, and keep the first of each group."""
+    settings = near_duplicates.NearDuplicateSettings(shingle_words=shingle_words)
+    return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), settings).drop(*KEY)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it contains a benchmark item, and which it covers best."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return decontamination.flag_contaminated(docs, read_table(spark, data_dir, "benchmark")).drop("text")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document as ``kind:start:end``, with counts and a digest of the fixed forms."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    *fixed, discovered = (f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in KINDS)
+    seeds = f"filter(spans, span -> span.kind != '{IDENTIFIER}')"
+    return personal_data.find_personal_data(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", *fixed, f"sha2({listed(seeds)}, 256) AS base_sha256", f"{listed('spans')} AS spans", discovered
+    )
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
     """The ten nearest of all embeddings, for each embedding whose id is divisible by ``query_every``."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(f"vec_id % {query_every} = 0"))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text with its loss spans. A very long one comes in several parts."""
+    records = records_of_rows(read_table(spark, data_dir, "conversations"))
+    return format_chats(records).select("conv_id", "part", "formatted", "loss_spans")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its place in a stream that mixes the sources by the square roots of their sizes."""
     docs = read_table(spark, data_dir, "documents")
