@@ -122,7 +122,7 @@ def fit(docs: DataFrame, settings: PitmanYorSettings = DEFAULTS) -> PitmanYorMod
     rng = np.random.default_rng(settings.seed)
     with Workspace(docs.sparkSession) as work:
         counted = texts.mapInArrow(partial(_count_pairs, settings, shards), from_arrow_schema(PARCEL))
-        opened = seated = work.store(deliver(counted, partial(_open_restaurants, shards)))
+        opened = seated = work.store(deliver(counted, partial(_open_restaurants, settings.samples, shards)))
         census = work.store(deliver(of_kind(opened, "census"), _count_words))
         tokens, vocabulary = grand_totals(census, 2)
         root_tables, samples, root_sizes = vocabulary, [], []
@@ -175,7 +175,7 @@ def _count_pairs(settings: PitmanYorSettings, shards: int, batches: Iterator[pa.
         yield from as_batches(scatter("pairs", 0, keys, pairs, shards))
 
 
-def _open_restaurants(shards: int, shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+def _open_restaurants(samples: int, shards: int, shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
     """Total a shard's pairs, tell the word shards of them, and set those aside whose seating is open."""
     pairs = Inbox(parcels).joined("pairs", _PAIR)
     keys, pairs = _combined(pairs["context"], pairs["word"], pairs["count"])
@@ -184,7 +184,7 @@ def _open_restaurants(shards: int, shard: int, parcels: Iterator[Parcel]) -> Ite
     yield from scatter("census", shard, words, _records(_CENSUS, words, *sums), shards)
 
     is_open = pairs["count"] > 1
-    settled = _records(entry_type(PAIR_FACTS), keys[~is_open], np.ones(1, PAIR_FACTS))
+    settled = _records(entry_type(PAIR_FACTS), keys[~is_open], np.array((1, samples), PAIR_FACTS))
     yield Parcel("entries", shard, SELF, pack(settled))
     pairs = pairs[is_open]
     words, (context, word) = np.unique(np.stack([pairs["context"], pairs["word"]]), return_inverse=True)
