@@ -1,5 +1,7 @@
 """Small file operations on whatever file system Spark is configured for."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,18 @@ class SharedPath:
         """Whether the path is a file, or a folder with anything in it."""
         return self.exists() and self._system.listStatusIterator(self._path).hasNext()
 
+    def has_matches(self) -> bool:
+        """Whether anything matches the path as a pattern."""
+        return bool(self._system.globStatus(self._path))
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def modified(self) -> datetime:
+        """When the file was written, or the folder last gained or lost an entry."""
+        return datetime.fromtimestamp(self._system.getFileStatus(self._path).getModificationTime() / 1000, UTC)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

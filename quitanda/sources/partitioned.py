@@ -37,9 +37,9 @@ class PartitionedTable:
         """Whether a first load has been completed."""
         return self._state.exists()
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, rebalance: bool = True) -> None:
         """The first load. It replaces what an interrupted first load left behind."""
-        self._save(self._name, rows)
+        self._save(self._name, rows, rebalance)
         self._state.write_text("[]")
 
     def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
@@ -54,20 +54,20 @@ class PartitionedTable:
         """The partitions that rows fall into."""
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
-    def replace(self, partitions: Collection[str | None], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the given partitions. They may be derived from the table itself."""
+    def replace(self, partitions: Collection[str | None], rows: DataFrame) -> DataFrame:
+        """Make ``rows``, which may derive from the table, the whole content of the partitions. Returns the new table."""
         if not all(value is None or _PLAIN_NAME.fullmatch(value) for value in partitions):
             raise ValueError(f"Values of {self._partition} must consist of letters, digits and hyphens")
         if partitions:
             self._save(self._staged, rows)
             self._state.write_text(json.dumps(list(partitions)))
             self._publish(partitions)
+        return self.read()
 
-    def _save(self, name: str, rows: DataFrame) -> None:
-        # The union checks the columns. It also moves a micro-batch into the store's session, which, unlike
-        # that of a stateful stream, has adaptive execution to gather the rows into few files.
+    def _save(self, name: str, rows: DataFrame, rebalance: bool = True) -> None:
+        # The union checks the columns.
         declared = empty_table(self._store.spark, self._schema).unionByName(rows)
-        self._store.save_partitioned(name, declared, self._partition)
+        self._store.save_partitioned(name, declared, self._partition, rebalance)
 
     def _publish(self, partitions: Collection[str | None]) -> None:
         if not partitions:

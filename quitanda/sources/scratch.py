@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
@@ -18,14 +19,18 @@ _releases: ContextVar[ExitStack | None] = ContextVar("scratch_releases", default
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may do without one."""
+    """The folder that the cluster names for checkpoints.
+
+    Only a local session may do without one. It gets a temporary folder, which goes when the application ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quitanda-"))
+    own = Path(tempfile.gettempdir(), f"quitanda-{uuid4().hex}")
+    context.setCheckpointDir(TemporaryFolder(spark, f"file://{own}").qualified())
     return context.getCheckpointDir()
 
 

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from quitanda.sources import schemas
+from quitanda.sources.files import SharedPath
 
 
 class MissingSourceError(FileNotFoundError):
@@ -51,10 +52,24 @@ class Shop:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return SharedPath(self.spark, self.path(name)).exists()
+
+    def size(self, name: str) -> int:
+        """The bytes in which a table is stored."""
+        return SharedPath(self.spark, self.path(name)).size()
+
+    def version(self, name: str) -> str:
+        """A text that changes when a table's files do."""
+        return f"{self.size(name)} bytes, {SharedPath(self.spark, self.path(name)).modified().isoformat()}"
+
     def table(self, name: str) -> DataFrame:
         """A table with its declared columns. Its files are listed once, so a job sees one version of it."""
         if name not in self._opened:
-            self._opened[name] = self._open(name, self.spark.read.schema(schemas.TABLE_SCHEMAS[name]))
+            declared = schemas.TABLE_SCHEMAS[name]
+            rows = self._open(name, self.spark.read.schema(declared))
+            # Spark adds the partition columns of a folder to those that are declared.
+            self._opened[name] = rows.selectExpr(*(column.split()[0] for column in declared.split(", ")))
         return self._opened[name]
 
     def as_stored(self, name: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Named outputs of the jobs."""
 
 import logging
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,6 +31,14 @@ def _is_complete(spark: SparkSession, path: str) -> bool:
     return SharedPath(spark, f"{path}/_SUCCESS").exists()
 
 
+def _is_reused(spark: SparkSession, path: str) -> bool:
+    if not _is_complete(spark, path):
+        return False
+    age = datetime.now(UTC) - SharedPath(spark, f"{path}/_SUCCESS").modified()
+    log.warning("Reusing %s, which was built %.1f hours ago", path, age.total_seconds() / 3600)
+    return True
+
+
 class Store:
     """Outputs below one folder, each in a subfolder of its own.
 
@@ -57,6 +67,10 @@ class Store:
         """Whether an output is there in full, as opposed to missing or left half-written by a stop."""
         return _is_complete(self.spark, self.path(name))
 
+    def reuses(self, name: str) -> bool:
+        """``has``, for a job that then answers from the output instead of the sources. Its age is logged."""
+        return _is_reused(self.spark, self.path(name))
+
     def load(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A stored Parquet table."""
         return self.spark.read.load(self.path(name), "parquet", schema)
@@ -71,13 +85,16 @@ class Store:
         rows.write.mode("overwrite").parquet(self.path(name))
         return self.load(name, rows.schema)
 
-    def save_partitioned(self, name: str, rows: DataFrame, column: str, rebalance: bool = True) -> DataFrame:
-        """Store a Parquet table with one folder per value of ``column``.
+    def save_partitioned(
+        self, name: str, rows: DataFrame, column: str, rebalance: bool = True, order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Store a Parquet table with one folder per value of ``column``, and each file sorted by ``order``.
 
         Rebalancing costs a shuffle but gives files of even size: it splits a large partition over many
         tasks and gathers a small one into one file.
         """
         arranged = rows.hint("rebalance", column) if rebalance else rows
+        arranged = arranged.sortWithinPartitions(column, *order) if order else arranged
         writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(column).parquet(self.path(name))
         return self.load(name, rows.schema).selectExpr(*rows.columns)
@@ -101,9 +118,9 @@ class Store:
 
 
 def stored_output(spark: SparkSession, out_dir: str | None, name: str, schema: str | None = None) -> DataFrame | None:
-    """The Parquet table that an earlier job left under a name in ``out_dir``, if there is one.
+    """The Parquet table that an earlier job left under a name in ``out_dir``, if there is one. Its age is logged.
 
     A partitioned table needs its ``schema``, because without rows it has no file to tell it.
     """
     path = f"{out_dir}/{name}"
-    return spark.read.load(path, "parquet", schema) if out_dir and _is_complete(spark, path) else None
+    return spark.read.load(path, "parquet", schema) if out_dir and _is_reused(spark, path) else None

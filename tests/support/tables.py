@@ -48,7 +48,8 @@ def _plain(value):
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is not None, round(value, 9) if isinstance(value, float) else value) for value in row]
+    rounded = (round(value, 9) if isinstance(value, float) else value for value in row)
+    return [(value is not None, _sort_key(value) if isinstance(value, list) else value) for value in rounded]
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
