@@ -1,25 +1,31 @@
 """Collaborative filtering: ratings made from purchases, and a non-negative factor model of them."""
 
 from dataclasses import dataclass
+from itertools import cycle
 from math import ceil
 from typing import Self
 
-from pyspark.ml.recommendation import ALS
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from quitanda.functions import least_squares
 from quitanda.functions.arithmetic import money, ratio
 from quitanda.operators import factor_search
 from quitanda.operators.customers import PERSON
 from quitanda.operators.ranking import with_dense_ids
 from quitanda.operators.relational import listed, lookup, stack
 from quitanda.settings import FactorSettings
-from quitanda.sources.scratch import enable_checkpoints, materialise_measured
+from quitanda.sources.scratch import materialise, materialise_measured
 
-# Below this many ratings per block, a further task costs more than it saves.
-MIN_BLOCK_RATINGS = 8_000
-# The solver's default of ten iterations between checkpoints builds a lineage that can overflow an executor's stack.
-CHECKPOINT_ITERATIONS = 3
+# The solving step travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(least_squares)
+
+# An id's ratings are spread over several blocks once they would fill more than this share of one.
+PIECE_SHARE = 0.25
+# Equations are stored after this many half-iterations, which bounds what a lost executor can undo.
+STORED_STEPS = 6
 
 _BOTH_IDS = f"explode(map('person', {PERSON}, 'product', product_id)) AS (kind, source_id)"
 
@@ -62,37 +68,57 @@ def matrix_statistics(pairs: DataFrame, min_products: int) -> DataFrame:
     )
 
 
-def _encoded(ratings: DataFrame, ids: DataFrame) -> DataFrame:
-    """The ratings under the integer ``user`` and ``item`` of their shards."""
+def _encoded(ratings: DataFrame, ids: DataFrame, blocks: int, settings: FactorSettings) -> DataFrame:
+    """The ratings with a struct for each party: its integer ``id``, its ``ratings``, ``pieces`` and this ``piece``."""
 
-    def numbers(kind: str, column: str) -> DataFrame:
-        of_kind = ids.where(f"kind = '{kind}'")
-        return of_kind.selectExpr(f"source_id AS {column}", f"dense_id AS {kind}", f"shards AS {kind}_shards")
+    def party(kind: str, column: str) -> DataFrame:
+        pieces = f"int(least(ceil(ratings / {PIECE_SHARE * settings.block_ratings}D), {blocks})) AS pieces"
+        return ids.where(f"kind = '{kind}'").selectExpr(
+            f"source_id AS {column}", f"struct(dense_id AS id, ratings, {pieces}) AS {kind}"
+        )
 
-    with_persons = lookup(ratings, numbers("person", PERSON), PERSON)
-    return lookup(with_persons, numbers("product", "product_id"), "product_id").selectExpr(
-        "person + pmod(hash(product_id), person_shards) AS user",
-        f"product + pmod(hash({PERSON}), product_shards) AS item",
-        "rating",
+    with_persons = lookup(ratings, party("person", PERSON), PERSON)
+    return lookup(with_persons, party("product", "product_id"), "product_id").select(
+        F.col("person").withField("piece", F.expr("pmod(xxhash64(product_id), person.pieces)")).alias("person"),
+        F.col("product").withField("piece", F.expr(f"pmod(xxhash64({PERSON}), product.pieces)")).alias("product"),
+        F.expr(f"xxhash64({settings.seed}L, {PERSON}) AS draw"),
+        F.col("rating").cast("double"),
     )
 
 
-def _solve(encoded: DataFrame, total: int, settings: FactorSettings) -> DataFrame:
-    """The ``factors`` of each ``kind`` and integer ``id``, from ``total`` encoded ratings."""
-    spark = encoded.sparkSession
-    enable_checkpoints(spark)
-    useful_tasks = min(spark.sparkContext.defaultParallelism, ceil(total / MIN_BLOCK_RATINGS))
-    solver = ALS(
-        rank=settings.factors,
-        maxIter=settings.iterations,
-        regParam=settings.regularisation,
-        nonnegative=True,
-        seed=settings.seed,
-        checkpointInterval=CHECKPOINT_ITERATIONS,
-    )
-    solved = solver.setNumBlocks(max(useful_tasks, ceil(total / settings.block_ratings))).fit(encoded)
-    sides = {"person": solved.userFactors, "product": solved.itemFactors}
-    return stack(side.selectExpr(f"'{kind}' AS kind", "id", "features AS factors") for kind, side in sides.items())
+def _solve(encoded: DataFrame, blocks: int, settings: FactorSettings) -> DataFrame:
+    """The ``factors`` of each ``kind`` and ``dense_id``. Each half-iteration is one shuffle and one Arrow step."""
+    opposite = {"product": "person", "person": "product"}
+    sides = {
+        own: encoded.selectExpr(
+            f"int(({own}.id + {own}.piece) % {blocks}) AS block",
+            *(f"{own}.id", f"{own}.ratings", f"{own}.piece = 0 AS is_home"),
+            *(f"{other}.id AS other", f"{other}.pieces AS other_pieces", "rating", "draw"),
+        )
+        for own, other in opposite.items()
+    }
+    size, penalty = settings.factors, settings.regularisation
+    passed_on, final = from_arrow_schema(least_squares.EQUATIONS), from_arrow_schema(least_squares.FACTORS)
+
+    def start(ratings):
+        return least_squares.first_equations(ratings, size, blocks)
+
+    def advance(equations, ratings):
+        return least_squares.next_equations(equations, ratings, penalty, blocks)
+
+    def finish(equations, ratings):
+        return least_squares.solved_factors(equations, ratings, penalty)
+
+    def meetings(kind: str):
+        return equations_for[kind].groupBy("block").cogroup(sides[kind].drop("draw").groupBy("block"))
+
+    equations_for = {"product": sides["person"].groupBy("block").applyInArrow(start, passed_on)}
+    steps = 2 * settings.iterations - 1
+    for steps_left, kind in zip(reversed(range(steps)), cycle(opposite)):
+        equations = meetings(kind).applyInArrow(advance, passed_on)
+        # The products' last equations are among those stored, because both results descend from them.
+        equations_for[opposite[kind]] = materialise(equations) if steps_left % STORED_STEPS == 1 else equations
+    return stack(meetings(kind).applyInArrow(finish, final).withColumn("kind", F.lit(kind)) for kind in opposite)
 
 
 @dataclass(frozen=True)
@@ -103,26 +129,19 @@ class FactorModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame, settings: FactorSettings) -> Self:
-        """Fit by alternating least squares.
+        """Fit by non-negative alternating least squares, starting from a hash of the seed and each person's id.
 
-        The solver gives all ratings of one id to one task. An id with more than a block of ratings, such as
-        a wholesale buyer or a runaway bestseller, is therefore fitted as several equal random shards, whose
-        factors are averaged afterwards. No rating is left out.
+        Every id gets the exact solution for all its ratings, so the model does not depend on the order of the rows,
+        the number of blocks or the cluster. The ratings of a wholesale buyer or a runaway bestseller are spread
+        over many blocks all the same.
         """
-        sharded = rated_ids(ratings).selectExpr("*", f"int(ceil(ratings / {settings.block_ratings})) AS shards")
-        numbered = with_dense_ids(sharded, span="shards")
-        ids, seen = materialise_measured(numbered, ratings="sum(ratings) div 2", most_shards="max(shards)")
+        ids, seen = materialise_measured(with_dense_ids(rated_ids(ratings)), ratings="sum(ratings) div 2")
         columns = ["kind", "source_id", "dense_id", "ratings"]
         if not seen["ratings"]:
             return cls(ids.selectExpr(*columns, "array(0F) AS factors"))
-
-        solved = _solve(_encoded(ratings, ids), seen["ratings"], settings)
-        shards = ids.selectExpr("*", "explode(sequence(dense_id, dense_id + shards - 1)) AS id")
-        fitted = shards.join(solved, ["kind", "id"]).select(*columns, "factors")
-        if seen["most_shards"] == 1:
-            return cls(fitted)
-        means = ", ".join(f"float(avg(factors[{factor}]))" for factor in range(settings.factors))
-        return cls(fitted.groupBy(*columns).agg(F.expr(f"array({means}) AS factors")))
+        blocks = ceil(seen["ratings"] / settings.block_ratings)
+        solved = _solve(materialise(_encoded(ratings, ids, blocks, settings)), blocks, settings)
+        return cls(ids.join(solved, ["kind", "dense_id"]).select(*columns, "factors"))
 
     def vectors(self, kind: str, id_column: str, factor_column: str = "factors") -> DataFrame:
         """The factors of all persons or of all products."""

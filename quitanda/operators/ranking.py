@@ -48,24 +48,18 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     return within.join(offsets, piece).selectExpr(*rows.columns, f"_offset + {number} AS {number}")
 
 
-def with_dense_ids(ids: DataFrame, span: str = "1") -> DataFrame:
+def with_dense_ids(ids: DataFrame) -> DataFrame:
     """Number distinct (``kind``, ``source_id``) rows from 1 within each kind, as ``dense_id``.
 
     The numbers depend only on the set of ids, not on how rows are ordered or divided: ids are hashed into
-    buckets, sorted within each, and shifted by the sizes of the buckets before. An id takes ``span``
-    consecutive numbers, a SQL expression, of which ``dense_id`` is the first.
+    buckets, sorted within each, and shifted by the sizes of the buckets before.
     """
     bucket = ["kind", "_bucket"]
-    bucketed = ids.selectExpr("*", f"xxhash64(source_id) & {ID_BUCKETS - 1} AS _bucket", f"{span} AS _span")
-    offsets = (
-        bucketed.groupBy(*bucket)
-        .agg(F.sum("_span").alias("_span"))
-        .selectExpr(*bucket, "sum(_span) OVER (PARTITION BY kind ORDER BY _bucket) - _span AS _offset")
-    )
-    within = bucketed.selectExpr(
-        "*", "sum(_span) OVER (PARTITION BY kind, _bucket ORDER BY source_id) - _span AS _before"
-    )
+    bucketed = ids.selectExpr("*", f"xxhash64(source_id) & {ID_BUCKETS - 1} AS _bucket")
+    sizes = bucketed.groupBy(*bucket).count()
+    offsets = sizes.selectExpr(*bucket, "sum(count) OVER (PARTITION BY kind ORDER BY _bucket) - count AS _offset")
+    within = bucketed.selectExpr("*", "row_number() OVER (PARTITION BY kind, _bucket ORDER BY source_id) AS _place")
     # The offsets have at most ID_BUCKETS rows per kind, whatever the number of ids.
     numbered = within.join(F.broadcast(offsets), bucket)
-    dense_id = "coalesce(try_cast(_offset + _before + 1 AS INT), raise_error('More ids than an int can number'))"
+    dense_id = "coalesce(try_cast(_offset + _place AS INT), raise_error('More ids than an int can number'))"
     return numbered.selectExpr(*ids.columns, f"{dense_id} AS dense_id")

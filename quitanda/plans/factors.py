@@ -28,6 +28,8 @@ DEFAULTS = FactorSettings()
 TRAINED_MODEL = "models/als"
 FULL_MODEL = "models/als_full"
 EXPORT = "exports/als_recommendations"
+# Lies beside the files of a model or an export.
+PARAMETERS = "_parameters.json"
 EXPORT_COLUMNS = f"{PERSON} STRING, rank INT, product_id STRING, score DOUBLE"
 
 
@@ -57,20 +59,41 @@ def _store_metrics(model: FactorModel, split: DataFrame, store: Store, settings:
     return store.save_json("metrics/als", metrics).drop("parameters")
 
 
+def _save_model(name: str, fitted: FactorModel, store: Store, settings: FactorSettings) -> FactorModel:
+    saved = store.save(name, fitted.table)
+    store.file(f"{name}/{PARAMETERS}").write_text(settings.parameters)
+    return FactorModel(saved)
+
+
+def _export(model: FactorModel, ratings: DataFrame, store: Store, settings: FactorSettings) -> DataFrame:
+    exported = store.save_csv(EXPORT, model.recommend(ratings, settings.list_length))
+    store.file(f"{EXPORT}/{PARAMETERS}").write_text(settings.parameters)
+    return exported
+
+
 def train_and_export(ratings: DataFrame, store: Store, settings: FactorSettings) -> DataFrame:
     """Train on stored ratings less a test share; store the model, its metrics and its recommendations."""
     fitted, split = _trained(ratings, settings)
-    model = FactorModel(store.save(TRAINED_MODEL, fitted.table))
+    model = _save_model(TRAINED_MODEL, fitted, store, settings)
     exported, _ = run_together(
         store.spark,
-        lambda: store.save_csv(EXPORT, model.recommend(ratings, settings.list_length)),
+        lambda: _export(model, ratings, store, settings),
         lambda: _store_metrics(model, split, store, settings),
     )
     return exported
 
 
-def _exported(data_dir: str, store: Store, settings: FactorSettings) -> DataFrame:
-    if store.has(EXPORT):
+def refit_and_export(shop: Shop, store: Store, settings: FactorSettings) -> tuple[FactorModel, DataFrame]:
+    """Fit all ratings; store the model and its recommendations, and return both as stored."""
+    ratings = _stored_ratings(shop, settings)
+    model = _save_model(FULL_MODEL, FactorModel.fit(ratings, settings), store, settings)
+    return model, _export(model, ratings, store, settings)
+
+
+def _exported(data_dir: str, store: Store, settings: FactorSettings, refresh: bool) -> DataFrame:
+    """The stored export if it was made with these settings, or else a new one."""
+    made_with = store.file(f"{EXPORT}/{PARAMETERS}")
+    if not refresh and made_with.exists() and made_with.read_text() == settings.parameters and store.reuses(EXPORT):
         return store.load_csv(EXPORT, EXPORT_COLUMNS)
     return als_recommendations(store.spark, data_dir, store.folder, settings)
 
@@ -112,7 +135,7 @@ def als_factor_model(
 ) -> DataFrame:
     """Fit factors to all ratings, save them with their id mappings, and return them as reloaded."""
     model = FactorModel.fit(_stored_ratings(Shop(spark, data_dir), settings), settings)
-    return Store(spark, out_dir).save(FULL_MODEL, model.table).drop("dense_id")
+    return _save_model(FULL_MODEL, model, Store(spark, out_dir), settings).table.drop("dense_id")
 
 
 @releasing_scratch()
@@ -127,14 +150,18 @@ def als_recommendations(
 
 
 def als_recommendation_documents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: FactorSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: FactorSettings = DEFAULTS,
+    refresh: bool = False,
 ) -> DataFrame:
     """Nest the CSV export of ``als_recommendations`` into one stored, ranked document per person.
 
-    That job is run first if ``out_dir`` has no export.
+    That job is run first with ``refresh``, or if ``out_dir`` has no export that was made with these settings.
     """
     store = Store(spark, out_dir)
-    nested = documents.nested_by_score(_exported(data_dir, store, settings), settings.name, datetime.now(UTC))
+    nested = documents.nested_by_score(_exported(data_dir, store, settings, refresh), settings.name, datetime.now(UTC))
     return store.save("collections/als_recommendations", nested.sortWithinPartitions(PERSON))
 
 
@@ -145,12 +172,14 @@ def als_high_score_products(
     threshold: float = 4.0,
     count: int = 5,
     settings: FactorSettings = DEFAULTS,
+    refresh: bool = False,
 ) -> DataFrame:
     """The products that ``als_recommendations`` most often lists with a score above ``threshold``.
 
-    That job is run first if ``out_dir`` has no export.
+    That job is run first with ``refresh``, or if ``out_dir`` has no export that was made with these settings.
     """
-    return documents.most_recommended_above(_exported(data_dir, Store(spark, out_dir), settings), threshold, count)
+    exported = _exported(data_dir, Store(spark, out_dir), settings, refresh)
+    return documents.most_recommended_above(exported, threshold, count)
 
 
 def als_hit_rate_with_fallback(spark: SparkSession, data_dir: str, settings: FactorSettings = DEFAULTS) -> DataFrame:

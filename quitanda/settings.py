@@ -1,5 +1,6 @@
 """Tunable parameters of the recommenders and the streaming jobs."""
 
+import json
 from dataclasses import dataclass
 
 
@@ -15,6 +16,8 @@ class RecommenderSettings:
     # A person needs this many distinct products to have one held out.
     holdout_min_products: int = 2
     seed: int = 42
+    # Stored lists get a part for lookups per this many bytes of the customer table.
+    part_bytes: int = 32 << 20
 
     def __post_init__(self):
         if self.list_length < 1 or self.pool_factor < 1:
@@ -37,12 +40,14 @@ class FactorSettings:
     min_products: int = 3
     test_share: float = 0.2
     list_length: int = 10
-    # The most ratings that one task is given to solve.
-    block_ratings: int = 1_000_000
+    # About the ratings that one task solves at a time. It bounds memory, and does not change the model.
+    block_ratings: int = 200_000
 
     def __post_init__(self):
         if min(self.factors, self.iterations, self.list_length, self.block_ratings) < 1:
             raise ValueError("factors, iterations, list_length and block_ratings must be at least 1")
+        if self.regularisation <= 0:
+            raise ValueError("regularisation must be positive, or an id with few ratings has no unique solution")
         if not 0 <= self.test_share < 1:
             raise ValueError("test_share must be at least 0 and below 1")
 
@@ -50,6 +55,12 @@ class FactorSettings:
     def name(self) -> str:
         return f"ALS rank={self.factors} regParam={self.regularisation}"
 
+    @property
+    def parameters(self) -> str:
+        """What a saved model or export was made with, as JSON."""
+        shaping = ("factors", "iterations", "regularisation", "seed", "min_products", "list_length")
+        return json.dumps({name: getattr(self, name) for name in shaping})
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -59,6 +70,5 @@ class StreamSettings:
     files_per_batch: int = 2_000
     # With 0 the job returns once it has caught up. Otherwise it looks for new files this often until it is stopped.
     poll_seconds: int = 0
-    # With 0 every row counts however late it comes. Otherwise the jobs with time windows forget a window after
-    # this many days, which bounds their state, and ignore the rows that come for it later.
-    late_days: int = 0
+    # What a job looks up by order gets a part per this many bytes of its source. A batch reads only its orders' parts.
+    part_bytes: int = 64 << 20

@@ -1,15 +1,17 @@
 from collections import Counter, defaultdict
+from itertools import product as combinations_of
 
 import numpy as np
 import pytest
-from pyspark.ml.recommendation import ALS
 
-from quitanda.operators import documents
+from quitanda.functions import least_squares
+from quitanda.operators import documents, factorisation
 from quitanda.operators.factorisation import FactorModel
+from quitanda.operators.ranking import with_dense_ids
 from quitanda.operators.recommenders import POPULARITY_MODEL
 from quitanda.plans import evaluation_sql, factors, factors_sql
 from quitanda.settings import FactorSettings
-from quitanda.sources.scratch import materialise
+from tests.support.market import Market
 from tests.support.tables import one_row, rows, sql_result
 
 PAIR = ("customer_unique_id", "product_id")
@@ -103,39 +105,73 @@ def test_high_score_products_agree_with_the_stored_export(spark, sample_dir, emp
     ]
 
 
-def test_thin_histories_fall_back_to_the_popularity_baseline(spark, awkward_dir, caplog):
+def test_an_export_made_with_other_settings_is_never_relabelled(spark, tiny_dir, out):
+    factors.als_recommendations(spark, tiny_dir, out, FactorSettings(factors=2, iterations=1, list_length=3))
+    stored = factors.als_recommendation_documents(spark, tiny_dir, out)
+    assert set(rows(stored, "model", "n_recommendations")) == {("ALS rank=10 regParam=0.1", 10)}
+
+
+def test_hit_ranks_follow_the_model_or_else_the_popularity_baseline(spark, awkward, awkward_dir, caplog, monkeypatch):
+    fitted, recommend = [], FactorModel.recommend
+
+    def recording(model, owned, length):
+        fitted.extend(model.table.collect())
+        return recommend(model, owned, length)
+
+    monkeypatch.setattr(FactorModel, "recommend", recording)
     caplog.set_level("INFO", "quitanda")
     outcomes = factors.als_hit_rate_with_fallback(spark, awkward_dir).collect()
     hits = rows(sql_result(evaluation_sql.HOLDOUT_HITS, awkward_dir))
     baseline = {(person, product): rank for person, model, product, rank in hits if model == POPULARITY_MODEL}
     training = Counter(person for person, _ in ratings_in(awkward_dir).keys() - baseline.keys())
+    owned = {(line.person, line.product) for line in Market(awkward).sold} - baseline.keys()
+    tastes, traits = factors_of(fitted, "person"), factors_of(fitted, "product")
     assert sorted(outcome[:2] for outcome in outcomes) == sorted(baseline)
     for person, product, source, hit_rank in outcomes:
         assert source == ("als" if training[person] >= 3 else "popularity")
-        assert hit_rank in ([baseline[person, product]] if source == "popularity" else [None, *range(1, 11)])
+        if source == "als":
+            offered = sorted((-tastes[person] @ traits[other], other) for other in traits if (person, other) not in owned)
+            assert hit_rank == {other: rank for rank, (_, other) in enumerate(offered[:10], 1)}.get(product)
+        else:
+            assert hit_rank == baseline[person, product]
     assert any(outcome.source == "als" and outcome.hit_rank for outcome in outcomes)
     assert all(f"source={source}" in caplog.text for source in ("als", "popularity", "overall"))
 
 
-def test_fitting_a_bestseller_in_shards_barely_changes_the_error(spark, large_dir):
-    ratings = materialise(factors.als_ratings(spark, large_dir))
-    whole, sharded = (FactorModel.fit(ratings, FactorSettings(block_ratings=size)) for size in (1_000_000, 2_000))
-    assert not sharded.table.where("ratings > 2000").isEmpty()
-    assert rows(sharded.table, "kind", "source_id", "ratings") == rows(whole.table, "kind", "source_id", "ratings")
-
-    def error(model):
-        return root_mean_square(row.prediction - row.rating for row in model.predict(ratings).collect())
-
-    assert error(sharded) == pytest.approx(error(whole), rel=0.03)
-
-
-def test_the_fitted_factors_have_a_short_lineage(spark, tiny_dir, monkeypatch):
-    solved, fit = [], ALS.fit
-    monkeypatch.setattr(ALS, "fit", lambda solver, ratings: solved.append(fit(solver, ratings)) or solved[0])
-    factors.als_factor_model(spark, tiny_dir)
-    lineage = solved[0].userFactors.rdd.toDebugString().decode()
-    assert "ReliableCheckpointRDD" in lineage
-    assert lineage.count("CoGroupedRDD") < 10
+def best_of_all_faces(gram, target):
+    """Non-negative least squares by trying every set of variables that might be zero."""
+    candidates = []
+    for free in map(np.array, combinations_of([False, True], repeat=len(target))):
+        candidates.append(np.zeros(len(target)))
+        candidates[-1][free] = np.linalg.solve(gram[free][:, free], target[free])
+    return min((x for x in candidates if x.min() >= 0), key=lambda x: x @ gram @ x / 2 - target @ x)
+
+
+def test_the_solver_finds_the_constrained_optimum():
+    draw = np.random.default_rng(1)
+    equations, targets = draw.normal(size=(200, 3, 6)), draw.normal(size=(200, 6))
+    grams, targets[0] = equations.mT @ equations + 0.01 * np.eye(6), 0
+    expected = [best_of_all_faces(gram, target) for gram, target in zip(grams, targets)]
+    assert least_squares.non_negative_solutions(grams, targets) == pytest.approx(np.array(expected))
+
+
+def test_hot_ids_are_spread_over_blocks_and_still_solved_exactly(spark):
+    draw = np.random.default_rng(2)
+    pairs = {(f"u{n}", product) for n in range(900) for product in ["hit", *map(str, draw.integers(400, size=2))]}
+    rated = [(*pair, draw.uniform(0.5, 6)) for pair in sorted(pairs | {("wholesale", str(n)) for n in range(400)})]
+    ratings = spark.createDataFrame(rated, "customer_unique_id STRING, product_id STRING, rating DOUBLE")
+    small_blocks = FactorSettings(factors=4, block_ratings=200)
+    whole = FactorModel.fit(ratings.coalesce(1), FactorSettings(factors=4)).table.collect()
+    spread = FactorModel.fit(ratings.orderBy("rating").repartition(7), small_blocks).table.collect()
+    for row, other in zip(sorted(whole), sorted(spread), strict=True):
+        assert row[:4] == other[:4] and row.factors == pytest.approx(other.factors, abs=1e-5)
+
+    traits = factors_of(spread, "product")
+    known, stars = map(np.array, zip(*((traits[row[1]], row[2]) for row in rated if row[0] == "wholesale")))
+    optimum = best_of_all_faces(known.T @ known + 0.1 * len(known) * np.eye(4), known.T @ stars)
+    assert factors_of(spread, "person")["wholesale"] == pytest.approx(optimum, abs=1e-5)
+    placed = factorisation._encoded(ratings, with_dense_ids(factorisation.rated_ids(ratings)), 16, small_blocks)
+    assert max(size for *_, size in placed.groupBy("product.id", "product.piece").count().collect()) < 100
 
 
 def test_every_modelled_id_gets_a_dense_number(spark, awkward_dir):
