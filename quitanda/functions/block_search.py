@@ -1,54 +1,74 @@
-"""The step of the factor search that runs inside a task: a batch of persons against one block of products."""
+"""The steps of the factor search that run inside a task: a batch of persons against boxes and blocks of products."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Products are scored this many at a time; between steps, the persons who are done drop out.
-STEP = 64
+# A box of products is halved until it has at most this many.
+LEAF = 16
 
 ENTRY = pa.struct({"product_id": pa.string(), "score": pa.float64()})
 RESULT = pa.schema({"person": pa.string(), "norm": pa.float64(), "best": pa.list_(ENTRY)})
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["factors"]).to_numpy().astype(np.float64).reshape(rows.num_rows, -1)
 
 
+def promising_cells(persons: pa.RecordBatch, cells: pa.Table) -> pa.RecordBatch:
+    """The persons, once for each ``cell`` whose highest ``factors`` and highest ``norm`` could beat their ``floor``."""
+    by_norm = np.outer(persons["norm"].to_numpy(), cells["norm"].to_numpy())
+    bounds = np.minimum(_matrix(persons) @ _matrix(cells).T, by_norm)
+    person, cell = np.nonzero(bounds > persons["floor"].to_numpy()[:, None])
+    return persons.take(person).append_column("cell", cells["cell"].combine_chunks().take(cell))
+
+
+def search(
+    tastes: np.ndarray, traits: np.ndarray, floors: np.ndarray, barred: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Each person's best scores above their floor, the rows of those products, and the number of pairs scored.
+
+    ``traits`` are in order of falling norm, and ``barred`` has the sorted numbers ``product * persons + person``. The
+    longest vectors are tried first. The rest are halved again and again along their widest factor, and a person
+    leaves a box as soon as its highest corner, or its highest norm, cannot improve their list.
+    """
+    person_norms, product_norms = np.linalg.norm(tastes, axis=1), np.linalg.norm(traits, axis=1)
+    best, slots = np.repeat(floors[:, None], length, axis=1), np.full((len(tastes), length), -1)
+    barred, everyone, scored = np.append(barred, -1), np.arange(len(tastes)), 0
+    boxes = [(box, everyone) for box in reversed(np.split(np.arange(len(traits)), [LEAF])) if len(box)]
+    while boxes:
+        box, active = boxes.pop()
+        active = active[person_norms[active] * product_norms[box].max() > best[active, 0]]
+        active = active[tastes[active] @ traits[box].max(axis=0) > best[active, 0]]
+        if len(active) and len(box) > LEAF:
+            ordered = box[np.argsort(traits[box, np.ptp(traits[box], axis=0).argmax()], kind="stable")]
+            boxes += [(half, active) for half in np.array_split(ordered, 2)]
+        elif len(active):
+            scores, pairs = tastes[active] @ traits[box].T, box[:, None] * len(tastes) + active
+            scores[(barred[np.searchsorted(barred[:-1], pairs)] == pairs).T] = -np.inf
+            scored += scores.size
+            improves = scores.max(axis=1) > best[active, 0]
+            active = active[improves]
+            merged = np.hstack([best[active], scores[improves]])
+            # Partitioning leaves the lowest of the kept scores in the first column.
+            kept = np.argpartition(merged, -length, axis=1)[:, -length:]
+            slots[active] = np.take_along_axis(np.hstack([slots[active], np.tile(box, (len(active), 1))]), kept, axis=1)
+            best[active] = np.take_along_axis(merged, kept, axis=1)
+    order = np.lexsort((slots, -best))
+    return np.take_along_axis(best, order, axis=1), np.take_along_axis(slots, order, axis=1), scored
+
+
 def best_in_block(persons: pa.Table, products: pa.Table, length: int) -> pa.Table:
     """Each person's ``best``: up to ``length`` products that beat their ``floor`` and are not ``owned``."""
     if not persons.num_rows or not products.num_rows:
         return RESULT.empty_table()
     products = products.sort_by([("norm", "descending"), ("product_id", "ascending")])
     product_ids, owned = products["product_id"].combine_chunks(), persons["owned"].combine_chunks()
-    tastes, traits = _matrix(persons), _matrix(products)
-    person_norms, product_norms = persons["norm"].to_numpy(), products["norm"].to_numpy()
-    owners = pc.list_parent_indices(owned).to_numpy()
-    owned_steps, owned_columns = np.divmod(pc.index_in(pc.list_flatten(owned), product_ids).to_numpy(), STEP)
-
-    floors = persons["floor"].to_numpy()[:, None]
-    best = np.repeat(floors, length, axis=1)
-    slots = np.full(best.shape, -1)
-    for step, start in enumerate(range(0, products.num_rows, STEP)):
-        can_improve = person_norms * product_norms[start] > best[:, 0]
-        active = np.flatnonzero(can_improve)
-        if not len(active):
-            break
-        scores = tastes[active] @ traits[start : start + STEP].T
-        barred = can_improve[owners] & (owned_steps == step)
-        scores[np.searchsorted(active, owners[barred]), owned_columns[barred]] = -np.inf
-        improves = scores.max(axis=1) > best[active, 0]
-        active = active[improves]
-        merged = np.hstack([best[active], scores[improves]])
-        # Partitioning leaves the lowest of the kept scores in the first column.
-        kept = np.argpartition(merged, -length, axis=1)[:, -length:]
-        earlier_slots = np.take_along_axis(slots[active], np.minimum(kept, length - 1), axis=1)
-        slots[active] = np.where(kept < length, earlier_slots, start + kept - length)
-        best[active] = np.take_along_axis(merged, kept, axis=1)
-
-    order = np.lexsort((slots, -best))
-    best, slots = np.take_along_axis(best, order, axis=1), np.take_along_axis(slots, order, axis=1)
-    is_found = best > floors
+    owned_rows = pc.index_in(pc.list_flatten(owned), product_ids).to_numpy().astype(np.int64)
+    barred = np.sort(owned_rows * persons.num_rows + pc.list_parent_indices(owned).to_numpy())
+    floors = persons["floor"].to_numpy()
+    best, slots, _ = search(_matrix(persons), _matrix(products), floors, barred, length)
+    is_found = best > floors[:, None]
     entries = pa.StructArray.from_arrays([product_ids.take(slots[is_found]), best[is_found]], fields=list(ENTRY))
     lists = pa.ListArray.from_arrays(np.append(0, is_found.sum(axis=1).cumsum()), entries)
     return pa.table([persons["person"], persons["norm"], lists], schema=RESULT)

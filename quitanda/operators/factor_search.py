@@ -1,12 +1,13 @@
 """Find each person's best products under a factor model, exactly, without scoring all pairs.
 
-A score is an inner product, so it is at most the person's norm times the product's. Products are therefore
-tried in order of falling norm, and a person stops once that bound no longer beats the last entry of their
-list (Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product", 2015).
-
-Nearly everyone stops within the first block of products, which has a fixed size and is broadcast. The remaining
-products are divided into bands of similar norm, and a person who is not done visits only the bands that could
-still improve their list. There, blocks of products meet groups of persons, both of bounded size.
+A score is an inner product, so it is at most the person's norm times the product's (Teflioudi, Gemulla and
+Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product", 2015). Factors are not negative, so within any
+box of products it is also at most the score of the box's highest corner. A person skips every box in which one of
+the two bounds does not beat the last entry of their list.
+
+Nearly everyone is done after the block of the longest products, which has a fixed size and is broadcast. The remaining
+products are divided into cells of similar norm and direction, and a person visits only the cells that could still
+improve their list. There, blocks of products meet groups of persons, both of bounded size.
 """
 
 from collections.abc import Iterator
@@ -26,7 +27,9 @@ cloudpickle.register_pickle_by_value(block_search)
 
 BLOCK_PRODUCTS = 16_384
 GROUP_PERSONS = 20_000
-NORM_BANDS = 64
+# There is at most one cell per band and direction, so the table of cells can be broadcast.
+NORM_BANDS = 32
+DIRECTIONS = 256
 
 _RESULT = "person STRING, norm DOUBLE, best ARRAY<STRUCT<product_id: STRING, score: DOUBLE>>"
 _NORM = "sqrt(aggregate(factors, 0D, (total, factor) -> total + double(factor) * factor)) AS norm"
@@ -56,10 +59,9 @@ def best_products(
         return _entries(found)
 
     unfinished = found.where("is_open")
-    lowest_band = _band("greatest(try_divide(floor, norm), 0)", next_norm).alias("lowest_band")
-    searchers = materialise(persons.join(unfinished.select("person", "floor", lowest_band), "person"))
-    others = products.join(first_block, "product_id", "left_anti").withColumn("band", _band("norm", next_norm))
-    further = _search_bands(searchers, owned, others, length, block_products)
+    searchers = persons.join(unfinished.select("person", "floor"), "person")
+    others = products.join(first_block, "product_id", "left_anti").withColumn("cell", _cell(next_norm))
+    further = _search_cells(searchers, owned, materialise(others), length, block_products)
     contenders = _entries(unfinished).union(_entries(further))
     merged = top_per_group(contenders, ["person"], highest("score", "product_id"), length)
     return _entries(found.where("NOT is_open")).unionByName(merged)
@@ -81,31 +83,46 @@ def _search_first_block(persons: DataFrame, owned: DataFrame, leaders: pa.Table,
     return persons.join(barred, "person", "left").withColumn("floor", F.expr(_NO_FLOOR)).mapInArrow(search, _RESULT)
 
 
-def _band(norm: str, highest_norm: float) -> Column:
-    return F.floor(NORM_BANDS * F.least(F.try_divide(F.expr(norm), F.lit(highest_norm)), F.lit(1)))
+def _cell(highest_norm: float) -> Column:
+    """A product's band of norms, and its direction: which of its factors is the largest, and which the next."""
+    band = f"floor({NORM_BANDS} * least(try_divide(norm, {highest_norm}D), 1))"
+    leading = "slice(sort_array(transform(factors, (factor, at) -> struct(factor, at)), false).at, 1, 2)"
+    return F.expr(f"{band} * {DIRECTIONS} + aggregate({leading}, 0, (code, at) -> code * size(factors) + at) % {DIRECTIONS}")
 
 
-def _search_bands(
-    persons: DataFrame, owned: DataFrame, products: DataFrame, length: int, block_products: int
-) -> DataFrame:
-    """Each person's best products of every block in the bands from their ``lowest_band`` up."""
-    visits = persons.selectExpr("*", f"explode(sequence(lowest_band, {NORM_BANDS})) AS band")
-    groups = visits.groupBy("band").agg(F.expr(f"ceil(count(*) / {GROUP_PERSONS}) AS groups"))
-    blocks = products.groupBy("band").agg(F.expr(f"ceil(count(*) / {block_products}) AS blocks"))
-    bands = materialise(groups.join(blocks, "band"))
-    visited = lookup(products, bands, "band")
-    blocked = materialise(visited.selectExpr("*", "pmod(xxhash64(product_id), blocks) AS block"))
+def _visits(persons: DataFrame, products: DataFrame) -> DataFrame:
+    """The persons, once for each ``cell`` that could improve their list."""
+    corners = products.selectExpr("cell", "norm", "posexplode(factors) AS (at, factor)").groupBy("cell", "at")
+    per_cell = corners.agg(F.max("factor").alias("factor"), F.max("norm").alias("norm")).groupBy("cell")
+    boxes = per_cell.agg(F.expr("sort_array(collect_list(struct(at, factor))).factor AS factors"), F.expr("max(norm) norm"))
+    cells = persons.sparkSession.sparkContext.broadcast(boxes.toArrow())
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows if cells.value.num_rows else 0, 256):
+                yield block_search.promising_cells(batch.slice(start, 256), cells.value)
+
+    return persons.mapInArrow(choose, f"{persons.schema.toDDL()}, cell LONG")
+
+
+def _search_cells(persons: DataFrame, owned: DataFrame, products: DataFrame, length: int, block_products: int) -> DataFrame:
+    """Each person's best products of every block in the cells that they visit."""
+    visits = materialise(_visits(persons, products))
+    groups = visits.groupBy("cell").agg(F.expr(f"ceil(count(*) / {GROUP_PERSONS}) AS groups"))
+    blocks = products.groupBy("cell").agg(F.expr(f"ceil(count(*) / {block_products}) AS blocks"))
+    cells = materialise(groups.join(blocks, "cell"))
+    blocked = lookup(products, cells, "cell").selectExpr("*", "pmod(xxhash64(product_id), blocks) AS block")
 
     barred = (
-        lookup(owned, blocked.select("product_id", "band", "block"), "product_id")
-        .groupBy("person", "band", "block")
+        lookup(owned, blocked.select("product_id", "cell", "block"), "product_id")
+        .groupBy("person", "cell", "block")
         .agg(F.collect_set("product_id").alias("owned"))
     )
-    meeting = ["band", "block", "group"]
+    meeting = ["cell", "block", "group"]
     visitors = (
-        lookup(visits, bands, "band")
+        lookup(visits, cells, "cell")
         .selectExpr("*", "pmod(xxhash64(person), groups) AS group", "explode(sequence(0L, blocks - 1)) AS block")
-        .join(barred, ["person", "band", "block"], "left")
+        .join(barred, ["person", "cell", "block"], "left")
         .select(*meeting, "person", "factors", "norm", "floor", "owned")
     )
     copies = blocked.selectExpr("*", "explode(sequence(0L, groups - 1)) AS group")

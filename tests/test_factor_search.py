@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from quitanda.functions import block_search
 from quitanda.operators import factor_search
 
 
@@ -9,11 +10,12 @@ def vectors(spark, matrix, column):
     return spark.createDataFrame(named, f"{column} STRING, factors ARRAY<FLOAT>")
 
 
-@pytest.mark.parametrize("block_products", [1000, 300, 290, 150, 7])
-def test_search_equals_scoring_all_pairs(spark, monkeypatch, block_products):
+@pytest.mark.parametrize("block_products, equal_norms", [(1000, False), (300, False), (150, False), (7, False), (20, True)])
+def test_search_equals_scoring_all_pairs(spark, monkeypatch, block_products, equal_norms):
     monkeypatch.setattr(factor_search, "GROUP_PERSONS", 25)
     draw = np.random.default_rng(block_products)
     tastes, traits = draw.exponential(size=(60, 4)).astype("f4"), draw.exponential(size=(300, 4)).astype("f4")
+    traits /= np.linalg.norm(traits, axis=1, keepdims=True) if equal_norms else 1
     tastes[0], traits[:20], traits[20:40] = 0, 0, traits[40]
     is_owned = draw.random((60, 300)) < draw.choice([0, 0.02, 0.9], size=(60, 1))
     is_owned[1], is_owned[2] = True, np.arange(300) >= 3
@@ -32,3 +34,12 @@ def test_search_equals_scoring_all_pairs(spark, monkeypatch, block_products):
         assert [entry.score for entry in entries] == pytest.approx(best)
         assert list(scores[listed]) == pytest.approx(best)
         assert len(set(listed)) == len(listed) and not is_owned[person, listed].any()
+
+
+def test_most_products_are_skipped_even_if_all_norms_are_equal():
+    draw = np.random.default_rng(1)
+    tastes, traits = draw.exponential(size=(200, 4)), draw.exponential(size=(16_000, 4))
+    traits /= np.linalg.norm(traits, axis=1, keepdims=True)
+    best, _, scored = block_search.search(tastes, traits, np.full(200, -np.inf), np.empty(0, int), 10)
+    assert best == pytest.approx(-np.sort(-tastes @ traits.T)[:, :10])
+    assert scored < 0.2 * 200 * 16_000
