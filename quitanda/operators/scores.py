@@ -29,8 +29,12 @@ def reviewed_purchases(sales: Sales, opinions: DataFrame) -> DataFrame:
     A review counts whatever became of its order. Only sold orders bring their own columns along.
     """
     sold = sales.orders.withColumn("is_sold", F.lit(True))
-    orders = sentiment.order_totals(sales.lines).join(opinions, "order_id", "left").join(sold, "order_id", "left")
-    return sentiment.weighted_purchases(sales.lines, orders.where("is_sold OR opinion IS NOT NULL"))
+
+    def with_evidence(orders: DataFrame) -> DataFrame:
+        described = orders.join(opinions, "order_id", "left").join(sold, "order_id", "left")
+        return described.where("is_sold OR opinion IS NOT NULL")
+
+    return sentiment.weighted_purchases(sales.lines, with_evidence)
 
 
 def product_figures(purchases: DataFrame, keys: Sequence[str] = ("product_id", "category")) -> DataFrame:

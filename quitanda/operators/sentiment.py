@@ -1,7 +1,7 @@
 """Lexicon sentiment of Portuguese review text, and its attribution to products."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,9 +13,8 @@ from quitanda.functions.arithmetic import percentage, ratio, settled
 from quitanda.functions.folding import fold_letters, fold_ligatures
 from quitanda.operators import cleaning
 from quitanda.operators.ranking import highest, top_per_group
-from quitanda.operators.relational import computed_once, side_by_side
+from quitanda.operators.relational import computed_once, lookup, side_by_side
 from quitanda.operators.reviews import DELIVERY
-from quitanda.operators.sales import Sales
 
 MESSAGE = "review_comment_message"
 # A negator turns the opinion of this many following words.
@@ -23,7 +22,8 @@ NEGATION_REACH = 2
 # A negative phrase counts as this many negative words.
 PHRASE_WEIGHT = 2
 # The lexicon travels with the plan, so its size is checked. Published lexicons have a few ten thousand terms.
-MAX_LEXICON_TERMS = 200_000
+LEXICON_LIMIT_SETTING = "spark.quitanda.maxLexiconTerms"
+DEFAULT_LEXICON_LIMIT = 200_000
 
 
 @dataclass(frozen=True)
@@ -37,10 +37,11 @@ class Lexicon:
 
     @classmethod
     def from_table(cls, terms: DataFrame) -> Self:
-        """Read rows of ``term`` and ``kind``."""
-        rows = terms.select("term", "kind").take(MAX_LEXICON_TERMS + 1)
-        if len(rows) > MAX_LEXICON_TERMS:
-            raise ValueError(f"The sentiment lexicon has more than {MAX_LEXICON_TERMS} terms")
+        """Read rows of ``term`` and ``kind``, up to the limit that the session sets."""
+        limit = int(terms.sparkSession.conf.get(LEXICON_LIMIT_SETTING, str(DEFAULT_LEXICON_LIMIT)))
+        rows = terms.select("term", "kind").take(limit + 1)
+        if len(rows) > limit:
+            raise ValueError(f"The sentiment lexicon has more than {limit} terms; raise {LEXICON_LIMIT_SETTING}")
         kinds = ("positive", "negative", "negator", "negative_phrase")
         return cls(*(frozenset(row.term for row in rows if row.kind == kind) for kind in kinds))
 
@@ -119,20 +120,19 @@ def order_opinions(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def order_totals(lines: DataFrame) -> DataFrame:
-    """What the purchases of each order are weighed against: its ``order_items`` and ``order_cents``."""
-    totals = cleaning.line_totals(lines, "order_id")
-    return totals.selectExpr("order_id", "items AS order_items", "worth_cents AS order_cents")
+def weighted_purchases(lines: DataFrame, describe: Callable[[DataFrame], DataFrame] = lambda orders: orders) -> DataFrame:
+    """The totals of each product in each order, with its ``weight`` there.
 
-
-def weighted_purchases(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The purchases in the given ``order_totals``, each with its order's columns and its ``weight`` in the order.
-
-    A purchase weighs its share of the order's revenue, or of its lines if the order has no revenue. The
-    totals come from an aggregate and not from a window, which would put a whole order into one task.
+    A purchase weighs its share of the order's revenue, or of its lines if the order has no revenue. ``describe`` gets
+    one row per order, and may add columns or leave orders out. The order totals come from an aggregate and not from a
+    window, which would put a whole order into one task.
     """
+    totals = cleaning.line_totals(lines.where("order_id IS NOT NULL"), "order_id", "product_id")
+    # As one generated row, the totals are not pruned differently for their two uses, which so share one scan.
+    purchases = totals.selectExpr("inline(array(struct(*)))")
+    orders = purchases.groupBy("order_id").agg(F.expr("sum(items) AS order_items"), F.expr("sum(worth_cents) order_cents"))
     weight = F.expr("if(order_cents > 0, worth_cents / order_cents, items / order_items)")
-    return Sales(orders, lines).per_purchase().withColumn("weight", weight)
+    return lookup(purchases, describe(orders), "order_id").withColumn("weight", weight)
 
 
 def product_measures() -> list[Column]:
@@ -146,7 +146,7 @@ def product_opinions(opinions: DataFrame, lines: DataFrame) -> DataFrame:
 
     Reviews are about whole orders, so a product takes on an order's sentiment by its share of the revenue.
     """
-    purchases = weighted_purchases(lines, order_totals(lines).join(opinions, "order_id"))
+    purchases = weighted_purchases(lines, lambda orders: orders.join(opinions, "order_id"))
     return purchases.groupBy("product_id").agg(*product_measures())
 
 

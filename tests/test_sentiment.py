@@ -5,7 +5,6 @@ import pytest
 from quitanda.operators import cleaning, sentiment
 from quitanda.operators.sentiment import MESSAGE, Lexicon
 from quitanda.plans import sentiment as jobs
-from quitanda.sources.lexicon import starter_lexicon
 from quitanda.sources.schemas import ITEMS
 from quitanda.sources.shop import Shop
 from tests.support import plain
@@ -16,8 +15,13 @@ from tests.support.tables import one_row, rows
 
 
 @pytest.fixture(scope="module")
-def lexicon(spark):
-    return Lexicon.from_table(starter_lexicon(spark))
+def lexicon():
+    return Lexicon(
+        positive=frozenset({"bom", "otimo", "gostei"}),
+        negative=frozenset({"ruim", "pessimo", "defeito", "nao"}),
+        negators=frozenset({"nao", "sem"}),
+        negative_phrases=frozenset({"nao gostei", "nao veio"}),
+    )
 
 
 def reviews(spark, texts):
@@ -40,7 +44,7 @@ def test_hits_equal_a_word_by_word_count(spark, awkward_dir):
 
 def test_scores_of_known_sentences(spark, lexicon):
     expected = {
-        "Ótimo produto, chegou antes do prazo!": (True, 3, 0, 1.0),
+        "Ótimo produto, bom preço, gostei!": (True, 3, 0, 1.0),
         "NÃO GOSTEI": (True, 0, 4, -1.0),
         "nao nao": (True, 1, 1, 0.0),
         "sem defeito bom": (True, 1, 1, 0.0),
@@ -70,10 +74,12 @@ def test_a_missing_text_column_is_named(spark, tiny_dir):
         jobs.review_sentiment(spark, tiny_dir, text_column="comment")
 
 
-def test_an_oversized_lexicon_is_refused(spark):
-    terms = spark.range(sentiment.MAX_LEXICON_TERMS + 1).selectExpr("string(id) AS term", "'positive' AS kind")
-    with pytest.raises(ValueError, match="more than"):
+def test_a_large_lexicon_needs_a_higher_limit(spark, configure):
+    terms = spark.range(sentiment.DEFAULT_LEXICON_LIMIT + 1).selectExpr("string(id) AS term", "'positive' AS kind")
+    with pytest.raises(ValueError, match=sentiment.LEXICON_LIMIT_SETTING):
         Lexicon.from_table(terms)
+    configure({sentiment.LEXICON_LIMIT_SETTING: "300000"})
+    assert len(Lexicon.from_table(terms).positive) == sentiment.DEFAULT_LEXICON_LIMIT + 1
 
 
 def test_products_share_an_opinion_by_revenue_or_else_by_lines(spark):
