@@ -27,9 +27,13 @@ class CleanLayer:
         writer = writer.option("partitionOverwriteMode", "dynamic" if subfolders else "static")
         writer.partitionBy("entity", *subfolders).text(self.folder)
 
-    def record_counts(self) -> DataFrame:
-        """The number of stored ``clean_records`` per entity."""
-        lines = self.spark.read.schema("value STRING, entity STRING").text(self.folder)
+    def record_counts(self, subfolder: str = "") -> DataFrame:
+        """The number of stored ``clean_records`` per entity, in all or in one subfolder of each."""
+        columns, folders = "value STRING, entity STRING", SharedPath(self.spark, f"{self.folder}/entity=*/{subfolder}")
+        if folders.has_matches():
+            lines = self.spark.read.schema(columns).option("basePath", self.folder).text(folders.qualified())
+        else:
+            lines = empty_table(self.spark, columns)
         return lines.groupBy("entity").agg(F.count("*").alias("clean_records"))
 
     def read(self, entity: Entity) -> DataFrame:

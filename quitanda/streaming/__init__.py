@@ -4,7 +4,6 @@ Each job works through the files that have arrived and then returns its stored r
 same ``out_dir``, it resumes from its checkpoint, so a schedule of any frequency keeps the result current.
 With ``poll_seconds`` in its settings, it keeps running instead.
 
-Reviews and lines arrive weeks late and must still count, so there is no watermark unless ``late_days`` asks for
-one. Aggregation state is kept only where the calendar and the vocabulary bound it; anything per order or per
-review lives in tables.
+Reviews and lines arrive weeks late and must still count, so there is no watermark. Nor is there any state in
+executor memory: what a job remembers lives in tables, of which a micro-batch touches only the parts that concern it.
 """

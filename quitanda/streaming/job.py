@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quitanda.settings import StreamSettings
+from quitanda.sources.keyed import KeyedTable
 from quitanda.sources.partitioned import PartitionedTable
 from quitanda.sources.shop import Shop
 from quitanda.sources.store import Store
@@ -20,28 +21,46 @@ class LiveJob:
         self.name = f"live/{name}"
         self.shop = Shop(spark, data_dir)
         self.store = Store(spark, out_dir)
-        self._settings = settings
+        self.settings = settings
 
     def arrivals(self, table: str) -> DataFrame:
         """A source table as a stream."""
-        return self.shop.stream(table, self._settings.files_per_batch)
-
-    def with_event_time(self, stream: DataFrame, time: Column) -> DataFrame:
-        """Add ``event_time``, with a watermark if the settings limit how late a row may come."""
-        timed, days = stream.withColumn("event_time", time), self._settings.late_days
-        return timed.withWatermark("event_time", f"{days} days") if days else timed
+        return self.shop.stream(table, self.settings.files_per_batch)
 
     def result_table(self, columns: str, partition: str) -> PartitionedTable:
         """The job's result, for jobs that revise their rows."""
         return PartitionedTable(self.store, self.name, StructType.fromDDL(columns), partition)
 
     def consume(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """Apply all that has arrived since the last run. Of an aggregation, ``apply`` gets the changed rows."""
-        poll = self._settings.poll_seconds
+        """Apply all that has arrived since the last run. A batch that was under way at a stop comes again."""
+        poll = self.settings.poll_seconds
         trigger = {"processingTime": f"{poll} seconds"} if poll else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
         query = writer.option("checkpointLocation", self.store.path(f"checkpoints/{self.name}")).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+class OrderLookup(KeyedTable):
+    """What a job needs of a source table at rest, stored once by order so that no micro-batch scans the source."""
+
+    def __init__(self, job: LiveJob, source: str, derive: Callable[[DataFrame], DataFrame]):
+        name = f"{job.name}_{source}"
+        super().__init__(job.store, name, "order_id")
+        self._job, self._source, self._derive = job, source, derive
+        self._made_from = job.store.file(f"{name}/_source_version")
+
+    def refresh(self, then: Callable[[], None] = lambda: None) -> None:
+        """If the source has changed, store the table anew and call ``then``. After a stop, both are done again."""
+        shop = Shop(self._job.shop.spark, self._job.shop.folder)
+        rows, version = shop.table(self._source), shop.version(self._source)
+        if not self._made_from.exists() or self._made_from.read_text() != version:
+            # The job's logs share the parts, so their number stays as it was first chosen.
+            chosen = self._job.store.file(f"{self._job.name}_parts")
+            if not chosen.exists() or not chosen.read_text():
+                chosen.write_text(str(shop.size(self._source) // self._job.settings.part_bytes + 1))
+            self.save(self._derive(rows), int(chosen.read_text()))
+            then()
+            self._made_from.write_text(version)

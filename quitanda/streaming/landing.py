@@ -7,6 +7,7 @@ from quitanda.operators import landing
 from quitanda.settings import StreamSettings
 from quitanda.sources.clean_layer import CleanLayer
 from quitanda.sources.schemas import LANDING_TABLE
+from quitanda.sources.scratch import materialised
 from quitanda.streaming.job import DEFAULTS, LiveJob
 from quitanda.streaming.sinks import BatchLog
 
@@ -16,7 +17,7 @@ def stream_landing_ingest(
 ) -> DataFrame:
     """Add each newly delivered file to the clean layer exactly once, and return the register of loaded files.
 
-    A file enters the register, with its number of records, only after those records are stored.
+    A file enters the register, with its number of records, only once the layer has been seen to hold them.
     """
     job = LiveJob("clean", spark, data_dir, out_dir, settings)
     layer = CleanLayer(spark, job.store.path(job.name))
@@ -24,7 +25,14 @@ def stream_landing_ingest(
 
     def apply(files: DataFrame, batch_id: int) -> None:
         layer.write(landing.clean_records(files).withColumn("batch_id", F.lit(batch_id)), "batch_id")
-        loaded.append(landing.record_counts(files), batch_id)
+        with materialised(landing.record_counts(files)) as sent:
+            expected, stored = (
+                counts.selectExpr("coalesce(sum(clean_records), 0)").first()[0]
+                for counts in (sent, layer.record_counts(f"batch_id={batch_id}"))
+            )
+            if stored != expected:
+                raise OSError(f"The clean layer holds {stored} of the {expected} records of batch {batch_id}")
+            loaded.append(sent, batch_id)
 
     job.consume(job.arrivals(LANDING_TABLE), apply)
     return loaded.read()

@@ -7,42 +7,46 @@ from quitanda.functions import parsing
 from quitanda.functions.arithmetic import settled
 from quitanda.operators import cleaning, sentiment
 from quitanda.operators.ranking import highest, top_per_group
-from quitanda.operators.relational import lookup
 from quitanda.operators.sentiment import MESSAGE, Lexicon
 from quitanda.settings import StreamSettings
-from quitanda.sources.schemas import REVIEWS
+from quitanda.sources.keyed import PART
+from quitanda.sources.schemas import ITEMS, REVIEWS
 from quitanda.sources.scratch import materialised
-from quitanda.streaming.job import DEFAULTS, LiveJob
-from quitanda.streaming.sinks import BatchLog, add_to_totals, merge, upsert
+from quitanda.streaming.job import DEFAULTS, LiveJob, OrderLookup
+from quitanda.streaming.sinks import BatchLog, add_to_totals, concerning, upsert
 
 ANSWERED = "review_answer_timestamp"
 # Shorter words are mostly articles and prepositions.
 MIN_WORD_LENGTH = 5
-PRODUCT_BUCKETS = 16
-
-# The UTC date on which a window starts, whatever the session's time zone.
-_WINDOW_DAY = "date_from_unix_date(int(floor(unix_seconds(window.start) / 86400)))"
 
 
 def _opinion_windows(job: LiveJob, length: str, slide: str | None = None) -> DataFrame:
-    """Keep the count of scored reviews by sign, and their mean score, per time window."""
+    """Keep the count of scored reviews by sign, and their mean score, per time window.
+
+    A batch adds its counts to the stored months that it has reviews in. The calendar bounds the rows of a month.
+    """
     scored = sentiment.scored_only(job.arrivals(REVIEWS.table), Lexicon.from_table(job.shop.lexicon))
-    per_window = job.with_event_time(scored, parsing.utc_time(ANSWERED)).groupBy(F.window("event_time", length, slide))
-    windows = per_window.agg(
-        F.count("*").alias("reviews"),
-        F.expr("count_if(sentiment_score > 0) AS positive"),
-        F.expr("count_if(sentiment_score < 0) AS negative"),
-        F.expr("count_if(sentiment_score = 0) AS neutral"),
-        settled("avg(sentiment_score)").alias("mean_sentiment"),
-    ).selectExpr(
-        "window.start AS window_start",
-        "window.end AS window_end",
-        "* EXCEPT (window)",
-        f"string(year({_WINDOW_DAY})) AS year",
-    )
-    table = job.result_table(windows.schema.toDDL(), "year")
-    job.consume(windows, lambda changed, _batch_id: upsert(table, changed, ["window_start"]))
-    return table.read().drop("year")
+    counts = "reviews BIGINT, positive BIGINT, negative BIGINT, neutral BIGINT, mean_sentiment DOUBLE"
+    bookkeeping = "score_total DOUBLE, batch_id BIGINT, month STRING"
+    table = job.result_table(f"window_start TIMESTAMP, window_end TIMESTAMP, {counts}, {bookkeeping}", "month")
+    # The UTC month in which a window starts, whatever the session's time zone.
+    month = "left(string(date_from_unix_date(int(floor(unix_seconds(window.start) / 86400)))), 7) AS month"
+
+    def apply(arrived: DataFrame, batch_id: int) -> None:
+        timed = arrived.withColumn("event_time", parsing.utc_time(ANSWERED))
+        windows = timed.groupBy(F.window("event_time", length, slide)).agg(
+            F.count("*").alias("reviews"),
+            F.expr("count_if(sentiment_score > 0) AS positive"),
+            F.expr("count_if(sentiment_score < 0) AS negative"),
+            F.expr("count_if(sentiment_score = 0) AS neutral"),
+            F.sum("sentiment_score").alias("score_total"),
+        )
+        added = windows.selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)", month)
+        key = ["month", "window_start", "window_end"]
+        add_to_totals(table, added, key, batch_id, mean_sentiment=settled("score_total / reviews"))
+
+    job.consume(scored.select(ANSWERED, "sentiment_score"), apply)
+    return table.read().drop("score_total", "batch_id", "month")
 
 
 def stream_sentiment_per_minute(
@@ -66,29 +70,29 @@ def stream_trending_words(
 ) -> DataFrame:
     """Keep each day's most used review words current. A word counts once per review.
 
-    Counts only grow, so a day's new leaders are among its old leaders and the leaders of the words that changed.
+    The counts of all words are a log in order of days. A batch adds to it, and ranks only its own days anew.
     """
     job = LiveJob("trending_words", spark, data_dir, out_dir, settings)
     reviews = job.arrivals(REVIEWS.table).where(f"{MESSAGE} IS NOT NULL")
-    counts = (
-        sentiment.with_words(job.with_event_time(reviews, parsing.utc_time(ANSWERED)))
-        .selectExpr("event_time", "explode(array_distinct(words)) AS word")
-        .where(f"length(word) >= {MIN_WORD_LENGTH}")
-        .groupBy(F.window("event_time", "1 day"), "word")
-        .agg(F.count("*").alias("reviews"))
-        .selectExpr(f"{_WINDOW_DAY} AS day", "word", "reviews", f"string(year({_WINDOW_DAY})) AS year")
+    uses = (
+        sentiment.with_words(reviews.withColumn("month", parsing.month(ANSWERED)))
+        .selectExpr("month", f"left(trim({ANSWERED}), 10) AS day", "explode(array_distinct(words)) AS word")
+        .where(f"month IS NOT NULL AND length(word) >= {MIN_WORD_LENGTH}")
     )
-    table = job.result_table("day DATE, rank INT, word STRING, reviews BIGINT, year STRING", "year")
-
-    def leaders(words: DataFrame) -> DataFrame:
-        return top_per_group(words, ["day"], highest("reviews", "word"), count)
+    key, columns = ["month", "day", "word"], "word STRING, reviews BIGINT, month STRING"
+    counts = BatchLog(job.store, f"{job.name}_counts", f"day STRING, {columns}", "month", summed_by=key)
+    table = job.result_table(f"day DATE, rank INT, {columns}", "month")
 
-    def apply(changed: DataFrame, _batch_id: int) -> None:
-        risers, latest = leaders(changed), F.max("reviews").alias("reviews")
-        merge(table, risers, lambda old: leaders(old.unionByName(risers).groupBy("year", "day", "word").agg(latest)))
-
-    job.consume(counts, apply)
-    return table.read().drop("year")
+    def apply(arrived: DataFrame, batch_id: int) -> None:
+        with materialised(arrived.groupBy(*key).agg(F.count("*").alias("reviews"))) as added:
+            counts.append(added, batch_id)
+            days = [row.day for row in added.select("day").distinct().collect()]
+        touched = counts.totals().where(F.col("month").isin({day[:7] for day in days}) & F.col("day").isin(days))
+        leaders = top_per_group(touched, ["day"], highest("reviews", "word"), count)
+        upsert(table, leaders.withColumn("day", F.col("day").cast("date")), ["day"])
+
+    job.consume(uses, apply)
+    return table.read().drop("month")
 
 
 def stream_reviews_once(
@@ -110,7 +114,7 @@ def stream_reviews_once(
         unseen = dated.select(*key, "review_score", MESSAGE, ANSWERED, "month").distinct()
         if batch_id > 0:
             months = [row.month for row in dated.select("month").distinct().collect()]
-            unseen = unseen.join(table.read(before=batch_id).where(F.col("month").isin(months)), key, "left_anti")
+            unseen = unseen.join(table.read().where(F.col("month").isin(months)), key, "left_anti")
         scored = sentiment.with_sentiment(unseen, lexicon).withColumns(
             {"answered_at": parsing.utc_time(ANSWERED), "review_score": parsing.whole("review_score")}
         )
@@ -122,18 +126,21 @@ def stream_reviews_once(
 
 def _opinion_changes(added: DataFrame, earlier: DataFrame) -> DataFrame:
     """The ``change`` that a batch's opinions make to the mean of each order, and whether the order ``is_new``."""
-    per_order = earlier.join(added, "order_id", "left_semi").groupBy("order_id")
-    before = per_order.agg(F.sum("texts").alias("old_texts"), F.expr("sum(texts * opinion) / sum(texts) AS old_mean"))
+    per_order = earlier.groupBy("order_id")
+    before = per_order.agg(F.sum("texts").alias("old_texts"), F.expr("sum(total) / sum(texts) AS old_mean"))
     revised_by = "(opinion - old_mean) * texts / (old_texts + texts)"
     return added.join(before, "order_id", "left").selectExpr(
         "order_id", "old_texts IS NULL AS is_new", f"coalesce({revised_by}, opinion) AS change"
     )
 
 
-def _product_increments(lines: DataFrame, changes: DataFrame) -> DataFrame:
-    purchases = sentiment.weighted_purchases(lines, sentiment.order_totals(lines).join(changes, "order_id"))
-    return purchases.groupBy("product_id").agg(
-        F.expr(f"string(pmod(xxhash64(product_id), {PRODUCT_BUCKETS})) AS bucket"),
+def _line_weights(items: DataFrame) -> DataFrame:
+    return sentiment.weighted_purchases(cleaning.typed_lines(items)).select("order_id", "product_id", "weight")
+
+
+def _product_increments(weights: DataFrame, changes: DataFrame) -> DataFrame:
+    per_product = weights.join(changes, "order_id").groupBy("product_id")
+    return per_product.agg(
         F.expr("sum(weight * change) AS weighted"),
         F.expr("sum(if(is_new, weight, 0)) AS weight"),
         F.count_if("is_new").alias("review_count"),
@@ -145,22 +152,25 @@ def stream_product_sentiment(
 ) -> DataFrame:
     """Keep product sentiment current as reviews arrive, scoring each text only once.
 
-    Products are stored as weighted sums. A further review of an order adds only the change in that order's
-    mean, which a log of each order's earlier scores provides.
+    Products are stored as increments to weighted sums, so a batch writes only the products that it changes. A
+    further review of an order adds just the change in that order's mean, which a log of each order's earlier scores
+    provides. A review is attributed to the lines that its order has when the review arrives.
     """
     job = LiveJob("product_sentiment", spark, data_dir, out_dir, settings)
     lexicon = Lexicon.from_table(job.shop.lexicon)
-    lines = cleaning.typed_lines(job.shop.items).select("order_id", "product_id", "price_cents", "revenue_cents")
-    opinions = BatchLog(job.store, f"{job.name}_orders", "order_id STRING, texts BIGINT, opinion DOUBLE")
-    sums = "weighted DOUBLE, weight DOUBLE, review_count BIGINT, batch_id BIGINT"
-    products = job.result_table(f"product_id STRING, sentiment_score DOUBLE, {sums}, bucket STRING", "bucket")
-    score = settled("coalesce(try_divide(weighted, weight), 0)")
+    weights, key = OrderLookup(job, ITEMS.table, _line_weights), [PART, "order_id"]
+    scores = f"order_id STRING, texts BIGINT, total DOUBLE, {PART} STRING"
+    opinions = BatchLog(job.store, f"{job.name}_opinions", scores, PART, summed_by=key)
+    sums = "product_id STRING, weighted DOUBLE, weight DOUBLE, review_count BIGINT"
+    products = BatchLog(job.store, job.name, sums, summed_by=["product_id"])
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
-        added = opinions.append(sentiment.order_opinions(arrived, lexicon), batch_id)
-        with materialised(lookup(lines, added, "order_id", "left_semi")) as reviewed:
-            increments = _product_increments(reviewed, _opinion_changes(added, opinions.read(before=batch_id)))
-            add_to_totals(products, increments, ["bucket", "product_id"], batch_id, sentiment_score=score)
+        weights.refresh()
+        with materialised(weights.with_part(sentiment.order_opinions(arrived, lexicon))) as added:
+            lines, earlier = concerning(added, key, weights.read_with_part(), opinions.read())
+            products.append(_product_increments(lines, _opinion_changes(added, earlier)), batch_id)
+            opinions.append(added.withColumn("total", F.expr("texts * opinion")), batch_id)
 
     job.consume(job.arrivals(REVIEWS.table), apply)
-    return products.read().select("product_id", "sentiment_score", "review_count")
+    score = settled("coalesce(try_divide(weighted, weight), 0)").alias("sentiment_score")
+    return products.totals().select("product_id", score, "review_count")

@@ -4,23 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quitanda.functions.arithmetic import money
-from quitanda.operators.sales import Sales
+from quitanda.operators import cleaning
 from quitanda.settings import StreamSettings
-from quitanda.sources.schemas import ITEMS
-from quitanda.streaming.job import DEFAULTS, LiveJob
-from quitanda.streaming.sinks import BatchLog, add_to_totals
+from quitanda.sources.keyed import PART
+from quitanda.sources.schemas import ITEMS, ORDERS
+from quitanda.sources.scratch import materialised
+from quitanda.streaming.job import DEFAULTS, LiveJob, OrderLookup
+from quitanda.streaming.sinks import BatchLog, add_to_totals, concerning
 
-_TOTALS = "purchase_month STRING, items BIGINT, revenue_cents BIGINT"
 
+def _sale_months(orders: DataFrame) -> DataFrame:
+    return cleaning.delivered_orders(orders).where("purchase_month IS NOT NULL").select("order_id", "purchase_month")
 
-def _monthly_increments(added: DataFrame, earlier: DataFrame) -> DataFrame:
-    """What a batch's sales per order add to their months, given those of the earlier batches."""
-    known = earlier.join(added, "order_id", "left_semi").selectExpr("order_id", "true AS is_known").distinct()
-    marked = added.join(known, "order_id", "left")
-    return marked.groupBy(F.expr("left(purchase_month, 4) AS year"), "purchase_month").agg(
-        F.expr("count_if(is_known IS NULL) AS orders"),
-        F.sum("items").alias("items"),
-        F.sum("revenue_cents").alias("revenue_cents"),
+
+def _by_month(sales: DataFrame) -> DataFrame:
+    """From totals per order. An order counts only if it ``is_new``."""
+    return sales.groupBy(F.expr("left(purchase_month, 4) AS year"), "purchase_month").agg(
+        F.count_if("is_new").alias("orders"), F.sum("items").alias("items"), F.sum("revenue_cents").alias("revenue_cents")
     )
 
 
@@ -29,18 +29,35 @@ def stream_monthly_gmv(
 ) -> DataFrame:
     """Keep the monthly orders, items and sales of delivered orders current as their lines arrive.
 
-    A log of the orders seen so far makes an order count once, even if its lines arrive months apart.
+    A log has the totals of every order that has had a line, delivered or not. It makes an order count once, even if
+    its lines arrive months apart. When the order table has changed, the months are worked out again from that log,
+    so a line that came before its order was delivered is not lost.
     """
     job = LiveJob("monthly_gmv", spark, data_dir, out_dir, settings)
-    orders = job.shop.orders
-    seen = BatchLog(job.store, f"{job.name}_orders", f"order_id STRING, {_TOTALS}")
-    months = job.result_table(f"{_TOTALS}, orders BIGINT, gmv DECIMAL(18, 2), batch_id BIGINT, year STRING", "year")
+    orders = OrderLookup(job, ORDERS.table, _sale_months)
+    totals = "items BIGINT, revenue_cents BIGINT"
+    key = [PART, "order_id"]
+    seen = BatchLog(job.store, f"{job.name}_lines", f"order_id STRING, {totals}, {PART} STRING", PART, summed_by=key)
+    columns = f"purchase_month STRING, orders BIGINT, {totals}, gmv DECIMAL(18, 2), batch_id BIGINT, year STRING"
+    months, gmv = job.result_table(columns, "year"), money("revenue_cents")
+
+    def recount() -> None:
+        if months.exists():
+            counted = _by_month(seen.totals().join(orders.read_with_part(), key).withColumn("is_new", F.lit(True)))
+            stamped = counted.withColumns({"gmv": gmv, "batch_id": F.lit(seen.batches() - 1)})
+            with materialised(stamped) as rows:
+                months.replace(months.partitions_of(months.read().unionByName(rows)), rows)
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
-        dated = Sales.warehouse(orders, arrived).per_order().where("purchase_month IS NOT NULL")
-        added = seen.append(dated.select("order_id", "purchase_month", "items", "revenue_cents"), batch_id)
-        increments = _monthly_increments(added, seen.read(before=batch_id))
-        add_to_totals(months, increments, ["year", "purchase_month"], batch_id, gmv=money("revenue_cents"))
-
-    job.consume(job.arrivals(ITEMS.table), apply)
+        orders.refresh(recount)
+        per_order = cleaning.line_totals(cleaning.typed_lines(arrived), "order_id")
+        with materialised(orders.with_part(per_order.select("order_id", "items", "revenue_cents"))) as added:
+            sold, known = concerning(added, key, orders.read_with_part(), seen.read())
+            marked = added.join(sold, key).join(known.selectExpr(*key, "false AS is_new").distinct(), key, "left")
+            add_to_totals(months, _by_month(marked.fillna({"is_new": True})), ["year", "purchase_month"], batch_id, gmv=gmv)
+            seen.append(added, batch_id)
+
+    arrivals = job.arrivals(ITEMS.table)
+    orders.refresh(recount)
+    job.consume(arrivals, apply)
     return months.read().select("purchase_month", "orders", "items", "gmv")

@@ -1,8 +1,10 @@
 """Streaming jobs end with the batch result, however rows arrive and wherever a run stops."""
 
 import time
+import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,8 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from quitanda.concurrency import run_together
 from quitanda.plans import landing_sql
 from quitanda.settings import StreamSettings
+from quitanda.sources.clean_layer import CleanLayer
 from quitanda.sources.shop import MissingSourceError
 from quitanda.streaming import landing, results_sql, reviews, sales
+from quitanda.streaming.sinks import BatchLog
 from tests.support.tables import add_file, assert_same, rows, sql_result, write_shop
 
 CASES = [
@@ -82,17 +86,87 @@ def test_a_polling_job_picks_up_files_while_it_runs(spark, awkward, tmp_path, ou
     assert_same(months, sql_result(results_sql.MONTHLY_GMV, shop))
 
 
-@pytest.mark.parametrize("job", [reviews.stream_sentiment_per_minute, reviews.stream_trending_words])
-def test_a_lateness_limit_freezes_old_windows_and_keeps_them_stored(spark, tmp_path, out, job):
-    def answered(*days):
-        # Made-up reviews.
-        return [{"review_comment_message": "otimo", "review_answer_timestamp": f"{day} 10:00:00"} for day in days]
-
-    shop, settings = tmp_path / "shop", StreamSettings(late_days=7)
-    write_shop(shop, order_reviews=answered("2018-01-01", "2018-02-27", "2018-03-01"))
-    assert len(job(spark, shop, out, settings).inputFiles()) == 1
-    add_file(shop, "order_reviews", answered("2018-01-01", "2018-01-01", "2018-02-27"))
-    assert [row.reviews for row in sorted(job(spark, shop, out, settings).collect())] == [1, 2, 1]
+def answered(order, day):
+    """A made-up review."""
+    return {"order_id": order, "review_comment_message": "otimo", "review_answer_timestamp": f"{day} 10:00:00"}
+
+
+def data_files(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.glob("live/**/*.parquet") if "_staged" not in str(path)}
+
+
+@pytest.mark.parametrize(
+    "job, windows",
+    [(reviews.stream_sentiment_per_minute, 1), (reviews.stream_sentiment_sliding, 4), (reviews.stream_trending_words, 1)],
+)
+def test_a_review_that_is_weeks_late_counts_and_touches_only_its_month(spark, tmp_path, out, job, windows):
+    shop = tmp_path / "shop"
+    write_shop(shop, order_reviews=[answered("a", "2018-01-02"), answered("b", "2018-02-27")])
+    add_file(shop, "order_reviews", [answered("c", "2018-03-20")])
+    job(spark, shop, out, StreamSettings(files_per_batch=1))
+    before = data_files(out)
+    add_file(shop, "order_reviews", [answered("d", "2018-01-02")])
+    assert [row.reviews for row in sorted(job(spark, shop, out).collect())] == [2] * windows + [1] * 2 * windows
+    assert {path.parent.name for path, _ in before.items() ^ data_files(out).items()} == {"month=2018-01"}
+
+
+@pytest.mark.parametrize(
+    "job, table", [(reviews.stream_product_sentiment, "order_reviews"), (sales.stream_monthly_gmv, "order_items")]
+)
+def test_a_small_batch_neither_reads_nor_rewrites_unrelated_history(spark, tmp_path, out, job, table):
+    shop, ids = tmp_path / "shop", [f"o{number}" for number in range(600)]
+    dated = {"order_status": "delivered", "order_purchase_timestamp": "2018-01-01 10:00:00"}
+    tables = {
+        "shop_orders": [{"order_id": order, **dated} for order in ids],
+        "order_items": [{"order_id": order, "product_id": order, "price": "5", "freight_value": "1"} for order in ids],
+        "order_reviews": [answered(order, "2018-01-02") for order in ids],
+    }
+    write_shop(shop, **tables)
+    add_file(shop, table, tables[table])
+    job(spark, shop, out, StreamSettings(files_per_batch=1, part_bytes=1_000))
+    own_part = f"part={zlib.crc32(b'o7') % int(next(out.glob('live/*_parts')).read_text())}"
+    unrelated = [path for path in data_files(out) if path.parent.name.startswith("part=") and path.parent.name != own_part]
+    for path in unrelated:
+        # Deliberately corrupted, so that any read of it fails.
+        path.write_bytes(b"not a table")
+    before = data_files(out)
+    add_file(shop, table, [tables[table][7]])
+    assert_same(job(spark, shop, out), sql_result({case[0]: case[2] for case in CASES}[job], shop))
+    # The lowest level of a log was empty, and the months of a year are a few rows.
+    replaced = {path.parent.name for path, _ in before.items() - data_files(out).items()}
+    assert len(unrelated) > 4 and replaced <= {"level=0", "year=2018"}
+    assert all(pq.read_metadata(path).num_rows == 1 for path, _ in data_files(out).items() - before.items())
+
+
+def test_lines_follow_their_order_when_it_is_delivered_or_cancelled_later(spark, tmp_path, out):
+    def order(name, status, month):
+        return {"order_id": name, "order_status": status, "order_purchase_timestamp": f"{month}-01 10:00:00"}
+
+    shop = tmp_path / "shop"
+    lines = [{"order_id": name, "price": "10", "freight_value": "1"} for name in ("early", "cancelled")]
+    write_shop(shop, order_items=lines, shop_orders=[order("cancelled", "delivered", "2017-05")])
+    assert rows(sales.stream_monthly_gmv(spark, shop, out)) == [("2017-05", 1, 1, 11)]
+    add_file(shop, "shop_orders", [order("early", "delivered", "2018-01"), order("cancelled", "canceled", "2017-05")])
+    (shop / "shop_orders.parquet" / "part-001.parquet").unlink()
+    assert rows(sales.stream_monthly_gmv(spark, shop, out)) == [("2018-01", 1, 1, 11)]
+    add_file(shop, "order_items", lines)
+    assert rows(sales.stream_monthly_gmv(spark, shop, out)) == [("2018-01", 1, 2, 22)]
+
+
+def test_a_log_compacts_itself_and_ignores_replays(spark, store, out):
+    log = BatchLog(store, "log", "name STRING, amount BIGINT", summed_by=["name"])
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+        log.append(spark.sql(f"SELECT 'a' AS name, {10**batch_id}L AS amount"), batch_id)
+    assert rows(log.totals()) == [("a", 11_111)]
+    assert rows(store.load("log"), "level", "amount") == [(0, 10_000), (2, 1_111)]
+
+
+def test_a_short_write_keeps_files_out_of_the_register(spark, tiny_dir, out, monkeypatch):
+    write = CleanLayer.write
+    monkeypatch.setattr(CleanLayer, "write", lambda layer, records, *folders: write(layer, records.limit(5), *folders))
+    with pytest.raises(StreamingQueryException, match="holds 5 of the"):
+        landing.stream_landing_ingest(spark, tiny_dir, out)
+    assert not (out / "live" / "clean_files").exists()
 
 
 def test_the_live_clean_layer_holds_each_record_once(spark, awkward_dir, store, stops):
