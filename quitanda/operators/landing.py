@@ -1,6 +1,6 @@
 """From delivered CSV files, one per row with its ``content``, to records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.functions import csv_text
@@ -40,20 +40,23 @@ def declared_columns(records: DataFrame, entity: Entity, *kept: str) -> DataFram
     return records.selectExpr(*kept, *filled)
 
 
-def checksum_status(files: DataFrame) -> DataFrame:
-    """Each file's size, and whether its SHA-256 is the one that the sender lists."""
-    return files.selectExpr(
-        "file_path",
-        "entity",
-        "CAST(octet_length(content) AS BIGINT) AS size_bytes",
-        """CASE
+def checksum_verdict(actual: str) -> Column:
+    """Whether a file's actual SHA-256 is its ``listed_sha256``: ``ok``, ``mismatch`` or ``unlisted``."""
+    return F.expr(
+        f"""CASE
             WHEN coalesce(trim(listed_sha256), '') = '' THEN 'unlisted'
-            WHEN translate(trim(listed_sha256), 'ABCDEF', 'abcdef') = sha2(content, 256) THEN 'ok'
+            WHEN translate(trim(listed_sha256), 'ABCDEF', 'abcdef') = {actual} THEN 'ok'
             ELSE 'mismatch'
-        END AS status""",
+        END"""
     )
 
 
+def checksum_status(files: DataFrame) -> DataFrame:
+    """Each file's size, and whether its SHA-256 is the one that the sender lists."""
+    size = F.expr("CAST(octet_length(content) AS BIGINT) AS size_bytes")
+    return files.select("file_path", "entity", size, checksum_verdict("sha2(content, 256)").alias("status"))
+
+
 def file_volumes(files: DataFrame) -> DataFrame:
     """Files, bytes and line feeds per entity."""
     return files.groupBy("entity").agg(

@@ -1,44 +1,114 @@
-"""Set up a marketplace's source tables from its CSV files."""
+"""Set up a marketplace's source tables: from its CSV files, or by enlarging other tables."""
 
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quitanda.concurrency import run_together
-from quitanda.operators import quality
-from quitanda.operators.relational import stack
+from quitanda.operators import imports, scaling
+from quitanda.operators.relational import listed, stack
+from quitanda.reporting import log, report
 from quitanda.sources.delivery import Delivery
-from quitanda.sources.files import SharedPath
-from quitanda.sources.lexicon import starter_lexicon
-from quitanda.sources.schemas import ENTITIES, LANDING_TABLE, LEXICON_TABLE, REVIEWS
-from quitanda.sources.shop import Shop
+from quitanda.sources.schemas import ENTITIES, LANDING_TABLE, LEXICON_TABLE, TABLE_SCHEMAS
+from quitanda.sources.scratch import materialise, releasing_scratch
+from quitanda.sources.shop import Shop, required_source
+from quitanda.sources.store import Store
 
+QUARANTINE = "quarantine"
+FILE_STATUSES = ("ok", "unlisted", "mismatch", "absent")
+_BYTES_PER_TASK = 128 << 20
 
-def _landing_files(delivery: Delivery, manifest: str | None) -> DataFrame:
-    files = stack(delivery.files(entity) for entity in ENTITIES)
-    if manifest is None:
-        return files.withColumn("listed_sha256", F.lit(None).cast("string"))
-    return files.join(delivery.listed_checksums(manifest), "file_path", "left")
 
+def checked_records(delivery: Delivery, store: Store, quarantine: str = QUARANTINE) -> DataFrame:
+    """Parse a delivery once, store what is wrong with it under ``quarantine``, and return the judged records.
 
+    The quarantine has the mismatching ``files``, the rejected ``records``, and a ``report`` that names every file
+    that is not listed and sound. The log gets the counts per entity.
+    """
+    records = materialise(imports.judged_records(delivery.pieces))
+    damaged = delivery.pieces.where("status = 'mismatch'").select("file_path", "entity", "piece", "content")
+    rejected = records.where("reason IS NOT NULL").select("version.*", "entity", "fields", "reason")
+    names = [entity.name for entity in ENTITIES]
+    is_known = F.col("entity").isin(names).eqNullSafe(True)
+    known = stack([listed(store.spark, "entity", names), delivery.files.where(is_known)])
+    counts = known.groupBy("entity").agg(*(F.expr(f"count_if(status = '{s}') AS {s}") for s in FILE_STATUSES))
+    *_, entities = run_together(
+        store.spark,
+        lambda: store.save(f"{quarantine}/files", damaged.withColumn("reason", F.lit("checksum mismatch"))),
+        lambda: store.save(f"{quarantine}/records", rejected),
+        lambda: store.save(f"{quarantine}/report", delivery.files.where((F.col("status") != "ok") | ~is_known)),
+        lambda: report("Delivered files", counts),
+    )
+    if missing := sorted(row.entity for row in entities if not row.ok + row.unlisted):
+        log.warning("No usable file was delivered for: %s", ", ".join(missing))
+    return records
+
+
+def _save_tables(store: Store, tables: dict[str, DataFrame]) -> Shop:
+    run_together(store.spark, *(partial(store.save, f"{name}.parquet", rows) for name, rows in tables.items()))
+    return Shop(store.spark, store.folder)
+
+
+def _landing_table(delivery: Delivery) -> DataFrame:
+    """The sound files. The pieces of a large one stand as files of their own, listed if the whole was."""
+    return delivery.pieces.where("status != 'mismatch' AND entity IS NOT NULL").selectExpr(
+        "if(piece = 0, file_path, format_string('%s#%09d', file_path, piece)) AS file_path",
+        "entity",
+        "landed_at",
+        "content",
+        "if(status = 'ok', sha2(content, 256), NULL) AS listed_sha256",
+    )
+
+
+def import_delivery(delivery: Delivery, store: Store, lexicon: DataFrame | None = None) -> Shop:
+    """Replace the source tables in the store by those of a delivery."""
+    records = checked_records(delivery, store)
+    tables = {entity.table: imports.accepted_rows(records, entity).drop("version") for entity in ENTITIES}
+    tables[LANDING_TABLE] = _landing_table(delivery)
+    return _save_tables(store, tables | ({LEXICON_TABLE: lexicon} if lexicon else {}))
+
+
+@releasing_scratch()
 def import_csv(
-    spark: SparkSession, data_dir: str, csv_dir: str, manifest: str | None = None, large_files: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, manifest: str | None = None, lexicon: str | None = None
 ) -> DataFrame:
-    """Create the source tables in ``data_dir`` from the CSV files of the nine entities, and count their rows.
+    """Build the source tables in ``out_dir`` from CSV files, and return all their rows as lists of values.
 
-    The marketplace also gets a starter lexicon, and a landing table of the files themselves, with their
-    checksums from ``manifest``. Existing tables are never replaced.
+    ``data_dir`` is a folder of CSV files, with their checksums in the ``sha256sum`` list ``manifest``; or a data folder
+    whose landing table holds files and checksums. Files that do not match, and records with a wrong number of fields
+    or without a required value, go to a quarantine. Of the records with one key, the newest stays.
 
-    ``large_files`` is for files of gigabytes. It splits them over many tasks, on the understanding that only
-    reviews have line breaks inside fields, and it leaves out the landing table, which holds a file per row.
+    ``lexicon`` is a CSV file of ``term`` and ``kind``, with a header. The sentiment jobs need one.
     """
-    shop, delivery = Shop(spark, data_dir), Delivery(spark, csv_dir)
-    tables = {entity.table: delivery.records(entity, entity is REVIEWS or not large_files) for entity in ENTITIES}
-    tables[LEXICON_TABLE] = starter_lexicon(spark)
-    if not large_files:
-        tables[LANDING_TABLE] = _landing_files(delivery, manifest)
-    if present := [name for name in tables if SharedPath(spark, shop.path(name)).exists()]:
-        raise FileExistsError(f"{data_dir} already has {', '.join(present)}; import into a new folder")
-    run_together(spark, *(partial(rows.write.parquet, shop.path(name)) for name, rows in tables.items()))
-    return quality.row_counts({name: shop.table(name) for name in tables})
+    source = Shop(spark, data_dir)
+    terms = source.lexicon if source.has(LEXICON_TABLE) else None
+    if lexicon:
+        with required_source(LEXICON_TABLE, lexicon):
+            terms = spark.read.csv(lexicon, TABLE_SCHEMAS[LEXICON_TABLE], header=True, mode="FAILFAST").distinct()
+    if source.has(LANDING_TABLE) and not manifest:
+        delivery = Delivery.from_table(source.landing_files)
+    else:
+        delivery = Delivery.from_folder(spark, source.folder, manifest)
+    shop = import_delivery(delivery, Store(spark, out_dir), terms)
+    return stack(shop.table(e.table).selectExpr(f"'{e.table}' AS table_name", "array(*) AS fields") for e in ENTITIES)
+
+
+def synthetic_scale_up(spark: SparkSession, data_dir: str, out_dir: str | None = None, factor: int = 3) -> DataFrame:
+    """Store ``factor`` copies of the marketplace in ``out_dir``, each with ids of its own, to try jobs at a larger size.
+
+    Tables without ids are carried over once. The result counts the rows, distinct ids and unmatched references of
+    every id column as stored; each count is ``factor`` times that of the source.
+    """
+    if factor < 1:
+        raise ValueError("factor must be at least 1")
+    source = Shop(spark, data_dir)
+
+    def enlarged(name: str) -> DataFrame:
+        rows, tasks = source.table(name), ceil(factor * source.size(name) / _BYTES_PER_TASK)
+        return scaling.copies(rows.repartition(max(tasks, 1)), factor) if scaling.id_columns(rows) else rows
+
+    names = [entity.table for entity in ENTITIES]
+    shop = _save_tables(Store(spark, out_dir), {name: enlarged(name) for name in (*names, LEXICON_TABLE)})
+    return scaling.id_counts({name: shop.table(name) for name in names})

@@ -1,53 +1,99 @@
-"""A folder of CSV files as a sender hands it over."""
+"""CSV files as a sender hands them over, from a folder or from a landing table, checked against their checksums."""
 
+from dataclasses import dataclass
+from functools import partial
+from typing import Self
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from quitanda.functions import file_pieces
+from quitanda.operators.landing import checksum_status, checksum_verdict
+from quitanda.operators.relational import lookup
 from quitanda.sources.files import SharedPath
-from quitanda.sources.schemas import Entity
+from quitanda.sources.schemas import ENTITIES
+from quitanda.sources.scratch import materialise
 from quitanda.sources.shop import required_source
+from quitanda.sources.store import empty_table
+
+# The cutting step travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(file_pieces)
 
+PIECE_BYTES = 1 << 20
 # A line of ``sha256sum``: the checksum, a space, a mark for text or binary mode, and the path.
 _MANIFEST_LINE = r"^(\p{XDigit}+) [ *]?(?:\./)?(.+)$"
 
 
+@dataclass(frozen=True)
 class Delivery:
-    """A file or subfolder belongs to the entity whose name's last word it contains.
+    """``files`` has ``file_path``, ``entity`` and a ``status``: ok, mismatch, unlisted, or listed but absent.
 
-    So ``2018_orders.csv`` holds orders, ``order_items/`` order items and ``translation.csv`` the category
-    translation.
+    ``pieces`` has the columns of a landing table, and the ``piece`` number and ``status`` of each row's file.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = SharedPath(spark, folder).qualified()
+    files: DataFrame
+    pieces: DataFrame
+
+    @classmethod
+    def from_table(cls, landing_files: DataFrame) -> Self:
+        """The files of a landing table, each as one piece."""
+        pieces = landing_files.withColumns({"piece": F.lit(0), "status": checksum_verdict("sha2(content, 256)")})
+        return cls(checksum_status(landing_files).drop("size_bytes"), pieces)
 
-    def records(self, entity: Entity, multi_line: bool = True) -> DataFrame:
-        """An entity's RFC 4180 records, after each file's header, in its declared text columns.
+    @classmethod
+    def from_folder(
+        cls, spark: SparkSession, folder: str, manifest: str | None = None, piece_bytes: int = PIECE_BYTES
+    ) -> Self:
+        """The ``.csv`` files in and below a folder. ``manifest`` is a ``sha256sum`` list with paths from that folder.
 
-        A file's own line end reads as a line feed inside fields too. A file in which fields may span lines has
-        to be read by one task. If they cannot, turn ``multi_line`` off, and Spark splits large files.
+        A file or subfolder belongs to the entity whose name's last word it contains. So ``2018_orders.csv`` holds
+        orders, ``order_items/`` order items and ``translation.csv`` the category translation. A file landed when
+        it was last modified. Files of any size are streamed, and cut into pieces that are parsed in parallel.
         """
-        reader = self.spark.read.schema(entity.schema).options(header=True, multiLine=multi_line, escape='"')
-        with required_source(entity.name, self._pattern(entity)):
-            return reader.csv(self._pattern(entity), recursiveFileLookup=True)
-
-    def files(self, entity: Entity) -> DataFrame:
-        """One row per non-empty file of an entity, with its whole content. Spark allows up to 2 GB per file."""
-        with required_source(entity.name, self._pattern(entity)):
-            found = self.spark.read.load(self._pattern(entity), "binaryFile", recursiveFileLookup=True)
-        return found.select(
-            F.substr("path", F.lit(len(self.folder) + 2)).alias("file_path"),
-            F.lit(entity.name).alias("entity"),
-            F.col("modificationTime").alias("landed_at"),
-            F.col("content").cast("string"),
+        folder = SharedPath(spark, folder).qualified()
+        with required_source("delivery", folder):
+            text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+        lines = text.selectExpr(
+            f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(folder) + 2}) AS file_path",
+            "_metadata.file_size AS size",
+            "binary(value) AS line",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS number",
         )
+        in_order = lines.repartition("file_path").sortWithinPartitions("file_path", "split", "number")
+        cut = partial(file_pieces.cut_files, piece_bytes=piece_bytes)
+        pieces = materialise(in_order.drop("split", "number").mapInArrow(cut, from_arrow_schema(file_pieces.PIECES)))
+
+        checksums = pieces.where("sha256 IS NOT NULL").select("file_path", "sha256")
+        found = _listing(text, folder).join(checksums, "file_path", "left")
+        owners = (F.when(F.col("file_path").rlike(f"^[^/]*{e.name.split('_')[-1]}"), e.name) for e in ENTITIES)
+        # A file without a line is empty, or holds just a byte order mark.
+        actual = "coalesce(sha256, sha2(if(length > 0, X'EFBBBF', X''), 256))"
+        status = F.when(F.col("is_present"), checksum_verdict(actual)).otherwise("absent")
+        compared = found.join(_listed_checksums(spark, manifest), "file_path", "full")
+        files = materialise(compared.withColumns({"entity": F.coalesce(*owners), "status": status}))
+        contents = pieces.selectExpr("file_path", "piece", "string(content) AS content")
+        return cls(files.select("file_path", "entity", "status"), lookup(contents, files, "file_path"))
+
+
+def _listing(text: DataFrame, folder: str) -> DataFrame:
+    """Every ``file_path`` that ``is_present``, with ``landed_at`` and ``length``. Readers skip empty files."""
+    spark, start = text.sparkSession, len(urlsplit(folder).path) + 1
+    paths = pa.array([unquote(urlsplit(uri).path)[start:] for uri in text.inputFiles()], pa.string())
+    dated = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(
+        f"substr(path, {len(folder) + 2}) AS file_path", "modificationTime AS landed_at", "length"
+    )
+    present = spark.createDataFrame(pa.table({"file_path": paths})).withColumn("is_present", F.lit(True))
+    return present.join(dated, "file_path", "left")
 
-    def listed_checksums(self, manifest: str) -> DataFrame:
-        """The ``listed_sha256`` per ``file_path`` in a ``sha256sum`` file whose paths start at this folder."""
-        lines = self.spark.read.text(manifest)
-        per_file = lines.groupBy(F.regexp_extract("value", _MANIFEST_LINE, 2).alias("file_path"))
-        return per_file.agg(F.max(F.regexp_extract("value", _MANIFEST_LINE, 1)).alias("listed_sha256"))
 
-    def _pattern(self, entity: Entity) -> str:
-        return f"{self.folder}/*{entity.name.split('_')[-1]}*"
+def _listed_checksums(spark: SparkSession, manifest: str | None) -> DataFrame:
+    with required_source("manifest", manifest):
+        lines = spark.read.text(manifest) if manifest else empty_table(spark, "value STRING")
+    entries = lines.where(F.col("value").rlike(_MANIFEST_LINE))
+    per_file = entries.groupBy(F.regexp_extract("value", _MANIFEST_LINE, 2).alias("file_path"))
+    return per_file.agg(F.max(F.regexp_extract("value", _MANIFEST_LINE, 1)).alias("listed_sha256"))

@@ -16,11 +16,16 @@ class Form(Enum):
 
 @dataclass(frozen=True)
 class Entity:
-    """One kind of marketplace record: its name in deliveries, its table, and its columns in file order."""
+    """One kind of marketplace record: its name in deliveries, its table, and its columns in file order.
+
+    Records with the same ``key`` are versions of each other. The key and ``also_required`` must be filled.
+    """
 
     name: str
     table: str
     columns: dict[str, Form]
+    key: tuple[str, ...] = ()
+    also_required: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -40,6 +45,8 @@ ORDERS = Entity(
         "order_delivered_customer_date": Form.TIME,
         "order_estimated_delivery_date": Form.TIME,
     },
+    key=("order_id",),
+    also_required=("customer_id",),
 )
 ITEMS = Entity(
     "order_items",
@@ -53,6 +60,8 @@ ITEMS = Entity(
         "price": Form.AMOUNT,
         "freight_value": Form.AMOUNT,
     },
+    key=("order_id", "order_item_id"),
+    also_required=("product_id", "seller_id"),
 )
 PAYMENTS = Entity(
     "payments",
@@ -64,6 +73,7 @@ PAYMENTS = Entity(
         "payment_installments": Form.WHOLE,
         "payment_value": Form.AMOUNT,
     },
+    key=("order_id", "payment_sequential"),
 )
 REVIEWS = Entity(
     "reviews",
@@ -77,6 +87,7 @@ REVIEWS = Entity(
         "review_creation_date": Form.TIME,
         "review_answer_timestamp": Form.TIME,
     },
+    key=("order_id", "review_id"),
 )
 CUSTOMERS = Entity(
     "customers",
@@ -88,6 +99,8 @@ CUSTOMERS = Entity(
         "customer_city": Form.TEXT,
         "customer_state": Form.TEXT,
     },
+    key=("customer_id",),
+    also_required=("customer_unique_id",),
 )
 # "lenght" is how the source system spells these columns.
 PRODUCTS = Entity(
@@ -104,6 +117,7 @@ PRODUCTS = Entity(
         "product_height_cm": Form.WHOLE,
         "product_width_cm": Form.WHOLE,
     },
+    key=("product_id",),
 )
 SELLERS = Entity(
     "sellers",
@@ -114,6 +128,7 @@ SELLERS = Entity(
         "seller_city": Form.TEXT,
         "seller_state": Form.TEXT,
     },
+    key=("seller_id",),
 )
 GEOLOCATION = Entity(
     "geolocation",
@@ -125,11 +140,13 @@ GEOLOCATION = Entity(
         "geolocation_city": Form.TEXT,
         "geolocation_state": Form.TEXT,
     },
+    also_required=("geolocation_zip_code_prefix",),
 )
 TRANSLATION = Entity(
     "category_translation",
     "category_translation",
     {"product_category_name": Form.TEXT, "product_category_name_english": Form.TEXT},
+    key=("product_category_name",),
 )
 
 ENTITIES = (ORDERS, ITEMS, PAYMENTS, REVIEWS, CUSTOMERS, PRODUCTS, SELLERS, GEOLOCATION, TRANSLATION)

@@ -5,10 +5,13 @@ from collections import Counter
 import pytest
 
 from quitanda import cli
-from quitanda.plans import analytics_sql, intake, landing
+from quitanda.operators.landing import file_records
+from quitanda.plans import analytics, analytics_sql, intake, landing, sentiment
 from quitanda.settings import RecommenderSettings
+from quitanda.sources.delivery import Delivery
 from quitanda.sources.schemas import ENTITIES, REVIEWS
 from quitanda.sources.shop import MissingSourceError, Shop
+from tests.support import plain
 from tests.support.tables import assert_same, rows, sql_result
 
 
@@ -31,32 +34,77 @@ def csv_dir(sent, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("large_files", [False, True])
-def test_import_changes_nothing_but_empty_fields_and_line_ends(spark, sent, csv_dir, out, large_files):
-    counts = dict(rows(intake.import_csv(spark, out, str(csv_dir), large_files=large_files)))
+def manifest_of(folder, path, **replaced):
+    listed = {str(file.relative_to(folder)): hashlib.sha256(file.read_bytes()).hexdigest() for file in folder.rglob("*.csv")}
+    path.write_text("".join(f"{checksum}  ./{name}\n" for name, checksum in (listed | replaced).items()))
+    return str(path)
+
+
+@pytest.mark.parametrize("piece_bytes", [1 << 20, 300])
+def test_files_of_any_size_are_checked_and_imported_alike(spark, sent, csv_dir, tmp_path, store, configure, piece_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(60 * piece_bytes)})
+    delivery = Delivery.from_folder(spark, str(csv_dir), manifest_of(csv_dir, tmp_path / "sums"), piece_bytes)
+    assert rows(delivery.files, "entity", "status") == sorted((entity.name, "ok") for entity in ENTITIES)
+    assert (delivery.pieces.count() > len(ENTITIES)) == (piece_bytes == 300)
+    shop = intake.import_delivery(delivery, store)
     for entity in ENTITIES:
-        expected = [tuple(value.replace("\r\n", "\n") if value else None for value in row) for row in sent[entity.name]]
-        assert Counter(rows(Shop(spark, out).table(entity.table))) == Counter(expected)
-        assert counts[entity.table] == len(sent[entity.name])
-    assert counts["sentiment_lexicon"] > 100
-    with pytest.raises(FileExistsError, match="shop_orders"):
-        intake.import_csv(spark, out, str(csv_dir))
-
-
-def test_imported_files_are_checked_against_the_manifest(spark, csv_dir, tmp_path, out):
-    checksum = hashlib.sha256((csv_dir / "reviews" / "day 1.csv").read_bytes()).hexdigest()
-    manifest = tmp_path / "checksums.txt"
-    manifest.write_text(f"{checksum}  ./reviews/day 1.csv\n{checksum} *all_shop_orders_2018.csv\n")
-    intake.import_csv(spark, out, str(csv_dir), str(manifest))
-    statuses = dict(rows(landing.landing_checksum_audit(spark, out), "entity", "status"))
-    assert statuses == {entity.name: "unlisted" for entity in ENTITIES} | {"reviews": "ok", "orders": "mismatch"}
-
-
-def test_a_missing_entity_stops_the_import_before_any_write(spark, tmp_path, out):
-    (tmp_path / "orders.csv").write_text("order_id\n")
-    with pytest.raises(MissingSourceError, match="order_items"):
-        intake.import_csv(spark, out, str(tmp_path))
-    assert not out.exists()
+        expected = [tuple(value or None for value in row) for row in sent[entity.name]]
+        assert Counter(rows(shop.table(entity.table))) == Counter(set(expected) if entity.key else expected)
+    landed = rows(landing.landing_ingest(spark, store.folder), "entity", "clean_records")
+    assert dict(landed) == {name: len(records) for name, records in sent.items()}
+
+
+def test_checksums_and_records_survive_every_kind_of_file_end(spark, tmp_path):
+    folder = tmp_path / "in + out 100%"
+    folder.mkdir()
+    bodies = ["", "a", "\n", "h\n1", "h\r\n1\r\n", '\r\nh\n"x\n\n""\n",y\n\n2,"\n"\n\n', 'h\n5" nail\nb\nc\r', "h\n\ufeffa\nb"]
+    for number, content in enumerate(bodies + ["\ufeff" + body for body in bodies]):
+        (folder / f"orders {number}+é.csv").write_bytes(content.encode())
+    delivery = Delivery.from_folder(spark, str(folder), manifest_of(folder, tmp_path / "sums"), piece_bytes=1)
+    assert rows(delivery.files) == sorted((path.name, "orders", "ok") for path in folder.iterdir())
+    assert delivery.pieces.where("landed_at IS NULL").isEmpty()
+    found = rows(file_records(delivery.pieces), "file_path", "piece", "position", "fields")
+    expected = [record for path in sorted(folder.iterdir()) for record in plain.csv_records(path.read_bytes().decode())]
+    assert [fields for *_, fields in found] == expected
+
+
+def test_what_is_wrong_is_quarantined_and_reported(spark, tmp_path, store, caplog):
+    folder = tmp_path / "sent"
+    folder.mkdir()
+    (folder / "sellers.csv").write_text("seller_id\ns1,1,old,SP\ns2,short\nseller_id,a,b,c\n,1,x,SP\ns1,1,new,\n")
+    (folder / "translation.csv").write_text("name,english\ncasa,home\n")
+    (folder / "notes.csv").write_text("note\nhello\n")
+    manifest = manifest_of(folder, tmp_path / "sums", **{"translation.csv": "0" * 64, "orders.csv": "0" * 64})
+    (folder / "geolocation.csv").write_text("zip\n1,2,3,4,5\n1,2,3,4,5\n")
+    imported = rows(intake.import_csv(spark, str(folder), store.folder, manifest))
+    assert imported == [*[("geolocation", list("12345"))] * 2, ("shop_sellers", ["s1", "1", "new", None])]
+    assert rows(store.load("quarantine/files"), "file_path", "reason") == [("translation.csv", "checksum mismatch")]
+    reasons = [(2, "wrong number of fields"), (3, "repeated header"), (4, "required value missing")]
+    assert rows(store.load("quarantine/records"), "position", "reason") == reasons
+    assert rows(store.load("quarantine/report")) == [
+        ("geolocation.csv", "geolocation", "unlisted"),
+        ("notes.csv", None, "ok"),
+        ("orders.csv", "orders", "absent"),
+        ("translation.csv", "category_translation", "mismatch"),
+    ]
+    assert "No usable file was delivered for: category_translation, customers, order_items, orders" in caplog.text
+
+
+def test_sentiment_needs_the_users_lexicon_and_a_rerun_replaces_the_tables(spark, csv_dir, tmp_path, out):
+    first = intake.import_csv(spark, str(csv_dir), out).count()
+    with pytest.raises(MissingSourceError, match="sentiment_lexicon"):
+        sentiment.review_sentiment(spark, out)
+    (tmp_path / "words.csv").write_text("term,kind\nsim,positive\nnao,negator\n")
+    assert intake.import_csv(spark, str(csv_dir), out, lexicon=str(tmp_path / "words.csv")).count() == first
+    assert rows(sentiment.review_sentiment(spark, out).where("review_id = 'r'"), "sentiment_score") == [(-1.0,)]
+
+
+def test_an_enlarged_shop_multiplies_the_sales(spark, awkward_dir, out):
+    intake.synthetic_scale_up(spark, awkward_dir, out, factor=4)
+    expected = [(month, *(4 * n if n else n for n in rest)) for month, *rest in rows(analytics.monthly_gmv(spark, awkward_dir))]
+    assert rows(analytics.monthly_gmv(spark, out)) == expected
+    for table in ("geolocation", "category_translation", "sentiment_lexicon"):
+        assert rows(Shop(spark, out).table(table)) == rows(Shop(spark, awkward_dir).table(table))
 
 
 def test_a_command_prints_and_saves_its_result(spark, tiny_dir, out, capsys):
