@@ -35,9 +35,19 @@ def entries_of(lists: DataFrame) -> DataFrame:
     return lists.select(PERSON, F.inline_outer("recommendations")).where("rank IS NOT NULL")
 
 
-def entries_for(documents: DataFrame, person: str | None) -> DataFrame:
-    """The entries of one person's document; none if there is no such document."""
-    return entries_of(documents.where(F.col(PERSON) == F.lit(person)))
+def listed_products(documents: DataFrame) -> DataFrame:
+    """Each document's ``products`` in rank order."""
+    return documents.selectExpr(PERSON, "model", "recommendations.product_id AS products")
+
+
+def changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The later ``listed_products``, and null for a document that is gone, each with its ``change``."""
+    both = later.join(earlier.withColumnRenamed("products", "before"), [PERSON, "model"], "full")
+    change = """CASE
+        WHEN before IS NULL THEN 'inserted' WHEN products IS NULL THEN 'removed'
+        WHEN products = before THEN 'kept' ELSE 'updated'
+    END"""
+    return both.selectExpr(PERSON, "model", "products", f"{change} AS change")
 
 
 def most_recommended(entries: DataFrame, count: int) -> DataFrame:
@@ -74,21 +84,30 @@ def list_statistics(lists: DataFrame, models: Sequence[str]) -> DataFrame:
 def coverage(lists: DataFrame, products: DataFrame) -> DataFrame:
     """Per model: how many of the catalogue's products are recommended at all, and how evenly.
 
-    ``effective_products`` is the number of equally frequent products that would be as concentrated as the
-    entries are (the inverse Simpson index).
+    ``unlisted_products`` are recommended because they were sold, but the catalogue lacks them. They do not count
+    towards its coverage. ``effective_products`` is the number of equally frequent products that would be as
+    concentrated as all entries are (the inverse Simpson index).
     """
     entries = lists.selectExpr("model", "explode_outer(recommendations.product_id) AS product_id").dropna()
     per_product = entries.groupBy("model", "product_id").agg(F.count("*").alias("entries"))
-    per_model = per_product.groupBy("model").agg(
-        F.count("*").alias("recommended_products"),
+    marked = per_product.join(products.selectExpr("product_id", "true AS is_listed"), "product_id", "left")
+    per_model = marked.groupBy("model").agg(
+        F.count("is_listed").alias("recommended_products"),
+        F.expr("count_if(is_listed IS NULL) AS unlisted_products"),
         settled("pow(sum(entries), 2) / sum(pow(entries, 2))").alias("effective_products"),
     )
     sized = per_model.withColumn("catalogue_products", products.agg(F.count("*")).scalar())
     return sized.withColumn("coverage_pct", percentage("recommended_products", "catalogue_products"))
 
 
-def audience(entries: DataFrame, product_id: str | None) -> DataFrame:
-    """Everyone who is recommended a product, with its rank and score for them and their total number."""
-    found = entries.where(F.col("product_id") == F.lit(product_id)).select(PERSON, "product_id", "rank", "score")
-    stored, seen = materialise_measured(found, persons="count(*)")
+def entries_with(lists: DataFrame, product_id: str | None) -> DataFrame:
+    """The entries of one product. Only the lists that hold it are taken apart."""
+    wanted = F.lit(product_id).cast("string")
+    holding = lists.where(F.array_contains("recommendations.product_id", wanted))
+    return entries_of(holding).where(F.col("product_id") == wanted)
+
+
+def audience(entries: DataFrame) -> DataFrame:
+    """One product's entries: everyone who is recommended it, with rank and score, and their total number."""
+    stored, seen = materialise_measured(entries.select(PERSON, "product_id", "rank", "score"), persons="count(*)")
     return stored.withColumn("audience_size", F.lit(seen["persons"]).cast("bigint"))

@@ -14,8 +14,9 @@ from quitanda.concurrency import run_together
 from quitanda.functions.arithmetic import money
 from quitanda.operators import cleaning, customers, delivery, documents, reviews, sales, snapshots
 from quitanda.operators.customers import PERSON
+from quitanda.operators.recommenders import SENTIMENT_MODEL
 from quitanda.operators.sales import Sales
-from quitanda.plans.recommendations import store_sentiment_documents
+from quitanda.plans.recommendations import store_documents, stored_documents
 from quitanda.reporting import log, report
 from quitanda.sources.scratch import materialise, releasing_scratch
 from quitanda.sources.shop import Shop
@@ -172,11 +173,16 @@ def serving_aggregates_load(spark: SparkSession, data_dir: str, out_dir: str | N
     return snapshots.control_totals(spark, stored, CONTROLS).drop("fingerprint")
 
 
-def stored_top_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 5) -> DataFrame:
-    """The leading categories as a dashboard page gets them: from the stored collection, which is built if missing."""
+def stored_top_categories(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 5, refresh: bool = False
+) -> DataFrame:
+    """The leading categories as a dashboard page gets them: from the stored collection.
+
+    That is built first with ``refresh``, or if it is missing.
+    """
     name = "collections/category_stats"
-    stored = stored_output(spark, out_dir, name) or Store(spark, out_dir).save(name, category_stats(spark, data_dir))
-    return stored.where(F.col("rank") <= count)
+    stored = not refresh and stored_output(spark, out_dir, name)
+    return (stored or Store(spark, out_dir).save(name, category_stats(spark, data_dir))).where(F.col("rank") <= count)
 
 
 def export_snapshot(collections: dict[str, DataFrame], store: Store) -> DataFrame:
@@ -197,16 +203,16 @@ def export_snapshot(collections: dict[str, DataFrame], store: Store) -> DataFram
     return snapshots.verified(copies, snapshots.control_totals(spark, collections, CONTROLS))
 
 
-def snapshot_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def snapshot_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, refresh: bool = False) -> DataFrame:
     """Export the nine dashboard collections as a verified snapshot that needs no database.
 
-    The collections are built first unless ``out_dir`` has them all.
+    The collections are built first with ``refresh``, or unless ``out_dir`` has them all.
     """
     shop, store = Shop(spark, data_dir), Store(spark, out_dir)
-    collections = {name: _stored(shop, out_dir, name) for name in COLLECTIONS}
-    if not all(collections.values()):
-        aggregates, recommendations = run_together(
-            spark, lambda: _store_aggregates(shop, store), lambda: store_sentiment_documents(shop, store)
+    aggregates = {name: not refresh and _stored(shop, out_dir, name) for name in COLLECTIONS if name != "recommendations"}
+    served = not refresh and stored_documents(store, [SENTIMENT_MODEL])
+    if not (served and all(aggregates.values())):
+        aggregates, served = run_together(
+            spark, lambda: _store_aggregates(shop, store), lambda: store_documents(shop, store, [SENTIMENT_MODEL])
         )
-        collections = {**aggregates, "recommendations": recommendations}
-    return export_snapshot(collections, store)
+    return export_snapshot({**aggregates, "recommendations": served}, store)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from quitanda.concurrency import run_together
 from quitanda.functions.arithmetic import money
 from quitanda.functions.labels import product_label
-from quitanda.operators import cleaning, customers, documents, recommenders, scores, shelves, walks
+from quitanda.operators import baskets, cleaning, customers, documents, recommenders, scores, shelves, walks
 from quitanda.operators.customers import PERSON
 from quitanda.operators.ranking import highest
 from quitanda.operators.recommenders import MODELS, POPULARITY_MODEL, SCORES, SENTIMENT_MODEL
@@ -17,15 +18,21 @@ from quitanda.operators.relational import lookup, stack
 from quitanda.operators.sales import Sales
 from quitanda.plans.sentiment import order_opinions, store_product_sentiment
 from quitanda.settings import RecommenderSettings
+from quitanda.sources.keyed import PART, KeyedTable
+from quitanda.sources.schemas import CUSTOMERS, ORDERS
 from quitanda.sources.scratch import materialise, materialised, releasing_scratch
 from quitanda.sources.shop import Shop
-from quitanda.sources.store import Store, stored_output
+from quitanda.sources.store import Store
 
 DEFAULTS = RecommenderSettings()
 COLLECTIONS = {
     POPULARITY_MODEL: "collections/baseline_recommendations",
     SENTIMENT_MODEL: "collections/recommendations",
 }
+AUDIENCES = "collections/recommendations_by_product"
+PARTNERS = "collections/bought_together"
+EXPORT = "exports/recommendations"
+MIN_PARTS = 16
 
 
 def _with_category(rows: DataFrame, shop: Shop) -> DataFrame:
@@ -61,21 +68,54 @@ def _lists(shop: Shop, models: Sequence[str], settings: RecommenderSettings = DE
     return _products_and_lists(shop, models, settings)[1]
 
 
-def _store_documents(lists: DataFrame, model: str, store: Store, generated_at: datetime) -> DataFrame:
-    """Replace a model's collection. Its files are sorted by person, so a lookup skips most of each."""
-    return store.save(COLLECTIONS[model], documents.of_model(lists, model, generated_at).sortWithinPartitions(PERSON))
+def _by_person(store: Store, model: str) -> KeyedTable:
+    return KeyedTable(store, COLLECTIONS[model], PERSON)
+
+
+def _by_product(store: Store) -> KeyedTable:
+    return KeyedTable(store, AUDIENCES, "product_id")
+
+
+def _store_documents(
+    lists: DataFrame, model: str, store: Store, parts: int, generated_at: datetime, by_product: bool = False
+) -> DataFrame:
+    """Replace a model's collection. What derives from the served model's is renewed from it as stored."""
+    stored = _by_person(store, model).save(documents.of_model(lists, model, generated_at), parts)
+    if model == SENTIMENT_MODEL:
+        flat = documents.entries_of(stored).select(PERSON, "product_id", "rank", "score")
+        writes = [lambda: store.save_csv(EXPORT, flat)]
+        if by_product or store.file(AUDIENCES).exists():
+            writes.append(lambda: _by_product(store).save(flat, parts))
+        run_together(store.spark, *writes)
+    return stored
 
 
 @releasing_scratch()
-def store_sentiment_documents(shop: Shop, store: Store) -> DataFrame:
-    """Replace only the collection that the dashboard serves."""
-    return _store_documents(_lists(shop, [SENTIMENT_MODEL]), SENTIMENT_MODEL, store, datetime.now(UTC))
+def store_documents(
+    shop: Shop,
+    store: Store,
+    models: Sequence[str] = MODELS,
+    settings: RecommenderSettings = DEFAULTS,
+    by_product: bool = False,
+) -> DataFrame:
+    """Build the lists of the given models once, and replace their collections and the product sentiment."""
+    products, lists = _products_and_lists(shop, models, settings)
+    parts, now = max(MIN_PARTS, shop.size(CUSTOMERS.table) // settings.part_bytes), datetime.now(UTC)
+    writes = (partial(_store_documents, lists, model, store, parts, now, by_product) for model in models)
+    *stored, _ = run_together(shop.spark, *writes, lambda: store_product_sentiment(products, store))
+    return stack(stored)
+
+
+def stored_documents(store: Store, models: Sequence[str] = MODELS) -> DataFrame | None:
+    """The documents of the given models, if the store has them all."""
+    if all(_by_person(store, model).exists() and store.reuses(COLLECTIONS[model]) for model in models):
+        return stack(_by_person(store, model).read() for model in models)
+    return None
 
 
 def _served_lists(shop: Shop, out_dir: str | None, models: Sequence[str]) -> DataFrame:
     """The lists that ``recommendation_documents`` stored in ``out_dir``, or else freshly built ones."""
-    stored = [stored_output(shop.spark, out_dir, COLLECTIONS[model]) for model in models]
-    return stack(stored) if all(stored) else _lists(shop, models)
+    return out_dir and stored_documents(Store(shop.spark, out_dir), models) or _lists(shop, models)
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,22 +170,40 @@ def cold_start_recommendations(
     return shelves.overall_entries(cold, _offered_products(shop), recommenders.rankings(settings), settings.list_length)
 
 
-@releasing_scratch()
 def recommendation_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: RecommenderSettings = DEFAULTS
 ) -> DataFrame:
     """Store one ranked document per buyer and model, the product sentiment, and a flat CSV export for other tools."""
-    store, now = Store(spark, out_dir), datetime.now(UTC)
-    products, lists = _products_and_lists(Shop(spark, data_dir), MODELS, settings)
-    flat = documents.entries_of(lists.where(F.col("model") == SENTIMENT_MODEL))
-    by_popularity, by_sentiment, *_ = run_together(
-        spark,
-        lambda: _store_documents(lists, POPULARITY_MODEL, store, now),
-        lambda: _store_documents(lists, SENTIMENT_MODEL, store, now),
-        lambda: store.save_csv("exports/recommendations", flat.select(PERSON, "product_id", "rank", "score")),
-        lambda: store_product_sentiment(products, store),
-    )
-    return by_popularity.unionByName(by_sentiment)
+    return store_documents(Shop(spark, data_dir), Store(spark, out_dir), MODELS, settings)
+
+
+def recommendation_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: RecommenderSettings = DEFAULTS
+) -> DataFrame:
+    """Store the documents for lookup by person, and the sentiment model's entries for lookup by product.
+
+    The result is those entries, each with the parts that a lookup of its person and of its product reads. Once
+    they are there, every job that replaces the documents renews them too.
+    """
+    store = Store(spark, out_dir)
+    store_documents(Shop(spark, data_dir), store, MODELS, settings, by_product=True)
+    entries = _by_person(store, SENTIMENT_MODEL).with_part(_by_product(store).read_with_part(), "person_part")
+    return entries.selectExpr("product_id", PERSON, "rank", "score", "person_part", f"{PART} AS product_part")
+
+
+@releasing_scratch()
+def products_bought_together(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10
+) -> DataFrame:
+    """Store, for every product, those most often delivered in the same order. That needs no returning buyers.
+
+    ``confidence`` is the share of the product's orders that have the partner, and ``lift`` is that share over the
+    partner's share of all orders.
+    """
+    shop = Shop(spark, data_dir)
+    partners = baskets.leading_partners(Sales.warehouse(shop.orders, shop.items).per_line(), count)
+    parts = max(MIN_PARTS, shop.size(ORDERS.table) // DEFAULTS.part_bytes)
+    return KeyedTable(Store(spark, out_dir), PARTNERS, "product_id").save(partners, parts)
 
 
 def _most_frequent_buyer(shop: Shop) -> str | None:
@@ -155,20 +213,23 @@ def _most_frequent_buyer(shop: Shop) -> str | None:
 
 
 def recommendation_lookup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, person: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, person: str | None = None, refresh: bool = False
 ) -> DataFrame:
     """One person's stored list with each product's category; by default that of the most frequent buyer.
 
-    The list comes from the documents in ``out_dir``, which are stored first if they are not there yet.
+    The list comes from the person's part of the documents in ``out_dir``. They are stored first with ``refresh``,
+    or if they are not there yet.
     """
     shop, store = Shop(spark, data_dir), Store(spark, out_dir)
-    stored, wanted = run_together(
+    served = _by_person(store, SENTIMENT_MODEL)
+    is_stored = not refresh and served.exists() and store.reuses(COLLECTIONS[SENTIMENT_MODEL])
+    _, wanted = run_together(
         spark,
-        lambda: stored_output(spark, out_dir, COLLECTIONS[SENTIMENT_MODEL]) or store_sentiment_documents(shop, store),
+        lambda: is_stored or store_documents(shop, store, [SENTIMENT_MODEL]),
         lambda: _most_frequent_buyer(shop) if person is None else person,
     )
     # Known to be a handful of rows, the entries filter the catalogue where it lies, without a shuffle.
-    entries = materialise(documents.entries_for(stored, wanted))
+    entries = materialise(documents.entries_of(served.lookup(wanted)))
     listed = lookup(shop.products, entries, "product_id", "left_semi")
     categorised = cleaning.with_category(entries, cleaning.product_categories(listed, shop.translation))
     return categorised.select(PERSON, "rank", "product_id", "category", *SCORES).orderBy("rank")
@@ -201,11 +262,20 @@ def product_audience(
 ) -> DataFrame:
     """Everyone to whom the sentiment model recommends a product, in the lists in ``out_dir`` or else fresh ones.
 
-    The default product is the first on the list of the person with the smallest id.
+    After ``recommendation_index``, only the product's part is read. The default product is the first on the list
+    of the person with the smallest id.
     """
-    lists = _served_lists(Shop(spark, data_dir), out_dir, [SENTIMENT_MODEL])
+    store = Store(spark, out_dir)
+
+    @cache
+    def lists() -> DataFrame:
+        served = [SENTIMENT_MODEL]
+        return stored_documents(store, served) or materialise(_lists(Shop(spark, data_dir), served))
+
     if product_id is None:
-        leading = lists.selectExpr(PERSON, "get(recommendations, 0).product_id AS product_id")
+        leading = lists().selectExpr(PERSON, "get(recommendations, 0).product_id AS product_id")
         first = leading.orderBy(F.isnull("product_id"), PERSON).first()
         product_id = first.product_id if first else None
-    return documents.audience(documents.entries_of(lists), product_id)
+    if _by_product(store).exists() and store.reuses(AUDIENCES):
+        return documents.audience(_by_product(store).lookup(product_id))
+    return documents.audience(documents.entries_with(lists(), product_id))

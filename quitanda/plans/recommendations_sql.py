@@ -119,15 +119,32 @@ counts AS (
 )
 SELECT *, {quotient("total_recommendations", "customers", 2)} AS avg_recommendations FROM counts"""
 
+LISTED_PRODUCTS = f"""WITH {_BUYERS}, {BOTH_MODELS}
+SELECT customer_unique_id, model, coalesce(list(product_id ORDER BY rank) FILTER (rank IS NOT NULL), []) AS products
+FROM (FROM persons, models) LEFT JOIN entries USING (customer_unique_id, model) GROUP BY customer_unique_id, model"""
+
 CATALOGUE_COVERAGE = f"""WITH {_BUYERS}, {BOTH_MODELS},
 shares AS (
-    SELECT model, count(*) / sum(count(*)) OVER (PARTITION BY model) AS share FROM entries GROUP BY model, product_id
+    SELECT model, product_id IN (SELECT product_id FROM shop_products) AS is_listed,
+        count(*) / sum(count(*)) OVER (PARTITION BY model) AS share
+    FROM entries GROUP BY model, product_id
 )
-SELECT model, count(*) AS recommended_products, {settled("1 / sum(share * share)")} AS effective_products,
+SELECT model, count(*) FILTER (is_listed) AS recommended_products, count(*) FILTER (NOT is_listed) AS unlisted_products,
+    {settled("1 / sum(share * share)")} AS effective_products,
     (SELECT count(*) FROM shop_products) AS catalogue_products,
-    {quotient("100 * count(*)", "SELECT count(*) FROM shop_products", 2)} AS coverage_pct
+    {quotient("100 * count(*) FILTER (is_listed)", "SELECT count(*) FROM shop_products", 2)} AS coverage_pct
 FROM shares GROUP BY model"""
 
+BOUGHT_TOGETHER = f"""WITH {SOURCES},
+members AS (SELECT DISTINCT order_id, product_id FROM sold),
+counted AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets FROM members)
+SELECT own.product_id,
+    row_number() OVER (PARTITION BY own.product_id ORDER BY count(*) DESC, other.product_id)::INTEGER AS rank,
+    other.product_id AS partner_id, count(*) AS orders_together, count(*) / own.baskets AS confidence,
+    confidence / (other.baskets / (SELECT count(DISTINCT order_id) FROM members)) AS lift
+FROM counted own JOIN counted other ON own.order_id = other.order_id AND own.product_id != other.product_id
+GROUP BY own.product_id, other.product_id, own.baskets, other.baskets QUALIFY rank <= 10"""
+
 PRODUCT_AUDIENCE = f"""WITH {_BUYERS}
 SELECT customer_unique_id, product_id, rank, score, count(*) OVER () AS audience_size FROM served
 WHERE product_id = (SELECT product_id FROM served ORDER BY customer_unique_id, rank LIMIT 1)"""

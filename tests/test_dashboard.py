@@ -81,3 +81,11 @@ def test_the_category_summary_is_csv_by_falling_revenue(spark, sample_dir, out):
     revenues = [Decimal(row["revenue"]) for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     assert len(revenues) == categories
     assert revenues == sorted(revenues, reverse=True)
+
+
+def test_a_reused_collection_is_reported_and_can_be_refreshed(spark, tiny_dir, awkward_dir, out, caplog):
+    old, new = (sql_result(dashboard_sql.LEADING_CATEGORIES, folder) for folder in (tiny_dir, awkward_dir))
+    dashboard.stored_top_categories(spark, tiny_dir, out)
+    assert_same(dashboard.stored_top_categories(spark, awkward_dir, out), old)
+    assert "category_stats, which was built 0.0 hours ago" in caplog.text
+    assert_same(dashboard.stored_top_categories(spark, awkward_dir, out, refresh=True), new)

@@ -1,13 +1,16 @@
+from collections import Counter
+
 import pytest
 
-from quitanda.operators import documents, scores, walks
+from quitanda.operators import baskets, documents, scores, walks
 from quitanda.operators.recommenders import POPULARITY_MODEL, SCORES, SENTIMENT_MODEL
 from quitanda.plans import recommendations, recommendations_sql, sentiment_sql
 from quitanda.plans.sentiment import PRODUCT_SENTIMENT
 from quitanda.settings import RecommenderSettings
+from quitanda.sources.keyed import KeyedTable
 from quitanda.sources.shop import MissingSourceError
 from quitanda.sources.store import Store
-from tests.support.tables import assert_same, rows, sql_result
+from tests.support.tables import assert_same, rows, sql_result, write_shop
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +68,51 @@ def test_unknown_persons_and_products_give_no_rows(spark, served, awkward_dir):
     assert recommendations.product_audience(spark, awkward_dir, folder, product_id="o'nothing").isEmpty()
 
 
+def test_lookups_read_one_part_and_follow_a_rerun(spark, tiny_dir, awkward_dir, store, monkeypatch):
+    index = recommendations.recommendation_index(spark, awkward_dir, store.folder)
+    entry = ["customer_unique_id", "product_id", "rank", "score"]
+    assert_same(index.select(entry), sql_result(recommendations_sql.SENTIMENT_RECOMMENDATIONS, awkward_dir).select(entry))
+    tables = {
+        "person_part": KeyedTable(store, recommendations.COLLECTIONS[SENTIMENT_MODEL], "customer_unique_id"),
+        "product_part": KeyedTable(store, recommendations.AUDIENCES, "product_id"),
+    }
+    for (column, table), key in zip(tables.items(), entry):
+        parts = rows(index.select(key, column).distinct())
+        assert len(dict(parts)) == len(parts) and max(Counter(dict(parts).values()).values()) < len(parts) / 4
+        for value, part in parts[:2] + parts[-2:]:
+            found = table.lookup(value)
+            assert {path.split("/")[-2] for path in found.inputFiles()} == {f"part={part}"}
+            assert set(rows(found, key)) == {(value,)}
+
+    recommendations.recommendation_documents(spark, tiny_dir, store.folder)
+    expected = sql_result(recommendations_sql.PRODUCT_AUDIENCE, tiny_dir)
+    monkeypatch.delattr(recommendations, "stored_documents")
+    assert_same(recommendations.product_audience(spark, tiny_dir, store.folder, expected["product_id"][0].as_py()), expected)
+    assert recommendations.product_audience(spark, tiny_dir, store.folder, "nothing").isEmpty()
+
+
+def test_coverage_counts_only_products_of_the_catalogue(spark, tmp_path):
+    sold = ["lamp", "unlisted", "unlisted too"]
+    shop = write_shop(
+        tmp_path,
+        shop_orders=[{"order_id": name, "customer_id": name, "order_status": "delivered"} for name in sold],
+        shop_customers=[{"customer_id": name, "customer_unique_id": name} for name in sold],
+        order_items=[{"order_id": name, "product_id": name} for name in sold],
+        shop_products=[{"product_id": "lamp"}, {"product_id": "never sold"}],
+    )
+    figures = ("recommended_products", "unlisted_products", "effective_products", "catalogue_products", "coverage_pct")
+    assert rows(recommendations.recommendation_coverage(spark, shop), *figures) == [(1, 2, 3.0, 2, 50.0)] * 2
+
+
+def test_an_order_with_a_hundred_thousand_products_is_not_expanded_into_pairs(spark):
+    bulk = spark.range(100_000).selectExpr("'bulk' AS order_id", "format_string('%05d', id) AS product_id")
+    small = spark.createDataFrame([("a", "77777"), ("a", "99999"), ("a", "99999"), ("b", "99999"), ("b", "new")])
+    partners = baskets.leading_partners(bulk.union(small), 2).toPandas().set_index(["product_id", "rank"]).sort_index()
+    assert len(partners) == 200_001
+    assert partners.loc["77777"].values.tolist() == [["99999", 2, 1.0, 1.0], ["00000", 1, 0.5, 1.5]]
+    assert partners.loc["00000"].partner_id.tolist() == ["00001", "00002"]
+
+
 def test_list_length_and_weights_are_configurable(spark, tiny_dir):
     settings = RecommenderSettings(list_length=3, popularity_weight=0.0, sentiment_weight=1.0)
     entries = recommendations.sentiment_recommendations(spark, tiny_dir, settings).collect()
