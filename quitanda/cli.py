@@ -13,6 +13,7 @@ from quitanda.plans import (
     batch_run,
     curated,
     dashboard,
+    deliveries,
     evaluation,
     factors,
     intake,
@@ -31,7 +32,7 @@ from quitanda.streaming import sales as live_sales
 
 Job = Callable[..., DataFrame]
 
-_LOADING = (intake, batch_run, landing, line_jobs, warehouse, curated, quality)
+_LOADING = (intake, batch_run, landing, line_jobs, warehouse, curated, deliveries, quality)
 _ANALYSIS = (analytics, dashboard, sentiment, recommendations, evaluation, factors)
 _STREAMING = (live_landing, live_reviews, live_sales)
 

@@ -37,8 +37,12 @@ def newest_versions(files: DataFrame) -> DataFrame:
 
 
 def winning_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The updates that are newer than what is stored, with their ``change`` and the ``months`` they touch."""
-    before = stored.selectExpr(
+    """The updates that are newer than what is stored, with their ``change`` and the ``months`` they touch.
+
+    The stored orders are first narrowed to those with an update. Where the updates are known to be few, that is a
+    filter on the scan, and the table is not shuffled.
+    """
+    before = stored.join(updates, "order_id", "left_semi").selectExpr(
         "order_id", "version AS old_version", "change AS old_change", "purchase_month AS old_month"
     )
     newer = updates.join(before, "order_id", "left").where("old_version IS NULL OR version > old_version")

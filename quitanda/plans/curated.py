@@ -5,6 +5,8 @@ time, and statuses are trimmed. A report reads the fact that is stored in ``out_
 applies these rules to only the tables that it needs, which gives the same figures.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,28 @@ class UnbalancedFactError(RuntimeError):
     """The joins that build the fact doubled or lost order lines."""
 
 
-def _joined_lines(shop: Shop) -> DataFrame:
+def joined_lines(shop: Shop, orders: DataFrame | None = None) -> DataFrame:
+    """The kept lines of all orders, or of the given ones, with all that matches them."""
     categories = cleaning.product_categories(shop.products, shop.translation)
-    curated = Sales.curated(shop.orders, shop.items)
+    curated = Sales.curated(orders or shop.orders, shop.items)
     return fact.joined_lines(curated, shop.customers, shop.payments, shop.reviews, categories)
 
 
+def store_balanced(shop: Shop, write: Callable[[], DataFrame]) -> DataFrame:
+    """Run a write that returns the stored fact, and fail unless that has one row per kept order line."""
+    sources = {entity.table: shop.table(entity.table) for entity in FACT_SOURCES}
+    table, _, (fates,) = run_together(
+        shop.spark,
+        write,
+        lambda: report("Source tables", quality.row_counts(sources)),
+        lambda: report("Order lines", fact.line_fates(shop.orders, shop.items)),
+    )
+    stored_rows = table.count()
+    if stored_rows != fates.kept_rows:
+        raise UnbalancedFactError(f"The fact has {stored_rows} rows for {fates.kept_rows} kept order lines")
+    return table
+
+
 def _fact_orders(shop: Shop, out_dir: str | None, detail: Entity) -> DataFrame:
     """Curated sales per order, with at least the details that come from one further entity."""
     if stored := stored_output(shop.spark, out_dir, FACT, fact.COLUMNS):
@@ -60,24 +78,14 @@ def curated_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     source repeats a key that should be unique.
     """
     shop = Shop(spark, data_dir)
-    sources = {entity.table: shop.table(entity.table) for entity in FACT_SOURCES}
-    store = Store(spark, out_dir)
-    table, _, (fates,) = run_together(
-        spark,
-        lambda: store.save_partitioned(FACT, fact.fact_rows(_joined_lines(shop)), "purchase_month"),
-        lambda: report("Source tables", quality.row_counts(sources)),
-        lambda: report("Order lines", fact.line_fates(shop.orders, shop.items)),
-    )
-    stored_rows = table.count()
-    if stored_rows != fates.kept_rows:
-        raise UnbalancedFactError(f"The fact has {stored_rows} rows for {fates.kept_rows} kept order lines")
-    return table
+    rows = fact.fact_rows(joined_lines(shop))
+    return store_balanced(shop, lambda: Store(spark, out_dir).save_partitioned(FACT, rows, "purchase_month"))
 
 
 def join_cardinality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every order line as either in the fact or dropped for a reason, and count unmatched ids."""
     shop = Shop(spark, data_dir)
-    return fact.cardinality_audit(fact.line_fates(shop.orders, shop.items), _joined_lines(shop))
+    return fact.cardinality_audit(fact.line_fates(shop.orders, shop.items), joined_lines(shop))
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:

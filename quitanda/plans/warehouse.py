@@ -30,9 +30,9 @@ def _load_delivered_orders(shop: Shop, store: Store) -> DataFrame:
     return store.save_partitioned(DELIVERED_ORDERS, rows, MONTH)
 
 
-def _stored_orders(shop: Shop, store: Store) -> DataFrame:
-    """The table of delivered orders, which is loaded first if the store does not have it yet."""
-    if not store.has(DELIVERED_ORDERS):
+def _stored_orders(shop: Shop, store: Store, refresh: bool) -> DataFrame:
+    """The table of delivered orders, which is loaded first with ``refresh`` or if the store does not have it yet."""
+    if refresh or not store.reuses(DELIVERED_ORDERS):
         return _load_delivered_orders(shop, store)
     return store.load(DELIVERED_ORDERS, ", ".join(f"{column} STRING" for column in (*KEPT_COLUMNS, MONTH)))
 
@@ -44,9 +44,11 @@ def warehouse_orders_partitioned(spark: SparkSession, data_dir: str, out_dir: st
     return table
 
 
-def warehouse_partition_sizes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def warehouse_partition_sizes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, refresh: bool = False
+) -> DataFrame:
     """Count the delivered orders in each stored partition, to spot thin or missing months."""
-    table = _stored_orders(Shop(spark, data_dir), Store(spark, out_dir))
+    table = _stored_orders(Shop(spark, data_dir), Store(spark, out_dir), refresh)
     return table.groupBy(MONTH).agg(F.count("*").alias("orders"))
 
 
@@ -56,9 +58,10 @@ def purchase_hours(
     out_dir: str | None = None,
     first_month: str = "2017-01",
     last_month: str = "2018-08",
+    refresh: bool = False,
 ) -> DataFrame:
     """Delivered orders per hour of the day, read from only those stored partitions that lie in the range."""
-    table = _stored_orders(Shop(spark, data_dir), Store(spark, out_dir))
+    table = _stored_orders(Shop(spark, data_dir), Store(spark, out_dir), refresh)
     hour = F.hour(parsing.clock_time("order_purchase_timestamp")).alias("purchase_hour")
     in_range = table.where(F.col(MONTH).between(first_month, last_month))
     return in_range.groupBy(hour).agg(F.count("*").alias("orders")).orderBy("purchase_hour")
@@ -74,7 +77,8 @@ def merge_orders(orders: DataFrame, files: DataFrame, store: Store) -> DataFrame
     table = PartitionedTable(store, CURRENT_ORDERS, first.schema, "purchase_month")
     if not table.exists():
         table.create(first)
-    winners = materialise(order_updates.winning_updates(order_updates.newest_versions(files), table.read()))
+    updates = materialise(order_updates.newest_versions(files))
+    winners = materialise(order_updates.winning_updates(updates, table.read()))
     touched = table.partitions_of(winners.selectExpr("explode(months) AS purchase_month"))
     carried_over = table.read(touched).join(winners, "order_id", "left_anti")
     table.replace(touched, carried_over.unionByName(winners.drop("months")))

@@ -4,12 +4,19 @@ import re
 
 import pytest
 
-from quitanda.operators.documents import entries_for
+from quitanda.operators import fact, order_updates
 from quitanda.operators.ranking import top_per_group
 from quitanda.operators.relational import lookup
 from quitanda.plans import analytics, curated, dashboard, evaluation, line_jobs, quality, recommendations, sentiment
+from quitanda.sources.scratch import materialise
 from quitanda.sources.shop import Shop
-from tests.support.tables import rows
+from tests.support.tables import add_file, rows, write_shop
+
+SPLIT_SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 @pytest.fixture
@@ -48,13 +55,7 @@ def test_plans_stay_in_the_jvm_and_rely_on_no_broadcast(spark, tiny_dir, configu
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, configure, plan_of):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    configure(SPLIT_SMALL_SKEW)
     lines = spark.range(60_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 1) AS order_id", "id AS amount")
     joined = lookup(lines, lines.groupBy("order_id").count(), "order_id")
     totals = joined.groupBy("order_id", "count").sum("amount")
@@ -72,7 +73,28 @@ def test_a_filter_on_the_score_does_not_score_the_text_again(spark, tiny_dir, pl
     assert plan.count("translate(review_comment_message") == 1
 
 
-def test_a_lookup_pushes_the_person_into_the_stored_documents(spark, tiny_dir, store, plan_of):
-    stored = recommendations.store_sentiment_documents(Shop(spark, tiny_dir), store)
-    plan = plan_of(entries_for(stored, "someone"), "formatted")
-    assert "EqualTo(customer_unique_id,someone)" in plan
+def test_the_fact_splits_a_hot_order_and_a_hot_product(spark, tmp_path, configure, plan_of):
+    configure(SPLIT_SMALL_SKEW | {"spark.sql.shuffle.partitions": "32"})
+    orders = [{"order_id": f"o{n}", "order_purchase_timestamp": "2018-01-01 10:00:00"} for n in range(9_000)]
+    write_shop(tmp_path, shop_orders=orders, shop_products=[{"product_id": f"p{n}"} for n in range(9_000)])
+    for file in range(8):
+        lines = [(f"o{n * (n % 3 != 0)}", f"p{n * (n % 3 != 1)}", f"{n + 1}.{file}") for n in range(9_000)]
+        add_file(tmp_path, "order_items", [dict(zip(("order_id", "product_id", "price"), line)) for line in lines])
+    built = fact.fact_rows(curated.joined_lines(Shop(spark, tmp_path)))
+    assert len(built.collect()) == 72_000
+    split = "".join(line for line in plan_of(built).splitlines() if "skew=true" in line)
+    assert "order_id" in split and "product_id" in split
+
+
+def test_weighing_purchases_scans_the_order_lines_once(spark, tiny_dir, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    evidence = recommendations.reviewed_purchases(Shop(spark, tiny_dir))
+    evidence.collect()
+    assert len(re.findall(r"FileScan.*freight_value", plan_of(evidence))) == 1
+
+
+def test_a_few_updates_do_not_shuffle_the_stored_orders(spark, tiny_dir, large_dir, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    updates = materialise(order_updates.newest_versions(Shop(spark, tiny_dir).landing_files))
+    winners = order_updates.winning_updates(updates, order_updates.first_versions(Shop(spark, large_dir).orders))
+    assert re.search(r"BroadcastHashJoin.*LeftSemi", plan_of(winners))

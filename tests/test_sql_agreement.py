@@ -13,10 +13,14 @@ from quitanda.plans import (
     curated_sql,
     dashboard,
     dashboard_sql,
+    deliveries,
+    deliveries_sql,
     evaluation,
     evaluation_sql,
     factors,
     factors_sql,
+    intake,
+    intake_sql,
     landing,
     landing_sql,
     line_jobs,
@@ -37,6 +41,11 @@ from quitanda.streaming import sales as live_sales
 from tests.support.tables import assert_same, sql_result
 
 CASES = [
+    (intake.import_csv, intake_sql.IMPORTED_ROWS),
+    (intake.synthetic_scale_up, intake_sql.TRIPLED_ID_COUNTS),
+    (deliveries.landing_to_curated_fact, deliveries_sql.CURRENT_FACT),
+    (deliveries.landing_to_serving, deliveries_sql.LIST_CHANGES),
+    (recommendations.products_bought_together, recommendations_sql.BOUGHT_TOGETHER),
     (landing.landing_ingest, landing_sql.LANDING_COUNTS),
     (landing.clean_layer_records, landing_sql.CLEAN_LAYER_RECORDS),
     (landing.landing_checksum_audit, landing_sql.CHECKSUM_AUDIT),
