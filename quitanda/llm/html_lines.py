@@ -17,6 +17,7 @@ HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | set("blockquote caption dd dl dt figcaption figure hgroup li ol p pre ul".split())
 UNREAD = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
 FURNITURE = set("aside dialog footer form header menu nav".split())
+WHOLE_PAGE = {"", "html", "head", "body"}
 # The open elements that a start tag closes without an end tag.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -52,7 +53,7 @@ class Element:
         if attributes.keys() - {"href"}:
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
             words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))
-            self.is_furniture |= not FURNITURE_NAMES.isdisjoint(map(str.lower, words))
+            self.is_furniture |= tag not in WHOLE_PAGE and not FURNITURE_NAMES.isdisjoint(map(str.lower, words))
             self.is_article |= attributes.get("itemprop") == "articleBody" or attributes.get("role") == "article"
             self.is_unread |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
             self.is_unread |= bool(_HIDING_STYLE.search(attributes.get("style") or ""))

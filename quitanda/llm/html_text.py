@@ -9,15 +9,13 @@ Comments and legal notices can be as dense as an article, so links and text that
 do not count as text. Pages are independent of each other: the job is one scan, without a shuffle.
 """
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.llm.arrays import bounds_of
-from quitanda.llm.html_lines import HEADINGS, Element, Line, read_lines
+from quitanda.llm.html_lines import HEADINGS, WHOLE_PAGE, Element, Line, read_lines
 
 # The standard deviation of the Gaussian, in lines.
 SMOOTHING = 1.0
@@ -101,23 +99,46 @@ def _furniture(lines: list[Line], blocks: list[Element]) -> set[Element]:
     return found
 
 
-def _content_region(lines: list[Line], blocks: list[Element], furniture: set[Element], dense: np.ndarray) -> list[Line]:
-    """The lines of the part of the page with the most ``dense`` characters, after its headline.
+def _texts(lines: list[Line], furniture: set[Element]) -> list[list[int]]:
+    """The lines outside the furniture, grouped into the texts that they may form.
 
-    Containers that are reached by the same tags and classes vote together, as sections of one text.
+    Containers that are reached by the same tags and classes are sections of one text, unless a menu or a headline
+    comes between them. Articles and table cells always stand alone.
     """
+    texts, latest, homes, breaks = [], {}, {}, 0
+    for at, line in enumerate(lines):
+        if line.block in furniture:
+            continue
+        breaks += _is_link_line(line) or line.block.tag == "h1"
+        container = line.block.container
+        if container not in homes:
+            kind = container if container.is_article or container.tag == "td" else container.path
+            key = kind, line.block is container
+            earlier, breaks_then = latest.get(key, (None, None))
+            homes[container] = key, earlier if breaks_then == breaks else []
+        key, text = homes[container]
+        if not text:
+            texts.append(text)
+        text.append(at)
+        latest[key] = text, breaks
+    return texts
+
+
+def _content_region(lines: list[Line], blocks: list[Element], furniture: set[Element], dense: np.ndarray) -> list[Line]:
+    """The lines from the headline to the end of the text with the most ``dense`` characters, or its whole article."""
     headlines = [at for at, line in enumerate(lines) if line.block.tag == "h1" and line.block not in furniture]
-    voters = [at for at in np.flatnonzero(dense) if lines[at].block.tag != "h1"] or list(np.flatnonzero(dense))
-    votes: Counter[int] = Counter()
-    for at in voters:
-        votes[lines[at].block.container.path] += dense[at]
-    if headlines and (following := [at for at in voters if at > headlines[0]]):
-        votes[lines[following[0]].block.container.path] *= HEADLINE_PREFERENCE
-    winner = max(votes, key=votes.get)
-    parts = [line.block.container for line in lines if line.block.container.path == winner]
-    first, end = parts[0].first, parts[-1].end
-    articles = [block for block in blocks if block.is_article and block.first <= first and end <= block.end]
-    if articles:
+    lead = next((at for at in np.flatnonzero(dense) if headlines and at > headlines[0]), None)
+    votes = dense.astype(float)
+    votes[headlines] = dense[headlines] > 0
+    text = max(_texts(lines, furniture), key=lambda own: votes[own].sum() * (HEADLINE_PREFERENCE if lead in own else 1))
+    opening, closing = (lines[at].block.container for at in (text[0], text[-1]))
+    first, end = (text[0], text[-1] + 1) if opening.tag in WHOLE_PAGE else (opening.first, closing.end)
+    if articles := [block for block in blocks if block.is_article and block.first <= first and end <= block.end]:
         first, end = articles[-1].first, articles[-1].end
-    nearest = max((at for at in headlines if at < end), default=first)
-    return [lines[nearest]] * (nearest < first) + lines[first:end]
+    headline = max((at for at in headlines if at < end), default=first)
+    if headline >= first:
+        return lines[first:end]
+    # Between a headline and the sections that its own container holds lies the opening of the text.
+    frame = lines[headline].block.container
+    is_framed = frame.end >= end and frame.tag not in WHOLE_PAGE
+    return lines[headline:end] if is_framed else [lines[headline], *lines[first:end]]
