@@ -5,7 +5,7 @@ a chunk with at most ``chunk_errors`` differences. Every choice of that many pla
 what remains names a bucket, so every pair within that radius shares a bucket.
 
 A bucket may hold a third of all rows, so its pairs are never listed. Each member is compared with the bucket's hub, and
-after that only with the members to which the caller has not yet connected it.
+after that only with the members that are not in its cluster already.
 """
 
 from collections.abc import Iterator
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.llm.arrays import groups, matrix
+from quitanda.llm.meetings import across_sides
 from quitanda.llm.workspace import Workspace, shuffle_partitions
 from quitanda.operators.relational import lookup
 
@@ -88,29 +89,13 @@ def close_hubs(members: DataFrame, signed: DataFrame, layout: SignatureLayout) -
 
 
 def close_blocks(members: DataFrame, nodes: DataFrame, layout: SignatureLayout, piece_size: int) -> DataFrame:
-    """Each ``node`` and its ``block`` with every ``other_block`` that has a close node of another component.
+    """Each ``node`` and its ``block`` with every ``other_block`` that has a close node of another cluster.
 
-    ``nodes`` has ``node``, ``signature``, ``component`` and ``block``. A bucket is cut into pieces that meet in
-    pairs, but the pieces of its largest component need not meet each other. A huge group of connected copies
-    with a few strangers therefore costs only as much as it has members.
+    ``nodes`` has ``node``, ``signature``, ``cluster`` and ``block``.
     """
-    placed = members.join(nodes.select("node", "component"), "node")
-    sizes = placed.groupBy("bucket", "component").count().groupBy("bucket")
-    mixed = sizes.agg(
-        F.expr("max(struct(count, component)).component AS main"),
-        F.expr(f"ceil((sum(count) - max(count)) / {piece_size}) AS stranger_pieces"),
-        F.expr(f"ceil(max(count) / {piece_size}) AS main_pieces"),
-    ).where("stranger_pieces > 0")
-    pieces = lookup(members, mixed, "bucket").join(nodes, "node").selectExpr(
-        "*",
-        "component != main AS is_stranger",
-        "if(is_stranger, pmod(hash(node), stranger_pieces), stranger_pieces + pmod(hash(node), main_pieces)) AS piece",
-    )
-    partners = "explode(array_remove(sequence(0L, stranger_pieces + if(is_stranger, main_pieces, 0) - 1), piece))"
-    seats = pieces.selectExpr("*", f"{partners} AS partner").selectExpr(
-        "xxhash64(bucket, least(piece, partner), greatest(piece, partner)) AS meeting",
-        *("node", "signature", "component", "block", "is_stranger"),
-    )
+    placed = members.join(nodes.select("node", "cluster"), "node")
+    seats = across_sides(placed.selectExpr("bucket AS group", "node", "cluster AS side", "1 AS weight"), piece_size)
+    seats = seats.join(nodes.select("node", "signature", "cluster", "block"), "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (row for meeting in groups(batches, "meeting") for row in _close_in_meeting(meeting, layout))
@@ -122,11 +107,11 @@ def close_blocks(members: DataFrame, nodes: DataFrame, layout: SignatureLayout,
 
 
 def _close_in_meeting(meeting: pa.Table, layout: SignatureLayout) -> set[tuple[int, int, int]]:
-    nodes, blocks, components = (meeting[name].to_numpy() for name in ("node", "block", "component"))
+    nodes, blocks, clusters = (meeting[name].to_numpy() for name in ("node", "block", "cluster"))
     signatures = matrix(meeting["signature"])
     found = set()
     for stranger in np.flatnonzero(meeting["is_stranger"].to_numpy()):
-        close = layout.are_close(signatures, signatures[stranger]) & (components != components[stranger])
+        close = layout.are_close(signatures, signatures[stranger]) & (clusters != clusters[stranger])
         if close.any():
             node, block = int(nodes[stranger]), int(blocks[stranger])
             found.update((node, block, other) for other in set(blocks[close].tolist()))

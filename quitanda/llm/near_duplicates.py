@@ -1,9 +1,10 @@
 """Group documents whose sets of word shingles are nearly the same.
 
 Each set gets a b-bit MinHash signature (Li and König, 2010), equal sets are folded into one node, and a multi-index
-Hamming join brings together the nodes with close signatures. Links are confirmed on the full sets, in tiles of bounded
-size that report only a spanning forest. A first pass tries each node against its hubs, which connects nearly all of a
-group of copies in linear time. A second pass takes every close pair that is still unconnected, so none is lost.
+Hamming join gathers the nodes with close signatures into clusters around hubs. Links are confirmed on the full sets, in
+tiles of bounded size that report only a spanning forest. A first pass tries each node against its hubs, which connects
+nearly all of a group of copies in linear time. A second pass takes what is still unconnected within each cluster, and
+every close pair between clusters, so no link is lost.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from quitanda.llm.arrays import RunningHash, bounds_of, groups, long_lists, matr
 from quitanda.llm.components import connected_components
 from quitanda.llm.hamming_index import SignatureLayout, close_blocks, close_hubs, shared_buckets
 from quitanda.llm.identity import KEY, KEY_COLUMNS, keyed
+from quitanda.llm.meetings import across_sides, piece_size
 from quitanda.llm.words import AT_WHITE_SPACE, hash_words, text_batches
 from quitanda.llm.workspace import Workspace, shuffle_partitions
 from quitanda.operators.relational import lookup
@@ -81,9 +83,10 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = DEF
         with_hubs = suspects.where("nearest IS NOT NULL")
         seats = with_hubs.selectExpr("block AS tile", "explode(array(node, smallest, nearest)) AS node")
         early = connected_components(_confirmed_links(seats, texts, settings), work)
-        placed = suspects.join(early, "node", "left").withColumn("component", F.coalesce("parent", "node"))
-        unsettled = close_blocks(members, placed, layout, settings.block_size)
-        seats = unsettled.selectExpr("xxhash64(sort_array(array(block, other_block))) AS tile", "node")
+        placed = suspects.join(early, "node", "left").withColumn("side", F.coalesce("parent", "node"))
+        within = across_sides(placed.withColumnRenamed("cluster", "group"), settings.block_size).select("meeting", "node")
+        between = close_blocks(members, suspects, layout, settings.block_size)
+        seats = between.selectExpr("xxhash64(sort_array(array(block, other_block))) AS tile", "node").union(within)
         components = connected_components(early.union(_confirmed_links(seats, texts, settings)), work)
 
         of_sets = firsts.join(components, "node", "left").selectExpr(*same_set, "coalesce(parent, node) AS root")
@@ -138,13 +141,15 @@ def _signed(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
 
 def _in_blocks(nodes: DataFrame, members: DataFrame, settings: NearDuplicateSettings, work: Workspace) -> DataFrame:
-    """The nodes that share a bucket, each in a ``block`` of bounded size with others of the same smallest hub."""
+    """The nodes that share a bucket, each in the ``cluster`` that its hubs lead to and a bounded ``block`` of that."""
     hubs = work.store(close_hubs(members, nodes, settings.layout))
-    suspects = nodes.join(members.select("node").distinct(), "node").join(hubs, "node", "left")
-    suspects = suspects.withColumn("family", F.coalesce("smallest", "node"))
-    blocks = F.expr(f"ceil(sum(1 + n_shingles div {_SHINGLES_PER_SEAT}) / {settings.block_size}) AS blocks")
-    divided = lookup(suspects, suspects.groupBy("family").agg(blocks), "family")
-    return divided.withColumn("block", F.expr("xxhash64(family, pmod(xxhash64(node), blocks))"))
+    clusters = connected_components(hubs.selectExpr("node", "smallest AS parent"), work)
+    suspects = nodes.join(members.select("node").distinct(), "node").join(hubs.join(clusters, "node"), "node", "left")
+    weight = f"1 + n_shingles div {_SHINGLES_PER_SEAT} AS weight"
+    suspects = suspects.selectExpr("* EXCEPT (parent)", "coalesce(parent, node) AS cluster", weight)
+    size = piece_size(nodes.sparkSession, "sum(weight)", 1, settings.block_size)
+    divided = lookup(suspects, suspects.groupBy("cluster").agg(F.expr(f"ceil(sum(weight) / {size}) AS blocks")), "cluster")
+    return divided.withColumn("block", F.expr("xxhash64(cluster, pmod(xxhash64(node), blocks))"))
 
 
 def _confirmed_links(seats: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
