@@ -87,7 +87,7 @@ def _lists(matrix: np.ndarray) -> pa.Array:
 
 
 def _solve(equations: pa.Table, ratings: pa.Table, regularisation: float) -> tuple[np.ndarray, np.ndarray]:
-    """The block's sorted ids and their factors. The penalty grows with an id's number of ratings (Zhou et al., 2008)."""
+    """The block's sorted ids and their factors. An id's penalty grows with its ratings (Zhou et al., 2008)."""
     ids, firsts = np.unique(ratings["id"].to_numpy(), return_index=True)
     penalties = regularisation * ratings["ratings"].to_numpy()[firsts]
     equations = equations.sort_by("id")

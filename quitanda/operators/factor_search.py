@@ -87,14 +87,16 @@ def _cell(highest_norm: float) -> Column:
     """A product's band of norms, and its direction: which of its factors is the largest, and which the next."""
     band = f"floor({NORM_BANDS} * least(try_divide(norm, {highest_norm}D), 1))"
     leading = "slice(sort_array(transform(factors, (factor, at) -> struct(factor, at)), false).at, 1, 2)"
-    return F.expr(f"{band} * {DIRECTIONS} + aggregate({leading}, 0, (code, at) -> code * size(factors) + at) % {DIRECTIONS}")
+    direction = f"aggregate({leading}, 0, (code, at) -> code * size(factors) + at) % {DIRECTIONS}"
+    return F.expr(f"{band} * {DIRECTIONS} + {direction}")
 
 
 def _visits(persons: DataFrame, products: DataFrame) -> DataFrame:
     """The persons, once for each ``cell`` that could improve their list."""
     corners = products.selectExpr("cell", "norm", "posexplode(factors) AS (at, factor)").groupBy("cell", "at")
     per_cell = corners.agg(F.max("factor").alias("factor"), F.max("norm").alias("norm")).groupBy("cell")
-    boxes = per_cell.agg(F.expr("sort_array(collect_list(struct(at, factor))).factor AS factors"), F.expr("max(norm) norm"))
+    corner = F.expr("sort_array(collect_list(struct(at, factor))).factor AS factors")
+    boxes = per_cell.agg(corner, F.max("norm").alias("norm"))
     cells = persons.sparkSession.sparkContext.broadcast(boxes.toArrow())
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +107,9 @@ def _visits(persons: DataFrame, products: DataFrame) -> DataFrame:
     return persons.mapInArrow(choose, f"{persons.schema.toDDL()}, cell LONG")
 
 
-def _search_cells(persons: DataFrame, owned: DataFrame, products: DataFrame, length: int, block_products: int) -> DataFrame:
+def _search_cells(
+    persons: DataFrame, owned: DataFrame, products: DataFrame, length: int, block_products: int
+) -> DataFrame:
     """Each person's best products of every block in the cells that they visit."""
     visits = materialise(_visits(persons, products))
     groups = visits.groupBy("cell").agg(F.expr(f"ceil(count(*) / {GROUP_PERSONS}) AS groups"))

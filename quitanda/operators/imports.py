@@ -42,7 +42,7 @@ def judged_records(pieces: DataFrame) -> DataFrame:
         f"{_by_entity({entity.name: _fault(entity) for entity in ENTITIES})} AS reason",
     )
     keys = _by_entity({entity.name: f"array({_fields(entity, entity.key)})" for entity in ENTITIES if entity.key})
-    keyed = records.selectExpr("*", f"if(reason IS NULL, {keys}, NULL) AS key", "if(key IS NULL, version, NULL) AS place")
+    keyed = records.selectExpr("*", f"nvl2(reason, NULL, {keys}) AS key", "nvl2(key, NULL, version) AS place")
     newest = keyed.groupBy("entity", "reason", "key", "place").agg(F.expr("max(struct(version, fields)) AS newest"))
     return newest.select("entity", "newest.fields", "newest.version", "reason")
 

@@ -25,9 +25,10 @@ def id_columns(rows: DataFrame) -> list[str]:
 
 
 def copies(rows: DataFrame, factor: int) -> DataFrame:
-    """Every row ``factor`` times. A new id is a digest of the copy's number and the old id, so tables need no mapping."""
+    """Every row ``factor`` times. A new id digests the copy's number and the old id, so tables need no mapping."""
     numbered = rows.withColumn("copy", F.expr(f"explode(sequence(1, {factor}))"))
-    return numbered.withColumns({name: F.expr(f"md5(concat(copy, ':', {name}))") for name in id_columns(rows)}).drop("copy")
+    new_ids = {name: F.expr(f"md5(concat(copy, ':', {name}))") for name in id_columns(rows)}
+    return numbered.withColumns(new_ids).drop("copy")
 
 
 def id_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

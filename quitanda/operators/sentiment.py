@@ -120,7 +120,9 @@ def order_opinions(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
-def weighted_purchases(lines: DataFrame, describe: Callable[[DataFrame], DataFrame] = lambda orders: orders) -> DataFrame:
+def weighted_purchases(
+    lines: DataFrame, describe: Callable[[DataFrame], DataFrame] = lambda orders: orders
+) -> DataFrame:
     """The totals of each product in each order, with its ``weight`` there.
 
     A purchase weighs its share of the order's revenue, or of its lines if the order has no revenue. ``describe`` gets
@@ -130,7 +132,8 @@ def weighted_purchases(lines: DataFrame, describe: Callable[[DataFrame], DataFra
     totals = cleaning.line_totals(lines.where("order_id IS NOT NULL"), "order_id", "product_id")
     # As one generated row, the totals are not pruned differently for their two uses, which so share one scan.
     purchases = totals.selectExpr("inline(array(struct(*)))")
-    orders = purchases.groupBy("order_id").agg(F.expr("sum(items) AS order_items"), F.expr("sum(worth_cents) order_cents"))
+    per_order = purchases.groupBy("order_id")
+    orders = per_order.agg(F.sum("items").alias("order_items"), F.sum("worth_cents").alias("order_cents"))
     weight = F.expr("if(order_cents > 0, worth_cents / order_cents, items / order_items)")
     return lookup(purchases, describe(orders), "order_id").withColumn("weight", weight)
 

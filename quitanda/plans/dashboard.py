@@ -209,7 +209,8 @@ def snapshot_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
     The collections are built first with ``refresh``, or unless ``out_dir`` has them all.
     """
     shop, store = Shop(spark, data_dir), Store(spark, out_dir)
-    aggregates = {name: not refresh and _stored(shop, out_dir, name) for name in COLLECTIONS if name != "recommendations"}
+    names = [name for name in COLLECTIONS if name != "recommendations"]
+    aggregates = {name: not refresh and _stored(shop, out_dir, name) for name in names}
     served = not refresh and stored_documents(store, [SENTIMENT_MODEL])
     if not (served and all(aggregates.values())):
         aggregates, served = run_together(

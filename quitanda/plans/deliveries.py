@@ -86,7 +86,10 @@ def landing_to_curated_fact(spark: SparkSession, data_dir: str, out_dir: str | N
 
 @releasing_scratch()
 def landing_to_serving(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: RecommenderSettings = recommendations.DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: RecommenderSettings = recommendations.DEFAULTS,
 ) -> DataFrame:
     """Merge the landed files, renew all that the dashboard serves, and tell whose lists changed.
 

@@ -72,7 +72,11 @@ def import_delivery(delivery: Delivery, store: Store, lexicon: DataFrame | None
 
 @releasing_scratch()
 def import_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, manifest: str | None = None, lexicon: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    manifest: str | None = None,
+    lexicon: str | None = None,
 ) -> DataFrame:
     """Build the source tables in ``out_dir`` from CSV files, and return all their rows as lists of values.
 
@@ -96,7 +100,7 @@ def import_csv(
 
 
 def synthetic_scale_up(spark: SparkSession, data_dir: str, out_dir: str | None = None, factor: int = 3) -> DataFrame:
-    """Store ``factor`` copies of the marketplace in ``out_dir``, each with ids of its own, to try jobs at a larger size.
+    """Store ``factor`` copies of the marketplace, each with ids of its own, to try every job at a larger size.
 
     Tables without ids are carried over once. The result counts the rows, distinct ids and unmatched references of
     every id column as stored; each count is ``factor`` times that of the source.

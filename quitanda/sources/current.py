@@ -53,7 +53,8 @@ class CurrentTables:
 
         def to_entity(entity: Entity) -> None:
             table, won = self._tables[entity.table], winners[entity.table]
-            touched = table.partitions_of(won.selectExpr("explode(array_append(nvl(old_parts, array()), part)) AS part"))
+            parts = won.selectExpr("explode(array_append(nvl(old_parts, array()), part)) AS part")
+            touched = table.partitions_of(parts)
             carried_over = table.read(touched).join(won, imports.merge_key(entity), "left_anti")
             table.replace(touched, carried_over.unionByName(won.drop("old_parts", "is_change")))
 
@@ -63,6 +64,6 @@ class CurrentTables:
         schema = StructType.fromDDL(f"{entity.schema}, version {imports.VERSION_TYPE}, part STRING")
         table = PartitionedTable(self._store, f"{FOLDER}/{entity.table}.parquet", schema, "part")
         if not table.exists():
-            origin = (f"CAST(NULL AS {imports.VERSION_TYPE}) AS version", "concat('first-', spark_partition_id()) AS part")
+            origin = (f"CAST(NULL AS {imports.VERSION_TYPE}) AS version", "'first-' || spark_partition_id() AS part")
             table.create(start.table(entity.table).selectExpr("*", *origin), rebalance=False)
         return table

@@ -55,7 +55,7 @@ class PartitionedTable:
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
     def replace(self, partitions: Collection[str | None], rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which may derive from the table, the whole content of the partitions. Returns the new table."""
+        """Make ``rows``, which may derive from the table, the whole content of the partitions. Returns the table."""
         if not all(value is None or _PLAIN_NAME.fullmatch(value) for value in partitions):
             raise ValueError(f"Values of {self._partition} must consist of letters, digits and hyphens")
         if partitions:

@@ -41,7 +41,8 @@ def _opinion_windows(job: LiveJob, length: str, slide: str | None = None) -> Dat
             F.expr("count_if(sentiment_score = 0) AS neutral"),
             F.sum("sentiment_score").alias("score_total"),
         )
-        added = windows.selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)", month)
+        bounds = ("window.start AS window_start", "window.end AS window_end")
+        added = windows.selectExpr(*bounds, "* EXCEPT (window)", month)
         key = ["month", "window_start", "window_end"]
         add_to_totals(table, added, key, batch_id, mean_sentiment=settled("score_total / reviews"))
 

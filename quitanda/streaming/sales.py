@@ -20,7 +20,9 @@ def _sale_months(orders: DataFrame) -> DataFrame:
 def _by_month(sales: DataFrame) -> DataFrame:
     """From totals per order. An order counts only if it ``is_new``."""
     return sales.groupBy(F.expr("left(purchase_month, 4) AS year"), "purchase_month").agg(
-        F.count_if("is_new").alias("orders"), F.sum("items").alias("items"), F.sum("revenue_cents").alias("revenue_cents")
+        F.count_if("is_new").alias("orders"),
+        F.sum("items").alias("items"),
+        F.sum("revenue_cents").alias("revenue_cents"),
     )
 
 
@@ -54,7 +56,8 @@ def stream_monthly_gmv(
         with materialised(orders.with_part(per_order.select("order_id", "items", "revenue_cents"))) as added:
             sold, known = concerning(added, key, orders.read_with_part(), seen.read())
             marked = added.join(sold, key).join(known.selectExpr(*key, "false AS is_new").distinct(), key, "left")
-            add_to_totals(months, _by_month(marked.fillna({"is_new": True})), ["year", "purchase_month"], batch_id, gmv=gmv)
+            increments = _by_month(marked.fillna({"is_new": True}))
+            add_to_totals(months, increments, ["year", "purchase_month"], batch_id, gmv=gmv)
             seen.append(added, batch_id)
 
     arrivals = job.arrivals(ITEMS.table)

@@ -48,7 +48,7 @@ def add_to_totals(
 
 
 def concerning(batch: DataFrame, key: Sequence[str], *tables: DataFrame) -> list[DataFrame]:
-    """The rows of each table whose key is in the batch. The key's first column partitions them, and prunes the scans."""
+    """The rows of each table whose key is in the batch. The key's first column partitions them, and prunes scans."""
     partitions = [row[0] for row in batch.select(key[0]).distinct().collect()]
     return [table.where(F.col(key[0]).isin(partitions)).join(batch, list(key), "left_semi") for table in tables]
 

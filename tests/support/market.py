@@ -60,7 +60,7 @@ class Market:
 
     def __init__(self, tables: dict[str, list[dict]]):
         self.tables = tables
-        english = {row["product_category_name"]: row["product_category_name_english"] for row in tables["category_translation"]}
+        english = dict(row.values() for row in tables["category_translation"])
         self.categories = {}
         for product in tables["shop_products"]:
             name = (product["product_category_name"] or "").strip(" ")
@@ -120,10 +120,13 @@ class Market:
         """Each reviewed product's score and number of reviewed orders."""
         texts = grouped((review for review in reviews if review.has_text), lambda review: review.order_id)
         evidence = defaultdict(list)
-        for order, lines in grouped((line for line in self.lines if line.order_id in texts), lambda x: x.order_id).items():
-            opinion, worth = fmean(review.score or 0 for review in texts[order]), [max(x.revenue or 0, 0) for x in lines]
+        reviewed = (line for line in self.lines if line.order_id in texts)
+        for order, lines in grouped(reviewed, lambda line: line.order_id).items():
+            opinion = fmean(review.score or 0 for review in texts[order])
+            worth = [max(line.revenue or 0, 0) for line in lines]
             for line, own in zip(lines, worth):
-                evidence[line.product].append((order, opinion, float(own / sum(worth)) if any(worth) else 1 / len(lines)))
+                weight = float(own / sum(worth)) if any(worth) else 1 / len(lines)
+                evidence[line.product].append((order, opinion, weight))
         columns = {product: list(zip(*rows)) for product, rows in evidence.items()}
         return {
             product: (settled(fmean(opinions, weights)) if any(weights) else 0.0, len(set(orders)))
@@ -135,7 +138,7 @@ class Market:
         sales = grouped(lines, lambda line: line.product)
         revenue = {product: float(total(line.revenue for line in own) or 0) for product, own in sales.items()}
         if weight is None:
-            ranked = [(p, own[0].category, revenue[p], len({line.order_id for line in own})) for p, own in sales.items()]
+            ranked = [(p, own[0].category, revenue[p], len({x.order_id for x in own})) for p, own in sales.items()]
             return lambda owned: plain.recommended(owned, ranked, 10, False, 10)
 
         def scaled(values: dict[str, float]) -> dict[str, float]:

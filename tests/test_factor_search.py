@@ -10,7 +10,9 @@ def vectors(spark, matrix, column):
     return spark.createDataFrame(named, f"{column} STRING, factors ARRAY<FLOAT>")
 
 
-@pytest.mark.parametrize("block_products, equal_norms", [(1000, False), (300, False), (150, False), (7, False), (20, True)])
+@pytest.mark.parametrize(
+    "block_products, equal_norms", [(1000, False), (300, False), (290, False), (150, False), (7, False), (20, True)]
+)
 def test_search_equals_scoring_all_pairs(spark, monkeypatch, block_products, equal_norms):
     monkeypatch.setattr(factor_search, "GROUP_PERSONS", 25)
     draw = np.random.default_rng(block_products)

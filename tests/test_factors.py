@@ -130,7 +130,8 @@ def test_hit_ranks_follow_the_model_or_else_the_popularity_baseline(spark, awkwa
     for person, product, source, hit_rank in outcomes:
         assert source == ("als" if training[person] >= 3 else "popularity")
         if source == "als":
-            offered = sorted((-tastes[person] @ traits[other], other) for other in traits if (person, other) not in owned)
+            unowned = (other for other in traits if (person, other) not in owned)
+            offered = sorted((-tastes[person] @ traits[other], other) for other in unowned)
             assert hit_rank == {other: rank for rank, (_, other) in enumerate(offered[:10], 1)}.get(product)
         else:
             assert hit_rank == baseline[person, product]

@@ -35,13 +35,14 @@ def csv_dir(sent, tmp_path_factory):
 
 
 def manifest_of(folder, path, **replaced):
-    listed = {str(file.relative_to(folder)): hashlib.sha256(file.read_bytes()).hexdigest() for file in folder.rglob("*.csv")}
+    files = {str(file.relative_to(folder)): file.read_bytes() for file in folder.rglob("*.csv")}
+    listed = {name: hashlib.sha256(content).hexdigest() for name, content in files.items()}
     path.write_text("".join(f"{checksum}  ./{name}\n" for name, checksum in (listed | replaced).items()))
     return str(path)
 
 
 @pytest.mark.parametrize("piece_bytes", [1 << 20, 300])
-def test_files_of_any_size_are_checked_and_imported_alike(spark, sent, csv_dir, tmp_path, store, configure, piece_bytes):
+def test_files_of_any_size_are_checked_and_read_alike(spark, sent, csv_dir, tmp_path, store, configure, piece_bytes):
     configure({"spark.sql.files.maxPartitionBytes": str(60 * piece_bytes)})
     delivery = Delivery.from_folder(spark, str(csv_dir), manifest_of(csv_dir, tmp_path / "sums"), piece_bytes)
     assert rows(delivery.files, "entity", "status") == sorted((entity.name, "ok") for entity in ENTITIES)
@@ -57,7 +58,8 @@ def test_files_of_any_size_are_checked_and_imported_alike(spark, sent, csv_dir,
 def test_checksums_and_records_survive_every_kind_of_file_end(spark, tmp_path):
     folder = tmp_path / "in + out 100%"
     folder.mkdir()
-    bodies = ["", "a", "\n", "h\n1", "h\r\n1\r\n", '\r\nh\n"x\n\n""\n",y\n\n2,"\n"\n\n', 'h\n5" nail\nb\nc\r', "h\n\ufeffa\nb"]
+    bodies = ["", "a", "\n", "h\n1", "h\r\n1\r\n", "h\n﻿a\nb"]
+    bodies += ['\r\nh\n"x\n\n""\n",y\n\n2,"\n"\n\n', 'h\n5" nail\nb\nc\r']
     for number, content in enumerate(bodies + ["\ufeff" + body for body in bodies]):
         (folder / f"orders {number}+é.csv").write_bytes(content.encode())
     delivery = Delivery.from_folder(spark, str(folder), manifest_of(folder, tmp_path / "sums"), piece_bytes=1)
@@ -101,7 +103,8 @@ def test_sentiment_needs_the_users_lexicon_and_a_rerun_replaces_the_tables(spark
 
 def test_an_enlarged_shop_multiplies_the_sales(spark, awkward_dir, out):
     intake.synthetic_scale_up(spark, awkward_dir, out, factor=4)
-    expected = [(month, *(4 * n if n else n for n in rest)) for month, *rest in rows(analytics.monthly_gmv(spark, awkward_dir))]
+    months = rows(analytics.monthly_gmv(spark, awkward_dir))
+    expected = [(month, *(figure and 4 * figure for figure in figures)) for month, *figures in months]
     assert rows(analytics.monthly_gmv(spark, out)) == expected
     for table in ("geolocation", "category_translation", "sentiment_lexicon"):
         assert rows(Shop(spark, out).table(table)) == rows(Shop(spark, awkward_dir).table(table))

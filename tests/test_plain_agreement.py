@@ -89,7 +89,8 @@ def test_raw_order_item_and_order_lines(market, expect):
 
 
 def test_raw_payment_lines(market, expect):
-    paid = [(x[2] or "unknown", number(x[4])) for x in raw_lines(market, "payments") if len(x) > 4 and x[0] != "order_id"]
+    records = (fields for fields in raw_lines(market, "payments") if len(fields) > 4 and fields[0] != "order_id")
+    paid = [(fields[2] or "unknown", number(fields[4])) for fields in records]
     kinds = grouped((row for row in paid if row[1] is not None and row[1] >= 0), lambda row: row[0])
     values = {kind: [value for _, value in own] for kind, own in kinds.items()}
     expect(line_jobs.payment_totals, [(kind, len(own), sum(own), mean(own, 2)) for kind, own in values.items()])
@@ -98,7 +99,8 @@ def test_raw_payment_lines(market, expect):
 def test_landed_monthly_sales(market, expect):
     def records(entity):
         files = (file["content"] for file in market.tables["landing_files"] if file["entity"] == entity)
-        return [[re.sub("\r\n|\n", " ", x) for x in record] + [""] * 8 for f in files for record in plain.csv_records(f)]
+        sent = (record for content in files for record in plain.csv_records(content))
+        return [[re.sub("\r\n|\n", " ", field) for field in record] + [""] * 8 for record in sent]
 
     orders = [x for x in records("orders") if x[0] and x[2].strip(" ") == "delivered" and moment(x[3])]
     items = [(x[0], number(x[5]), number(x[6])) for x in records("order_items") if (number(x[5]) or 0) > 0]
@@ -129,9 +131,10 @@ def test_imported_rows(market, expect):
 
 
 def test_leading_categories_and_products(market, expect):
-    dated = grouped((x for x in market.sold if x.order.month and x.product in market.categories), lambda x: x.order.month)
+    known = (line for line in market.sold if line.order.month and line.product in market.categories)
+    dated = grouped(known, lambda line: line.order.month)
     monthly = {m: {c: revenue_of(own) for c, own in grouped(dated[m], lambda x: x.category).items()} for m in dated}
-    expect(analytics.top_categories_per_month, [(month, *row) for month in monthly for row in league(monthly[month], 5)])
+    expect(analytics.top_categories_per_month, [(m, *row) for m in monthly for row in league(monthly[m], 5)])
     sales = grouped(market.sold, lambda line: line.product)
     expect(
         dashboard.top_products,
@@ -149,7 +152,8 @@ def test_revenue_map(spark, market, awkward_dir):
     sampled = (list(row.values()) for row in market.tables["geolocation"])
     places = {(zip_of(code), number(lat, DEGREES), number(lng, DEGREES)) for code, lat, lng, *_ in sampled}
     expected = []
-    for code, own in sorted(grouped((x for x in market.sold if zip_of(x.order.zip)), lambda x: zip_of(x.order.zip)).items()):
+    placed = (line for line in market.sold if zip_of(line.order.zip))
+    for code, own in sorted(grouped(placed, lambda line: zip_of(line.order.zip)).items()):
         points = [place for place in places if place[0] == code and None not in place]
         centre = [pytest.approx(fmean(point[axis] for point in points)) if points else None for axis in (1, 2)]
         expected.append((code, len({line.order_id for line in own}), revenue_of(own), len(points), *centre))
@@ -159,7 +163,8 @@ def test_revenue_map(spark, market, awkward_dir):
 def test_payment_mix_and_review_scores(market, expect):
     expected = []
     for kind, own in grouped(market.tables["order_payments"], lambda row: row["payment_type"]).items():
-        values, plans = [number(x["payment_value"]) for x in own], [number(x["payment_installments"], WHOLE) for x in own]
+        values = [number(row["payment_value"]) for row in own]
+        plans = [number(row["payment_installments"], WHOLE) for row in own]
         expected.append((kind, len(own), total(values), mean(values, 2), mean(plans, 2), kind != "not_defined"))
     expect(analytics.payment_mix, expected)
     stars = Counter(review.stars for review in market.reviews)
@@ -227,10 +232,12 @@ def test_dashboard_headlines(market, expect):
 
     dated = [line for line in market.sold if line.order.month]
     ((_, *leader),) = league({c: revenue_of(own) for c, own in grouped(market.sold, lambda x: x.category).items()}, 1)
-    buyers = Counter(order.person for order in market.orders.values() if order.is_delivered and order.person is not None)
+    buyers = Counter(x.person for x in market.orders.values() if x.is_delivered and x.person is not None)
     repeats = sum(count > 1 for count in buyers.values())
-    undefined = [number(x["payment_value"]) for x in market.tables["order_payments"] if x["payment_type"] == "not_defined"]
-    sales, loyalty = (len({x.order_id for x in dated}), revenue_of(dated)), (repeats, share(100 * repeats, len(buyers), 2))
+    payments = market.tables["order_payments"]
+    undefined = [number(row["payment_value"]) for row in payments if row["payment_type"] == "not_defined"]
+    sales = (len({line.order_id for line in dated}), revenue_of(dated))
+    loyalty = (repeats, share(100 * repeats, len(buyers), 2))
     expect(dashboard.overview_kpis, [(*sales, *leader, len(buyers), *loyalty, len(undefined), total(undefined))])
 
 

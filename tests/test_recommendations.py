@@ -71,7 +71,8 @@ def test_unknown_persons_and_products_give_no_rows(spark, served, awkward_dir):
 def test_lookups_read_one_part_and_follow_a_rerun(spark, tiny_dir, awkward_dir, store, monkeypatch):
     index = recommendations.recommendation_index(spark, awkward_dir, store.folder)
     entry = ["customer_unique_id", "product_id", "rank", "score"]
-    assert_same(index.select(entry), sql_result(recommendations_sql.SENTIMENT_RECOMMENDATIONS, awkward_dir).select(entry))
+    entries = sql_result(recommendations_sql.SENTIMENT_RECOMMENDATIONS, awkward_dir)
+    assert_same(index.select(entry), entries.select(entry))
     tables = {
         "person_part": KeyedTable(store, recommendations.COLLECTIONS[SENTIMENT_MODEL], "customer_unique_id"),
         "product_part": KeyedTable(store, recommendations.AUDIENCES, "product_id"),
@@ -87,7 +88,8 @@ def test_lookups_read_one_part_and_follow_a_rerun(spark, tiny_dir, awkward_dir,
     recommendations.recommendation_documents(spark, tiny_dir, store.folder)
     expected = sql_result(recommendations_sql.PRODUCT_AUDIENCE, tiny_dir)
     monkeypatch.delattr(recommendations, "stored_documents")
-    assert_same(recommendations.product_audience(spark, tiny_dir, store.folder, expected["product_id"][0].as_py()), expected)
+    asked = expected["product_id"][0].as_py()
+    assert_same(recommendations.product_audience(spark, tiny_dir, store.folder, asked), expected)
     assert recommendations.product_audience(spark, tiny_dir, store.folder, "nothing").isEmpty()
 
 

@@ -97,7 +97,11 @@ def data_files(folder):
 
 @pytest.mark.parametrize(
     "job, windows",
-    [(reviews.stream_sentiment_per_minute, 1), (reviews.stream_sentiment_sliding, 4), (reviews.stream_trending_words, 1)],
+    [
+        (reviews.stream_sentiment_per_minute, 1),
+        (reviews.stream_sentiment_sliding, 4),
+        (reviews.stream_trending_words, 1),
+    ],
 )
 def test_a_review_that_is_weeks_late_counts_and_touches_only_its_month(spark, tmp_path, out, job, windows):
     shop = tmp_path / "shop"
@@ -125,7 +129,7 @@ def test_a_small_batch_neither_reads_nor_rewrites_unrelated_history(spark, tmp_p
     add_file(shop, table, tables[table])
     job(spark, shop, out, StreamSettings(files_per_batch=1, part_bytes=1_000))
     own_part = f"part={zlib.crc32(b'o7') % int(next(out.glob('live/*_parts')).read_text())}"
-    unrelated = [path for path in data_files(out) if path.parent.name.startswith("part=") and path.parent.name != own_part]
+    unrelated = [path for path in out.glob("live/**/part=*/*.parquet") if path.parent.name != own_part]
     for path in unrelated:
         # Deliberately corrupted, so that any read of it fails.
         path.write_bytes(b"not a table")
