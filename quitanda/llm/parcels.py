@@ -45,7 +45,7 @@ class Parcel(NamedTuple):
 
 def pack(records: np.ndarray) -> bytes:
     """Compress an array. Equal byte positions are put together first, since small numbers are mostly zero bytes."""
-    planes = np.ascontiguousarray(records).view(np.uint8).reshape(len(records), records.itemsize).T.tobytes()
+    planes = np.ascontiguousarray(records).view(np.uint8).reshape(len(records), records.itemsize).T.flatten()
     return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
 
 

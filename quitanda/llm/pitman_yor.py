@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quitanda.llm.arrays import chain_hash, is_new, sorted_set
 from quitanda.llm.parcels import PARCEL, SELF, Inbox, Parcel, as_batches, deliver, grand_totals, of_kind, pack, scatter
-from quitanda.llm.seating import first_seating, reseat, table_counts
+from quitanda.llm.seating import first_seating, reseat, resized, table_counts
 from quitanda.llm.words import AT_WHITE_SPACE, Words, hash_words, text_batches
 from quitanda.llm.workspace import Workspace
 from quitanda.operators.relational import stack
@@ -47,6 +47,7 @@ _REPORT = np.dtype([("key", "u8"), ("inside", "i8"), ("serving", "i8")])
 _DRAW = np.dtype([("appetite", "f4"), ("mass", "f4")])
 _SAMPLE = np.dtype([("tables", "i8"), ("root_customers", "i8"), ("root_tables", "i8")])
 _RESTAURANTS = ("words", "menu", "openers")
+_ROOT = ("guests", "openers")
 
 
 @dataclass(frozen=True)
@@ -123,13 +124,13 @@ def fit(docs: DataFrame, settings: PitmanYorSettings = DEFAULTS) -> PitmanYorMod
     with Workspace(docs.sparkSession) as work:
         counted = texts.mapInArrow(partial(_count_pairs, settings, shards), from_arrow_schema(PARCEL))
         opened = seated = work.store(deliver(counted, partial(_open_restaurants, settings.samples, shards)))
-        census = work.store(deliver(of_kind(opened, "census"), _count_words))
+        census = root = work.store(deliver(of_kind(opened, "census"), _count_words))
         tokens, vocabulary = grand_totals(census, 2)
         root_tables, samples, root_sizes = vocabulary, [], []
         last_round = settings.burn_in + settings.samples
         for number in range(last_round + 1):
             root_weight = _appetite(root_tables, settings, rng) / (vocabulary + 1)
-            reports = census.union(of_kind(seated, "report"))
+            reports = stack([census, of_kind(root, *_ROOT), of_kind(seated, "report")])
             root = work.store(deliver(reports, partial(_seat_root, settings, number, root_weight)))
             root_customers, root_tables, root_mass = grand_totals(root, 3)
             if number > settings.burn_in:
@@ -216,10 +217,14 @@ def _seat_root(
 
     is_served = customers > 0
     guests, weights = customers[is_served], np.full(is_served.sum(), weight)
-    openers = first_seating(guests, weights, rng)
-    # The root's customers change between rounds, so its chain starts anew and runs for longer.
-    for _ in range(2 * settings.sweeps_per_round):
+    if number:
+        openers = resized(inbox.joined("openers", _NUMBER), inbox.joined("guests", _NUMBER), guests)
+    else:
+        openers = first_seating(guests, weights, rng)
+    for _ in range(settings.sweeps_per_round):
         openers = reseat(openers, guests, weights, settings.discount, rng)
+    for kind, records in zip(_ROOT, (guests, openers)):
+        yield Parcel(kind, shard, SELF, pack(records))
     root_tables = np.zeros_like(customers)
     root_tables[is_served] = table_counts(openers, guests)
 

@@ -44,31 +44,46 @@ def reseat(
     """
     firsts = bounds_of(customers)
     willing = first_seating(customers, weights / (1 - discount), rng)
-    moving = np.flatnonzero(~_is_among(willing, openers))
+    openers_before, has_opened = _located(willing, openers)
+    moving = np.flatnonzero(~has_opened)
     movers = willing[moving]
     earlier_movers, earlier_openers = np.searchsorted(movers, firsts), np.searchsorted(openers, firsts)
-    # A joiner follows one of the movers with a chance of at most reach / (reach + i).
+    mover_dish = np.repeat(np.arange(len(customers)), np.diff(earlier_movers))
+
+    # A joiner follows one of the movers with a chance of at most reach / (reach + i), and only if one came earlier.
     reach = discount / (1 - discount) * np.diff(earlier_movers)
     others = first_seating(customers, reach, rng)
-    others = others[~_is_among(others, openers)]
-    joiners = np.concatenate([movers, others[~_is_among(others, movers)]])
-
-    dish = np.searchsorted(firsts, joiners, "right") - 1
-    place = joiners - firsts[dish]
-    tables = 1 + np.searchsorted(openers, joiners) - earlier_openers[dish]
+    other_dish = np.repeat(np.arange(len(customers)), table_counts(others, customers) - 1)
+    is_late = others > movers[earlier_movers[other_dish]]
+    others, other_dish = others[is_late], other_dish[is_late]
+    (tables_before, is_opener), (movers_before, is_mover) = _located(others, openers), _located(others, movers)
+    stays = np.flatnonzero(~is_opener & ~is_mover)
+
+    dish = np.concatenate([mover_dish, other_dish[stays]])
+    place = np.concatenate([movers, others[stays]]) - firsts[dish]
+    tables = 1 + np.concatenate([openers_before[moving], tables_before[stays]]) - earlier_openers[dish]
     # The number of the earlier joiner that each follows, movers first. Beyond the last one, it sits down freely.
-    choice = rng.random(len(joiners)) * (place - discount * tables) / discount
+    choice = rng.random(len(dish)) * (place - discount * tables) / discount
     choice[len(movers) :] *= (reach[dish] / (reach[dish] + place))[len(movers) :]
     followed = earlier_movers[dish] + choice.astype(np.int64)
     is_tied = (choice < place - tables)[: len(movers)]
-    is_tied[followed[followed < np.searchsorted(movers, joiners)]] = True
+    is_tied[followed[followed < np.concatenate([np.arange(len(movers)), movers_before[stays]])]] = True
     return np.delete(willing, moving[is_tied])
 
 
+def resized(openers: np.ndarray, before: np.ndarray, customers: np.ndarray) -> np.ndarray:
+    """A seating after the numbers of customers have changed. The last to come leave first, and newcomers join."""
+    dish = np.repeat(np.arange(len(before)), table_counts(openers, before) - 1)
+    place = openers - bounds_of(before)[dish]
+    return (bounds_of(customers)[dish] + place)[place < customers[dish]]
+
+
 def table_counts(openers: np.ndarray, customers: np.ndarray) -> np.ndarray:
     """The number of tables that serve each dish."""
     return 1 + np.diff(np.searchsorted(openers, bounds_of(customers)))
 
 
-def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    return np.append(ordered, -1)[np.searchsorted(ordered, values)] == values
+def _located(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of the ordered numbers lie below each value, and whether it is one of them."""
+    below = np.searchsorted(ordered, values)
+    return below, np.append(ordered, -1)[below] == values
