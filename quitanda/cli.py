@@ -5,6 +5,7 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -35,15 +36,18 @@ Job = Callable[..., DataFrame]
 _LOADING = (intake, batch_run, landing, line_jobs, warehouse, curated, deliveries, quality)
 _ANALYSIS = (analytics, dashboard, sentiment, recommendations, evaluation, factors)
 _STREAMING = (live_landing, live_reviews, live_sales)
+MODULES = (*_LOADING, *_ANALYSIS, *_STREAMING)
 
 
-def jobs() -> dict[str, Job]:
-    """Every job by name: the public functions whose first parameters are a session and the data folder."""
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Job]:
+    """Every job by name: the modules' own public functions whose first parameters are a session and the data folder."""
     return {
         name: job
-        for module in (*_LOADING, *_ANALYSIS, *_STREAMING)
+        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+        if job.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
@@ -66,10 +70,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         command.add_argument(flag, type=type(default), default=default, help=hint)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quitanda", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter, default in _defaults(job).items():
@@ -94,9 +98,9 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
     return {name: argument(name, default) for name, default in _defaults(options.job).items()}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> int:
     """Run one job and return the exit status."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(options.master)
