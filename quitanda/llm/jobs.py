@@ -18,14 +18,7 @@ from quitanda.llm.chat_layouts import records_of_rows
 from quitanda.llm.chat_template import format_chats
 from quitanda.llm.identifiers import IDENTIFIER, KINDS
 from quitanda.llm.identity import KEY
-from quitanda.sources.shop import required_source
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or directory ``<name>.parquet`` of the data folder."""
-    path = f"{str(data_dir).rstrip('/')}/{name}.parquet"
-    with required_source(name, path):
-        return spark.read.parquet(path)
+from quitanda.llm.tables import read_table
 
 
 def sample_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
