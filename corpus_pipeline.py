@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from quitanda.llm import decontamination, line_runs, mixing, near_duplicates
 from quitanda.llm.identity import KEY, annotated
-from quitanda.llm.jobs import read_table, sample_by_labels
+from quitanda.llm.jobs import sample_by_labels
+from quitanda.llm.tables import read_table
 from quitanda.llm.workspace import Workspace
 from quitanda.operators.ranking import top_per_group
 
