@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quitanda.llm.arrays import groups, matrix
 from quitanda.llm.meetings import across_sides
 from quitanda.llm.workspace import Workspace, shuffle_partitions
-from quitanda.operators.relational import lookup
+from quitanda.operators.relational import lookup, stack
 
 
 @dataclass(frozen=True)
@@ -88,13 +88,15 @@ def close_hubs(members: DataFrame, signed: DataFrame, layout: SignatureLayout) -
     return close.agg(F.min("hub").alias("smallest"), F.expr("min(struct(distance, hub)).hub AS nearest"))
 
 
-def close_blocks(members: DataFrame, nodes: DataFrame, layout: SignatureLayout, piece_size: int) -> DataFrame:
+def close_blocks(
+    members: DataFrame, nodes: DataFrame, layout: SignatureLayout, piece_size: int, work: Workspace
+) -> DataFrame:
     """Each ``node`` and its ``block`` with every ``other_block`` that has a close node of another cluster.
 
     ``nodes`` has ``node``, ``signature``, ``cluster`` and ``block``.
     """
-    placed = members.join(nodes.select("node", "cluster"), "node")
-    seats = across_sides(placed.selectExpr("bucket AS group", "node", "cluster AS side", "1 AS weight"), piece_size)
+    compared = work.store(_comparison_groups(members, nodes.select("node", "cluster"), piece_size // 8))
+    seats = across_sides(compared.withColumn("weight", F.lit(1)), piece_size)
     seats = seats.join(nodes.select("node", "signature", "cluster", "block"), "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,6 +108,22 @@ def close_blocks(members: DataFrame, nodes: DataFrame, layout: SignatureLayout,
     return meetings.mapInArrow(compare, "node LONG, block LONG, other_block LONG")
 
 
+def _comparison_groups(members: DataFrame, clusters: DataFrame, crowd: int) -> DataFrame:
+    """The ``group``, ``node`` and ``side`` by which all members of a bucket that differ in cluster face each other.
+
+    A large cluster fills nearly every bucket of its signature. Where it has more than a ``crowd``, it leaves the
+    bucket, and the rest become its guests. It so meets each of them once, instead of once per bucket.
+    """
+    placed = members.join(clusters, "node")
+    crowds = placed.groupBy("bucket", "cluster").count().where(F.col("count") > crowd).groupBy("bucket")
+    hosts = crowds.agg(F.expr("max(struct(count, cluster)).cluster AS host"))
+    rest = lookup(placed, hosts, "bucket", "left").where("cluster IS DISTINCT FROM host")
+    guests = rest.where("host IS NOT NULL").selectExpr("host AS cluster", "node").distinct()
+    residents = clusters.join(guests.select("cluster").distinct(), "cluster")
+    visits = (own.selectExpr("xxhash64(cluster) group", "node", f"{n}L side") for n, own in enumerate([guests, residents]))
+    return stack([rest.selectExpr("bucket AS group", "node", "cluster AS side"), *visits])
+
+
 def _close_in_meeting(meeting: pa.Table, layout: SignatureLayout) -> set[tuple[int, int, int]]:
     nodes, blocks, clusters = (meeting[name].to_numpy() for name in ("node", "block", "cluster"))
     signatures = matrix(meeting["signature"])

@@ -85,7 +85,7 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = DEF
         early = connected_components(_confirmed_links(seats, texts, settings), work)
         placed = suspects.join(early, "node", "left").withColumn("side", F.coalesce("parent", "node"))
         within = across_sides(placed.withColumnRenamed("cluster", "group"), settings.block_size).select("meeting", "node")
-        between = close_blocks(members, suspects, layout, settings.block_size)
+        between = close_blocks(members, suspects, layout, settings.block_size, work)
         seats = between.selectExpr("xxhash64(sort_array(array(block, other_block))) AS tile", "node").union(within)
         components = connected_components(early.union(_confirmed_links(seats, texts, settings)), work)
 
