@@ -142,7 +142,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     printed = printed.withColumn("fingerprint", F.xxhash64("paths"))
     first_fit = F.coalesce(*(F.when(layout.fits(F.col("paths")), layout.name) for layout in layouts))
     with Workspace(records.sparkSession) as work:
-        schemas = printed.groupBy("fingerprint").agg(F.min("paths").alias("paths"))
+        schemas = printed.select("fingerprint", "paths").distinct()
         chosen = work.keep(schemas.select("fingerprint", first_fit.alias("layout")))
     matched = lookup(printed.drop("paths"), chosen, "fingerprint", "left")
     parsed = computed_once(matched, "parsed", F.try_parse_json("own_record"))

@@ -172,6 +172,8 @@ def _tiled(pairs: DataFrame, settings: TilingSettings) -> DataFrame:
         lengths = np.array([length for tiles in tilings for _, _, length in tiles], np.int64)
         return long_lists(bounds_of([len(tiles) for tiles in tilings]), lengths)
 
-    tiled = pairs.withColumn("tiles", F.arrow_udf(tile_lengths, "ARRAY<LONG>").asNondeterministic()("tokens", "excerpt"))
+    # Declared as not deterministic, the tiling is not copied into the filters that follow.
+    tiles = F.arrow_udf(tile_lengths, "ARRAY<LONG>").asNondeterministic()
+    tiled = pairs.withColumn("tiles", tiles("tokens", "excerpt"))
     measured = tiled.selectExpr("*", "size(tiles) AS n_tiles", "aggregate(tiles, 0L, (a, b) -> a + b) AS covered")
     return measured.selectExpr(*KEY, "item_id", "needed", "n_tiles", "covered", "covered / size(tokens) AS coverage")

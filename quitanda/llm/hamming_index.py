@@ -1,8 +1,8 @@
-"""A multi-index Hamming join (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
+"""A multi-index Hamming join (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
 
-A signature is cut into chunks. Two signatures that differ in fewer than ``chunks * (chunk_errors + 1)`` places must have
-a chunk with at most ``chunk_errors`` differences. Every choice of that many places is blanked out of every chunk, and
-what remains names a bucket, so every pair within that radius shares a bucket.
+A signature is cut into chunks. Two signatures that differ in fewer than ``chunks * (chunk_errors + 1)`` places must
+have a chunk with at most ``chunk_errors`` differences. Every choice of that many places is blanked out of every chunk,
+and what remains names a bucket, so every pair within that radius shares a bucket.
 
 A bucket may hold a third of all rows, so its pairs are never listed. Each member is compared with the bucket's hub, and
 after that only with the members that are not in its cluster already.
@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from quitanda.llm.arrays import groups, matrix
 from quitanda.llm.meetings import across_sides
 from quitanda.llm.workspace import Workspace, shuffle_partitions
-from quitanda.operators.relational import lookup, stack
+from quitanda.operators.relational import lookup
 
 
 @dataclass(frozen=True)
 class SignatureLayout:
-    """A signature is an array of ``chunks`` longs. Each holds ``chunk_values`` values of ``bits`` bits, one per byte."""
+    """A signature is ``chunks`` longs. Each holds ``chunk_values`` values of ``bits`` bits, one per byte."""
 
     chunks: int = 32
     chunk_values: int = 6
@@ -120,8 +120,9 @@ def _comparison_groups(members: DataFrame, clusters: DataFrame, crowd: int) -> D
     rest = lookup(placed, hosts, "bucket", "left").where("cluster IS DISTINCT FROM host")
     guests = rest.where("host IS NOT NULL").selectExpr("host AS cluster", "node").distinct()
     residents = clusters.join(guests.select("cluster").distinct(), "cluster")
-    visits = (own.selectExpr("xxhash64(cluster) group", "node", f"{n}L side") for n, own in enumerate([guests, residents]))
-    return stack([rest.selectExpr("bucket AS group", "node", "cluster AS side"), *visits])
+    visits = guests.withColumn("side", F.lit(1)).union(residents.withColumn("side", F.lit(0)))
+    in_buckets = rest.selectExpr("bucket AS group", "node", "cluster AS side")
+    return in_buckets.union(visits.selectExpr("xxhash64(cluster) AS group", "node", "side"))
 
 
 def _close_in_meeting(meeting: pa.Table, layout: SignatureLayout) -> set[tuple[int, int, int]]:

@@ -8,12 +8,12 @@ from quitanda.operators.relational import lookup
 
 
 def piece_size(spark: SparkSession, work: str, power: float, largest: int) -> str:
-    """SQL for the size of the pieces that give every task a share of some work, between an eighth of ``largest`` and it."""
+    """SQL for a piece size that gives every task a share of some work, from an eighth of ``largest`` up to it."""
     return f"least(greatest(pow(({work}) / {shuffle_partitions(spark)}, {power}), ceil({largest} / 8)), {largest})"
 
 
 def across_sides(members: DataFrame, largest_piece: int) -> DataFrame:
-    """From ``group``, ``node``, ``side`` and ``weight``, seats such that members of different sides share a ``meeting``.
+    """From ``group``, ``node``, ``side`` and ``weight``, seats such that nodes of two sides share a ``meeting``.
 
     A group is cut into pieces of bounded weight that meet in pairs, but the pieces of its heaviest side need not meet
     each other. A member of any other side ``is_stranger``. A huge group with a few strangers so costs only as much as

@@ -45,9 +45,9 @@ DEFAULTS = MixSettings()
 
 def stated_weights(spark: SparkSession, shares: Mapping[str, float]) -> DataFrame:
     """Each ``source`` with the smallest whole ``weight`` that is in proportion to its share, read to four decimals."""
-    if not any(shares.values()) or min(shares.values()) < 0:
-        raise ValueError("Shares must not be negative, and one must be positive")
     exact = {source: Fraction(f"{share:.4f}") for source, share in shares.items()}
+    if not any(exact.values()) or min(exact.values()) < 0:
+        raise ValueError("Shares must not be negative, and one must be positive")
     unit = Fraction(gcd(*(s.numerator for s in exact.values())), lcm(*(s.denominator for s in exact.values())))
     entries = [F.struct(F.lit(source), F.lit(int(share / unit)).cast("long")) for source, share in exact.items()]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*entries))).toDF("source", "weight")

@@ -75,23 +75,29 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = DEF
         same_set = ["digest", "n_shingles"]
         firsts = work.store(signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_key").alias("node")))
         nodes = work.store(signed.withColumn("node", F.col("doc_key")).join(firsts, "node", "left_semi"))
-        members = shared_buckets(nodes, layout, work)
-        suspects = work.store(_in_blocks(nodes, members, settings, work))
-        texts = keyed(docs, "text").join(suspects.select(*KEY, "node", "signature").hint("shuffle_hash"), KEY)
-        texts = work.store(texts.drop(*KEY).dropDuplicates(["node"]))
-
-        with_hubs = suspects.where("nearest IS NOT NULL")
-        seats = with_hubs.selectExpr("block AS tile", "explode(array(node, smallest, nearest)) AS node")
-        early = connected_components(_confirmed_links(seats, texts, settings), work)
-        placed = suspects.join(early, "node", "left").withColumn("side", F.coalesce("parent", "node"))
-        within = across_sides(placed.withColumnRenamed("cluster", "group"), settings.block_size).select("meeting", "node")
-        between = close_blocks(members, suspects, layout, settings.block_size, work)
-        seats = between.selectExpr("xxhash64(sort_array(array(block, other_block))) AS tile", "node").union(within)
-        components = connected_components(early.union(_confirmed_links(seats, texts, settings)), work)
-
+        components = _components(nodes, docs, settings, work)
         of_sets = firsts.join(components, "node", "left").selectExpr(*same_set, "coalesce(parent, node) AS root")
         grouped = lookup(signed, of_sets, same_set, "left").withColumn("kept", F.expr("nvl(root = doc_key, true)"))
-        return work.keep(grouped.selectExpr(*KEY, "doc_id", "n_shingles", "if(kept, doc_id, root) component_id", "kept"))
+        result = grouped.selectExpr(*KEY, "doc_id", "n_shingles", "if(kept, doc_id, root) AS component_id", "kept")
+        return work.keep(result)
+
+
+def _components(nodes: DataFrame, docs: DataFrame, settings: NearDuplicateSettings, work: Workspace) -> DataFrame:
+    """Each ``node`` that is linked to a smaller one, with the smallest that it reaches as ``parent``."""
+    members = shared_buckets(nodes, settings.layout, work)
+    suspects = work.store(_in_blocks(nodes, members, settings, work))
+    texts = keyed(docs, "text").join(suspects.select(*KEY, "node", "signature").hint("shuffle_hash"), KEY)
+    texts = work.store(texts.drop(*KEY).dropDuplicates(["node"]))
+
+    with_hubs = suspects.where("nearest IS NOT NULL")
+    seats = with_hubs.selectExpr("block AS tile", "explode(array(node, smallest, nearest)) AS node")
+    early = connected_components(_confirmed_links(seats, texts, settings), work)
+
+    sided = suspects.join(early, "node", "left").selectExpr("*", "cluster AS group", "coalesce(parent, node) AS side")
+    within = across_sides(sided, settings.block_size).selectExpr("meeting AS tile", "node")
+    between = close_blocks(members, suspects, settings.layout, settings.block_size, work)
+    seats = within.union(between.selectExpr("xxhash64(sort_array(array(block, other_block))) AS tile", "node"))
+    return connected_components(early.union(_confirmed_links(seats, texts, settings)), work)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -148,7 +154,8 @@ def _in_blocks(nodes: DataFrame, members: DataFrame, settings: NearDuplicateSett
     weight = f"1 + n_shingles div {_SHINGLES_PER_SEAT} AS weight"
     suspects = suspects.selectExpr("* EXCEPT (parent)", "coalesce(parent, node) AS cluster", weight)
     size = piece_size(nodes.sparkSession, "sum(weight)", 1, settings.block_size)
-    divided = lookup(suspects, suspects.groupBy("cluster").agg(F.expr(f"ceil(sum(weight) / {size}) AS blocks")), "cluster")
+    blocks = suspects.groupBy("cluster").agg(F.expr(f"ceil(sum(weight) / {size}) AS blocks"))
+    divided = lookup(suspects, blocks, "cluster")
     return divided.withColumn("block", F.expr("xxhash64(cluster, pmod(xxhash64(node), blocks))"))
 
 

@@ -1,8 +1,8 @@
 """A suffix array with longest common prefixes over many sequences, by prefix doubling in Spark SQL.
 
-Level ``k`` ranks every suffix by its first ``2 ** k`` symbols. The next level ranks the pairs of a suffix's rank and the
-rank ``2 ** k`` places on (Manber and Myers, 1993). Only distinct pairs are sorted, so a symbol that fills a third of
-all places is one row there, and a sequence leaves the loop once a level spans it.
+Level ``k`` ranks every suffix by its first ``2 ** k`` symbols. The next level ranks the pairs of a suffix's rank and
+the rank ``2 ** k`` places on (Manber and Myers, 1993). Only distinct pairs are sorted, so a symbol that fills a third
+of all places is one row there, and a sequence leaves the loop once a level spans it.
 """
 
 from collections.abc import Sequence
@@ -24,7 +24,7 @@ def suffix_array(symbols: DataFrame, work: Workspace) -> DataFrame:
     the ``index`` from 1, the ``position``, that of the ``previous`` suffix, and their common prefix's length ``lcp``.
     """
     levels = _rank_levels(symbols, work)
-    ranks = stack(level.selectExpr("position", "remaining", f"struct({k} AS k, rank) AS r") for k, level in enumerate(levels))
+    ranks = stack(level.withColumn("r", F.expr(f"struct({k} AS k, rank)")) for k, level in enumerate(levels))
     histories = ranks.groupBy("position", "remaining").agg(F.expr("sort_array(collect_list(r)).rank AS ranks"))
     suffixes = work.store(_with_common_prefixes(number_rows(histories, [], ["ranks", "position"], "index"), levels))
     work.release(*levels)
@@ -65,7 +65,7 @@ def _rank_levels(symbols: DataFrame, work: Workspace) -> list[DataFrame]:
 
 
 def _with_common_prefixes(ordered: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The highest level at which two neighbours agree gives the leading bit of ``lcp``, and each lower level one more."""
+    """The highest level at which two neighbours agree gives the top bit of ``lcp``, and each lower level one more."""
     before = ordered.selectExpr("index + 1 AS index", "position AS previous", "remaining AS rest", "ranks AS others")
     pairs = ordered.join(before, "index", "left").selectExpr(
         "index",
