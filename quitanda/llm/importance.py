@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quitanda.functions.sampling import is_sampled
 from quitanda.llm.arrays import GOLDEN, chain_hash
 from quitanda.llm.identity import KEY, KEY_COLUMNS, keyed
 from quitanda.llm.words import PUNCTUATION_APART, Words, hash_words, text_batches
@@ -45,7 +46,9 @@ DEFAULTS = ImportanceSettings()
 def labelled_target(docs: DataFrame, labels: DataFrame, settings: ImportanceSettings = DEFAULTS) -> DataFrame:
     """The documents whose ``quality`` in ``labels`` is 1, or a sample of ``max_target_docs`` of them."""
     good = labels.where("quality = 1").select("doc_id")
-    sample = good.orderBy(F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id").limit(settings.max_target_docs)
+    # Thinning first keeps a huge label table from passing through the one task that applies the limit.
+    thinned = good.where(is_sampled(2 * settings.max_target_docs / max(good.count(), 1), settings.seed, "doc_id"))
+    sample = thinned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_target_docs)
     return docs.join(F.broadcast(sample), "doc_id", "left_semi")
 
 
