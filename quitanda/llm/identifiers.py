@@ -9,7 +9,8 @@ from quitanda.llm.identity import KEY, keyed
 IDENTIFIER = "identifier"
 
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
-_DELIMITERS = r"""\s,;:=()<>\[\]{}"'|!?*"""
+# Letters, digits and the signs that join the parts of an identifier, other than the full stop.
+_TOKEN = r"\w\xC0-\u1FFF@+/#\-"
 # The look-behinds and possessive quantifiers change no match. They keep the search linear, and its stack flat, on
 # very long runs of letters or digits.
 FORMS = {
@@ -18,14 +19,15 @@ FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     # Five or more characters with a digit, an at sign or an underscore among them, less a final full stop.
-    IDENTIFIER: rf"(?<![^{_DELIMITERS}])(?=[^{_DELIMITERS}0-9@_]*+[0-9@_])[^{_DELIMITERS}]{{4}}[^{_DELIMITERS}]*[^{_DELIMITERS}.]",
+    IDENTIFIER: rf"(?<![{_TOKEN}.])(?=[{_TOKEN}.]*?[\d@_])[{_TOKEN}.]{{4}}[{_TOKEN}.]*[{_TOKEN}]",
 }
 KINDS = list(FORMS)
 # The characters on either side of a mention in which its context words are sought.
 _CONTEXT_CHARS = 64
 
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
-_LUHN_TERMS = f"transform(split(reverse({_DIGITS}), ''), (d, i) -> if(i % 2 = 0, int(d), 2 * int(d) % 10 + int(d) div 5))"
+_LUHN_TERM = "if(i % 2 = 0, int(digit), 2 * int(digit) % 10 + int(digit) div 5)"
+_LUHN_TERMS = f"transform(split(reverse({_DIGITS}), ''), (digit, i) -> {_LUHN_TERM})"
 _IS_VALID = f"""CASE kind
     WHEN 'email' THEN true
     WHEN 'ip' THEN forall(split(value, '[.]'), part -> coalesce(try_cast(part AS INT) <= 255, false))
@@ -43,11 +45,12 @@ def mentions(docs: DataFrame) -> DataFrame:
     not retried. So is an identifier that overlaps a mention of another kind. Offsets count code points from 0.
     """
     found = F.concat(*(_matches(F.col("text"), kind) for kind in KINDS))
-    matches = keyed(docs, "text").select(*KEY, F.inline(found)).distinct()
+    # Before a plain inline, Spark adds a filter for empty arrays, which would search each text three times.
+    matches = keyed(docs, "text").select(*KEY, F.inline_outer(found)).where("kind IS NOT NULL").distinct()
     document = f"PARTITION BY {', '.join(KEY)}"
     end = f"int(sum(skipped + length(value)) OVER ({document}, kind ORDER BY ordinal)) AS end"
     placed = matches.repartition(*KEY).selectExpr("*", end).selectExpr("*", "end - length(value) AS start")
-    checked = placed.where(f"kind = '{IDENTIFIER}' OR {_IS_VALID}").selectExpr("*", f"kind != '{IDENTIFIER}' AS is_seed")
+    checked = placed.withColumn("is_seed", F.col("kind") != IDENTIFIER).where(f"NOT is_seed OR {_IS_VALID}")
     surrounded = checked.selectExpr(
         "*",
         f"max(if(is_seed, end, NULL)) OVER ({document} ORDER BY start) > start AS begins_inside",
