@@ -28,7 +28,7 @@ class BootstrapSettings:
     # A pattern needs this many distinct known values, and this confidence.
     min_support: int = 3
     min_confidence: float = 0.6
-    # An ordinary word in a pattern's slot counts 1 against it, and an identifier that is not known to be personal this much.
+    # An ordinary word in a pattern's slot counts 1 against it, and an identifier not known to be personal this much.
     unknown_penalty: float = 0.25
     # Up to this many phrases are broadcast to count their occurrences. More are joined to the counts of all phrases.
     max_broadcast_phrases: int = 1_000_000
@@ -41,18 +41,22 @@ class BootstrapSettings:
 DEFAULTS = BootstrapSettings()
 
 
-def find_personal_data(docs: DataFrame, settings: BootstrapSettings = DEFAULTS) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, settings: BootstrapSettings = DEFAULTS, known: DataFrame | None = None
+) -> DataFrame:
     """Every row of ``docs`` with the ``spans`` of personal data in its whole ``text``.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points from 0, and a ``confidence``. Seeds have
     confidence 1 and always stay. A discovered value has the kind "identifier", and is marked wherever it stands.
     Spans are sorted by start; in a tie, by kind in the order email, ip, card, phone.
 
+    ``known`` may list further seeds in a column ``value``, such as some account numbers from a customer file.
+
     Null and empty texts have no spans. Repeated rows stay, with the same spans, and ids may be null. Other columns
     pass through, unless ``spans`` replaces one. An empty table gives an empty result.
     """
     with Workspace(docs.sparkSession) as work:
-        found = work.store(mentions(docs))
+        found = work.store(_with_known(mentions(docs), known) if known else mentions(docs))
         discovered = _bootstrap(_graph(found, docs, settings, work), settings, work)
         seeds = found.where("is_seed").withColumn("confidence", F.lit(1.0))
         spans = seeds.unionByName(lookup(found.where("NOT is_seed"), discovered, "value"))
@@ -62,6 +66,11 @@ def find_personal_data(docs: DataFrame, settings: BootstrapSettings = DEFAULTS)
     return annotated(docs, listed, spans="coalesce(spans, array())")
 
 
+def _with_known(found: DataFrame, known: DataFrame) -> DataFrame:
+    listed = lookup(found, known.selectExpr("value", "true AS is_known").distinct(), "value", "left")
+    return listed.withColumn("is_seed", F.coalesce("is_known", "is_seed"))
+
+
 def _words(text: str) -> str:
     return rf"regexp_extract_all(lower({text}), '\\p{{L}}+', 0)"
 
@@ -91,7 +100,8 @@ def _graph(found: DataFrame, docs: DataFrame, settings: BootstrapSettings, work:
 def _occurrences(docs: DataFrame, phrases: DataFrame, settings: BootstrapSettings) -> DataFrame:
     """How often each ``phrase`` of one or two words stands in the corpus."""
     split = computed_once(docs.select("text"), "words", F.expr(_words("text")))
-    words = split.selectExpr("words", "posexplode(words) AS (at, word)").selectExpr("word", "get(words, at + 1) AS next")
+    placed = split.selectExpr("words", "posexplode(words) AS (at, word)")
+    words = placed.selectExpr("word", "get(words, at + 1) AS next")
     seen = words.selectExpr("stack(2, xxhash64(word), if(next IS NULL, NULL, xxhash64(word, next))) AS phrase")
     occurrences = F.count("*").alias("occurrences")
     if phrases.count() <= settings.max_broadcast_phrases:

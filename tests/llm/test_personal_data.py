@@ -64,6 +64,13 @@ def test_patterns_discover_unseen_identifiers_and_those_induce_more(spark, setti
     assert discovered(find_personal_data(docs, settings)) == {*handles, *second_round}
 
 
+def test_a_few_known_values_are_enough_to_find_their_kind(spark):
+    accounts = [f"AC{number}" for number in range(7_000, 7_012)]
+    docs = documents(spark, enumerate(f"paid from account {account} today" for account in accounts))
+    known = spark.createDataFrame([(account,) for account in accounts[:5]], "value STRING")
+    assert discovered(find_personal_data(docs, known=known)) == set(accounts)
+
+
 def test_copies_of_one_seed_do_not_make_a_pattern(spark):
     docs = enumerate(["write to same@mail.example"] * 50 + ["write to BOX-1234", "write to BOX-5678"])
     assert discovered(find_personal_data(documents(spark, docs))) == set()
