@@ -29,15 +29,18 @@ _SOURCE = "coalesce(string(source), '') AS source"
 
 @dataclass(frozen=True)
 class MixSettings:
-    """How documents are dealt into blocks."""
+    """How documents are dealt into blocks, and when the mixture ends."""
 
     block_docs: int = 4
+    # Sources with together less than this share of the weight may run out without ending the mixture, and leave their
+    # slots empty. Otherwise one stray document with a source of its own would cut the whole corpus short.
+    negligible_share: float = 0.02
     # Decides the order of the documents within each source, and so which are left over.
     seed: int = 42
 
     def __post_init__(self):
-        if self.block_docs < 1:
-            raise ValueError("block_docs must be at least 1")
+        if self.block_docs < 1 or not 0 <= self.negligible_share <= 1:
+            raise ValueError("block_docs must be at least 1, and negligible_share lie between 0 and 1")
 
 
 DEFAULTS = MixSettings()
@@ -70,8 +73,8 @@ def interleave(docs: DataFrame, weights: DataFrame, settings: MixSettings = DEFA
 
     The new columns are the source's ``target_share``; the document's ``block`` within its source, with the block's
     ``release``, ``deadline`` and ``slot``; the document's ``position``, by which the stream is sorted; and
-    ``in_mixture``. The mixture ends at the first slot whose source has run out, because the weights cannot be held
-    beyond it. Later documents keep their places, as a surplus. A source's last block may be short.
+    ``in_mixture``. The mixture ends where more than a negligible source has run out, because the weights cannot be
+    held beyond. Later documents keep their places, as a surplus. A source's last block may be short.
 
     A null source is the source ''. Sources without a positive weight get null places and are not in the mixture;
     weights of sources without documents are ignored. Texts and ids only decide the shuffled order, and may be null.
@@ -89,7 +92,8 @@ def interleave(docs: DataFrame, weights: DataFrame, settings: MixSettings = DEFA
         calendar = work.keep(sources.join(_one_period(sources, period), ["weight", "member"]).drop("member"))
         missing = calendar.withColumn("block", F.expr(f"(docs + {settings.block_docs - 1}) div {settings.block_docs}"))
         slot = f"block div weight * {period} + offset"
-        end = missing.where("block % weight = turn").selectExpr(f"coalesce(min({slot}), 0)").first()[0]
+        run_out = f"nvl(bigint(percentile({slot}, {settings.negligible_share}D, weight)), 0)"
+        end = missing.where("block % weight = turn").selectExpr(run_out).first()[0]
         before = "sum(docs) OVER (PARTITION BY source ORDER BY bucket) - docs AS before"
         starts = buckets.selectExpr("source", "bucket", before).join(sources.select("source", "weight"), "source")
         starts = work.keep(starts)

@@ -33,7 +33,7 @@ def slot_by_slot(weights: dict[str, int], blocks: dict[str, int]) -> list[str]:
 def test_the_stream_is_earliest_deadline_first_and_never_a_block_off(spark, stored_python_steps, weights):
     total = sum(weights.values())
     sizes = {source: 7 * weight + 5 for source, weight in weights.items()}
-    result = interleave(sourced(spark, sizes), stated_weights(spark, weights), MixSettings(block_docs=2))
+    result = interleave(sourced(spark, sizes), stated_weights(spark, weights), MixSettings(2, negligible_share=0))
     placed = result.orderBy("position").collect()
     assert len({row.position for row in placed}) == len({row.doc_id for row in placed}) == sum(sizes.values())
     assert all(row.release <= row.slot < row.deadline for row in placed)
@@ -54,6 +54,11 @@ def test_places_do_not_depend_on_partitions(spark, configure):
     assert rows(interleave(docs.repartition(5), tempered_weights(docs))) == expected
 
 
+def test_a_stray_source_does_not_cut_the_mixture_short(spark):
+    docs = sourced(spark, {"a": 8_000, "b": 8_000, "stray": 1})
+    assert interleave(docs, tempered_weights(docs)).where("in_mixture").count() == 16_001
+
+
 def test_sources_without_weight_and_weights_without_source(spark):
     weights = stated_weights(spark, {"a": 0.25, "zero": 0, "absent": 0.75})
     assert rows(weights) == [("a", 1), ("absent", 3), ("zero", 0)]
