@@ -1,12 +1,11 @@
 """Carry a new delivery through to the fact table, the dashboard and the factor model.
 
 Each job first merges the landed files of ``data_dir`` into the current tables in ``out_dir``, which start as copies of
-the source tables. Files that were applied before change nothing, so the jobs can follow each other in any order, be
-run again after a stop, and take one delivery after another.
+the source tables. Files that were applied before are passed over, so the jobs can follow each other in any order,
+be run again after a stop, and take one delivery after another.
 """
 
 import json
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from quitanda.operators.customers import PERSON
 from quitanda.operators.relational import stack
 from quitanda.plans import curated, dashboard, factors, intake, recommendations
 from quitanda.settings import FactorSettings, RecommenderSettings
+from quitanda.sources.batch_log import BatchLog
 from quitanda.sources.current import FOLDER, CurrentTables
 from quitanda.sources.delivery import Delivery
 from quitanda.sources.partitioned import PartitionedTable
@@ -29,6 +29,7 @@ from quitanda.sources.store import Store
 
 # The months in which the stored fact lags behind the current tables.
 _STALE_MONTHS = f"{FOLDER}/stale_fact_months.json"
+_APPLIED_FILES = f"{FOLDER}/applied_files"
 _PURCHASED = "order_purchase_timestamp"
 
 
@@ -55,12 +56,20 @@ def _touched_months(before: Shop, winners: dict[str, DataFrame]) -> list[str]:
 
 
 def _merge(source: Shop, current: CurrentTables, store: Store) -> Shop:
-    """Apply the landed files. The months that they touch are noted first, so a stop cannot lose them."""
-    quarantine = f"{intake.QUARANTINE}/{datetime.now(UTC):%Y%m%dT%H%M%S}"
-    winners = current.winners(intake.checked_records(Delivery.from_table(source.landing_files), store, quarantine))
-    stale = {*_stale_months(store), *_touched_months(current.shop(), winners)}
-    store.file(_STALE_MONTHS).write_text(json.dumps(sorted(stale)))
-    current.apply(winners)
+    """Apply the files that are not in the register yet.
+
+    The months that they touch are noted first and the files registered last, so a stop can lose neither.
+    """
+    key = ["file_path", "landed_at"]
+    register = BatchLog(store, _APPLIED_FILES, "file_path STRING, landed_at TIMESTAMP")
+    new = materialise(source.landing_files.select(*key).join(register.read(), key, "left_anti"))
+    if not new.isEmpty():
+        number, delivery = register.batches(), Delivery.from_table(source.landing_files.join(new, key, "left_semi"))
+        winners = current.winners(intake.checked_records(delivery, store, f"{intake.QUARANTINE}/delivery_{number}"))
+        stale = {*_stale_months(store), *_touched_months(current.shop(), winners)}
+        store.file(_STALE_MONTHS).write_text(json.dumps(sorted(stale)))
+        current.apply(winners)
+        register.append(delivery.pieces.where("status != 'mismatch'"), number)
     return current.shop()
 
 

@@ -61,7 +61,8 @@ class Shop:
 
     def version(self, name: str) -> str:
         """A text that changes when a table's files do."""
-        return f"{self.size(name)} bytes, {SharedPath(self.spark, self.path(name)).modified().isoformat()}"
+        files = self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True)
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared columns. Its files are listed once, so a job sees one version of it."""

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from quitanda.operators import landing
 from quitanda.settings import StreamSettings
+from quitanda.sources.batch_log import BatchLog
 from quitanda.sources.clean_layer import CleanLayer
 from quitanda.sources.schemas import LANDING_TABLE
 from quitanda.sources.scratch import materialised
 from quitanda.streaming.job import DEFAULTS, LiveJob
-from quitanda.streaming.sinks import BatchLog
 
 
 def stream_landing_ingest(

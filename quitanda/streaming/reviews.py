@@ -9,11 +9,12 @@ from quitanda.operators import cleaning, sentiment
 from quitanda.operators.ranking import highest, top_per_group
 from quitanda.operators.sentiment import MESSAGE, Lexicon
 from quitanda.settings import StreamSettings
+from quitanda.sources.batch_log import BatchLog
 from quitanda.sources.keyed import PART
 from quitanda.sources.schemas import ITEMS, REVIEWS
 from quitanda.sources.scratch import materialised
 from quitanda.streaming.job import DEFAULTS, LiveJob, OrderLookup
-from quitanda.streaming.sinks import BatchLog, add_to_totals, concerning, upsert
+from quitanda.streaming.sinks import add_to_totals, concerning, upsert
 
 ANSWERED = "review_answer_timestamp"
 # Shorter words are mostly articles and prepositions.

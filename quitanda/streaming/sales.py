@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from quitanda.functions.arithmetic import money
 from quitanda.operators import cleaning
 from quitanda.settings import StreamSettings
+from quitanda.sources.batch_log import BatchLog
 from quitanda.sources.keyed import PART
 from quitanda.sources.schemas import ITEMS, ORDERS
 from quitanda.sources.scratch import materialised
 from quitanda.streaming.job import DEFAULTS, LiveJob, OrderLookup
-from quitanda.streaming.sinks import BatchLog, add_to_totals, concerning
+from quitanda.streaming.sinks import add_to_totals, concerning
 
 
 def _sale_months(orders: DataFrame) -> DataFrame:

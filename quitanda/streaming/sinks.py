@@ -4,12 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from quitanda.operators.relational import stack
 from quitanda.sources.partitioned import PartitionedTable
 from quitanda.sources.scratch import materialised
-from quitanda.sources.store import Store, empty_table
 
 
 def merge(table: PartitionedTable, arrived: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -51,64 +48,3 @@ def concerning(batch: DataFrame, key: Sequence[str], *tables: DataFrame) -> list
     """The rows of each table whose key is in the batch. The key's first column partitions them, and prunes scans."""
     partitions = [row[0] for row in batch.select(key[0]).distinct().collect()]
     return [table.where(F.col(key[0]).isin(partitions)).join(batch, list(key), "left_semi") for table in tables]
-
-
-class BatchLog:
-    """A table to which micro-batches add rows, and which compacts itself like a binary counter.
-
-    Folder ``level=k`` holds ``2 ** k`` batches or none. A batch is written, together with all full levels below it, to
-    the lowest empty one. After ``n`` batches there are ``log n`` folders, and no row has been rewritten more often
-    than that. A write never touches what a reader needs, and counts only once the number of batches is recorded.
-
-    With ``summed_by``, the other columns are increments, and rows with the same key are added up as they meet.
-    """
-
-    def __init__(
-        self, store: Store, name: str, columns: str, partition: str | None = None, summed_by: Sequence[str] = ()
-    ):
-        self._store = store
-        self._name = name
-        self._schema = StructType.fromDDL(columns)
-        self._partition = partition
-        self._key = summed_by
-        # The count is written to these in turn, so a stop in the middle of one leaves the other.
-        self._counts = [store.file(f"{name}/_batches_{turn}") for turn in ("even", "odd")]
-
-    def batches(self) -> int:
-        """The number of batches in the table."""
-        return max((int(count.read_text() or 0) for count in self._counts if count.exists()), default=0)
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, unless they are there already."""
-        count = batch_id + 1
-        level = (count & -count).bit_length() - 1
-        if self.batches() < count:
-            merged = stack([rows.select(self._schema.names), *map(self._level, range(level))])
-            self._save(level, self._summed(merged) if self._key and level else merged)
-            self._counts[count % 2].write_text(str(count))
-        for lower in range(level):
-            self._save(lower, empty_table(self._store.spark, self._schema))
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        count = self.batches()
-        full = [self._level(level) for level in range(count.bit_length()) if count >> level & 1]
-        return stack(full) if full else empty_table(self._store.spark, self._schema)
-
-    def totals(self) -> DataFrame:
-        """One row per key, with the sums of its increments."""
-        return self._summed(self.read())
-
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in self._schema.names if name not in self._key)
-        return rows.groupBy(*self._key).agg(*sums)
-
-    def _level(self, level: int) -> DataFrame:
-        return self._store.load_or_empty(f"{self._name}/level={level}", self._schema)
-
-    def _save(self, level: int, rows: DataFrame) -> None:
-        if self._partition:
-            order = [column for column in self._key if column != self._partition]
-            self._store.save_partitioned(f"{self._name}/level={level}", rows, self._partition, order=order)
-        else:
-            self._store.save(f"{self._name}/level={level}", rows)

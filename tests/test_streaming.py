@@ -12,10 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from quitanda.concurrency import run_together
 from quitanda.plans import landing_sql
 from quitanda.settings import StreamSettings
+from quitanda.sources.batch_log import BatchLog
 from quitanda.sources.clean_layer import CleanLayer
 from quitanda.sources.shop import MissingSourceError
 from quitanda.streaming import landing, results_sql, reviews, sales
-from quitanda.streaming.sinks import BatchLog
 from tests.support.tables import add_file, assert_same, rows, sql_result, write_shop
 
 CASES = [
