@@ -1,7 +1,8 @@
 """Array helpers for the steps that run on Arrow batches inside tasks."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,26 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
     return values[is_new(values)]
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The order that sorts uniform hashes.
+
+    Sorting values is several times quicker than ``np.argsort``, so each hash takes its position along in its low
+    bits. A stable sort then puts the rare hashes right that differ only there, in one pass.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, and the place of each given one among them."""
+    order, places = hash_order(hashes), np.empty(len(hashes), np.int32)
+    ordered = hashes[order]
+    starts = is_new(ordered)
+    places[order] = np.cumsum(starts, dtype=np.int32) - 1
+    return ordered[starts], places
+
+
 def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more lists of equal length as the rows of a matrix."""
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
@@ -73,21 +94,18 @@ def long_lists(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, values.view(np.int64))
 
 
-def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
-    """The groups of a partition that is sorted by integer keys, one at a time.
+def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batches cut wherever an integer column changes, each piece with its value."""
+    for batch in batches:
+        values = batch[key].to_numpy()
+        for start, end in pairwise([*np.flatnonzero(is_new(values)), len(batch)]):
+            yield int(values[start]), batch.slice(start, end - start)
+
+
+def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The groups of a partition that is sorted by an integer key, one at a time.
 
     With many small groups this costs far less than ``applyInArrow``, which sends each as a batch of its own.
     """
-    pending, pending_key = [], None
-    for batch in batches:
-        columns = [batch[key].to_numpy() for key in keys]
-        starts = np.flatnonzero(np.any([is_new(column) for column in columns], axis=0))
-        for start, end in pairwise([*starts, len(batch)]):
-            key = [column[start] for column in columns]
-            if pending and key != pending_key:
-                yield pa.Table.from_batches(pending)
-                pending = []
-            pending.append(batch.slice(start, end - start))
-            pending_key = key
-    if pending:
-        yield pa.Table.from_batches(pending)
+    for _, pieces in groupby(runs(batches, key), itemgetter(0)):
+        yield pa.Table.from_batches(map(itemgetter(1), pieces))

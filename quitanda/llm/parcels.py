@@ -1,15 +1,14 @@
-"""Shuffle arrays of small records in compressed parcels instead of one row per record.
+"""Shuffle small records as arrays, one row per sender and receiver, instead of one row per record.
 
-A language model moves a record per distinct word pair. As rows these would take several times the space of the corpus.
-Records are keyed by a uniform 64-bit hash, and each shard owns an even range of keys. A sender combines its records per
-key first, so that a hot key is one record per sender.
+A language model moves a record per distinct word pair, and as rows these would take several times the space of the
+corpus. Records are keyed by a uniform 64-bit hash, and each shard owns an even range of keys. A sender combines its
+records per key first, so a hot key is one record per sender.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quitanda.llm.arrays import is_new
+from quitanda.llm.arrays import is_new, runs
 from quitanda.llm.workspace import shuffle_partitions
 
 PARCEL = pa.schema(
@@ -25,22 +24,18 @@ PARCEL = pa.schema(
         "kind": pa.string(),
         "receiver": pa.int64(),
         "sender": pa.int64(),
+        "is_packed": pa.bool_(),
         "data": pa.binary(),
         "totals": pa.list_(pa.float64()),
     }
 )
 # The sender of what a shard keeps for itself. Such parcels are delivered before all others.
 SELF = -1
+# With very many shards, parcels hold fewer records than this. They are then not worth a call to the compressor, and
+# are cut from the array in one step, so the cost stays linear in the records.
+MIN_PACKED_RECORDS = 128
 
-
-class Parcel(NamedTuple):
-    """Packed records on their way to a shard, and optionally a few numbers for ``grand_totals`` to add up."""
-
-    kind: str
-    receiver: int
-    sender: int
-    data: bytes
-    totals: list[float] | None = None
+Batches = Iterator[pa.RecordBatch]
 
 
 def pack(records: np.ndarray) -> bytes:
@@ -49,66 +44,90 @@ def pack(records: np.ndarray) -> bytes:
     return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
 
 
-def unpack(data: bytes, dtype: np.dtype) -> np.ndarray:
+def unpack(data: pa.BinaryScalar, dtype: np.dtype) -> np.ndarray:
     """The inverse of ``pack``."""
-    planes = np.frombuffer(pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8]), "zstd"), np.uint8)
+    packed = data.as_buffer()
+    planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8].to_pybytes()), "zstd"), np.uint8)
     return planes.reshape(dtype.itemsize, -1).T.flatten().view(dtype)
 
 
-def scatter(kind: str, sender: int, keys: np.ndarray, records: np.ndarray, shards: int) -> Iterator[Parcel]:
-    """Address records to the shards that own their sorted ``keys``. Replies, joined by sender, have the same order."""
-    owners = (keys >> 32) * np.uint64(shards) >> 32
-    starts = np.flatnonzero(is_new(owners))
-    for owner, share in zip(owners[starts].tolist(), np.split(records, starts[1:])):
-        yield Parcel(kind, owner, sender, pack(share))
+def _parcels(
+    kind: str, receivers: Sequence[int], sender: int, is_packed: bool, data: Sequence, totals: list | None = None
+) -> pa.RecordBatch:
+    shared = {"kind": kind, "sender": sender, "is_packed": is_packed, "totals": totals}
+    columns = {name: pa.repeat(pa.scalar(value, PARCEL.field(name).type), len(data)) for name, value in shared.items()}
+    return pa.record_batch({"receiver": receivers, "data": data, **columns}, schema=PARCEL)
+
+
+def kept(kind: str, shard: int, records: np.ndarray, totals: list | None = None, sender: int = SELF) -> pa.RecordBatch:
+    """A parcel that a shard addresses to itself, and optionally a few numbers for ``grand_totals`` to add up."""
+    return _parcels(kind, [shard], sender, True, [pack(records)], totals)
+
+
+def addressed(kind: str, sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """A parcel for each run of records with the same receiver."""
+    starts = np.flatnonzero(is_new(receivers))
+    is_packed = len(records) > MIN_PACKED_RECORDS * len(starts)
+    if is_packed:
+        data = [pack(share) for share in np.split(records, starts[1:])]
+    else:
+        offsets = (np.append(starts, len(records)) * records.itemsize).astype(np.int32)
+        data = pa.Array.from_buffers(pa.binary(), len(starts), [None, *map(pa.py_buffer, (offsets, records.tobytes()))])
+    return _parcels(kind, receivers[starts].astype(np.int64), sender, is_packed, data)
+
+
+def scattered(kind: str, sender: int, keys: np.ndarray, records: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Parcels for the shards that own the records' sorted ``keys``. Replies, joined by sender, have the same order."""
+    return addressed(kind, sender, (keys >> 32) * np.uint64(shards) >> 32, records)
+
+
+def _contents(parcels: pa.RecordBatch, dtype: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of the records and the sender of each, from parcels that are all packed or all plain."""
+    data, senders = parcels["data"], parcels["sender"].to_numpy()
+    if parcels["is_packed"][0].as_py():
+        for packed, sender in zip(data, senders):
+            records = unpack(packed, dtype)
+            yield records.view(np.uint8), np.broadcast_to(sender, len(records))
+    else:
+        offsets = np.frombuffer(data.buffers()[1], np.int32, len(data) + 1, 4 * data.offset)
+        content = np.frombuffer(data.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+        yield content, np.repeat(senders, np.diff(offsets) // dtype.itemsize)
 
 
 class Inbox:
-    """All parcels of one shard, by kind and in the order of their senders."""
-
-    def __init__(self, parcels: Iterable[Parcel]):
-        self._parcels = defaultdict(list)
-        for parcel in parcels:
-            self._parcels[parcel.kind].append(parcel)
-
-    def each(self, kind: str, dtype: np.dtype) -> list[tuple[int, np.ndarray]]:
-        """The sender and the records of each parcel of a kind."""
-        return [(parcel.sender, unpack(parcel.data, dtype)) for parcel in self._parcels[kind]]
-
-    def joined(self, kind: str, dtype: np.dtype) -> np.ndarray:
-        """The records of all parcels of a kind."""
-        parts = [records.view(np.uint8) for _, records in self.each(kind, dtype)]
-        return np.concatenate([np.empty(0, np.uint8), *parts]).view(dtype)
-
-
-def as_batches(parcels: Iterable[Parcel], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """The parcels as rows, in batches of about ``size`` bytes."""
-    pending, pending_bytes = [], 0
-    for parcel in parcels:
-        pending.append(parcel)
-        pending_bytes += len(parcel.data)
-        if pending_bytes >= size:
-            yield pa.record_batch(list(zip(*pending)), schema=PARCEL)
-            pending, pending_bytes = [], 0
-    if pending:
-        yield pa.record_batch(list(zip(*pending)), schema=PARCEL)
-
-
-def deliver(
-    parcels: DataFrame, step: Callable[[int, Iterator[Parcel]], Iterable], result: pa.Schema | None = None
-) -> DataFrame:
-    """Shuffle the parcels, and call ``step`` with each receiver and a stream of its parcels, ordered by sender.
-
-    The step yields further parcels, or else batches of the schema ``result``.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arriving = (Parcel(*(value.as_py() for value in row)) for batch in batches for row in zip(*batch.columns))
-        made = (item for receiver, own in groupby(arriving, attrgetter("receiver")) for item in step(receiver, own))
-        return made if result else as_batches(made)
-
-    dealt = parcels.select(PARCEL.names).repartition(shuffle_partitions(parcels.sparkSession), "receiver")
-    return dealt.sortWithinPartitions("receiver", "sender").mapInArrow(run, from_arrow_schema(result or PARCEL))
+    """Parcels that have arrived at one shard, by kind and in the order of their senders."""
+
+    def __init__(self, parcels: Iterable[pa.RecordBatch]):
+        self._by_kind = defaultdict(list)
+        for batch in parcels:
+            kinds, is_packed = (batch[name].to_numpy(zero_copy_only=False) for name in ("kind", "is_packed"))
+            for start, end in pairwise([*np.flatnonzero(is_new(kinds) | is_new(is_packed)), len(batch)]):
+                self._by_kind[kinds[start]].append(batch[start:end])
+
+    def with_senders(self, kind: str, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """Take out the records of all parcels of a kind, and the sender of each."""
+        parts = [part for parcels in self._by_kind.pop(kind, []) for part in _contents(parcels, dtype)]
+        contents, senders = zip((np.empty(0, np.uint8), np.empty(0, np.int64)), *parts)
+        return np.concatenate(contents).view(dtype), np.concatenate(senders)
+
+    def records(self, kind: str, dtype: np.dtype) -> np.ndarray:
+        """Take out the records of all parcels of a kind."""
+        return self.with_senders(kind, dtype)[0]
+
+
+def deliver(parcels: DataFrame, step: Callable[[int, Batches], Batches], result: pa.Schema = PARCEL) -> DataFrame:
+    """Shuffle the parcels, and call ``step`` with each receiver and a stream of its parcels, by kind and sender."""
+
+    def run(batches: Batches) -> Batches:
+        for receiver, own in groupby(runs(batches, "receiver"), itemgetter(0)):
+            yield from step(receiver, map(itemgetter(1), own))
+
+    # Receivers are few and large. They are dealt out in turn, since hashing would give some tasks several times more.
+    tasks = shuffle_partitions(parcels.sparkSession)
+    turn = F.expr(f"int(pmod(receiver % {2**32} + hash(receiver div {2**32}), {tasks}))")
+    dealt = parcels.select(PARCEL.names).repartitionById(tasks, turn)
+    in_order = dealt.sortWithinPartitions("receiver", F.col("sender") != SELF, "kind", "sender")
+    return in_order.mapInArrow(run, from_arrow_schema(result))
 
 
 def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:

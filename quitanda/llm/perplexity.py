@@ -1,13 +1,10 @@
 """Score texts under a fitted Pitman-Yor model, however large the model is.
 
-The texts are cut into blocks. Each block asks the model's shards once for each of its distinct words and word pairs, and
-then scores its own tokens. The model is never broadcast, and a frequent pair costs one question per block.
+The texts are cut into blocks. Each block asks the model's shards once for each of its distinct words and word pairs,
+and then scores its own tokens. The model is never broadcast, and a frequent pair costs one question per block.
 """
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
-from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quitanda.llm.arrays import bounds_of, chain_hash, sorted_set
-from quitanda.llm.parcels import PARCEL, SELF, Inbox, Parcel, as_batches, deliver, pack, scatter, unpack
+from quitanda.llm.arrays import bounds_of, chain_hash, distinct_hashes, sorted_set
+from quitanda.llm.parcels import PARCEL, SELF, Batches, Inbox, addressed, deliver, pack, scattered, unpack
 from quitanda.llm.pitman_yor import KEY, PAIR_FACTS, ModelSummary, PitmanYorModel, entry_type, tokens_of
 from quitanda.llm.words import START, Words, text_batches
 from quitanda.llm.workspace import Workspace
@@ -26,7 +23,13 @@ _TEXT = np.dtype([("doc_id", "i8"), ("has_id", "?"), ("tokens", "i8")])
 # A token is a place in its block's sorted list of words.
 _TOKEN = np.dtype("i4")
 _SCORES = pa.schema(
-    {"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
+    {
+        "doc_id": pa.int64(),
+        "n_tokens": pa.int64(),
+        "n_known": pa.int64(),
+        "base_score": pa.float64(),
+        "score": pa.float64(),
+    }
 )
 
 
@@ -48,11 +51,11 @@ def score(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
 
         def answers(kind: str, entries: DataFrame, facts: np.dtype) -> DataFrame:
             questions = blocks.mapInArrow(partial(_ask, kind, summary.shards), from_arrow_schema(PARCEL))
-            return work.store(deliver(entries.union(questions), partial(_answer, facts)))
+            return work.store(deliver(entries.union(questions), partial(_answer, kind, facts)))
 
         known = [answers("pair", model.pairs, PAIR_FACTS), answers("word", model.words, summary.settings.word_facts)]
         parts = "stack(3, 'texts', texts, 'words', words, 'tokens', tokens) AS (kind, data)"
-        own = blocks.selectExpr("block AS receiver", f"{SELF}L AS sender", parts)
+        own = blocks.selectExpr("block AS receiver", f"{SELF}L AS sender", "true AS is_packed", parts)
         scores = work.keep(deliver(stack([*known, own]), partial(_score_block, summary), _SCORES))
     return scores.selectExpr(
         *("doc_id", "n_tokens", "n_known", f"{summary.tokens}L AS train_tokens", "base_score", "score"),
@@ -60,57 +63,52 @@ def score(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
     )
 
 
-def _blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(size: int, batches: Batches) -> Batches:
     for batch in text_batches(batches, size):
         tokens, ids = tokens_of(batch["text"]), batch["doc_id"]
-        words, places = np.unique(np.append(tokens.hashes, START), return_inverse=True)
+        words, places = distinct_hashes(np.append(tokens.hashes, START))
         texts = np.rec.fromarrays([ids.fill_null(0), ids.is_valid(), np.diff(tokens.bounds)], dtype=_TEXT)
-        parts = {"texts": texts, "words": words, "tokens": places[:-1].astype(_TOKEN)}
+        parts = {"texts": texts, "words": words, "tokens": places[:-1]}
         yield pa.record_batch({name: [pack(part)] for name, part in parts.items()})
 
 
-def _pair_keys(texts: np.ndarray, words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    hashed = Words(words[tokens], bounds_of(texts["tokens"]))
-    return chain_hash(hashed.previous(), hashed.hashes)
-
-
-def _ask(kind: str, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask(kind: str, shards: int, batches: Batches) -> Batches:
     for batch in batches:
         for texts, words, tokens, block in zip(*batch.columns):
-            keys = unpack(words.as_py(), KEY)
+            keys = unpack(words, KEY)
             if kind == "pair":
-                keys = sorted_set(_pair_keys(unpack(texts.as_py(), _TEXT), keys, unpack(tokens.as_py(), _TOKEN)))
-            yield from as_batches(scatter(kind, block.as_py(), keys, keys, shards))
+                hashed = Words(keys[unpack(tokens, _TOKEN)], bounds_of(unpack(texts, _TEXT)["tokens"]))
+                keys = sorted_set(chain_hash(hashed.previous(), hashed.hashes))
+            yield scattered(kind, block.as_py(), keys, keys, shards)
 
 
-def _answer(facts: np.dtype, shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-    """Reply to each question as it streams past, with zeros for what the shard's entries lack."""
+def _answer(kind: str, facts: np.dtype, shard: int, parcels: Batches) -> Batches:
+    """Reply to the questions as they stream past, with zeros for what the shard's entries, which come first, lack."""
     keys, known = np.zeros(1, KEY), np.zeros(1, facts)
-    for kind, same_kind in groupby(parcels, attrgetter("kind")):
-        if kind == "entries":
-            entries = Inbox(same_kind).joined(kind, entry_type(facts))
-            entries = entries.take(np.argsort(entries["key"], kind="stable"))
+    for inbox in (Inbox([batch]) for batch in parcels):
+        if len(entries := inbox.records("entries", entry_type(facts))):
             keys, known = np.append(keys, entries["key"]), np.append(known, entries["facts"])
-            continue
-        for question in same_kind:
-            asked = unpack(question.data, KEY)
-            places = np.searchsorted(keys, asked, "right") - 1
-            yield Parcel(kind, question.sender, shard, pack(known.take(places * (keys[places] == asked))))
+            order = np.argsort(keys, kind="stable")
+            keys, known = keys[order], known.take(order)
+        asked, senders = inbox.with_senders(kind, KEY)
+        places = np.searchsorted(keys, asked, "right") - 1
+        yield addressed(kind, shard, senders, known.take(places * (keys[places] == asked)))
 
 
-def _score_block(summary: ModelSummary, _block: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+def _score_block(summary: ModelSummary, _block: int, parcels: Batches) -> Batches:
     inbox, settings = Inbox(parcels), summary.settings
-    texts, words, tokens = inbox.joined("texts", _TEXT), inbox.joined("words", KEY), inbox.joined("tokens", _TOKEN)
+    texts, words, tokens = inbox.records("texts", _TEXT), inbox.records("words", KEY), inbox.records("tokens", _TOKEN)
     starts = bounds_of(texts["tokens"])[:-1]
     contexts = np.roll(tokens, 1)
     contexts[starts] = np.searchsorted(words, START)
-    pair = np.unique(_pair_keys(texts, words, tokens), return_inverse=True)[1]
-    pairs, facts = inbox.joined("pair", PAIR_FACTS), inbox.joined("word", settings.word_facts)
+    _, pair = distinct_hashes(chain_hash(words[contexts], words[tokens]))
+    pairs, facts = inbox.records("pair", PAIR_FACTS), inbox.records("word", settings.word_facts)
 
     discount, strength, outcomes = settings.discount, settings.strength, summary.vocabulary + 1
     masses = (pairs["count"] - discount * pairs["tables"] / settings.samples)[pair]
     for sample, customers, tables in zip(facts["samples"].T, summary.root_customers, summary.root_tables):
-        at_root = sample["root_customers"] - discount * sample["root_tables"] + (strength + discount * tables) / outcomes
+        from_uniform = (strength + discount * tables) / outcomes
+        at_root = sample["root_customers"] - discount * sample["root_tables"] + from_uniform
         backoff = (strength + discount * sample["tables"]) / (strength + customers) / settings.samples
         masses += backoff[contexts] * at_root[tokens]
     per_token = (

@@ -2,8 +2,8 @@
 Processes", 2006).
 
 Every word has a restaurant, whose customers are the tokens that follow it. Each of its tables sends one customer to the
-root restaurant, the parent that all contexts share; the root's own parent is uniform over the vocabulary and one unknown
-word. Gibbs sampling alternates between the two levels:
+root restaurant, the parent that all contexts share; the root's own parent is uniform over the vocabulary and one
+unknown word. Gibbs sampling alternates between the two levels:
 
 * Word shards seat the root. They then draw each word's probability under the root, and each restaurant's appetite for
   new tables, an auxiliary Gamma variable. Given those, the dishes of all context restaurants are independent.
@@ -13,7 +13,6 @@ A dish is sharded by context and word together, so the restaurant of a frequent
 with one customer has one table whatever happens, and stays out of the loop. Only a few totals reach the driver.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -24,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quitanda.llm.arrays import chain_hash, is_new, sorted_set
-from quitanda.llm.parcels import PARCEL, SELF, Inbox, Parcel, as_batches, deliver, grand_totals, of_kind, pack, scatter
+from quitanda.llm.arrays import chain_hash, distinct_hashes, hash_order, is_new
+from quitanda.llm.parcels import PARCEL, Batches, Inbox, addressed, deliver, grand_totals, kept, of_kind, scattered
 from quitanda.llm.seating import first_seating, reseat, resized, table_counts
 from quitanda.llm.words import AT_WHITE_SPACE, Words, hash_words, text_batches
 from quitanda.llm.workspace import Workspace
@@ -163,108 +162,103 @@ def _appetite(tables: np.ndarray | float, settings: PitmanYorSettings, rng: np.r
 def _combined(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys of the distinct pairs, and the pairs with their summed counts."""
     keys = chain_hash(contexts, words)
-    order = np.argsort(keys)
+    order = hash_order(keys)
     starts = np.flatnonzero(is_new(keys[order]))
     firsts = order[starts]
     return keys[firsts], _records(_PAIR, contexts[firsts], words[firsts], np.add.reduceat(counts[order], starts))
 
 
-def _count_pairs(settings: PitmanYorSettings, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _vocabulary(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted words of some pairs, and the places of their contexts and of their words in that list."""
+    words, places = distinct_hashes(np.concatenate([pairs["context"], pairs["word"]]))
+    return words, *np.split(places, 2)
+
+
+def _count_pairs(settings: PitmanYorSettings, shards: int, batches: Batches) -> Batches:
     for batch in text_batches(batches, settings.block_bytes):
         tokens = tokens_of(batch["text"])
         keys, pairs = _combined(tokens.previous(), tokens.hashes, np.ones(len(tokens.hashes), np.int64))
-        yield from as_batches(scatter("pairs", 0, keys, pairs, shards))
+        yield scattered("pairs", 0, keys, pairs, shards)
 
 
-def _open_restaurants(samples: int, shards: int, shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+def _open_restaurants(samples: int, shards: int, shard: int, parcels: Batches) -> Batches:
     """Total a shard's pairs, tell the word shards of them, and set those aside whose seating is open."""
-    pairs = Inbox(parcels).joined("pairs", _PAIR)
+    pairs = Inbox(parcels).records("pairs", _PAIR)
     keys, pairs = _combined(pairs["context"], pairs["word"], pairs["count"])
-    words, (context, word) = np.unique(np.stack([pairs["context"], pairs["word"]]), return_inverse=True)
+    words, context, word = _vocabulary(pairs)
     sums = [np.bincount(role, weights, len(words)) for role in (word, context) for weights in (pairs["count"], None)]
-    yield from scatter("census", shard, words, _records(_CENSUS, words, *sums), shards)
+    yield scattered("census", shard, words, _records(_CENSUS, words, *sums), shards)
 
     is_open = pairs["count"] > 1
-    settled = _records(entry_type(PAIR_FACTS), keys[~is_open], np.array((1, samples), PAIR_FACTS))
-    yield Parcel("entries", shard, SELF, pack(settled))
-    pairs = pairs[is_open]
-    words, (context, word) = np.unique(np.stack([pairs["context"], pairs["word"]]), return_inverse=True)
-    yield Parcel("words", shard, SELF, pack(words))
-    yield Parcel("menu", shard, SELF, pack(_records(_DISH, context, word, pairs["count"], 0)))
-    yield from scatter("report", shard, words, _records(_REPORT, words, 0, 0), shards)
-
-
-def _count_words(shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
-    parts = Inbox(parcels).joined("census", _CENSUS)
-    keys = sorted_set(parts["key"])
-    word = np.searchsorted(keys, parts["key"])
+    yield kept("entries", shard, _records(entry_type(PAIR_FACTS), keys[~is_open], np.array((1, samples), PAIR_FACTS)))
+    words, context, word = _vocabulary(pairs[is_open])
+    yield kept("words", shard, words)
+    yield kept("menu", shard, _records(_DISH, context, word, pairs["count"][is_open], 0))
+    yield scattered("report", shard, words, _records(_REPORT, words, 0, 0), shards)
+
+
+def _count_words(shard: int, parcels: Batches) -> Batches:
+    parts = Inbox(parcels).records("census", _CENSUS)
+    keys, word = distinct_hashes(parts["key"])
     census = _records(_CENSUS, keys, *(np.bincount(word, parts[name]) for name in _CENSUS.names[1:]))
-    yield Parcel("census", shard, SELF, pack(census), [float(census["count"].sum()), np.count_nonzero(census["count"])])
+    yield kept("census", shard, census, [float(census["count"].sum()), float(np.count_nonzero(census["count"]))])
 
 
-def _seat_root(
-    settings: PitmanYorSettings, number: int, weight: float, shard: int, parcels: Iterator[Parcel]
-) -> Iterator[Parcel]:
+def _seat_root(settings: PitmanYorSettings, number: int, weight: float, shard: int, parcels: Batches) -> Batches:
     """Seat the customers that the context tables now send to the root, and draw what the contexts need next."""
     inbox, rng = Inbox(parcels), np.random.default_rng([settings.seed, 1, number, shard])
-    census = inbox.joined("census", _CENSUS)
-    keys, tables, customers = (census[name].copy() for name in ("key", "dishes", "contexts"))
-    asked = {}
-    for sender, report in inbox.each("report", _REPORT):
-        asked[sender] = word = np.searchsorted(keys, report["key"])
-        tables[word] += report["inside"]
-        customers[word] += report["serving"]
+    census, (reports, senders) = inbox.records("census", _CENSUS), inbox.with_senders("report", _REPORT)
+    reported = np.searchsorted(census["key"], reports["key"])
+    tables = census["dishes"] + np.bincount(reported, reports["inside"], len(census)).astype(np.int64)
+    customers = census["contexts"] + np.bincount(reported, reports["serving"], len(census)).astype(np.int64)
 
     is_served = customers > 0
     guests, weights = customers[is_served], np.full(is_served.sum(), weight)
     if number:
-        openers = resized(inbox.joined("openers", _NUMBER), inbox.joined("guests", _NUMBER), guests)
+        openers = resized(inbox.records("openers", _NUMBER), inbox.records("guests", _NUMBER), guests)
     else:
         openers = first_seating(guests, weights, rng)
     for _ in range(settings.sweeps_per_round):
         openers = reseat(openers, guests, weights, settings.discount, rng)
-    for kind, records in zip(_ROOT, (guests, openers)):
-        yield Parcel(kind, shard, SELF, pack(records))
+    yield from (kept(kind, shard, records) for kind, records in zip(_ROOT, (guests, openers)))
     root_tables = np.zeros_like(customers)
     root_tables[is_served] = table_counts(openers, guests)
 
     mass = rng.gamma(customers - settings.discount * root_tables) + weight * is_served
-    draws = _records(_DRAW, _appetite(tables, settings, rng), mass)
-    for sender, word in asked.items():
-        yield Parcel("draw", sender, shard, pack(draws[word]))
+    yield addressed("draw", shard, senders, _records(_DRAW, _appetite(tables, settings, rng), mass).take(reported))
     # Sixteenths add up exactly, in whatever order the shards are summed.
     totals = [float(customers.sum()), float(root_tables.sum()), ceil(16 * mass.sum()) / 16]
-    yield Parcel("sample", shard, number, pack(_records(_SAMPLE, tables, customers, root_tables)), totals)
+    yield kept("sample", shard, _records(_SAMPLE, tables, customers, root_tables), totals, sender=number)
 
 
 def _seat_contexts(
-    settings: PitmanYorSettings, shards: int, number: int, root_mass: float, shard: int, parcels: Iterator[Parcel]
-) -> Iterator[Parcel]:
+    settings: PitmanYorSettings, shards: int, number: int, root_mass: float, shard: int, parcels: Batches
+) -> Batches:
+    """Seat the customers of a shard's dishes anew, given the draws of their words, and report the tables."""
     inbox, rng = Inbox(parcels), np.random.default_rng([settings.seed, 2, number, shard])
-    words, menu, draws = inbox.joined("words", KEY), inbox.joined("menu", _DISH), inbox.joined("draw", _DRAW)
+    words, menu, draws = inbox.records("words", KEY), inbox.records("menu", _DISH), inbox.records("draw", _DRAW)
     customers = menu["count"].copy()
     weights = draws["appetite"][menu["context"]].astype(np.float64) * draws["mass"][menu["word"]] / root_mass
-    openers = inbox.joined("openers", _NUMBER) if number else first_seating(customers, weights, rng)
+    openers = inbox.records("openers", _NUMBER) if number else first_seating(customers, weights, rng)
     for _ in range(settings.sweeps_per_round):
         openers = reseat(openers, customers, weights, settings.discount, rng)
     tables = table_counts(openers, customers)
     if number >= settings.burn_in:
         menu["tables"] += tables
-    for kind, records in zip(_RESTAURANTS, (words, menu, openers)):
-        yield Parcel(kind, shard, SELF, pack(records))
+    yield from (kept(kind, shard, records) for kind, records in zip(_RESTAURANTS, (words, menu, openers)))
     extra = (np.bincount(menu[role], tables - 1, len(words)) for role in ("context", "word"))
-    yield from scatter("report", shard, words, _records(_REPORT, words, *extra), shards)
+    yield scattered("report", shard, words, _records(_REPORT, words, *extra), shards)
 
 
-def _word_entries(settings: PitmanYorSettings, shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+def _word_entries(settings: PitmanYorSettings, shard: int, parcels: Batches) -> Batches:
     inbox = Inbox(parcels)
-    census, samples = inbox.joined("census", _CENSUS), inbox.joined("sample", _SAMPLE).reshape(settings.samples, -1)
+    census, samples = inbox.records("census", _CENSUS), inbox.records("sample", _SAMPLE).reshape(settings.samples, -1)
     facts = _records(settings.word_facts, census["count"], census["customers"], samples.T)
-    yield Parcel("entries", shard, SELF, pack(_records(entry_type(facts.dtype), census["key"], facts)))
+    yield kept("entries", shard, _records(entry_type(facts.dtype), census["key"], facts))
 
 
-def _pair_entries(shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+def _pair_entries(shard: int, parcels: Batches) -> Batches:
     inbox = Inbox(parcels)
-    words, menu = inbox.joined("words", KEY), inbox.joined("menu", _DISH)
+    words, menu = inbox.records("words", KEY), inbox.records("menu", _DISH)
     keys, facts = chain_hash(words[menu["context"]], words[menu["word"]]), menu[list(PAIR_FACTS.names)]
-    yield Parcel("entries", shard, SELF, pack(_records(entry_type(PAIR_FACTS), keys, facts)))
+    yield kept("entries", shard, _records(entry_type(PAIR_FACTS), keys, facts))

@@ -1,13 +1,13 @@
 """Gibbs sampling of Chinese-restaurant seatings, for many dishes at once.
 
-The customers of a dish arrive in a fixed order, and the first opens a table. With ``t`` tables open, customer ``i`` opens
-another with the dish's weight, or joins one with weight ``i - discount * t``. A seating is stored as its openers other
-than the first, numbered through all dishes: prediction needs only how many there are.
-
-The joining weight is ``(1 - discount) * i``, plus ``discount`` for each earlier customer who joined too. So a joiner either
-sits down freely, or follows one particular earlier joiner. A sweep draws these two sets of variables in turn, each given
-the other: first who follows whom, and then, for all customers who neither follow nor are followed, whether they open a
-table. Within a set the draws are independent, so the sweep is an exact blocked Gibbs step and a few array operations.
+The customers of a dish arrive in a fixed order, and the first opens a table. With ``t`` tables open, customer ``i``
+opens another with the dish's weight, or joins one with weight ``i - discount * t``. A seating is stored as its openers
+other than the first, numbered through all dishes: prediction needs only how many there are.
+
+The joining weight is ``(1 - discount) * i``, plus ``discount`` for each earlier customer who joined too. So a joiner
+either sits down freely, or follows one particular earlier joiner. A sweep draws two sets of variables in turn, each
+given the other: first who follows whom, and then, for all customers who neither follow nor are followed, whether they
+open a table. Within a set the draws are independent, so a sweep is an exact blocked Gibbs step in array operations.
 """
 
 import numpy as np
@@ -40,35 +40,40 @@ def reseat(
 ) -> np.ndarray:
     """One Gibbs sweep over all customers.
 
-    Only joiners who would now open a table can change anything, so only the followers of those are drawn.
+    Only the movers, joiners who would now open a table, can change anything, so only their followers are drawn.
     """
-    firsts = bounds_of(customers)
     willing = first_seating(customers, weights / (1 - discount), rng)
-    openers_before, has_opened = _located(willing, openers)
-    moving = np.flatnonzero(~has_opened)
-    movers = willing[moving]
-    earlier_movers, earlier_openers = np.searchsorted(movers, firsts), np.searchsorted(openers, firsts)
-    mover_dish = np.repeat(np.arange(len(customers)), np.diff(earlier_movers))
-
-    # A joiner follows one of the movers with a chance of at most reach / (reach + i), and only if one came earlier.
-    reach = discount / (1 - discount) * np.diff(earlier_movers)
-    others = first_seating(customers, reach, rng)
-    other_dish = np.repeat(np.arange(len(customers)), table_counts(others, customers) - 1)
-    is_late = others > movers[earlier_movers[other_dish]]
-    others, other_dish = others[is_late], other_dish[is_late]
-    (tables_before, is_opener), (movers_before, is_mover) = _located(others, openers), _located(others, movers)
-    stays = np.flatnonzero(~is_opener & ~is_mover)
-
-    dish = np.concatenate([mover_dish, other_dish[stays]])
-    place = np.concatenate([movers, others[stays]]) - firsts[dish]
-    tables = 1 + np.concatenate([openers_before[moving], tables_before[stays]]) - earlier_openers[dish]
-    # The number of the earlier joiner that each follows, movers first. Beyond the last one, it sits down freely.
-    choice = rng.random(len(dish)) * (place - discount * tables) / discount
-    choice[len(movers) :] *= (reach[dish] / (reach[dish] + place))[len(movers) :]
-    followed = earlier_movers[dish] + choice.astype(np.int64)
-    is_tied = (choice < place - tables)[: len(movers)]
-    is_tied[followed[followed < np.concatenate([np.arange(len(movers)), movers_before[stays]])]] = True
-    return np.delete(willing, moving[is_tied])
+    openers_before, opens = _located(willing, openers)
+    moving = np.flatnonzero(~opens)
+    # From here on customers are numbered without the openers: per dish the first customer, and then the joiners.
+    earlier_openers = np.searchsorted(openers, bounds_of(customers))
+    firsts, movers = bounds_of(customers) - earlier_openers, willing[moving] - openers_before[moving]
+
+    def choices(joiners: np.ndarray, dish: np.ndarray, opened: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """The number of the earlier joiner that each follows. Beyond the last one, it sits down freely."""
+        earlier, tables = joiners - firsts[dish] - 1, opened - earlier_openers[dish] + 1
+        return (draws * (earlier + (1 - discount) * tables) / discount).astype(np.int64)
+
+    # The movers draw first. Earlier joiners may be numbered in any order, so those that are still free come first.
+    mover_bounds = np.searchsorted(movers, firsts)
+    dish = np.repeat(np.arange(len(customers)), np.diff(mover_bounds))
+    choice = choices(movers, dish, openers_before[moving], rng.random(len(movers)))
+    is_free = choice >= movers - firsts[dish] - 1
+    free_before = bounds_of(is_free)
+    followed = free_before[mover_bounds[dish]] + choice
+    free = np.delete(np.flatnonzero(is_free), followed[followed < free_before[:-1]])
+
+    # Any other joiner i follows one that is free with a chance of at most reach / (reach + i).
+    counts = np.bincount(dish[free], minlength=len(customers))
+    reach = discount / (1 - discount) * counts
+    others = first_seating(np.diff(firsts), reach, rng)
+    others = others[~_located(others, movers)[1]]
+    dish = np.searchsorted(firsts, others, "right") - 1
+    draws = rng.random(len(others)) * reach[dish] / (reach[dish] + others - firsts[dish])
+    opened = np.searchsorted(openers - np.arange(len(openers)), others, "right")
+    followed = bounds_of(counts)[dish] + choices(others, dish, opened, draws)
+    opens[moving[np.delete(free, followed[followed < np.searchsorted(movers[free], others)])]] = True
+    return willing[opens]
 
 
 def resized(openers: np.ndarray, before: np.ndarray, customers: np.ndarray) -> np.ndarray:
