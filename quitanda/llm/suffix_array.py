@@ -26,8 +26,9 @@ def suffix_array(symbols: DataFrame, work: Workspace) -> DataFrame:
     levels = _rank_levels(symbols, work)
     ranks = stack(level.withColumn("r", F.expr(f"struct({k} AS k, rank)")) for k, level in enumerate(levels))
     histories = ranks.groupBy("position", "remaining").agg(F.expr("sort_array(collect_list(r)).rank AS ranks"))
-    suffixes = work.store(_with_common_prefixes(number_rows(histories, [], ["ranks", "position"], "index"), levels))
-    work.release(*levels)
+    pairs = work.store(_neighbours(number_rows(histories, [], ["ranks", "position"], "index")))
+    suffixes = work.store(_with_exact_prefixes(pairs, levels))
+    work.release(pairs, *levels)
     return suffixes
 
 
@@ -64,10 +65,10 @@ def _rank_levels(symbols: DataFrame, work: Workspace) -> list[DataFrame]:
     return levels
 
 
-def _with_common_prefixes(ordered: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The highest level at which two neighbours agree gives the top bit of ``lcp``, and each lower level one more."""
+def _neighbours(ordered: DataFrame) -> DataFrame:
+    """Each suffix with the one before. The highest level at which the two agree gives the top bit of ``lcp``."""
     before = ordered.selectExpr("index + 1 AS index", "position AS previous", "remaining AS rest", "ranks AS others")
-    pairs = ordered.join(before, "index", "left").selectExpr(
+    return ordered.join(before, "index", "left").selectExpr(
         "index",
         "position",
         "previous",
@@ -75,9 +76,13 @@ def _with_common_prefixes(ordered: DataFrame, levels: list[DataFrame]) -> DataFr
         "coalesce(array_size(filter(zip_with(ranks, others, (a, b) -> a = b), same -> same)), 0) AS agreeing",
         "least(shiftleft(1L, agreeing) div 2, room) AS lcp",
     )
+
+
+def _with_exact_prefixes(pairs: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Each lower level gives one more bit of ``lcp``, by the ranks at the end of what is known to agree."""
     is_open = "agreeing > 1 AND lcp < room"
     refined = pairs.where(is_open)
-    for k in reversed(range(len(levels) - 2)):
+    for k in reversed(range(refined.selectExpr("nvl(max(agreeing) - 1, 0)").first()[0])):
         for side in ("position", "previous"):
             ranks = levels[k].selectExpr(f"position AS {side}_next", f"rank AS {side}_rank")
             refined = refined.join(ranks, F.expr(f"{side} + lcp = {side}_next"), "left")

@@ -1,9 +1,10 @@
 """Intermediate tables of one operator run, kept where every executor can reach them."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from quitanda.sources.files import TemporaryFolder
@@ -29,6 +30,23 @@ def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
+def _return_freed_memory(spark: SparkSession) -> None:
+    """Let the driver's JVM hand the native memory that it has freed back to the system, where it can.
+
+    Planning many different queries keeps the JIT compiler busy, and the C library holds on to its scratch space. That
+    adds some hundred megabytes outside the heap, which can get a small driver killed.
+    """
+    java, new_array = spark._jvm, spark.sparkContext._gateway.new_array
+    # The server's own class is closed to reflection, so the call goes through its interface.
+    methods = java.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    arguments = new_array(java.java.lang.Object, 4)
+    arguments[0] = java.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    with suppress(Py4JJavaError):
+        invoke.invoke(java.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+
+
 class Workspace:
     """Cuts lineage with Parquet tables in the session's shared folder, which survive the loss of executors.
 
@@ -52,6 +70,7 @@ class Workspace:
         folder = TemporaryFolder(self._spark, path)
         with _dropping_shuffle_files(self._spark):
             rows.write.options(**_PARQUET_OPTIONS).mode("append").parquet(path)
+        _return_freed_memory(self._spark)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._folders[table] = folder
         return table
