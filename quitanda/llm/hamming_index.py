@@ -4,8 +4,9 @@ A signature is cut into chunks. Two signatures that differ in fewer than ``chunk
 have a chunk with at most ``chunk_errors`` differences. Every choice of that many places is blanked out of every chunk,
 and what remains names a bucket, so every pair within that radius shares a bucket.
 
-A bucket may hold a third of all rows, so its pairs are never listed. Each member is compared with the bucket's hub, and
-after that only with the members that are not in its cluster already.
+A bucket may hold a third of all rows, so its pairs are never listed. A small index of whole chunks first gives each
+node a few hubs, by which the caller gathers copies into clusters. The full index is then searched only for pairs
+between clusters, and the buckets of a single cluster are never opened.
 """
 
 from collections.abc import Iterator
@@ -45,10 +46,9 @@ class SignatureLayout:
         """The greatest number of differing values at which two signatures are sure to meet."""
         return self.chunks * (self.chunk_errors + 1) - 1
 
-    @property
-    def masks(self) -> list[int]:
-        """One mask per allowed set of errors in a chunk, which keeps the other values."""
-        kept = combinations(range(self.chunk_values), self.chunk_values - self.chunk_errors)
+    def masks(self, errors: int) -> list[int]:
+        """One mask per set of so many errors in a chunk, which keeps the other values."""
+        kept = combinations(range(self.chunk_values), self.chunk_values - errors)
         return [sum(0xFF << 8 * place for place in places) for places in kept]
 
     def are_close(self, signatures: np.ndarray, signature: np.ndarray) -> np.ndarray:
@@ -57,27 +57,23 @@ class SignatureLayout:
         return np.bitwise_count(differing).sum(axis=1) <= self.radius
 
 
-def shared_buckets(signed: DataFrame, layout: SignatureLayout, work: Workspace) -> DataFrame:
-    """From ``node`` and ``signature``, the members of the buckets with several: ``bucket``, ``node`` and ``hub``.
+def _entries(signed: DataFrame, masks: list[int], *columns: str) -> DataFrame:
+    """The ``bucket`` of every chunk of every ``node`` under every mask."""
+    spread = signed.select("node", "signature", *columns).repartition(shuffle_partitions(signed.sparkSession), "node")
+    chunks = spread.selectExpr("node", *columns, "posexplode(signature) AS (chunk, content)")
+    masked = chunks.withColumn("mask", F.explode(F.lit(masks)))
+    return masked.selectExpr("xxhash64(chunk, mask, content & mask) AS bucket", "node", *columns)
+
+
+def close_hubs(signed: DataFrame, layout: SignatureLayout, work: Workspace) -> DataFrame:
+    """For each ``node`` with hubs within the radius of its ``signature``, the ``smallest`` and the ``nearest`` one.
 
-    The hub is the smallest member. Buckets with the same members count once.
+    A hub is the smallest of the nodes that have a whole chunk in common.
     """
-    chunks = signed.select("node", "signature").repartition(shuffle_partitions(signed.sparkSession), "node")
-    chunks = chunks.selectExpr("node", "posexplode(signature) AS (chunk, content)")
-    entries = chunks.withColumn("mask", F.explode(F.lit(layout.masks)))
-    entries = entries.selectExpr("xxhash64(chunk, mask, content & mask) AS bucket", "node")
-    shared = work.store(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = work.store(entries.join(shared.hint("shuffle_hash"), "bucket", "left_semi"))
-    described = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.expr("bit_xor(xxhash64(node)) AS digest"))
-    distinct = described.groupBy("hub", "digest").agg(F.min("bucket").alias("bucket")).drop("digest")
-    result = work.store(members.join(distinct, "bucket"))
-    work.release(shared, members)
-    return result
-
-
-def close_hubs(members: DataFrame, signed: DataFrame, layout: SignatureLayout) -> DataFrame:
-    """For each ``node`` that has hubs within the radius, the ``smallest`` and the ``nearest`` of them."""
-    pairs = members.where("node != hub").select("node", "hub").distinct()
+    entries = _entries(signed, layout.masks(0))
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
+    hubs = work.store(buckets.where("members > 1").drop("members"))
+    pairs = entries.join(hubs, "bucket").where("node != hub").select("node", "hub").distinct()
     pairs = lookup(pairs, signed.select("node", "signature"), "node")
     pairs = lookup(pairs, signed.selectExpr("node AS hub", "signature AS other"), "hub")
     # Adding 0x7F to the low bits of a byte carries into its top bit unless they are all zero.
@@ -88,14 +84,13 @@ def close_hubs(members: DataFrame, signed: DataFrame, layout: SignatureLayout) -
     return close.agg(F.min("hub").alias("smallest"), F.expr("min(struct(distance, hub)).hub AS nearest"))
 
 
-def close_blocks(
-    members: DataFrame, nodes: DataFrame, layout: SignatureLayout, piece_size: int, work: Workspace
-) -> DataFrame:
+def close_blocks(nodes: DataFrame, layout: SignatureLayout, piece_size: int, work: Workspace) -> DataFrame:
     """Each ``node`` and its ``block`` with every ``other_block`` that has a close node of another cluster.
 
-    ``nodes`` has ``node``, ``signature``, ``cluster`` and ``block``.
+    ``nodes`` has ``node``, ``signature``, ``cluster``, ``cluster_size`` and ``block``.
     """
-    compared = work.store(_comparison_groups(members, nodes.select("node", "cluster"), piece_size // 8))
+    members = work.store(_mixed_buckets(nodes, layout, piece_size // 8, work))
+    compared = work.store(_comparison_groups(members, nodes.select("cluster", "node")))
     seats = across_sides(compared.withColumn("weight", F.lit(1)), piece_size)
     seats = seats.join(nodes.select("node", "signature", "cluster", "block"), "node")
 
@@ -108,20 +103,35 @@ def close_blocks(
     return meetings.mapInArrow(compare, "node LONG, block LONG, other_block LONG")
 
 
-def _comparison_groups(members: DataFrame, clusters: DataFrame, crowd: int) -> DataFrame:
+def _mixed_buckets(nodes: DataFrame, layout: SignatureLayout, crowd: int, work: Workspace) -> DataFrame:
+    """The ``bucket``, ``node`` and ``cluster`` of the members of buckets that hold several clusters.
+
+    A large cluster fills nearly every bucket of its signature. In a bucket with more than a ``crowd``, it is therefore
+    only named as the ``host``, unless the whole of it would be more to compare than its part of all such buckets.
+    """
+    sizes = nodes.where(f"node = cluster AND cluster_size > {crowd}").selectExpr("cluster AS large", "cluster_size")
+    marked = nodes.withColumn("large", F.expr(f"if(cluster_size > {crowd}, cluster, NULL)"))
+    masks = layout.masks(layout.chunk_errors)
+    entries = _entries(marked, masks, "cluster", "large")
+    buckets = entries.groupBy("bucket").agg(
+        F.expr("min(cluster) != max(cluster) AS is_mixed"), F.min("large").alias("large"), F.count("*").alias("members")
+    )
+    host = f"if(members > {crowd} AND members * {layout.chunks * len(masks)} >= cluster_size, large, NULL) AS host"
+    mixed = work.store(lookup(buckets.where("is_mixed"), sizes, "large", "left").selectExpr("bucket", host))
+    return entries.drop("large").join(mixed.hint("shuffle_hash"), "bucket").where("cluster IS DISTINCT FROM host")
+
+
+def _comparison_groups(members: DataFrame, clusters: DataFrame) -> DataFrame:
     """The ``group``, ``node`` and ``side`` by which all members of a bucket that differ in cluster face each other.
 
-    A large cluster fills nearly every bucket of its signature. Where it has more than a ``crowd``, it leaves the
-    bucket, and the rest become its guests. It so meets each of them once, instead of once per bucket.
+    Buckets with the same members count once, and a host meets the guests of all its buckets together.
     """
-    placed = members.join(clusters, "node")
-    crowds = placed.groupBy("bucket", "cluster").count().where(F.col("count") > crowd).groupBy("bucket")
-    hosts = crowds.agg(F.expr("max(struct(count, cluster)).cluster AS host"))
-    rest = lookup(placed, hosts, "bucket", "left").where("cluster IS DISTINCT FROM host")
-    guests = rest.where("host IS NOT NULL").selectExpr("host AS cluster", "node").distinct()
-    residents = clusters.join(guests.select("cluster").distinct(), "cluster")
+    described = members.groupBy("bucket").agg(F.min("node").alias("first"), F.expr("bit_xor(xxhash64(node)) AS digest"))
+    distinct = described.groupBy("first", "digest").agg(F.min("bucket").alias("bucket"))
+    in_buckets = members.join(distinct, "bucket").selectExpr("bucket AS group", "node", "cluster AS side")
+    guests = members.where("host IS NOT NULL").selectExpr("host AS cluster", "node").distinct()
+    residents = lookup(clusters, guests.select("cluster").distinct(), "cluster")
     visits = guests.withColumn("side", F.lit(1)).union(residents.withColumn("side", F.lit(0)))
-    in_buckets = rest.selectExpr("bucket AS group", "node", "cluster AS side")
     return in_buckets.union(visits.selectExpr("xxhash64(cluster) AS group", "node", "side"))
 
 

@@ -3,8 +3,8 @@
 Each set gets a b-bit MinHash signature (Li and König, 2010), equal sets are folded into one node, and a multi-index
 Hamming join gathers the nodes with close signatures into clusters around hubs. Links are confirmed on the full sets, in
 tiles of bounded size that report only a spanning forest. A first pass tries each node against its hubs, which connects
-nearly all of a group of copies in linear time. A second pass takes what is still unconnected within each cluster, and
-every close pair between clusters, so no link is lost.
+nearly all of a group of copies in linear time, and every close pair between clusters. A second pass takes what is still
+unconnected within each cluster, so no link is lost.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quitanda.llm.arrays import RunningHash, bounds_of, groups, long_lists, matrix, mix, sorted_set
 from quitanda.llm.components import connected_components
-from quitanda.llm.hamming_index import SignatureLayout, close_blocks, close_hubs, shared_buckets
+from quitanda.llm.hamming_index import SignatureLayout, close_blocks, close_hubs
 from quitanda.llm.identity import KEY, KEY_COLUMNS, keyed
 from quitanda.llm.meetings import across_sides, piece_size
 from quitanda.llm.words import AT_WHITE_SPACE, hash_words, text_batches
@@ -84,20 +84,19 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = DEF
 
 def _components(nodes: DataFrame, docs: DataFrame, settings: NearDuplicateSettings, work: Workspace) -> DataFrame:
     """Each ``node`` that is linked to a smaller one, with the smallest that it reaches as ``parent``."""
-    members = shared_buckets(nodes, settings.layout, work)
-    suspects = work.store(_in_blocks(nodes, members, settings, work))
+    clustered = work.store(_in_clusters(nodes, settings, work))
+    close = close_blocks(clustered, settings.layout, settings.block_size, work)
+    between = work.store(close.selectExpr("xxhash64(sort_array(array(block, other_block))) AS tile", "node").distinct())
+    grouped = clustered.where("cluster_size > 1")
+    suspects = clustered.join(grouped.select("node").union(between.select("node")), "node", "left_semi")
     texts = keyed(docs, "text").join(suspects.select(*KEY, "node", "signature").hint("shuffle_hash"), KEY)
     texts = work.store(texts.drop(*KEY).dropDuplicates(["node"]))
 
-    with_hubs = suspects.where("nearest IS NOT NULL")
-    seats = with_hubs.selectExpr("block AS tile", "explode(array(node, smallest, nearest)) AS node")
-    early = connected_components(_confirmed_links(seats, texts, settings), work)
-
-    sided = suspects.join(early, "node", "left").selectExpr("*", "cluster AS group", "coalesce(parent, node) AS side")
+    seats = grouped.selectExpr("block AS tile", "explode(array_compact(array(node, smallest, nearest))) AS node")
+    early = connected_components(_confirmed_links(seats.union(between), texts, settings), work)
+    sided = grouped.join(early, "node", "left").selectExpr("*", "cluster AS group", "coalesce(parent, node) AS side")
     within = across_sides(sided, settings.block_size).selectExpr("meeting AS tile", "node")
-    between = close_blocks(members, suspects, settings.layout, settings.block_size, work)
-    seats = within.union(between.selectExpr("xxhash64(sort_array(array(block, other_block))) AS tile", "node"))
-    return connected_components(early.union(_confirmed_links(seats, texts, settings)), work)
+    return connected_components(early.union(_confirmed_links(within, texts, settings)), work)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -146,17 +145,16 @@ def _signed(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     return rows.groupBy("doc_key").agg(first).select("doc_key", "first.*")
 
 
-def _in_blocks(nodes: DataFrame, members: DataFrame, settings: NearDuplicateSettings, work: Workspace) -> DataFrame:
-    """The nodes that share a bucket, each in the ``cluster`` that its hubs lead to and a bounded ``block`` of that."""
-    hubs = work.store(close_hubs(members, nodes, settings.layout))
+def _in_clusters(nodes: DataFrame, settings: NearDuplicateSettings, work: Workspace) -> DataFrame:
+    """Each node with the ``cluster`` that its hubs lead to, the ``cluster_size``, and a bounded ``block`` of it."""
+    hubs = work.store(close_hubs(nodes, settings.layout, work))
     clusters = connected_components(hubs.selectExpr("node", "smallest AS parent"), work)
-    suspects = nodes.join(members.select("node").distinct(), "node").join(hubs.join(clusters, "node"), "node", "left")
-    weight = f"1 + n_shingles div {_SHINGLES_PER_SEAT} AS weight"
-    suspects = suspects.selectExpr("* EXCEPT (parent)", "coalesce(parent, node) AS cluster", weight)
-    size = piece_size(nodes.sparkSession, "sum(weight)", 1, settings.block_size)
-    blocks = suspects.groupBy("cluster").agg(F.expr(f"ceil(sum(weight) / {size}) AS blocks"))
-    divided = lookup(suspects, blocks, "cluster")
-    return divided.withColumn("block", F.expr("xxhash64(cluster, pmod(xxhash64(node), blocks))"))
+    placed = nodes.join(hubs.join(clusters, "node"), "node", "left").selectExpr(
+        "* EXCEPT (parent)", "coalesce(parent, node) AS cluster", f"1 + n_shingles div {_SHINGLES_PER_SEAT} AS weight"
+    )
+    blocks = f"ceil(sum(weight) / {piece_size(nodes.sparkSession, 'sum(weight)', 1, settings.block_size)}) AS blocks"
+    sizes = placed.groupBy("cluster").agg(F.count("*").alias("cluster_size"), F.expr(blocks))
+    return lookup(placed, sizes, "cluster").selectExpr("*", "xxhash64(cluster, pmod(xxhash64(node), blocks)) AS block")
 
 
 def _confirmed_links(seats: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:

@@ -12,7 +12,11 @@ from quitanda.sources.scratch import unused_path
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Some tables have rows of several megabytes. Measuring early keeps a row group, and so a reader's batch, small.
-_PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+_PARQUET_OPTIONS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -7,7 +7,7 @@ import pytest
 
 from quitanda.llm import jobs
 from quitanda.llm.components import connected_components
-from quitanda.llm.hamming_index import SignatureLayout, close_blocks, shared_buckets
+from quitanda.llm.hamming_index import SignatureLayout, close_blocks
 from quitanda.llm.near_duplicates import NearDuplicateSettings, group_near_duplicates
 from quitanda.llm.workspace import Workspace
 from tests.llm.corpus import documents, frame, odd_rows, prose, table_rows, with_clashing_columns, words_of
@@ -66,8 +66,9 @@ def test_the_hamming_join_finds_exactly_the_pairs_within_the_radius(spark, error
     signed = enumerate(values.view("<i8")[:, :, 0].tolist())
     nodes = frame(spark, signed, node=pa.int64(), signature=pa.list_(pa.int64()))
     with Workspace(spark) as work:
-        placed = nodes.selectExpr("*", "greatest(node, 30) AS cluster", "node AS block")
-        found = rows(close_blocks(shared_buckets(nodes, layout, work), placed, layout, 8, work), "node", "other_block")
+        clustered = ("greatest(node, 30) AS cluster", "if(node <= 30, 31, 1) AS cluster_size")
+        placed = nodes.selectExpr("*", *clustered, "node AS block")
+        found = rows(close_blocks(placed, layout, 8, work), "node", "other_block")
     distances = (values[:, None] != values[None]).sum(axis=(2, 3))
     expected = {(a, b) for a, b in np.argwhere(distances <= layout.radius).tolist() if max(a, 30) != max(b, 30)}
     assert expected and set(found) == expected
