@@ -28,14 +28,15 @@ def search(
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """Each person's best scores above their floor, the rows of those products, and the number of pairs scored.
 
-    ``traits`` are in order of falling norm, and ``barred`` has the sorted numbers ``product * persons + person``. The
-    longest vectors are tried first. The rest are halved again and again along their widest factor, and a person
-    leaves a box as soon as its highest corner, or its highest norm, cannot improve their list.
+    ``traits`` are in order of falling norm, and ``barred`` has the sorted numbers ``product * persons + person``. They
+    are tried in bands of doubling size. A band is halved again and again along its widest factor, and a person leaves
+    a box as soon as its highest norm, or its highest corner, cannot improve their list.
     """
     person_norms, product_norms = np.linalg.norm(tastes, axis=1), np.linalg.norm(traits, axis=1)
     best, slots = np.repeat(floors[:, None], length, axis=1), np.full((len(tastes), length), -1)
     barred, everyone, scored = np.append(barred, -1), np.arange(len(tastes)), 0
-    boxes = [(box, everyone) for box in reversed(np.split(np.arange(len(traits)), [LEAF])) if len(box)]
+    bands = np.split(np.arange(len(traits)), LEAF << np.arange(len(traits).bit_length()))
+    boxes = [(band, everyone) for band in reversed(bands) if len(band)]
     while boxes:
         box, active = boxes.pop()
         active = active[person_norms[active] * product_norms[box].max() > best[active, 0]]
