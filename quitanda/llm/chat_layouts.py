@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 from quitanda.llm.identity import carried, restored
 from quitanda.llm.workspace import Workspace
-from quitanda.operators.relational import computed_once, lookup
+from quitanda.operators.relational import lookup
+
+# By default, the parser gives up on a text of more than 20 million characters.
+JSON_OPTIONS = {"maxStringLen": str(2**31 - 1)}
 
 
 def _field(record: Column, path: str, kind: str = "string") -> Column:
-    return F.try_variant_get(record, f"$.{path}", kind)
+    """The value at a dotted path of a JSON text. Read as a string, an object is its own JSON text."""
+    name, _, rest = path.partition(".")
+    value = F.from_json(record, f"`{name}` {'string' if rest else kind}", JSON_OPTIONS)[name]
+    return _field(value, rest, kind) if rest else value
 
 
 def _turn(role: Column, text: Column) -> Column:
@@ -65,12 +71,12 @@ class Messages:
         return [f"{self.path}[].{self.role}", f"{self.path}[].{self.text}" + (f"[].{self.part}" if self.part else "")]
 
     def turns(self, record: Column) -> Column:
-        return F.transform(_field(record, self.path, "array<variant>"), lambda message: self._turn_of(message))
+        return F.transform(_field(record, self.path, "array<string>"), lambda message: self._turn_of(message))
 
     def _turn_of(self, message: Column) -> Column:
         name, text = _field(message, self.role), _field(message, self.text)
         if self.part:
-            parts = F.transform(_field(message, self.text, "array<variant>"), lambda part: _field(part, self.part))
+            parts = F.transform(_field(message, self.text, "array<string>"), lambda part: _field(part, self.part))
             text = F.coalesce(F.array_join(parts, ""), text)
         return _turn(F.coalesce(*(F.when(name == alias, role) for alias, role in self.aliases), name), text)
 
@@ -145,9 +151,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         schemas = printed.select("fingerprint", "paths").distinct()
         chosen = work.keep(schemas.select("fingerprint", first_fit.alias("layout")))
     matched = lookup(printed.drop("paths"), chosen, "fingerprint", "left")
-    parsed = computed_once(matched, "parsed", F.try_parse_json("own_record"))
-    turns = F.coalesce(*(F.when(F.col("layout") == layout.name, layout.turns(F.col("parsed"))) for layout in layouts))
-    return restored(parsed.withColumn("turns", turns), fingerprint="fingerprint", layout="layout", turns="turns")
+    turns = (F.when(F.col("layout") == layout.name, layout.turns(F.col("own_record"))) for layout in layouts)
+    converted = matched.withColumn("turns", F.coalesce(*turns))
+    return restored(converted, fingerprint="fingerprint", layout="layout", turns="turns")
 
 
 def records_of_rows(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:

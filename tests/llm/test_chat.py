@@ -95,11 +95,11 @@ def test_unknown_and_broken_records_are_kept_without_turns(spark):
 
 def test_odd_rows_and_conversations_in_several_parts(spark):
     long = [(2, turn, "assistant" if turn % 2 else "user", f"turn {turn}") for turn in range(-9, 30)]
-    odd = [(1, None, "user", "last"), (1, 0, None, "x" * 2_000_000), (1, 1, "user", None), (None, 0, "assistant", "a")]
+    odd = [(1, None, "user", "last"), (1, 0, None, "x" * 21_000_000), (1, 1, "user", None), (None, 0, "assistant", "a")]
     given = [*odd, *[(1, 1, "assistant", "twice")] * 2, *reversed(long)]
     table = frame(spark, given, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
     found = digest_conversations(format_chats(records_of_rows(with_clashing_columns(table), turns_per_part=4)))
-    first = [(1, "", "x" * 2_000_000), *[(1, "assistant", "twice")] * 2, (1, "user", ""), (1, "user", "last")]
+    first = [(1, "", "x" * 21_000_000), *[(1, "assistant", "twice")] * 2, (1, "user", ""), (1, "user", "last")]
     expected = digests([(None, "assistant", "a"), *first, *((2, role, text) for _, _, role, text in long)])
     assert rows(found.drop("formatted_chars")) == expected
     assert digest_conversations(format_chats(records_of_rows(table.limit(0)))).count() == 0
