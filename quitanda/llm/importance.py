@@ -3,7 +3,7 @@
 The target and the raw corpus each get a generative model, a distribution over hashed unigrams and bigrams. A
 document's importance weight is the ratio of its probabilities under the two, and the Gumbel top-k trick draws
 documents by weight without replacement (Xie et al., "Data Selection for Language Models via Importance
-Resampling", 2023). Texts are scanned but never shuffled; only fixed-size count vectors reach the driver.
+Resampling", 2023). Texts are scanned but never shuffled; only fixed-size count vectors are collected.
 """
 
 from collections.abc import Iterator

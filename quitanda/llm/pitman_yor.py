@@ -10,7 +10,7 @@ unknown word. Gibbs sampling alternates between the two levels:
 * Pair shards seat the customers of their dishes anew, and report the numbers of tables back.
 
 A dish is sharded by context and word together, so the restaurant of a frequent word is spread over all tasks. A dish
-with one customer has one table whatever happens, and stays out of the loop. Only a few totals reach the driver.
+with one customer has one table whatever happens, and stays out of the loop. Only a few totals are collected.
 """
 
 from dataclasses import dataclass

@@ -35,10 +35,10 @@ def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
 
 
 def _return_freed_memory(spark: SparkSession) -> None:
-    """Let the driver's JVM hand the native memory that it has freed back to the system, where it can.
+    """Let the session's own JVM hand the native memory that it has freed back to the system, where it can.
 
     Planning many different queries keeps the JIT compiler busy, and the C library holds on to its scratch space. That
-    adds some hundred megabytes outside the heap, which can get a small driver killed.
+    adds some hundred megabytes outside the heap, which can get a small container killed.
     """
     java, new_array = spark._jvm, spark.sparkContext._gateway.new_array
     # The server's own class is closed to reflection, so the call goes through its interface.
