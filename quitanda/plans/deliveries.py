@@ -39,7 +39,7 @@ def _stale_months(store: Store) -> list[str]:
 
 
 def _touched_months(before: Shop, winners: dict[str, DataFrame]) -> list[str]:
-    """The purchase months, old and new, of all orders that a change bears on, directly or through a reference."""
+    """The purchase months, old and new, of all orders that a change bears on, also by way of another table."""
     changed = {table: rows.where("is_change") for table, rows in winners.items()}
     named = before.products.withColumn("product_category_name", F.trim("product_category_name"))
     renamed = named.join(changed[TRANSLATION.table], "product_category_name", "left_semi")

@@ -58,7 +58,7 @@ def test_files_of_any_size_are_checked_and_read_alike(spark, sent, csv_dir, tmp_
 def test_checksums_and_records_survive_every_kind_of_file_end(spark, tmp_path):
     folder = tmp_path / "in + out 100%"
     folder.mkdir()
-    bodies = ["", "a", "\n", "h\n1", "h\r\n1\r\n", "h\n﻿a\nb"]
+    bodies = ["", "a", "\n", "h\n1", "h\r\n1\r\n", "h\n\ufeffa\nb"]
     bodies += ['\r\nh\n"x\n\n""\n",y\n\n2,"\n"\n\n', 'h\n5" nail\nb\nc\r']
     for number, content in enumerate(bodies + ["\ufeff" + body for body in bodies]):
         (folder / f"orders {number}+é.csv").write_bytes(content.encode())
