@@ -66,7 +66,7 @@ def _entries(signed: DataFrame, masks: list[int], *columns: str) -> DataFrame:
 
 
 def close_hubs(signed: DataFrame, layout: SignatureLayout, work: Workspace) -> DataFrame:
-    """For each ``node`` with hubs within the radius of its ``signature``, the ``smallest`` and the ``nearest`` one.
+    """Each ``node`` with every ``hub`` within the radius of its ``signature``, and their ``distance``.
 
     A hub is the smallest of the nodes that have a whole chunk in common.
     """
@@ -80,8 +80,7 @@ def close_hubs(signed: DataFrame, layout: SignatureLayout, work: Workspace) -> D
     low, top = f"{0x7F7F7F7F7F7F7F}L", f"{0x80808080808080}L"
     differing = f"zip_with(signature, other, (a, b) -> bit_count(((((a ^ b) & {low}) + {low}) | (a ^ b)) & {top}))"
     measured = pairs.selectExpr("node", "hub", f"aggregate({differing}, 0, (sum, count) -> sum + count) AS distance")
-    close = measured.where(f"distance <= {layout.radius}").groupBy("node")
-    return close.agg(F.min("hub").alias("smallest"), F.expr("min(struct(distance, hub)).hub AS nearest"))
+    return measured.where(f"distance <= {layout.radius}")
 
 
 def close_blocks(nodes: DataFrame, layout: SignatureLayout, piece_size: int, work: Workspace) -> DataFrame:
@@ -124,15 +123,16 @@ def _mixed_buckets(nodes: DataFrame, layout: SignatureLayout, crowd: int, work:
 def _comparison_groups(members: DataFrame, clusters: DataFrame) -> DataFrame:
     """The ``group``, ``node`` and ``side`` by which all members of a bucket that differ in cluster face each other.
 
-    Buckets with the same members count once, and a host meets the guests of all its buckets together.
+    Buckets with the same members count once, and all buckets of one host form a single group with it.
     """
-    described = members.groupBy("bucket").agg(F.min("node").alias("first"), F.expr("bit_xor(xxhash64(node)) AS digest"))
+    plain = members.where("host IS NULL")
+    described = plain.groupBy("bucket").agg(F.min("node").alias("first"), F.expr("bit_xor(xxhash64(node)) AS digest"))
     distinct = described.groupBy("first", "digest").agg(F.min("bucket").alias("bucket"))
-    in_buckets = members.join(distinct, "bucket").selectExpr("bucket AS group", "node", "cluster AS side")
-    guests = members.where("host IS NOT NULL").selectExpr("host AS cluster", "node").distinct()
-    residents = lookup(clusters, guests.select("cluster").distinct(), "cluster")
-    visits = guests.withColumn("side", F.lit(1)).union(residents.withColumn("side", F.lit(0)))
-    return in_buckets.union(visits.selectExpr("xxhash64(cluster) AS group", "node", "side"))
+    in_buckets = plain.join(distinct, "bucket").selectExpr("bucket AS group", "node", "cluster AS side")
+    guests = members.where("host IS NOT NULL").select("host", "node", "cluster").distinct()
+    residents = lookup(clusters, guests.selectExpr("host AS cluster").distinct(), "cluster")
+    visits = guests.union(residents.select("cluster", "node", "cluster"))
+    return in_buckets.union(visits.selectExpr("xxhash64(host) AS group", "node", "cluster AS side"))
 
 
 def _close_in_meeting(meeting: pa.Table, layout: SignatureLayout) -> set[tuple[int, int, int]]:

@@ -147,8 +147,9 @@ def _signed(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
 def _in_clusters(nodes: DataFrame, settings: NearDuplicateSettings, work: Workspace) -> DataFrame:
     """Each node with the ``cluster`` that its hubs lead to, the ``cluster_size``, and a bounded ``block`` of it."""
-    hubs = work.store(close_hubs(nodes, settings.layout, work))
-    clusters = connected_components(hubs.selectExpr("node", "smallest AS parent"), work)
+    close = work.store(close_hubs(nodes, settings.layout, work))
+    clusters = connected_components(close.selectExpr("node", "hub AS parent"), work)
+    hubs = close.groupBy("node").agg(F.expr("min(hub) AS smallest"), F.expr("min(struct(distance, hub)).hub nearest"))
     placed = nodes.join(hubs.join(clusters, "node"), "node", "left").selectExpr(
         "* EXCEPT (parent)", "coalesce(parent, node) AS cluster", f"1 + n_shingles div {_SHINGLES_PER_SEAT} AS weight"
     )
