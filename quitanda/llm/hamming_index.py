@@ -90,7 +90,7 @@ def close_blocks(nodes: DataFrame, layout: SignatureLayout, piece_size: int, wor
     """
     members = work.store(_mixed_buckets(nodes, layout, piece_size // 8, work))
     compared = work.store(_comparison_groups(members, nodes.select("cluster", "node")))
-    seats = across_sides(compared.withColumn("weight", F.lit(1)), piece_size)
+    seats = across_sides(compared.withColumn("weight", F.lit(1)), piece_size, piece_size)
     seats = seats.join(nodes.select("node", "signature", "cluster", "block"), "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +105,8 @@ def close_blocks(nodes: DataFrame, layout: SignatureLayout, piece_size: int, wor
 def _mixed_buckets(nodes: DataFrame, layout: SignatureLayout, crowd: int, work: Workspace) -> DataFrame:
     """The ``bucket``, ``node`` and ``cluster`` of the members of buckets that hold several clusters.
 
-    A large cluster fills nearly every bucket of its signature. In a bucket with more than a ``crowd``, it is therefore
-    only named as the ``host``, unless the whole of it would be more to compare than its part of all such buckets.
+    A cluster of more than a ``crowd`` turns up in very many buckets. It is therefore only named as their ``host``,
+    unless the whole of it would be more to compare than one such bucket per chunk and mask.
     """
     sizes = nodes.where(f"node = cluster AND cluster_size > {crowd}").selectExpr("cluster AS large", "cluster_size")
     marked = nodes.withColumn("large", F.expr(f"if(cluster_size > {crowd}, cluster, NULL)"))
@@ -115,7 +115,7 @@ def _mixed_buckets(nodes: DataFrame, layout: SignatureLayout, crowd: int, work:
     buckets = entries.groupBy("bucket").agg(
         F.expr("min(cluster) != max(cluster) AS is_mixed"), F.min("large").alias("large"), F.count("*").alias("members")
     )
-    host = f"if(members > {crowd} AND members * {layout.chunks * len(masks)} >= cluster_size, large, NULL) AS host"
+    host = f"if(members * {layout.chunks * len(masks)} >= cluster_size, large, NULL) AS host"
     mixed = work.store(lookup(buckets.where("is_mixed"), sizes, "large", "left").selectExpr("bucket", host))
     return entries.drop("large").join(mixed.hint("shuffle_hash"), "bucket").where("cluster IS DISTINCT FROM host")
 

@@ -7,12 +7,12 @@ from quitanda.llm.workspace import shuffle_partitions
 from quitanda.operators.relational import lookup
 
 
-def piece_size(spark: SparkSession, work: str, power: float, largest: int) -> str:
-    """SQL for a piece size that gives every task a share of some work, from an eighth of ``largest`` up to it."""
-    return f"least(greatest(pow(({work}) / {shuffle_partitions(spark)}, {power}), ceil({largest} / 8)), {largest})"
+def piece_size(spark: SparkSession, work: str, power: float, smallest: int, largest: int) -> str:
+    """SQL for a piece size that gives every task a share of some work, within the given limits."""
+    return f"least(greatest(pow(({work}) / {shuffle_partitions(spark)}, {power}), {smallest}, 1), {largest})"
 
 
-def across_sides(members: DataFrame, largest_piece: int) -> DataFrame:
+def across_sides(members: DataFrame, smallest_piece: int, largest_piece: int) -> DataFrame:
     """From ``group``, ``node``, ``side`` and ``weight``, seats such that nodes of two sides share a ``meeting``.
 
     A group is cut into pieces of bounded weight that meet in pairs, but the pieces of its heaviest side need not meet
@@ -21,7 +21,8 @@ def across_sides(members: DataFrame, largest_piece: int) -> DataFrame:
     """
     sides = members.groupBy("group", "side").agg(F.sum("weight").alias("weight")).groupBy("group")
     mixed = sides.agg(F.expr("max(struct(weight, side)) AS main"), F.expr("sum(weight) - max(weight) AS others"))
-    size = piece_size(members.sparkSession, "double(others) * (others + main.weight)", 0.5, largest_piece)
+    pairs = "double(others) * (others + main.weight)"
+    size = piece_size(members.sparkSession, pairs, 0.5, smallest_piece, largest_piece)
     cuts = mixed.where("others > 0").selectExpr(
         "group", "main.side AS main", f"ceil(others / {size}) AS strangers", f"ceil(main.weight / {size}) AS locals"
     )

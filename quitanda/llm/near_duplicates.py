@@ -48,6 +48,11 @@ class NearDuplicateSettings:
         if self.miss_chance > 1e-3:
             raise ValueError("The layout's radius is too small for min_percent; allow more errors per chunk")
 
+    @property
+    def block_sizes(self) -> tuple[int, int]:
+        """The range of sizes for comparing full sets. That is costly, so smaller blocks keep more tasks busy."""
+        return self.block_size // 8, self.block_size
+
     @property
     def miss_chance(self) -> float:
         """The chance that the signatures of a pair right at the threshold lie outside the radius: 1e-5 by default."""
@@ -95,7 +100,7 @@ def _components(nodes: DataFrame, docs: DataFrame, settings: NearDuplicateSettin
     seats = grouped.selectExpr("block AS tile", "explode(array_compact(array(node, smallest, nearest))) AS node")
     early = connected_components(_confirmed_links(seats.union(between), texts, settings), work)
     sided = grouped.join(early, "node", "left").selectExpr("*", "cluster AS group", "coalesce(parent, node) AS side")
-    within = across_sides(sided, settings.block_size).selectExpr("meeting AS tile", "node")
+    within = across_sides(sided, *settings.block_sizes).selectExpr("meeting AS tile", "node")
     return connected_components(early.union(_confirmed_links(within, texts, settings)), work)
 
 
@@ -153,7 +158,7 @@ def _in_clusters(nodes: DataFrame, settings: NearDuplicateSettings, work: Worksp
     placed = nodes.join(hubs.join(clusters, "node"), "node", "left").selectExpr(
         "* EXCEPT (parent)", "coalesce(parent, node) AS cluster", f"1 + n_shingles div {_SHINGLES_PER_SEAT} AS weight"
     )
-    blocks = f"ceil(sum(weight) / {piece_size(nodes.sparkSession, 'sum(weight)', 1, settings.block_size)}) AS blocks"
+    blocks = f"ceil(sum(weight) / {piece_size(nodes.sparkSession, 'sum(weight)', 1, *settings.block_sizes)}) AS blocks"
     sizes = placed.groupBy("cluster").agg(F.count("*").alias("cluster_size"), F.expr(blocks))
     return lookup(placed, sizes, "cluster").selectExpr("*", "xxhash64(cluster, pmod(xxhash64(node), blocks)) AS block")
 
