@@ -74,7 +74,6 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = DEF
     document, and if their texts differ the one with the smallest hash counts. A null id is one more id, larger than
     all others. Other columns are ignored, and an empty table gives an empty result.
     """
-    layout = settings.layout
     with Workspace(docs.sparkSession) as work:
         signed = work.store(_signed(docs, settings))
         same_set = ["digest", "n_shingles"]
