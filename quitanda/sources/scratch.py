@@ -34,13 +34,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let iterative algorithms cut their lineage in the shared folder, even if it was named after start-up."""
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def unused_path(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder."""
     return f"{shared_folder(spark)}/quitanda-{purpose}-{uuid4().hex}"
