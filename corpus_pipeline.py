@@ -56,13 +56,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources by the square roots of their sizes, for as long as all of them last.
+    """Mix the sources by the square roots of their sizes, and keep every document.
 
-    The result is the stream to train on, in the order of ``position``. Documents without a source form one of their
-    own, and repeated rows each take a place.
+    The result is the stream to train on, in the order of ``position``. It starts with each source at its
+    ``target_share``. One that runs out leaves, and the others go on in proportion, so the surplus of a large source
+    comes last. Documents without a source form one of their own, and repeated rows each take a place.
     """
     mixed = mixing.interleave(docs.select(COLUMNS), mixing.tempered_weights(docs))
-    return mixed.where("in_mixture").select(*COLUMNS, "target_share", "slot", "position")
+    return mixed.select(*COLUMNS, "target_share", "slot", "position")
 
 
 STAGES = [

@@ -7,6 +7,9 @@ less than one (Baruah, Cohen, Plaxton and Varvel, "Proportionate Progress", 1996
 
 With whole-number weights the schedule repeats after as many slots as they add up to. One period is worked out from the
 weights alone, and each document then finds its slot by arithmetic. Everything is built-in Spark expressions.
+
+A source that runs out leaves the schedule: its slots stay empty, so the others share the rest of the stream in the
+proportions of their own weights, until every document is placed.
 """
 
 from collections.abc import Mapping
@@ -32,8 +35,8 @@ class MixSettings:
     """How documents are dealt into blocks, and when the mixture ends."""
 
     block_docs: int = 4
-    # Sources with together less than this share of the weight may run out without ending the mixture, and leave their
-    # slots empty. Otherwise one stray document with a source of its own would cut the whole corpus short.
+    # Sources with together less than this share of the weight, or of the documents, may run out without ending the
+    # mixture. Otherwise a few stray documents with sources of their own would end it, however large the corpus.
     negligible_share: float = 0.02
     # Decides the order of the documents within each source, and so which are left over.
     seed: int = 42
@@ -74,7 +77,8 @@ def interleave(docs: DataFrame, weights: DataFrame, settings: MixSettings = DEFA
     The new columns are the source's ``target_share``; the document's ``block`` within its source, with the block's
     ``release``, ``deadline`` and ``slot``; the document's ``position``, by which the stream is sorted; and
     ``in_mixture``. The mixture ends where more than a negligible source has run out, because the weights cannot be
-    held beyond. Later documents keep their places, as a surplus. A source's last block may be short.
+    held beyond. Later documents follow, mixed by the weights of the sources that are left. A source's last block may
+    be short, and positions skip what stays empty.
 
     A null source is the source ''. Sources without a positive weight get null places and are not in the mixture;
     weights of sources without documents are ignored. Texts and ids only decide the shuffled order, and may be null.
@@ -92,7 +96,8 @@ def interleave(docs: DataFrame, weights: DataFrame, settings: MixSettings = DEFA
         calendar = work.keep(sources.join(_one_period(sources, period), ["weight", "member"]).drop("member"))
         missing = calendar.withColumn("block", F.expr(f"(docs + {settings.block_docs - 1}) div {settings.block_docs}"))
         slot = f"block div weight * {period} + offset"
-        run_out = f"nvl(bigint(percentile({slot}, {settings.negligible_share}D, weight)), 0)"
+        ends = (f"percentile({slot}, {settings.negligible_share}D, {measure})" for measure in ("weight", "docs"))
+        run_out = f"nvl(bigint(greatest({', '.join(ends)})), 0)"
         end = missing.where("block % weight = turn").selectExpr(run_out).first()[0]
         before = "sum(docs) OVER (PARTITION BY source ORDER BY bucket) - docs AS before"
         starts = buckets.selectExpr("source", "bucket", before).join(sources.select("source", "weight"), "source")

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -41,10 +42,24 @@ def test_every_stage_takes_effect_and_clean_documents_stay_whole(spark, tmp_path
     assert sorted(position for *_, position in result) == list(range(len(result)))
 
 
-def test_the_last_stage_cuts_a_large_source_down_to_its_weight(spark, tmp_path):
+def test_the_last_stage_holds_a_large_source_to_its_weight_while_the_other_lasts(spark, tmp_path):
     docs = documents(spark, [(doc_id, "text", "en", "small" if doc_id < 100 else "large") for doc_id in range(500)])
     mixed = corpus_pipeline.mix_sources(spark, docs, data_folder(tmp_path))
-    assert dict(mixed.groupBy("source").count().collect()) == {"small": 100, "large": pytest.approx(200, abs=8)}
+    stream = [source for _, source in rows(mixed, "position", "source")]
+    last_small = max(at for at, source in enumerate(stream) if source == "small")
+    assert Counter(stream[: last_small + 1]) == {"small": 100, "large": pytest.approx(200, abs=8)}
+    assert Counter(stream) == {"small": 100, "large": 400}
+
+
+def test_tiny_sources_leave_the_stream_and_the_others_go_on_in_proportion(spark, tmp_path):
+    sizes = {"large": 8_000, "small": 2_000, **{f"stray{number}": 1 for number in range(300)}}
+    docs = documents(spark, [(i, "text", "en", source) for i, source in enumerate(Counter(sizes).elements())])
+    placed = rows(corpus_pipeline.mix_sources(spark, docs, data_folder(tmp_path)), "position", "source")
+    assert Counter(dict(placed).values()) == sizes
+    served = Counter()
+    for _, source in placed:
+        served[source] += 1
+        assert served["small"] == sizes["small"] or abs(served["large"] - 2 * served["small"]) <= 12
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

@@ -59,6 +59,11 @@ def test_a_stray_source_does_not_cut_the_mixture_short(spark):
     assert interleave(docs, tempered_weights(docs)).where("in_mixture").count() == 16_001
 
 
+def test_many_stray_sources_do_not_cut_the_mixture_short(spark):
+    docs = sourced(spark, {"large": 8_000, **{f"stray{number}": 1 for number in range(16)}})
+    assert interleave(docs, tempered_weights(docs)).where("in_mixture").count() == 8_016
+
+
 def test_sources_without_weight_and_weights_without_source(spark):
     weights = stated_weights(spark, {"a": 0.25, "zero": 0, "absent": 0.75})
     assert rows(weights) == [("a", 1), ("absent", 3), ("zero", 0)]
