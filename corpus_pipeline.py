@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quitanda.llm import decontamination, line_runs, mixing, near_duplicates
-from quitanda.llm.identity import KEY, annotated
+from quitanda.llm.identity import KEY, annotated, keyed
 from quitanda.llm.jobs import sample_by_labels
 from quitanda.llm.tables import read_table
 from quitanda.llm.workspace import Workspace
@@ -43,10 +43,10 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is linked by sharing 80 % of five-word shingles, and one row of it.
 
-    Texts without words resemble nothing, and stay.
+    Texts without words resemble nothing, and stay. Different texts with one id, or with none, are judged one by one.
     """
     firsts = _kept(docs, near_duplicates.group_near_duplicates(docs))
-    return top_per_group(firsts, ["doc_id"], ["source", "lang", "n_chars"], 1).select(COLUMNS)
+    return top_per_group(keyed(firsts, *COLUMNS), KEY, ["source", "lang", "n_chars"], 1).select(COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

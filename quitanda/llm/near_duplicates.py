@@ -29,6 +29,8 @@ from quitanda.operators.relational import lookup
 
 # A node counts towards the size of its block once more for each this many shingles.
 _SHINGLES_PER_SEAT = 4_096
+_DOCUMENT = f"struct({', '.join(KEY)})"
+_SAME_SET = ["digest", "n_shingles"]
 
 
 @dataclass(frozen=True)
@@ -65,25 +67,34 @@ DEFAULTS = NearDuplicateSettings()
 
 
 def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = DEFAULTS) -> DataFrame:
-    """One row per ``doc_id``, with its ``KEY``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
+    """One row per ``doc_id`` and text, with its ``KEY``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     Words are split at ASCII white space, with A-Z in lower case. A text with fewer words than a shingle is one
     shingle. The component is the smallest id reachable over links, and that document is the one that is kept.
 
-    A null, empty or blank text has no shingles, is linked with nothing and is kept. Rows that share an id are one
-    document, and if their texts differ the one with the smallest hash counts. A null id is one more id, larger than
+    A null, empty or blank text has no shingles, is linked with nothing and is kept. Repeated rows are one document.
+    Different texts with one id are different documents, ordered by a hash. A null id is one more id, larger than
     all others. Other columns are ignored, and an empty table gives an empty result.
     """
     with Workspace(docs.sparkSession) as work:
         signed = work.store(_signed(docs, settings))
-        same_set = ["digest", "n_shingles"]
-        firsts = work.store(signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_key").alias("node")))
-        nodes = work.store(signed.withColumn("node", F.col("doc_key")).join(firsts, "node", "left_semi"))
+        firsts = work.store(_first_of_each_set(signed))
+        nodes = work.store(signed.join(firsts.select(*KEY, "node"), KEY))
         components = _components(nodes, docs, settings, work)
-        of_sets = firsts.join(components, "node", "left").selectExpr(*same_set, "coalesce(parent, node) AS root")
-        grouped = lookup(signed, of_sets, same_set, "left").withColumn("kept", F.expr("nvl(root = doc_key, true)"))
-        result = grouped.selectExpr(*KEY, "doc_id", "n_shingles", "if(kept, doc_id, root) AS component_id", "kept")
-        return work.keep(result)
+        rooted = firsts.join(components, "node", "left").withColumn("root", F.coalesce("parent", "node"))
+        leaders = rooted.groupBy("root").agg(F.expr(f"min({_DOCUMENT}) AS leader"))
+        of_sets = lookup(rooted, leaders, "root").select(*_SAME_SET, "leader")
+        grouped = lookup(signed, of_sets, _SAME_SET, "left").selectExpr("*", f"nvl(leader = {_DOCUMENT}, true) AS kept")
+        component = "if(leader.doc_key < doc_key, leader.doc_key, doc_id) AS component_id"
+        return work.keep(grouped.selectExpr(*KEY, "doc_id", "n_shingles", component, "kept"))
+
+
+def _first_of_each_set(signed: DataFrame) -> DataFrame:
+    """The first document with each set of shingles. Its ``node`` is its id, or a hash if other texts share the id."""
+    firsts = signed.where("n_shingles > 0").groupBy(*_SAME_SET).agg(F.expr(f"min({_DOCUMENT}) AS first"))
+    shared_ids = signed.groupBy("doc_key").count().where("count > 1")
+    counted = lookup(firsts.select(*_SAME_SET, "first.*"), shared_ids, "doc_key", "left")
+    return counted.selectExpr(*_SAME_SET, *KEY, f"if(count IS NULL, doc_key, xxhash64({_DOCUMENT})) AS node")
 
 
 def _components(nodes: DataFrame, docs: DataFrame, settings: NearDuplicateSettings, work: Workspace) -> DataFrame:
@@ -130,7 +141,7 @@ def signatures(sets: list[np.ndarray], layout: SignatureLayout) -> np.ndarray:
 
 
 def _signed(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Per id, ``n_shingles``, a ``digest`` of the whole set, and the ``signature``."""
+    """Per document, ``n_shingles``, a ``digest`` of the whole set, and the ``signature``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -145,8 +156,8 @@ def _signed(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
     columns = f"{KEY_COLUMNS}, doc_id LONG, n_shingles LONG, digest LONG, signature ARRAY<LONG>"
     rows = keyed(docs, "bigint(doc_id) AS doc_id", "text").mapInArrow(sign, columns)
-    first = F.min(F.struct("text_key", "doc_id", "n_shingles", "digest", "signature")).alias("first")
-    return rows.groupBy("doc_key").agg(first).select("doc_key", "first.*")
+    first = F.min(F.struct("doc_id", "n_shingles", "digest", "signature")).alias("first")
+    return rows.groupBy(*KEY).agg(first).select(*KEY, "first.*")
 
 
 def _in_clusters(nodes: DataFrame, settings: NearDuplicateSettings, work: Workspace) -> DataFrame:

@@ -62,6 +62,16 @@ def test_tiny_sources_leave_the_stream_and_the_others_go_on_in_proportion(spark,
         assert served["small"] == sizes["small"] or abs(served["large"] - 2 * served["small"]) <= 12
 
 
+def test_texts_that_share_an_id_or_have_none_go_only_if_they_are_duplicates(spark, tmp_path):
+    rng = random.Random(2)
+    a, b, c, d, e = (prose(rng, 100) for _ in range(5))
+    different, twins = [(None, a), (None, b), (1, c), (1, d)], [(None, e), (None, f"{e} more")]
+    copies = [(None, a), (None, f"{c} more"), (2, f"{d} more"), (2, c)]
+    docs = documents(spark, different + twins + copies)
+    kept = rows(corpus_pipeline.drop_near_duplicates(spark, docs, data_folder(tmp_path)), "doc_id", "text")
+    assert Counter(kept) in [Counter([*different, twin]) for twin in twins]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_passes_odd_rows_on(spark, tmp_path, name, stage):
     docs = documents(spark, odd_rows())
