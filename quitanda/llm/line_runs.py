@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quitanda.llm.identity import KEY, annotated, keyed
 from quitanda.llm.suffix_array import suffix_array, with_intervals
 from quitanda.llm.workspace import Workspace
-from quitanda.operators.relational import lookup
+from quitanda.operators.relational import computed_once, lookup
 from quitanda.sources.scratch import releasing_scratch
 
 _DOCUMENT = ", ".join(KEY)
@@ -25,10 +25,14 @@ _WITHOUT_RUNS = r"""transform(array(split(own_text, '\n')), lines -> array_join(
 
 @dataclass(frozen=True)
 class RunSettings:
-    """A repeated run is deleted if it reaches either size. Smaller ones, such as a lone "Yes.", repeat by chance."""
+    """A repeated run is deleted if it reaches either size, occurs ``min_occurrences`` times, or is a whole text.
+
+    Other runs, such as a "Yes." in two or three places, repeat by chance.
+    """
 
     min_lines: int = 3
     min_chars: int = 30
+    min_occurrences: int = 10
 
     def __post_init__(self):
         if self.min_lines < 1:
@@ -68,18 +72,23 @@ def delete_repeated_runs(docs: DataFrame, settings: RunSettings = DEFAULTS) -> D
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The lines that are not blank: their ``ordinal`` among those, ``line`` number, ``chars`` and id as ``symbol``."""
+    """The lines that are not blank: their ``ordinal`` among those, ``line`` number, ``chars`` and id as ``symbol``.
+
+    ``total`` is the number of such lines in the text.
+    """
     trimmed = r"transform(split(text, '\n'), line -> btrim(line, ' \t\r'))"
     fields = "struct(i + 1 AS line, length(line) AS chars, shiftrightunsigned(xxhash64(line), 1) AS symbol)"
     filled = f"filter(transform({trimmed}, (line, i) -> {fields}), line -> line.chars > 0)"
-    exploded = keyed(docs, "text").selectExpr(*KEY, f"posexplode({filled}) AS (ordinal, entry)")
-    return exploded.select(*KEY, "ordinal", "entry.*")
+    listed = computed_once(keyed(docs, "text"), "filled", F.expr(filled)).withColumn("total", F.size("filled"))
+    exploded = listed.selectExpr(*KEY, "total", "posexplode(filled) AS (ordinal, entry)")
+    return exploded.select(*KEY, "total", "ordinal", "entry.*")
 
 
 def _sequences(lines: DataFrame, settings: RunSettings) -> DataFrame:
     """The stretches of lines that occur more than once, as input for the suffix array.
 
-    ``ends`` has the last line of the runs of 1, 2, ... ``min_lines`` lines from here, or null if one is too small.
+    ``ends`` describes the runs of 1, 2, ... ``min_lines`` lines from here: the ``last_line``, which is null beyond the
+    stretch, and whether the run ``is_large`` enough to go however rare it is.
     """
     repeated = lookup(lines, lines.groupBy("symbol").count().where("count > 1"), "symbol", "left_semi")
     stretch = f"ordinal - row_number() OVER (PARTITION BY {_DOCUMENT} ORDER BY ordinal) AS stretch"
@@ -87,8 +96,8 @@ def _sequences(lines: DataFrame, settings: RunSettings) -> DataFrame:
 
     def end(size: int) -> str:
         chars = f"sum(chars) OVER ({window} ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING)"
-        is_large = f"{size} = {settings.min_lines} OR {chars} >= {settings.min_chars}"
-        return f"if({is_large}, lead(line, {size - 1}) OVER ({window}), NULL)"
+        is_large = f"{size} = {settings.min_lines} OR {chars} >= {settings.min_chars} OR {size} = total"
+        return f"struct(lead(line, {size - 1}) OVER ({window}) AS last_line, {is_large} AS is_large)"
 
     measured = repeated.distinct().selectExpr("*", stretch).selectExpr(
         *KEY,
@@ -103,16 +112,17 @@ def _sequences(lines: DataFrame, settings: RunSettings) -> DataFrame:
 
 
 def _later_copies(suffixes: DataFrame, places: DataFrame, settings: RunSettings) -> DataFrame:
-    """The runs from ``line`` to ``last_line`` that are not the earliest of their interval.
+    """The runs from ``line`` to ``last_line`` that are large or frequent, and not the earliest of their interval.
 
     A longer repeated run is a chain of overlapping ones of ``min_lines`` lines, so deeper intervals add nothing.
     """
     placed = with_intervals(suffixes, range(1, settings.min_lines + 1)).join(places, "position")
-    runs = placed.selectExpr(*KEY, "line", "intervals", "posexplode(ends) AS (depth, last_line)")
-    runs = runs.where("last_line IS NOT NULL").withColumn("start", F.expr("intervals[depth]")).drop("intervals")
+    runs = placed.selectExpr(*KEY, "line", "intervals", "posexplode(ends) AS (depth, run)")
+    runs = runs.selectExpr(*KEY, "line", "depth", "run.*", "intervals[depth] AS start").where("last_line IS NOT NULL")
     origin = f"struct({_DOCUMENT}, line)"
-    earliest = runs.groupBy("depth", "start").agg(F.expr(f"min({origin}) AS earliest"))
-    return lookup(runs, earliest, ["depth", "start"]).where(f"{origin} > earliest")
+    earliest = runs.groupBy("depth", "start").agg(F.expr(f"min({origin}) AS earliest"), F.count("*").alias("members"))
+    later = lookup(runs, earliest, ["depth", "start"]).where(f"{origin} > earliest")
+    return later.where(f"is_large OR members >= {settings.min_occurrences}")
 
 
 def _maximal_runs(copies: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from collections.abc import Iterator
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -12,21 +14,28 @@ from tests.llm.corpus import documents, frame, odd_rows, prose, python_steps, ta
 from tests.support.tables import rows
 
 
+def all_runs(text: str, settings: RunSettings) -> Iterator[tuple[int, range, bool]]:
+    """Each run of every length: its hash, its lines, and whether it is large or the whole text."""
+    filled = [(at, line.strip(" \t\r")) for at, line in enumerate(text.split("\n")) if line.strip(" \t\r")]
+    for start in range(len(filled)):
+        run, chars = None, 0
+        for size, (at, line) in enumerate(filled[start:], 1):
+            run, chars = hash((run, line)), chars + len(line)
+            is_large = size >= settings.min_lines or chars >= settings.min_chars or size == len(filled)
+            yield run, range(filled[start][0], at + 1), is_large
+
+
 def without_later_copies(docs: list[tuple[int, str]], settings: RunSettings) -> list[tuple[int, str]]:
-    """Go through all runs of every length in order, and delete the large ones that were seen before."""
+    """Go through all runs in order, and delete the large or frequent ones that were seen before."""
+    occurrences = Counter(run for _, text in docs for run, *_ in all_runs(text, settings))
     seen, cleaned = set(), []
     for doc_id, text in sorted(docs):
-        lines = text.split("\n")
-        filled = [(at, line.strip(" \t\r")) for at, line in enumerate(lines) if line.strip(" \t\r")]
         deleted = set()
-        for start in range(len(filled)):
-            run, chars = None, 0
-            for size, (at, line) in enumerate(filled[start:], 1):
-                run, chars = hash((run, line)), chars + len(line)
-                if run in seen and (size >= settings.min_lines or chars >= settings.min_chars):
-                    deleted.update(range(filled[start][0], at + 1))
-                seen.add(run)
-        cleaned.append((doc_id, "\n".join(line for at, line in enumerate(lines) if at not in deleted)))
+        for run, lines, is_large in all_runs(text, settings):
+            if run in seen and (is_large or occurrences[run] >= settings.min_occurrences):
+                deleted.update(lines)
+            seen.add(run)
+        cleaned.append((doc_id, "\n".join(line for at, line in enumerate(text.split("\n")) if at not in deleted)))
     return cleaned
 
 
@@ -43,7 +52,10 @@ def test_suffixes_are_sorted_and_common_prefixes_exact(spark):
     assert [lcp for *_, lcp in found] == [len(commonprefix(pair)) for pair in zip([[], *ordered], ordered)]
 
 
-@pytest.mark.parametrize("settings", [DEFAULTS, RunSettings(min_lines=5, min_chars=12)])
+@pytest.mark.parametrize(
+    "settings",
+    [DEFAULTS, RunSettings(min_lines=5, min_chars=12), RunSettings(min_occurrences=1_000), RunSettings(5, 12, 1_000)],
+)
 def test_deletions_equal_brute_force(spark, configure, stored_python_steps, settings):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     rng = random.Random(settings.min_lines)
@@ -66,6 +78,14 @@ def test_runs_are_reported_and_a_periodic_text_keeps_one_period(spark):
     ]
 
 
+def test_a_short_run_goes_if_it_is_frequent_or_a_whole_text(spark):
+    notices = [(doc_id, f"own {doc_id}\nAll rights reserved.") for doc_id in range(10)]
+    answers = [(doc_id, f"own {doc_id}\nYes.") for doc_id in range(10, 19)]
+    result = delete_repeated_runs(documents(spark, [*notices, *answers, (20, "Hello."), (21, "Hello.")]))
+    cleaned = [(doc_id, f"own {doc_id}") for doc_id in range(1, 10)]
+    assert rows(result, "doc_id", "text") == [notices[0], *cleaned, *answers, (20, "Hello."), (21, "")]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     nameless = odd_rows()[-1][1]
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (9006, nameless)]))
