@@ -124,8 +124,33 @@ def _texts(lines: list[Line], furniture: set[Element]) -> list[list[int]]:
     return texts
 
 
+def _sections(
+    lines: list[Line], blocks: list[Element], dense: np.ndarray, opening: Element, headline: int | None
+) -> list[range]:
+    """The lines of the dense parts that form one text with the container ``opening``, whatever they are called.
+
+    These follow the headline: the section elements beside those around the opening, and all that the headline's own
+    container holds, if it holds the opening too. Articles stand alone.
+    """
+    around = set()
+    while opening:
+        around.add(opening)
+        opening = opening.parent
+    owners = {element.parent for element in around if element.tag == "section"}
+    parts = [range(block.first, block.end) for block in blocks if block.tag == "section" and block.parent in owners]
+    if headline is not None:
+        frame = lines[headline].block.container
+        if frame in around and frame.tag not in WHOLE_PAGE:
+            inner = [block for block in blocks[1:] if block.parent.block is frame and not block.is_article]
+            parts += [range(block.first, block.end) for block in inner]
+            parts += [range(at, at + 1) for at in range(headline, frame.end) if lines[at].block is frame]
+        parts = [part for part in parts if part.start > headline]
+    chars = bounds_of(dense)
+    return [part for part in parts if chars[part.stop] > chars[part.start]]
+
+
 def _content_region(lines: list[Line], blocks: list[Element], furniture: set[Element], dense: np.ndarray) -> list[Line]:
-    """The lines from the headline to the end of the text with the most ``dense`` characters, or its whole article."""
+    """The headline and the text with the most ``dense`` characters, with its other sections or its whole article."""
     headlines = [at for at, line in enumerate(lines) if line.block.tag == "h1" and line.block not in furniture]
     lead = next((at for at in np.flatnonzero(dense) if headlines and at > headlines[0]), None)
     votes = dense.astype(float)
@@ -135,8 +160,11 @@ def _content_region(lines: list[Line], blocks: list[Element], furniture: set[Ele
     first, end = (text[0], text[-1] + 1) if opening.tag in WHOLE_PAGE else (opening.first, closing.end)
     if articles := [block for block in blocks if block.is_article and block.first <= first and end <= block.end]:
         first, end = articles[-1].first, articles[-1].end
-    headline = max((at for at in headlines if at < end), default=first)
-    if headline >= first:
+    headline = max((at for at in headlines if at < end), default=None)
+    if not articles:
+        for section in _sections(lines, blocks, dense, opening, headline):
+            first, end = min(first, section.start), max(end, section.stop)
+    if headline is None or headline >= first:
         return lines[first:end]
     # Between a headline and the sections that its own container holds lies the opening of the text.
     frame = lines[headline].block.container

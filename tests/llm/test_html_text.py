@@ -33,6 +33,13 @@ LAYOUTS = {
     "headline apart": f"<div>{MENU}</div><div class=a><h1>Title</h1></div><div class=b>{BODY}</div><div>{MENU}</div>",
     "sections": f"""<div>{MENU}</div><div class=c><h1>Title</h1><section><p>{A}</p><p>Short.</p></section>
         <section><h2>Part two</h2><p>{B}</p><p>{C}</p></section></div><div>Imprint</div>""",
+    "sections with ids": f"""<main><h1>Title</h1><section id=a><p>{A}</p><p>Short.</p></section><aside>{OTHER}</aside>
+        <section id=b><h2>Part two</h2><p>{B}</p></section><section id=c><p>{C}</p></section>
+        <section id=comments><p>{OTHER}</p></section></main><div><p>{OTHER}</p></div>""",
+    "boxes with classes": f"""<div><h1>Title</h1><div class=a><p>{A}</p><p>Short.</p></div>
+        <div class=b><h2>Part two</h2><p>{B}</p></div>{C}</div><div><p>{OTHER}</p></div>""",
+    "sections without a frame": f"""<div><h1>Title</h1></div><section id=a><p>{A}</p><p>Short.</p></section>
+        <section id=b><h2>Part two</h2><p>{B}</p><p>{C}</p></section><div><p>{OTHER}</p></div>""",
     "table": f"<table><tr><td>{MENU}Our shop<td><h1>Title</h1>{BODY}<td>Buy now<tr><td>Imprint</table>",
     "line breaks": f"<div id=l>{MENU}</div><div id=m><h1>Title</h1>{A}<br><br>Short.<br>Part two<br>{B}<br/>{C}</div>",
     "wrapped in a form": f"<form><div>{MENU}</div><div id=c><h1>Title</h1>{BODY}</div><button>Send</button></form>",
@@ -52,6 +59,12 @@ def test_the_article_is_found_in_every_layout(layout):
     assert main_text(head + LAYOUTS[layout]) == TEXT
 
 
+@pytest.mark.parametrize("headline, title", [("<h1>Title</h1>", "Title "), ("", "")])
+def test_sections_with_different_ids_are_one_text(headline, title):
+    page = f"<main>{headline}<section id=a><p>{A}</p></section><section id=b><p>{B}</p></section></main>"
+    assert main_text(page) == f"{title}{A} {B}"
+
+
 def test_without_any_hint_the_ratios_decide():
     tags = "".join(f"<div><span><b>entry</b> <i>number {i}</i></span></div>" for i in range(200))
     assert main_text(f"<div class=a>{tags}</div><div class=b><p>{A}</p><p>{B}</p></div>") == f"{A} {B}"
