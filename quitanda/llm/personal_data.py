@@ -79,9 +79,10 @@ def _graph(found: DataFrame, docs: DataFrame, settings: BootstrapSettings, work:
     """An edge per pattern and ``value``, with ``is_seed``, the pattern's distinct ``fillers`` and its ``misses``.
 
     A pattern is the one or two words on one ``side`` of a slot. Its misses are the places in the whole corpus where
-    these words stand next to something that is no mention.
+    these words stand next to something that is no mention. Copies of a text count once, so they do not change trust.
     """
-    contexts = found.selectExpr("value", "is_seed", f"reverse({_words('before')}) AS b", f"{_words('after')} AS a")
+    once = found.select("text_key", "kind", "start", "value", "is_seed", "before", "after").distinct()
+    contexts = once.selectExpr("value", "is_seed", f"reverse({_words('before')}) AS b", f"{_words('after')} AS a")
     patterns = """stack(4,
         'before', if(size(b) > 0, xxhash64(b[0]), NULL), 'before', if(size(b) > 1, xxhash64(b[1], b[0]), NULL),
         'after', if(size(a) > 0, xxhash64(a[0]), NULL), 'after', if(size(a) > 1, xxhash64(a[0], a[1]), NULL)
@@ -98,8 +99,8 @@ def _graph(found: DataFrame, docs: DataFrame, settings: BootstrapSettings, work:
 
 
 def _occurrences(docs: DataFrame, phrases: DataFrame, settings: BootstrapSettings) -> DataFrame:
-    """How often each ``phrase`` of one or two words stands in the corpus."""
-    split = computed_once(docs.select("text"), "words", F.expr(_words("text")))
+    """How often each ``phrase`` of one or two words stands in the distinct texts of the corpus."""
+    split = computed_once(docs.select("text").distinct(), "words", F.expr(_words("text")))
     placed = split.selectExpr("words", "posexplode(words) AS (at, word)")
     words = placed.selectExpr("word", "get(words, at + 1) AS next")
     seen = words.selectExpr("stack(2, xxhash64(word), if(next IS NULL, NULL, xxhash64(word, next))) AS phrase")

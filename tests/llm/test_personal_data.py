@@ -76,6 +76,17 @@ def test_copies_of_one_seed_do_not_make_a_pattern(spark):
     assert discovered(find_personal_data(documents(spark, docs))) == set()
 
 
+def test_copies_and_repeated_rows_do_not_change_trust(spark):
+    # Made-up addresses and handles.
+    handles = [f"@user_{number}" for number in range(8)]
+    fillers = [*(f"person{number}@mail.example" for number in range(10)), *handles, "home"]
+    docs = list(enumerate(f"reach me at {filler}" for filler in fillers))
+    copies = [(doc_id, "reach me at home") for doc_id in range(100, 120)] + [docs[0]] * 20 + [(200, docs[1][1])]
+    plain, copied = (find_personal_data(documents(spark, given)) for given in (docs, docs + copies))
+    assert discovered(copied) == set(handles)
+    assert rows(copied.where("doc_id < 100").distinct(), "doc_id", "spans") == rows(plain, "doc_id", "spans")
+
+
 def test_odd_rows_and_an_empty_table(spark):
     long = "7" * 200_000 + " x " + "1-" * 100_000 + " " + "a." * 100_000 + " b@c.example"
     twice = (9007, "🙂 10.1.2.3")
