@@ -9,8 +9,14 @@ from quitanda.llm.identity import KEY, keyed
 IDENTIFIER = "identifier"
 
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
-# Letters, digits and the signs that join the parts of an identifier, other than the full stop.
-_TOKEN = r"\w\xC0-\u1FFF@+/#\-"
+# White space, quotes, brackets and punctuation end a token, in their ASCII, typographic and East Asian forms.
+_DELIMITERS = (
+    r"""\s,;:=()<>\[\]{}"'`|!?*\xA0\xA1\xAB\xBB\xBF\x{2000}-\x{206F}"""
+    r"\x{3000}-\x{3002}\x{3008}-\x{3011}\x{FF01}\x{FF08}-\x{FF09}\x{FF0C}\x{FF1A}-\x{FF1F}"
+)
+_TOKEN = f"[^{_DELIMITERS}]"
+# That class is slow to test, so small letters and spaces, which make up most of a text, are settled first.
+_TOKEN_START = f"(?<![a-z])(?<!(?! ){_TOKEN})"
 # The look-behinds and possessive quantifiers change no match. They keep the search linear, and its stack flat, on
 # very long runs of letters or digits.
 FORMS = {
@@ -19,7 +25,7 @@ FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     # Five or more characters with a digit, an at sign or an underscore among them, less a final full stop.
-    IDENTIFIER: rf"(?<![{_TOKEN}.])(?=[{_TOKEN}.]*?[\d@_])[{_TOKEN}.]{{4}}[{_TOKEN}.]*[{_TOKEN}]",
+    IDENTIFIER: rf"{_TOKEN_START}(?=[a-z]*+(?! )[^{_DELIMITERS}0-9@_]*+[0-9@_]){_TOKEN}{{4}}{_TOKEN}*[^{_DELIMITERS}.]",
 }
 KINDS = list(FORMS)
 # The characters on either side of a mention in which its context words are sought.

@@ -64,6 +64,15 @@ def test_patterns_discover_unseen_identifiers_and_those_induce_more(spark, setti
     assert discovered(find_personal_data(docs, settings)) == {*handles, *second_round}
 
 
+def test_identifiers_may_hold_any_character_but_a_delimiter(spark):
+    # Made-up addresses and handles.
+    handles = ["ab1$cd2", "50%off_x", "r&d_team", "~user42", "用户名_123"]
+    seeds = [f"person{number}@mail.example" for number in range(10)]
+    texts = [f"reach me at {value}." for value in [*seeds, *handles, "“user_1”", "`user_2`", "user_3。"]]
+    result = find_personal_data(documents(spark, enumerate(texts)))
+    assert discovered(result) == {*handles, "user_1", "user_2", "user_3"}
+
+
 def test_a_few_known_values_are_enough_to_find_their_kind(spark):
     accounts = [f"AC{number}" for number in range(7_000, 7_012)]
     docs = documents(spark, enumerate(f"paid from account {account} today" for account in accounts))
