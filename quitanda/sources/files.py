@@ -4,6 +4,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# Tables consist mostly of ids. Spark's default codec only finds repeats, so it leaves those at their full size.
+PARQUET_CODEC = "zstd"
+
 
 class SharedPath:
     """A path on a Hadoop-compatible file system."""

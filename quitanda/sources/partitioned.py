@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quitanda.sources.files import PARQUET_CODEC
 from quitanda.sources.store import Store, empty_table
 
 # The folder name that Spark gives to the partition of nulls.
@@ -75,7 +76,7 @@ class PartitionedTable:
         table = self._store.path(self._name)
         staged = self._store.load(self._staged, self._schema)
         writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self._partition).parquet(table)
+        writer.partitionBy(self._partition).parquet(table, compression=PARQUET_CODEC)
         # A dynamic overwrite passes over a partition that gets no rows, which would leave its old ones.
         for emptied in set(partitions) - set(self.partitions_of(staged)):
             folder = f"{table}/{self._partition}={emptied or _NULL_PARTITION}"

@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quitanda.sources.files import TemporaryFolder
+from quitanda.sources.files import PARQUET_CODEC, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -53,7 +53,7 @@ def _write(rows: DataFrame, releases: ExitStack | None) -> DataFrame:
     folder = TemporaryFolder(spark, path)
     if releases:
         releases.callback(folder.release)
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").parquet(path, compression=PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(path)
 
 

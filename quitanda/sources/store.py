@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quitanda.sources.files import SharedPath
+from quitanda.sources.files import PARQUET_CODEC, SharedPath
 from quitanda.sources.scratch import unused_path
 
 log = logging.getLogger(__name__)
@@ -82,7 +82,7 @@ class Store:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a Parquet table."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.mode("overwrite").parquet(self.path(name), compression=PARQUET_CODEC)
         return self.load(name, rows.schema)
 
     def save_partitioned(
@@ -96,7 +96,7 @@ class Store:
         arranged = rows.hint("rebalance", column) if rebalance else rows
         arranged = arranged.sortWithinPartitions(column, *order) if order else arranged
         writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(column).parquet(self.path(name))
+        writer.partitionBy(column).parquet(self.path(name), compression=PARQUET_CODEC)
         return self.load(name, rows.schema).selectExpr(*rows.columns)
 
     def load_csv(self, name: str, schema: StructType | str, sep: str = ",", header: bool = True) -> DataFrame:

@@ -95,3 +95,12 @@ def test_a_swap_that_stopped_halfway_is_finished_on_opening(spark, store, out, m
         upsert(table, spark.createDataFrame([(2, "01"), (4, "01")], COLUMNS), ["id"])
     reopened = PartitionedTable(store, "table", first.schema, "month")
     assert rows(reopened.read()) == [(1, "01"), (2, "01"), (3, "02"), (4, "01")]
+
+
+def test_ids_take_little_more_than_half_their_length_on_disk(spark, store):
+    ids = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS id", "'2018-01' AS month")
+    table = PartitionedTable(store, "by_month", ids.schema, "month")
+    table.create(ids.limit(1))
+    saved = [scratch.materialise(ids), store.save("plain", ids), store.save_partitioned("parts", ids, "month")]
+    for stored in (*saved, table.replace(["2018-01"], ids)):
+        assert sum(Path(urlparse(file).path).stat().st_size for file in stored.inputFiles()) < 0.65 * 32 * 20_000
