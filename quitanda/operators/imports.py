@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quitanda.operators import landing
+from quitanda.operators.relational import sift
 from quitanda.sources.schemas import ENTITIES, Entity
 
 VERSION_TYPE = "STRUCT<landed_at: TIMESTAMP, file_path: STRING, piece: INT, position: INT>"
@@ -63,7 +64,8 @@ def winning_rows(delivered: DataFrame, stored: DataFrame, entity: Entity) -> Dat
     ``old_parts`` are the parts that hold the rows to be replaced, and ``is_change`` tells whether values differ.
     """
     key, row = merge_key(entity), f"struct({', '.join(entity.columns)})"
-    before = stored.join(delivered, key, "left_semi").groupBy(*key)
+    candidates, _ = sift(stored, delivered, *key)
+    before = candidates.join(delivered.select(*key).distinct(), key).groupBy(*key)
     replaced = before.agg(
         F.max("version").alias("old_version"),
         F.collect_set("part").alias("old_parts"),

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The 64-bit words of a Bloom filter. Up to five million keys, it sets aside more than nine in ten other rows.
+FILTER_WORDS = 1 << 19
+
 
 def lookup(many: DataFrame, one: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may repeat a key without limit to a table with one row per key.
@@ -21,6 +24,23 @@ def lookup(many: DataFrame, one: DataFrame, keys: str | Sequence[str], how: str
     return many.join(one.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
 
 
+def sift(rows: DataFrame, wanted: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Divide rows, without shuffling them, into those whose key may occur in ``wanted`` and those whose key cannot.
+
+    The wanted keys are broadcast as a Bloom filter of bounded size. The more there are, the more rows count as
+    possible matches without being any. Rows with the same key always stay together.
+
+    To confirm the matches, use an inner or outer join. Spark would move a semi or anti join ahead of the filter.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({digest}, 18), {FILTER_WORDS})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (0, 6, 12))
+    words = wanted.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    return marked.where(may_match).drop(*words.columns), marked.where(~may_match).drop(*words.columns)
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column in such a way that a later filter on it reads it instead of computing it again."""
     return rows.withColumn(name, F.explode(F.array(value)))

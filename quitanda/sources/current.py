@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from quitanda.concurrency import run_together
 from quitanda.operators import imports
+from quitanda.operators.relational import sift
 from quitanda.sources.partitioned import PartitionedTable
 from quitanda.sources.schemas import ENTITIES, LEXICON_TABLE, Entity
 from quitanda.sources.scratch import materialise
@@ -55,14 +56,19 @@ class CurrentTables:
             table, won = self._tables[entity.table], winners[entity.table]
             parts = won.selectExpr("explode(array_append(nvl(old_parts, array()), part)) AS part")
             touched = table.partitions_of(parts)
-            carried_over = table.read(touched).join(won, imports.merge_key(entity), "left_anti")
-            table.replace(touched, carried_over.unionByName(won.drop("old_parts", "is_change")))
+            key = imports.merge_key(entity)
+            candidates, unaffected = sift(table.read(touched), won, *key)
+            compared = candidates.join(won.selectExpr(*key, "true AS is_replaced"), key, "left")
+            spared = compared.where("is_replaced IS NULL").drop("is_replaced")
+            moved = table.rebalanced(spared.unionByName(won.drop("old_parts", "is_change")))
+            table.replace(touched, moved.unionByName(unaffected))
 
         run_together(self._store.spark, *(partial(to_entity, entity) for entity in ENTITIES))
 
     def _open(self, entity: Entity, start: Shop) -> PartitionedTable:
         schema = StructType.fromDDL(f"{entity.schema}, version {imports.VERSION_TYPE}, part STRING")
-        table = PartitionedTable(self._store, f"{FOLDER}/{entity.table}.parquet", schema, "part")
+        name = f"{FOLDER}/{entity.table}.parquet"
+        table = PartitionedTable(self._store, name, schema, "part", rebalance_updates=False)
         if not table.exists():
             origin = (f"CAST(NULL AS {imports.VERSION_TYPE}) AS version", "'first-' || spark_partition_id() AS part")
             table.create(start.table(entity.table).selectExpr("*", *origin), rebalance=False)

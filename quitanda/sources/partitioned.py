@@ -22,14 +22,18 @@ class PartitionedTable:
     Spark's dynamic partition overwrite swaps folders one by one, so a stop halfway could lose the rows
     that an update only carried over. New contents are therefore staged in full first, and a small state
     file names the partitions in flight. Opening the table finishes a swap that was interrupted.
+
+    Rows that an update carries over are laid out already. Without ``rebalance_updates`` they are spared a shuffle,
+    and it is up to the caller to have the other rows ``rebalanced``.
     """
 
-    def __init__(self, store: Store, name: str, schema: StructType, partition: str):
+    def __init__(self, store: Store, name: str, schema: StructType, partition: str, rebalance_updates: bool = True):
         self._store = store
         self._name = name
         self._staged = f"{name}_staged"
         self._schema = schema
         self._partition = partition
+        self._rebalance_updates = rebalance_updates
         self._state = store.file(f"{name}_in_flight.json")
         if self.exists():
             self._publish(json.loads(self._state.read_text() or "[]"))
@@ -55,17 +59,21 @@ class PartitionedTable:
         """The partitions that rows fall into."""
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """The rows, shuffled so that they give files of even size."""
+        return rows.hint("rebalance", self._partition)
+
     def replace(self, partitions: Collection[str | None], rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from the table, the whole content of the partitions. Returns the table."""
         if not all(value is None or _PLAIN_NAME.fullmatch(value) for value in partitions):
             raise ValueError(f"Values of {self._partition} must consist of letters, digits and hyphens")
         if partitions:
-            self._save(self._staged, rows)
+            self._save(self._staged, rows, self._rebalance_updates)
             self._state.write_text(json.dumps(list(partitions)))
             self._publish(partitions)
         return self.read()
 
-    def _save(self, name: str, rows: DataFrame, rebalance: bool = True) -> None:
+    def _save(self, name: str, rows: DataFrame, rebalance: bool) -> None:
         # The union checks the columns.
         declared = empty_table(self._store.spark, self._schema).unionByName(rows)
         self._store.save_partitioned(name, declared, self._partition, rebalance)
