@@ -2,13 +2,19 @@
 
 An ``equation`` is the factors of a rating's other party, followed by the rating. An id's factors follow from the sum of
 the outer products of its equations, so it does not matter in which order or from how many tasks they come.
+
+A block knows its own ratings, so it needs the factors of each other party only once. They come in ``messages``, one
+from each block, with the senders' ``ids`` and their factors end to end as ``values``. A message that ``is_reduced``
+holds whole equations instead, and the ids that they are for.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-EQUATIONS = pa.schema({"block": pa.int32(), "id": pa.int32(), "equation": pa.list_(pa.float64())})
+MESSAGES = pa.schema(
+    {"block": pa.int32(), "is_reduced": pa.bool_(), "ids": pa.list_(pa.int32()), "values": pa.list_(pa.float64())}
+)
 FACTORS = pa.schema({"dense_id": pa.int32(), "factors": pa.list_(pa.float32())})
 # Ids are solved this many at a time, so that their matrices stay in the processor's cache.
 _BATCH = 1_024
@@ -41,63 +47,83 @@ def non_negative_solutions(grams: np.ndarray, targets: np.ndarray) -> np.ndarray
     return solutions
 
 
-def solved_factors(equations: pa.Table, ratings: pa.Table, regularisation: float) -> pa.Table:
-    """The factors of the ids whose first piece lies in this block."""
-    ids, factors = _solve(equations, ratings, regularisation)
-    is_home = np.isin(ids, ratings.filter(ratings["is_home"])["id"].to_numpy())
-    return pa.table([ids[is_home], _lists(factors[is_home].astype(np.float32))], schema=FACTORS)
-
-
-def first_equations(ratings: pa.Table, size: int, blocks: int) -> pa.Table:
+def first_messages(ratings: pa.Table, size: int, blocks: int) -> pa.Table:
     """Give each id ``size`` positive factors of unit length that follow from its ``draw``, and pass them on."""
     ids, firsts = np.unique(ratings["id"].to_numpy(), return_index=True)
     # The draw is a 64-bit hash, so its products with large odd numbers are as good as independent.
     multipliers = np.random.default_rng(0).integers(2**63, size=size, dtype=np.uint64) * 2 + 1
     factors = 1 + (ratings["draw"].to_numpy()[firsts].view(np.uint64)[:, None] * multipliers).astype(np.float64)
-    return _passed_on(ids, factors / np.linalg.norm(factors, axis=1, keepdims=True), ratings, blocks)
+    factors /= np.linalg.norm(factors, axis=1, keepdims=True)
+    return passed_on(_messages(ratings["block"].to_numpy()[firsts], ids, factors), ratings, size, blocks)
+
 
+def solved(messages: pa.Table, ratings: pa.Table, size: int, regularisation: float) -> pa.Table:
+    """The block's sorted ids and their factors, as a message to itself.
 
-def next_equations(equations: pa.Table, ratings: pa.Table, regularisation: float, blocks: int) -> pa.Table:
-    """Solve the ids of this block, and pass their factors on."""
-    return _passed_on(*_solve(equations, ratings, regularisation), ratings, blocks)
+    An id's penalty grows with its ratings (Zhou et al., 2008). Equations are put together for one batch at a time.
+    """
+    owners = ratings["id"].to_numpy()
+    ids, firsts = np.unique(owners, return_index=True)
+    penalties = regularisation * ratings["ratings"].to_numpy()[firsts]
+    senders, known = _contents(messages.filter(pc.invert(messages["is_reduced"])), size)
+    spread, reduced = _contents(messages.filter(messages["is_reduced"]), size + 1)
+    is_whole, is_here, by_sender = ~np.isin(owners, spread), np.isin(spread, ids), np.argsort(senders)
+    places = by_sender[np.searchsorted(senders[by_sender], ratings["other"].to_numpy()[is_whole])]
+    places = np.append(places, len(known) + np.flatnonzero(is_here))
+    known = np.vstack([known, reduced[:, :-1]])
+    targets = np.append(ratings["rating"].to_numpy()[is_whole], reduced[is_here, -1])
+    owners = np.append(owners[is_whole], spread[is_here])
+    order = np.argsort(owners, kind="stable")
+    bounds = np.append(np.searchsorted(owners[order], ids), len(order))
+    factors = np.empty((len(ids), size))
+    for first in range(0, len(ids), _BATCH):
+        starts = bounds[first : first + _BATCH + 1]
+        batch = order[starts[0] : starts[-1]]
+        own = np.column_stack([known[places[batch]], targets[batch]]).T.copy()
+        sums = np.stack([np.add.reduceat(own * column, starts[:-1] - starts[0], axis=1).T for column in own[:-1]], 1)
+        ridge = penalties[first : first + _BATCH, None, None] * np.eye(size)
+        factors[first : first + _BATCH] = non_negative_solutions(sums[:, :, :-1] + ridge, sums[:, :, -1])
+    return _messages(ratings["block"].to_numpy()[firsts], ids, factors)
 
 
-def _passed_on(ids: np.ndarray, factors: np.ndarray, ratings: pa.Table, blocks: int) -> pa.Table:
-    """An equation per rating, addressed to the block of its ``other`` party.
+def passed_on(solution: pa.Table, ratings: pa.Table, size: int, blocks: int) -> pa.Table:
+    """Each solved id's factors, once for every block that holds the ``other`` party of one of its ratings.
 
     A party that lies in several pieces is solved in each of their blocks. Its equations are first reduced to a
     triangle with the same sum of outer products, so each of those blocks gets only a few rows from here.
     """
+    ids, factors = _contents(solution, size)
     ratings = ratings.sort_by("other")
     others, pieces = ratings["other"].to_numpy().astype(np.int64), ratings["other_pieces"].to_numpy()
-    rows = np.column_stack([factors[np.searchsorted(ids, ratings["id"].to_numpy())], ratings["rating"].to_numpy()])
+    places, targets = np.searchsorted(ids, ratings["id"].to_numpy()), ratings["rating"].to_numpy()
     is_whole = pieces == 1
-    parts = [(others[is_whole], others[is_whole], rows[is_whole])]
+    homes, sent = np.divmod(np.unique((others % blocks * len(ids) + places)[is_whole]), len(ids))
+    parts = [_messages(homes, ids[sent], factors[sent])]
     for other in np.unique(others[~is_whole]):
         start, end = np.searchsorted(others, [other, other + 1])
-        triangle = np.linalg.qr(rows[start:end], mode="r")
-        homes = np.repeat(other + np.arange(pieces[start]), len(triangle))
-        parts.append((homes, np.full(len(homes), other), np.tile(triangle, (pieces[start], 1))))
-    homes, receivers, rows = map(np.concatenate, zip(*parts))
-    return pa.table([homes % blocks, receivers, _lists(rows)], schema=EQUATIONS)
+        triangle = np.linalg.qr(np.column_stack([factors[places[start:end]], targets[start:end]]), mode="r")
+        homes = np.repeat(np.sort((other + np.arange(pieces[start])) % blocks), len(triangle))
+        parts.append(_messages(homes, np.full(len(homes), other), np.tile(triangle, (pieces[start], 1)), True))
+    return pa.concat_tables(parts)
 
 
-def _lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(matrix.shape[1] * np.arange(len(matrix) + 1), matrix.ravel())
+def home_factors(solution: pa.Table, ratings: pa.Table, size: int) -> pa.Table:
+    """The factors of the solved ids whose first piece lies in this block."""
+    ids, factors = _contents(solution, size)
+    is_home = np.isin(ids, ratings.filter(ratings["is_home"])["id"].to_numpy())
+    lists = pa.ListArray.from_arrays(size * np.arange(is_home.sum() + 1), factors[is_home].astype(np.float32).ravel())
+    return pa.table([ids[is_home], lists], schema=FACTORS)
 
 
-def _solve(equations: pa.Table, ratings: pa.Table, regularisation: float) -> tuple[np.ndarray, np.ndarray]:
-    """The block's sorted ids and their factors. An id's penalty grows with its ratings (Zhou et al., 2008)."""
-    ids, firsts = np.unique(ratings["id"].to_numpy(), return_index=True)
-    penalties = regularisation * ratings["ratings"].to_numpy()[firsts]
-    equations = equations.sort_by("id")
-    columns = pc.list_flatten(equations["equation"]).to_numpy().reshape(equations.num_rows, -1).T.copy()
-    bounds = np.append(np.searchsorted(equations["id"].to_numpy(), ids), equations.num_rows)
-    factors = []
-    for first in range(0, len(ids), _BATCH):
-        starts = bounds[first : first + _BATCH + 1]
-        own = columns[:, starts[0] : starts[-1]]
-        sums = np.stack([np.add.reduceat(own * column, starts[:-1] - starts[0], axis=1).T for column in own[:-1]], 1)
-        ridge = penalties[first : first + _BATCH, None, None] * np.eye(len(own) - 1)
-        factors.append(non_negative_solutions(sums[:, :, :-1] + ridge, sums[:, :, -1]))
-    return ids, np.concatenate(factors)
+def _messages(homes: np.ndarray, ids: np.ndarray, rows: np.ndarray, is_reduced: bool = False) -> pa.Table:
+    """One message for each block in ``homes``, which are sorted."""
+    blocks, starts = np.unique(homes, return_index=True)
+    bounds = np.append(starts, len(homes))
+    listed_ids = pa.ListArray.from_arrays(bounds, ids.astype(np.int32))
+    values = pa.ListArray.from_arrays(rows.shape[1] * bounds, rows.ravel())
+    return pa.table([blocks, np.full(len(blocks), is_reduced), listed_ids, values], schema=MESSAGES)
+
+
+def _contents(messages: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    ids, values = (pc.list_flatten(messages[column]).to_numpy() for column in ("ids", "values"))
+    return ids, values.reshape(-1, width)

@@ -24,7 +24,7 @@ cloudpickle.register_pickle_by_value(least_squares)
 
 # An id's ratings are spread over several blocks once they would fill more than this share of one.
 PIECE_SHARE = 0.25
-# Equations are stored after this many half-iterations, which bounds what a lost executor can undo.
+# Factors are stored after about this many half-iterations, which bounds what a lost executor can undo.
 STORED_STEPS = 6
 
 _BOTH_IDS = f"explode(map('person', {PERSON}, 'product', product_id)) AS (kind, source_id)"
@@ -98,27 +98,42 @@ def _solve(encoded: DataFrame, blocks: int, settings: FactorSettings) -> DataFra
         for own, other in opposite.items()
     }
     size, penalty = settings.factors, settings.regularisation
-    passed_on, final = from_arrow_schema(least_squares.EQUATIONS), from_arrow_schema(least_squares.FACTORS)
 
     def start(ratings):
-        return least_squares.first_equations(ratings, size, blocks)
+        return least_squares.first_messages(ratings, size, blocks)
 
-    def advance(equations, ratings):
-        return least_squares.next_equations(equations, ratings, penalty, blocks)
+    def solve(messages, ratings):
+        return least_squares.solved(messages, ratings, size, penalty)
 
-    def finish(equations, ratings):
-        return least_squares.solved_factors(equations, ratings, penalty)
+    def send(solution, ratings):
+        return least_squares.passed_on(solution, ratings, size, blocks)
 
-    def meetings(kind: str):
-        return equations_for[kind].groupBy("block").cogroup(sides[kind].drop("draw").groupBy("block"))
+    def advance(messages, ratings):
+        return send(solve(messages, ratings), ratings)
 
-    equations_for = {"product": sides["person"].groupBy("block").applyInArrow(start, passed_on)}
+    def publish(solution, ratings):
+        return least_squares.home_factors(solution, ratings, size)
+
+    def finish(messages, ratings):
+        return publish(solve(messages, ratings), ratings)
+
+    def per_block(step, received: DataFrame, kind: str, schema=least_squares.MESSAGES) -> DataFrame:
+        meetings = received.groupBy("block").cogroup(sides[kind].drop("draw").groupBy("block"))
+        return meetings.applyInArrow(step, from_arrow_schema(schema))
+
+    sent = sides["person"].groupBy("block").applyInArrow(start, from_arrow_schema(least_squares.MESSAGES))
     steps = 2 * settings.iterations - 1
+    # The products' last factors are among those stored, because both results descend from them.
+    stored_at = range(0, max(steps - 1, 1), STORED_STEPS)
     for steps_left, kind in zip(reversed(range(steps)), cycle(opposite)):
-        equations = meetings(kind).applyInArrow(advance, passed_on)
-        # The products' last equations are among those stored, because both results descend from them.
-        equations_for[opposite[kind]] = materialise(equations) if steps_left % STORED_STEPS == 1 else equations
-    return stack(meetings(kind).applyInArrow(finish, final).withColumn("kind", F.lit(kind)) for kind in opposite)
+        if steps_left in stored_at:
+            stored = materialise(per_block(solve, sent, kind))
+            sent = per_block(send, stored, kind)
+        else:
+            sent = per_block(advance, sent, kind)
+    products = per_block(publish, stored, "product", least_squares.FACTORS)
+    persons = per_block(finish, sent, "person", least_squares.FACTORS)
+    return stack([products.withColumn("kind", F.lit("product")), persons.withColumn("kind", F.lit("person"))])
 
 
 @dataclass(frozen=True)
