@@ -15,6 +15,7 @@ from quitanda.functions.arithmetic import money
 from quitanda.operators import cleaning, delivery, fact, quality, reviews, sales
 from quitanda.operators.cleaning import IS_DELIVERED
 from quitanda.operators.ranking import highest
+from quitanda.operators.relational import sift
 from quitanda.operators.sales import Sales
 from quitanda.reporting import report
 from quitanda.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, TRANSLATION, Entity
@@ -36,6 +37,14 @@ def joined_lines(shop: Shop, orders: DataFrame | None = None) -> DataFrame:
     return fact.joined_lines(curated, shop.customers, shop.payments, shop.reviews, categories)
 
 
+def joined_lines_of_few(shop: Shop, orders: DataFrame) -> DataFrame:
+    """``joined_lines`` for a small share of the orders. What belongs to the others is set aside before the joins."""
+    items, payments, stars = (sift(rows, orders, "order_id")[0] for rows in (shop.items, shop.payments, shop.reviews))
+    customers, _ = sift(shop.customers, orders, "customer_id")
+    categories = cleaning.product_categories(shop.products, shop.translation)
+    return fact.joined_lines(Sales.curated(orders, items), customers, payments, stars, categories)
+
+
 def store_balanced(shop: Shop, write: Callable[[], DataFrame]) -> DataFrame:
     """Run a write that returns the stored fact, and fail unless that has one row per kept order line."""
     sources = {entity.table: shop.table(entity.table) for entity in FACT_SOURCES}

@@ -15,7 +15,7 @@ from quitanda.concurrency import run_together
 from quitanda.functions import parsing
 from quitanda.operators import documents, fact
 from quitanda.operators.customers import PERSON
-from quitanda.operators.relational import stack
+from quitanda.operators.relational import lookup, sift, stack
 from quitanda.plans import curated, dashboard, factors, intake, recommendations
 from quitanda.settings import FactorSettings, RecommenderSettings
 from quitanda.sources.batch_log import BatchLog
@@ -25,7 +25,7 @@ from quitanda.sources.partitioned import PartitionedTable
 from quitanda.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, TRANSLATION
 from quitanda.sources.scratch import materialise, releasing_scratch
 from quitanda.sources.shop import Shop
-from quitanda.sources.store import Store
+from quitanda.sources.store import Store, empty_table
 
 # The months in which the stored fact lags behind the current tables.
 _STALE_MONTHS = f"{FOLDER}/stale_fact_months.json"
@@ -38,39 +38,49 @@ def _stale_months(store: Store) -> list[str]:
     return json.loads(state.read_text() or "[]") if state.exists() else []
 
 
-def _touched_months(before: Shop, winners: dict[str, DataFrame]) -> list[str]:
-    """The purchase months, old and new, of all orders that a change bears on, also by way of another table."""
-    changed = {table: rows.where("is_change") for table, rows in winners.items()}
+def _matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    candidates, _ = sift(rows, wanted, key)
+    return lookup(candidates, wanted.select(key).distinct(), key)
+
+
+def _touched_orders(before: Shop, changed: dict[str, DataFrame]) -> DataFrame:
+    """The ids of all orders that a change bears on, also by way of another table."""
     named = before.products.withColumn("product_category_name", F.trim("product_category_name"))
     renamed = named.join(changed[TRANSLATION.table], "product_category_name", "left_semi")
     products = materialise(stack(rows.select("product_id") for rows in (changed[PRODUCTS.table], renamed)))
-    lines = before.items.join(products, "product_id", "left_semi")
-    details = [lines, *(changed[entity.table] for entity in (ORDERS, ITEMS, PAYMENTS, REVIEWS))]
-    orders = [
-        changed[ORDERS.table],
-        before.orders.join(materialise(stack(rows.select("order_id") for rows in details).distinct()), "order_id"),
-        before.orders.join(changed[CUSTOMERS.table], "customer_id", "left_semi"),
+    details = [
+        _matching(before.items, products, "product_id"),
+        _matching(before.orders, changed[CUSTOMERS.table], "customer_id"),
+        *(changed[entity.table] for entity in (ORDERS, ITEMS, PAYMENTS, REVIEWS)),
     ]
+    return materialise(stack(rows.select("order_id") for rows in details).distinct())
+
+
+def _purchase_months(*orders: DataFrame) -> list[str]:
     months = stack(rows.select(parsing.month(_PURCHASED).alias("month")) for rows in orders)
     return [row.month for row in months.dropna().distinct().collect()]
 
 
-def _merge(source: Shop, current: CurrentTables, store: Store) -> Shop:
-    """Apply the files that are not in the register yet.
+def _merge(source: Shop, current: CurrentTables, store: Store) -> tuple[Shop, DataFrame]:
+    """Apply the files that are not in the register yet. Returns the tables, and the ids of the orders touched.
 
     The months that they touch are noted first and the files registered last, so a stop can lose neither.
     """
     key = ["file_path", "landed_at"]
     register = BatchLog(store, _APPLIED_FILES, "file_path STRING, landed_at TIMESTAMP")
     new = materialise(source.landing_files.select(*key).join(register.read(), key, "left_anti"))
+    touched = empty_table(store.spark, "order_id STRING")
     if not new.isEmpty():
         number, delivery = register.batches(), Delivery.from_table(source.landing_files.join(new, key, "left_semi"))
         winners = current.winners(intake.checked_records(delivery, store, f"{intake.QUARANTINE}/delivery_{number}"))
-        stale = {*_stale_months(store), *_touched_months(current.shop(), winners)}
+        before, changed = current.shop(), {table: rows.where("is_change") for table, rows in winners.items()}
+        touched = _touched_orders(before, changed)
+        months = _purchase_months(_matching(before.orders, touched, "order_id"), changed[ORDERS.table])
+        stale = {*_stale_months(store), *months}
         store.file(_STALE_MONTHS).write_text(json.dumps(sorted(stale)))
         current.apply(winners)
         register.append(delivery.pieces.where("status != 'mismatch'"), number)
-    return current.shop()
+    return current.shop(), touched
 
 
 @releasing_scratch()
@@ -78,17 +88,30 @@ def landing_to_curated_fact(spark: SparkSession, data_dir: str, out_dir: str | N
     """Merge the landed files into all source tables, and rebuild the months of the stored fact that they touch.
 
     A re-sent order, customer, product or translation, or a later payment or review, so revises older lines too, and
-    a line that lands before its order appears once the order has landed.
+    a line that lands before its order appears once the order has landed. The lines of other orders are carried over,
+    unless the fact was behind already: of earlier deliveries only the months are known, so those are built in full.
     """
     source, store = Shop(spark, data_dir), Store(spark, out_dir)
     current = CurrentTables(store, source)
-    table = PartitionedTable(store, curated.FACT, StructType.fromDDL(fact.COLUMNS), "purchase_month")
+    schema = StructType.fromDDL(fact.COLUMNS)
+    table = PartitionedTable(store, curated.FACT, schema, "purchase_month", rebalance_updates=False)
     if not table.exists():
         table.create(fact.fact_rows(curated.joined_lines(current.shop())))
-    shop = _merge(source, current, store)
+    was_behind = bool(_stale_months(store))
+    shop, touched = _merge(source, current, store)
     months = _stale_months(store)
     orders = shop.orders.where(parsing.month(_PURCHASED).isin(months))
-    curated.store_balanced(shop, lambda: table.replace(months, fact.fact_rows(curated.joined_lines(shop, orders))))
+
+    def contents() -> DataFrame:
+        if was_behind or not months:
+            return table.rebalanced(fact.fact_rows(curated.joined_lines(shop, orders)))
+        # Both are divided by the same filter, so every order is either built anew or carried over.
+        revised, _ = sift(orders, touched, "order_id")
+        _, unaffected = sift(table.read(months), touched, "order_id")
+        lines = curated.joined_lines_of_few(shop, materialise(revised))
+        return table.rebalanced(fact.fact_rows(lines)).unionByName(unaffected)
+
+    curated.store_balanced(shop, lambda: table.replace(months, contents()))
     store.file(_STALE_MONTHS).write_text("[]")
     return table.read()
 
@@ -112,7 +135,7 @@ def landing_to_serving(
         return recommendations.recommendation_documents(spark, store.path(FOLDER), store.folder, settings)
 
     earlier = materialise(documents.listed_products(recommendations.stored_documents(store) or serve()))
-    shop = _merge(source, current, store)
+    shop, _ = _merge(source, current, store)
     later, _ = run_together(spark, serve, lambda: dashboard.serving_aggregates_load(spark, shop.folder, store.folder))
     return store.save("recommendation_changes", documents.changes(earlier, documents.listed_products(later)))
 
@@ -126,7 +149,8 @@ def landing_to_als_model(
     The result is the saved model, with each person's recommendations.
     """
     source, store = Shop(spark, data_dir), Store(spark, out_dir)
-    model, exported = factors.refit_and_export(_merge(source, CurrentTables(store, source), store), store, settings)
+    shop, _ = _merge(source, CurrentTables(store, source), store)
+    model, exported = factors.refit_and_export(shop, store, settings)
     entries = F.sort_array(F.collect_list(F.struct("rank", "product_id", "score"))).alias("recommendations")
     lists = exported.groupBy(F.lit("person").alias("kind"), F.col(PERSON).alias("source_id")).agg(entries)
     listed = model.table.drop("dense_id").join(lists, ["kind", "source_id"], "left")
