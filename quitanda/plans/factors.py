@@ -19,7 +19,7 @@ from quitanda.operators.sales import Sales
 from quitanda.plans.recommendations import purchases
 from quitanda.reporting import report
 from quitanda.settings import FactorSettings, RecommenderSettings
-from quitanda.sources.scratch import materialise, releasing_scratch
+from quitanda.sources.scratch import materialise, materialised, releasing_scratch
 from quitanda.sources.shop import Shop
 from quitanda.sources.store import Store
 
@@ -191,9 +191,10 @@ def als_hit_rate_with_fallback(spark: SparkSession, data_dir: str, settings: Fac
     fallback = RecommenderSettings(list_length=settings.list_length, seed=settings.seed)
     split = LeaveOneOut.of(purchases(Shop(spark, data_dir), "priced_items", "price_cents"), fallback)
     training = split.training_lines
-    ratings = materialise(factorisation.modelled(factorisation.interactions(training), settings.min_products))
-    rated = ratings.selectExpr(PERSON, "'als' AS source").distinct()
     pair = [PERSON, "product_id"]
+    with materialised(factorisation.interactions(training).select(*pair, "rating")) as pairs:
+        ratings = materialise(factorisation.modelled(pairs, settings.min_products))
+    rated = ratings.selectExpr(PERSON, "'als' AS source").distinct()
 
     def factor_ranks() -> DataFrame:
         model = FactorModel(materialise(FactorModel.fit(ratings, settings).table))

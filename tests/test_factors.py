@@ -139,6 +139,18 @@ def test_hit_ranks_follow_the_model_or_else_the_popularity_baseline(spark, awkwa
     assert all(f"source={source}" in caplog.text for source in ("als", "popularity", "overall"))
 
 
+def test_the_hit_rate_sums_up_the_training_purchases_only_once(spark, empty_dir, monkeypatch, capsys):
+    def stop_at_the_pairs(pairs, min_products):
+        pairs.explain(extended=True)
+        raise InterruptedError
+
+    monkeypatch.setattr(factorisation, "modelled", stop_at_the_pairs)
+    with pytest.raises(InterruptedError):
+        factors.als_hit_rate_with_fallback(spark, empty_dir)
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Aggregate" not in plan
+
+
 def best_of_all_faces(gram, target):
     """Non-negative least squares by trying every set of variables that might be zero."""
     candidates = []
