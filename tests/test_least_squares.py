@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -18,3 +20,16 @@ def test_factors_travel_once_to_each_block_and_not_once_per_rating():
     assert sent["block"].to_pylist() == [0, 1, 2]
     assert sent["ids"].to_pylist() == [list(range(100))] * 3
     assert sent.nbytes < 3 * 100 * 90
+
+
+def test_solving_a_block_never_holds_all_its_equations():
+    persons, products = np.arange(200_000) // 10, np.arange(200_000) % 1_000
+    sent, ratings = least_squares.first_messages(block_of(products, persons), 10, 1), block_of(persons, products)
+    tracemalloc.start()
+    try:
+        solution = least_squares.solved(sent, ratings, 10, 0.1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert solution["ids"].to_pylist() == [list(range(20_000))]
+    assert peak < 200_000 * 11 * 8
