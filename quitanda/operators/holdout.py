@@ -35,12 +35,13 @@ class LeaveOneOut:
     def of(cls, lines: DataFrame, settings: RecommenderSettings) -> Self:
         """Hold out each person's product with the smallest seeded hash, a choice that no other row can affect."""
         draw = f"md5(concat_ws('|', '{settings.seed}', {PERSON}, product_id))"
-        stored = materialise(lines)
-        per_person = stored.select(PERSON, "product_id").dropna().distinct().groupBy(PERSON)
-        eligible = per_person.agg(
-            F.expr(f"min_by(product_id, {draw}) AS {HELD_OUT}"), F.expr("count(*) - 1 AS visible_products")
-        ).where(f"visible_products + 1 >= {settings.holdout_min_products}")
-        return cls(lookup(stored, materialise(eligible), PERSON, "left"))
+        with materialised(lines) as stored:
+            per_person = stored.select(PERSON, "product_id").dropna().distinct().groupBy(PERSON)
+            eligible = per_person.agg(
+                F.expr(f"min_by(product_id, {draw}) AS {HELD_OUT}"), F.expr("count(*) - 1 AS visible_products")
+            ).where(f"visible_products + 1 >= {settings.holdout_min_products}")
+            # Every view of the split reads these rows, and would otherwise shuffle all lines for the join again.
+            return cls(materialise(lookup(stored, eligible, PERSON, "left")))
 
     @property
     def training_lines(self) -> DataFrame:
