@@ -19,6 +19,8 @@ from quitanda.sources.store import Store
 QUARANTINE = "quarantine"
 FILE_STATUSES = ("ok", "unlisted", "mismatch", "absent")
 _BYTES_PER_TASK = 128 << 20
+# A source is shuffled only if the copies of each of its splits would be work for more tasks than this.
+_TASKS_PER_SPLIT = 4
 
 
 def checked_records(delivery: Delivery, store: Store, quarantine: str = QUARANTINE) -> DataFrame:
@@ -111,7 +113,10 @@ def synthetic_scale_up(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def enlarged(name: str) -> DataFrame:
         rows, tasks = source.table(name), ceil(factor * source.size(name) / _BYTES_PER_TASK)
-        return scaling.copies(rows.repartition(max(tasks, 1)), factor) if scaling.id_columns(rows) else rows
+        if not scaling.id_columns(rows):
+            return rows
+        has_few_splits = tasks > _TASKS_PER_SPLIT * rows.rdd.getNumPartitions()
+        return scaling.copies(rows.repartition(tasks) if has_few_splits else rows, factor)
 
     names = [entity.table for entity in ENTITIES]
     shop = _save_tables(Store(spark, out_dir), {name: enlarged(name) for name in (*names, LEXICON_TABLE)})

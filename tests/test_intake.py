@@ -12,7 +12,7 @@ from quitanda.sources.delivery import Delivery
 from quitanda.sources.schemas import ENTITIES, REVIEWS
 from quitanda.sources.shop import MissingSourceError, Shop
 from tests.support import plain
-from tests.support.tables import assert_same, rows, sql_result
+from tests.support.tables import assert_same, rows, sql_result, write_shop
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +120,19 @@ def test_options_become_parameters_and_settings():
     arguments = ["blend_weight_sweep", "--data-dir", "shop", "--percentages", "25", "75", "--list-length", "5"]
     expected = {"data_dir": "shop", "percentages": [25, 75], "settings": RecommenderSettings(list_length=5)}
     assert cli.job_arguments(cli.build_parser().parse_args(arguments)) == expected
+
+
+@pytest.mark.parametrize("task_bytes, is_shuffled", [(128 << 20, False), (1_000, True)])
+def test_a_source_is_shuffled_only_if_its_copies_need_more_tasks(spark, tmp_path, monkeypatch, task_bytes, is_shuffled):
+    shop, plans, copies = write_shop(tmp_path / "shop", order_items=[{"order_id": "o"}]), [], intake.scaling.copies
+
+    def recording(table, factor):
+        if "price" in table.columns:
+            plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return copies(table, factor)
+
+    monkeypatch.setattr(intake, "_BYTES_PER_TASK", task_bytes)
+    monkeypatch.setattr(intake.scaling, "copies", recording)
+    intake.synthetic_scale_up(spark, shop, tmp_path / "out")
+    assert ["Exchange" in plan for plan in plans] == [is_shuffled]
+    assert len(set(rows(Shop(spark, tmp_path / "out").items, "order_id"))) == 3
