@@ -187,6 +187,19 @@ def test_hot_ids_are_spread_over_blocks_and_still_solved_exactly(spark):
     assert max(size for *_, size in placed.groupBy("product.id", "product.piece").count().collect()) < 100
 
 
+def test_a_checkpoint_holds_one_vector_per_id_and_not_per_rating(spark, monkeypatch):
+    stored, materialise = [], factorisation.materialise
+
+    def recording(table):
+        stored.append(materialise(table))
+        return stored[-1]
+
+    monkeypatch.setattr(factorisation, "materialise", recording)
+    pairs = spark.range(200).selectExpr("string(id div 5) AS customer_unique_id", "string(id % 5) AS product_id")
+    FactorModel.fit(pairs.selectExpr("*", "3D AS rating"), FactorSettings(factors=4, iterations=1))
+    assert one_row(stored[-1].selectExpr("sum(size(`values`)) AS numbers")) == {"numbers": 5 * 4}
+
+
 def test_every_modelled_id_gets_a_dense_number(spark, awkward_dir):
     index = factors.dense_id_index(spark, awkward_dir).collect()
     for kind, ids in zip(("person", "product"), map(set, zip(*ratings_in(awkward_dir)))):
