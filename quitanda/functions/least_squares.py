@@ -5,7 +5,8 @@ the outer products of its equations, so it does not matter in which order or fro
 
 A block knows its own ratings, so it needs the factors of each other party only once. They come in ``messages``, one
 from each block, with the senders' ``ids`` and their factors end to end as ``values``. A message that ``is_reduced``
-holds whole equations instead, and the ids that they are for.
+holds whole equations instead, and the ids that they are for. Divided by the number of blocks, an id gives its dense id,
+and its home block as the remainder.
 """
 
 import numpy as np
@@ -13,8 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MESSAGES = pa.schema(
-    {"block": pa.int32(), "is_reduced": pa.bool_(), "ids": pa.list_(pa.int32()), "values": pa.list_(pa.float64())}
+    {"block": pa.int32(), "is_reduced": pa.bool_(), "ids": pa.list_(pa.int64()), "values": pa.list_(pa.float64())}
 )
+PACKED = pa.schema({"block": pa.int32(), "is_reduced": pa.bool_(), "ids": pa.binary(), "values": pa.binary()})
 FACTORS = pa.schema({"dense_id": pa.int32(), "factors": pa.list_(pa.float32())})
 # Ids are solved this many at a time, so that their matrices stay in the processor's cache.
 _BATCH = 1_024
@@ -107,19 +109,40 @@ def passed_on(solution: pa.Table, ratings: pa.Table, size: int, blocks: int) ->
     return pa.concat_tables(parts)
 
 
-def home_factors(solution: pa.Table, ratings: pa.Table, size: int) -> pa.Table:
+def home_factors(solution: pa.Table, ratings: pa.Table, size: int, blocks: int) -> pa.Table:
     """The factors of the solved ids whose first piece lies in this block."""
     ids, factors = _contents(solution, size)
     is_home = np.isin(ids, ratings.filter(ratings["is_home"])["id"].to_numpy())
     lists = pa.ListArray.from_arrays(size * np.arange(is_home.sum() + 1), factors[is_home].astype(np.float32).ravel())
-    return pa.table([ids[is_home], lists], schema=FACTORS)
+    return pa.table([ids[is_home] // blocks, lists], schema=FACTORS)
+
+
+def packed(messages: pa.Table) -> pa.Table:
+    """The messages with the first bytes of all numbers in a list together, then the second bytes, and so on.
+
+    Nothing is lost, and the high bytes, which are nearly all alike, form runs that a shuffle compresses.
+    """
+    lists = [
+        [numbers.values.to_numpy().view(np.uint8).reshape(-1, 8).T.tobytes() for numbers in messages[column]]
+        for column in ("ids", "values")
+    ]
+    return pa.table([messages["block"], messages["is_reduced"], *lists], schema=PACKED)
+
+
+def unpacked(messages: pa.Table) -> pa.Table:
+    """The messages as they were before they were ``packed``."""
+    lists = [
+        [np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T.ravel().view(kind) for data in messages[column]]
+        for column, kind in (("ids", np.int64), ("values", np.float64))
+    ]
+    return pa.table([messages["block"], messages["is_reduced"], *lists], schema=MESSAGES)
 
 
 def _messages(homes: np.ndarray, ids: np.ndarray, rows: np.ndarray, is_reduced: bool = False) -> pa.Table:
     """One message for each block in ``homes``, which are sorted."""
     blocks, starts = np.unique(homes, return_index=True)
     bounds = np.append(starts, len(homes))
-    listed_ids = pa.ListArray.from_arrays(bounds, ids.astype(np.int32))
+    listed_ids = pa.ListArray.from_arrays(bounds, ids.astype(np.int64))
     values = pa.ListArray.from_arrays(rows.shape[1] * bounds, rows.ravel())
     return pa.table([blocks, np.full(len(blocks), is_reduced), listed_ids, values], schema=MESSAGES)
 

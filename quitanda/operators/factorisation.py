@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from itertools import cycle
-from math import ceil
+from math import ceil, sqrt
 from typing import Self
 
 from pyspark import cloudpickle
@@ -12,12 +12,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quitanda.functions import least_squares
 from quitanda.functions.arithmetic import money, ratio
+from quitanda.functions.compact_ids import compacted
 from quitanda.operators import factor_search
 from quitanda.operators.customers import PERSON
+from quitanda.operators.placement import OPPOSITE, home_blocks
 from quitanda.operators.ranking import with_dense_ids
 from quitanda.operators.relational import listed, lookup, stack
 from quitanda.settings import FactorSettings
-from quitanda.sources.scratch import materialise, materialise_measured
+from quitanda.sources.scratch import cached, materialise, materialise_measured
 
 # The solving step travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(least_squares)
@@ -26,6 +28,10 @@ cloudpickle.register_pickle_by_value(least_squares)
 PIECE_SHARE = 0.25
 # Factors are stored after about this many half-iterations, which bounds what a lost executor can undo.
 STORED_STEPS = 6
+# From this many blocks on, placing ids beside those with the same partner saves more than it costs.
+PLACED_BLOCKS = 8
+# Only ids with at most this many ratings are placed in that way. The others are dealt out in turn.
+PLACED_RATINGS = 50
 
 _BOTH_IDS = f"explode(map('person', {PERSON}, 'product', product_id)) AS (kind, source_id)"
 
@@ -68,69 +74,91 @@ def matrix_statistics(pairs: DataFrame, min_products: int) -> DataFrame:
     )
 
 
-def _encoded(ratings: DataFrame, ids: DataFrame, blocks: int, settings: FactorSettings) -> DataFrame:
-    """The ratings with a struct for each party: its integer ``id``, its ``ratings``, ``pieces`` and this ``piece``."""
-
-    def party(kind: str, column: str) -> DataFrame:
-        pieces = f"int(least(ceil(ratings / {PIECE_SHARE * settings.block_ratings}D), {blocks})) AS pieces"
-        return ids.where(f"kind = '{kind}'").selectExpr(
-            f"source_id AS {column}", f"struct(dense_id AS id, ratings, {pieces}) AS {kind}"
+def _numbered(ratings: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ratings with the dense ids ``person`` and ``product``, their ``person_ratings`` and ``product_ratings``."""
+    pairs = compacted(ratings.select(PERSON, "product_id", F.col("rating").cast("double")), PERSON, "product_id")
+    for kind, column in {"product": "product_id", "person": PERSON}.items():
+        numbers = compacted(ids.where(f"kind = '{kind}'"), "source_id").selectExpr(
+            f"source_id AS {column}", f"dense_id AS {kind}", f"ratings AS {kind}_ratings"
         )
+        pairs = lookup(pairs, numbers, column).drop(column)
+    return pairs
 
-    with_persons = lookup(ratings, party("person", PERSON), PERSON)
-    return lookup(with_persons, party("product", "product_id"), "product_id").select(
-        F.col("person").withField("piece", F.expr("pmod(xxhash64(product_id), person.pieces)")).alias("person"),
-        F.col("product").withField("piece", F.expr(f"pmod(xxhash64({PERSON}), product.pieces)")).alias("product"),
-        F.expr(f"xxhash64({settings.seed}L, {PERSON}) AS draw"),
-        F.col("rating").cast("double"),
+
+def _encoded(ratings: DataFrame, ids: DataFrame, blocks: int, settings: FactorSettings) -> DataFrame:
+    """The ratings with a struct for each party: its integer ``id``, its ``ratings``, ``pieces`` and this ``piece``.
+
+    An ``id`` is the dense id times ``blocks``, plus its home block. Factors travel once to each block that needs them,
+    so the more of an id's partners share a home, the less is shuffled in every half-iteration.
+    """
+    most_ratings = PIECE_SHARE * settings.block_ratings
+    pairs = _numbered(ratings, ids)
+    parties = ids.selectExpr("kind", "dense_id AS id", "ratings", f"xxhash64({settings.seed}L, source_id) AS draw")
+    home = f"id % {blocks}"
+    if blocks >= PLACED_BLOCKS:
+        pairs = materialise(pairs)
+        homes = home_blocks(pairs, blocks, min(PLACED_RATINGS, int(sqrt(most_ratings))))
+        parties, home = parties.join(homes, ["kind", "id"], "left"), f"coalesce(home, {home})"
+    pieces = f"int(least(ceil(ratings / {most_ratings}D), {blocks}))"
+    party = f"struct(id * {blocks}L + {home} AS id, ratings, {pieces} AS pieces)"
+    products = parties.where("kind = 'product'").selectExpr("id AS product_number", f"{party} AS product")
+    persons = parties.where("kind = 'person'").selectExpr("id AS person_number", f"{party} AS person", "draw")
+    pairs = pairs.selectExpr("person AS person_number", "product AS product_number", "rating")
+    return lookup(lookup(pairs, products, "product_number"), persons, "person_number").select(
+        F.col("person").withField("piece", F.expr("pmod(xxhash64(product_number), person.pieces)")).alias("person"),
+        F.col("product").withField("piece", F.expr("pmod(xxhash64(person_number), product.pieces)")).alias("product"),
+        "draw",
+        "rating",
     )
 
 
 def _solve(encoded: DataFrame, blocks: int, settings: FactorSettings) -> DataFrame:
     """The ``factors`` of each ``kind`` and ``dense_id``. Each half-iteration is one shuffle and one Arrow step."""
-    opposite = {"product": "person", "person": "product"}
     sides = {
         own: encoded.selectExpr(
             f"int(({own}.id + {own}.piece) % {blocks}) AS block",
             *(f"{own}.id", f"{own}.ratings", f"{own}.piece = 0 AS is_home"),
             *(f"{other}.id AS other", f"{other}.pieces AS other_pieces", "rating", "draw"),
-        )
-        for own, other in opposite.items()
+        ).repartitionById(blocks, "block")
+        for own, other in OPPOSITE.items()
     }
     size, penalty = settings.factors, settings.regularisation
 
     def start(ratings):
-        return least_squares.first_messages(ratings, size, blocks)
+        return least_squares.packed(least_squares.first_messages(ratings, size, blocks))
 
     def solve(messages, ratings):
-        return least_squares.solved(messages, ratings, size, penalty)
+        return least_squares.solved(least_squares.unpacked(messages), ratings, size, penalty)
 
     def send(solution, ratings):
-        return least_squares.passed_on(solution, ratings, size, blocks)
+        return least_squares.packed(least_squares.passed_on(solution, ratings, size, blocks))
 
     def advance(messages, ratings):
         return send(solve(messages, ratings), ratings)
 
     def publish(solution, ratings):
-        return least_squares.home_factors(solution, ratings, size)
+        return least_squares.home_factors(solution, ratings, size, blocks)
 
     def finish(messages, ratings):
         return publish(solve(messages, ratings), ratings)
 
-    def per_block(step, received: DataFrame, kind: str, schema=least_squares.MESSAGES) -> DataFrame:
-        meetings = received.groupBy("block").cogroup(sides[kind].drop("draw").groupBy("block"))
+    def per_block(step, received: DataFrame, kind: str, schema=least_squares.PACKED) -> DataFrame:
+        delivered = received.repartitionById(blocks, "block")
+        meetings = delivered.groupBy("block").cogroup(sides[kind].drop("draw").groupBy("block"))
         return meetings.applyInArrow(step, from_arrow_schema(schema))
 
-    sent = sides["person"].groupBy("block").applyInArrow(start, from_arrow_schema(least_squares.MESSAGES))
     steps = 2 * settings.iterations - 1
     # The products' last factors are among those stored, because both results descend from them.
     stored_at = range(0, max(steps - 1, 1), STORED_STEPS)
-    for steps_left, kind in zip(reversed(range(steps)), cycle(opposite)):
-        if steps_left in stored_at:
-            stored = materialise(per_block(solve, sent, kind))
-            sent = per_block(send, stored, kind)
-        else:
-            sent = per_block(advance, sent, kind)
+    # Each store starts a new query, which would otherwise shuffle all ratings into their blocks again.
+    with cached(*sides.values()):
+        sent = sides["person"].groupBy("block").applyInArrow(start, from_arrow_schema(least_squares.PACKED))
+        for steps_left, kind in zip(reversed(range(steps)), cycle(OPPOSITE)):
+            if steps_left in stored_at:
+                stored = materialise(per_block(solve, sent, kind, least_squares.MESSAGES))
+                sent = per_block(send, stored, kind)
+            else:
+                sent = per_block(advance, sent, kind)
     products = per_block(publish, stored, "product", least_squares.FACTORS)
     persons = per_block(finish, sent, "person", least_squares.FACTORS)
     return stack([products.withColumn("kind", F.lit("product")), persons.withColumn("kind", F.lit("person"))])
@@ -150,7 +178,7 @@ class FactorModel:
         the number of blocks or the cluster. The ratings of a wholesale buyer or a runaway bestseller are spread
         over many blocks all the same.
         """
-        ids, seen = materialise_measured(with_dense_ids(rated_ids(ratings)), ratings="sum(ratings) div 2")
+        ids, seen = materialise_measured(with_dense_ids(materialise(rated_ids(ratings))), ratings="sum(ratings) div 2")
         columns = ["kind", "source_id", "dense_id", "ratings"]
         if not seen["ratings"]:
             return cls(ids.selectExpr(*columns, "array(0F) AS factors"))

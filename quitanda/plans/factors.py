@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quitanda.concurrency import run_together
 from quitanda.functions.arithmetic import ratio
+from quitanda.functions.compact_ids import compacted, restored
 from quitanda.functions.sampling import is_sampled
 from quitanda.operators import documents, factorisation, holdout, recommenders, scores, walks
 from quitanda.operators.customers import PERSON
@@ -34,13 +35,15 @@ EXPORT_COLUMNS = f"{PERSON} STRING, rank INT, product_id STRING, score DOUBLE"
 
 
 def _interactions(shop: Shop) -> DataFrame:
-    lines = Sales.warehouse(shop.orders, shop.items).with_customers(shop.customers).per_line()
+    """The stored interactions, under compacted ids: ids are nearly all that their joins and totals shuffle."""
+    orders, items = compacted(shop.orders, "order_id", "customer_id"), compacted(shop.items, "order_id", "product_id")
+    lines = Sales.warehouse(orders, items).with_customers(compacted(shop.customers, "customer_id", PERSON)).per_line()
     counted = lines.selectExpr("*", "int(price_cents IS NOT NULL) AS priced_items")
     return materialise(factorisation.interactions(counted))
 
 
 def _ratings(shop: Shop, settings: FactorSettings) -> DataFrame:
-    return factorisation.modelled(_interactions(shop), settings.min_products)
+    return restored(factorisation.modelled(_interactions(shop), settings.min_products), PERSON, "product_id")
 
 
 def _stored_ratings(shop: Shop, settings: FactorSettings) -> DataFrame:

@@ -74,6 +74,15 @@ def materialised(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write(rows, releases)
 
 
+@contextmanager
+def cached(*tables: DataFrame) -> Iterator[None]:
+    """Cache tables for the length of a ``with`` block. Unlike a scratch table, a cache keeps its partitioning."""
+    with ExitStack() as releases:
+        for table in tables:
+            releases.callback(table.persist().unpersist)
+        yield
+
+
 def materialise_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """``materialise``, and take some aggregates of the rows on the way instead of in a second pass."""
     seen = Observation()

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from quitanda.functions import least_squares
+from quitanda.functions.compact_ids import compacted, restored
 from quitanda.operators import documents, factorisation
 from quitanda.operators.factorisation import FactorModel
 from quitanda.operators.ranking import with_dense_ids
@@ -200,6 +201,43 @@ def test_a_checkpoint_holds_one_vector_per_id_and_not_per_rating(spark, monkeypa
     assert one_row(stored[-1].selectExpr("sum(size(`values`)) AS numbers")) == {"numbers": 5 * 4}
 
 
+def test_factors_go_to_few_blocks_and_the_blocks_stay_even(spark):
+    pairs = spark.range(9_000).selectExpr("string(id div 3) AS customer_unique_id", "id div 9 * 3 + id % 3 AS product")
+    ratings = pairs.selectExpr("customer_unique_id", "string(product) AS product_id", "3D AS rating")
+    ids = with_dense_ids(factorisation.rated_ids(ratings))
+    encoded = factorisation._encoded(ratings, ids, 9, FactorSettings(block_ratings=1_000)).collect()
+    assert len(encoded) == 9_000
+    for own, other in [("person", "product"), ("product", "person")]:
+        assert len({(row[own].id, row[other].id % 9) for row in encoded}) == 3_000
+        assert max(Counter(row[own].id % 9 for row in encoded).values()) < 1_300
+
+
+def test_ratings_stay_in_their_blocks_between_checkpoints(spark, monkeypatch, capsys):
+    plans, materialise = [], factorisation.materialise
+
+    def explaining(table):
+        table.explain()
+        plans.append(capsys.readouterr().out)
+        return materialise(table)
+
+    monkeypatch.setattr(factorisation, "materialise", explaining)
+    pairs = spark.range(200).selectExpr("string(id div 5) AS customer_unique_id", "string(id % 5) AS product_id")
+    model = FactorModel.fit(pairs.selectExpr("*", "3D AS rating"), FactorSettings(factors=2, iterations=5))
+    checkpoints = [plan for plan in plans if "CoGroups" in plan]
+    assert len(checkpoints) == 2
+    assert all(plan.count("InMemoryTableScan") >= plan.count("CoGroups") for plan in checkpoints)
+    model.table.explain()
+    assert "InMemoryTableScan" not in capsys.readouterr().out
+
+
+def test_compacted_ids_stay_distinct_and_come_back_unchanged(spark):
+    ids = ["0f" * 16, "0F", "0f", "f", "00", "", " 0f", "0f\n", "\x0f", "\x0f\x01", "61", "a", "maçã", "０１", None]
+    short = compacted(spark.createDataFrame([(key, key) for key in ids], "text STRING, id STRING"), "id")
+    forms = dict(short.selectExpr("text", "hex(id)").collect())
+    assert len(set(forms.values())) == len(ids) and len(forms["0f" * 16]) == 2 * 17
+    assert dict(restored(short, "id").collect()) == {key: key for key in ids}
+
+
 def test_every_modelled_id_gets_a_dense_number(spark, awkward_dir):
     index = factors.dense_id_index(spark, awkward_dir).collect()
     for kind, ids in zip(("person", "product"), map(set, zip(*ratings_in(awkward_dir)))):

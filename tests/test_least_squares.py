@@ -22,6 +22,16 @@ def test_factors_travel_once_to_each_block_and_not_once_per_rating():
     assert sent.nbytes < 3 * 100 * 90
 
 
+def test_packed_messages_compress_better_and_lose_nothing():
+    sent = least_squares.first_messages(block_of(np.arange(30_000), np.arange(30_000) % 7), size=10, blocks=3)
+    packed = least_squares.packed(sent)
+    assert least_squares.unpacked(packed).equals(sent)
+    assert least_squares.unpacked(least_squares.packed(sent.slice(1))).equals(sent.slice(1))
+    assert least_squares.unpacked(packed.slice(0, 0)).equals(sent.slice(0, 0))
+    plain = sent["values"][0].values.to_numpy().tobytes()
+    assert len(pa.compress(packed["values"][0].as_py(), "lz4")) < 0.92 * len(pa.compress(plain, "lz4"))
+
+
 def test_solving_a_block_never_holds_all_its_equations():
     persons, products = np.arange(200_000) // 10, np.arange(200_000) % 1_000
     sent, ratings = least_squares.first_messages(block_of(products, persons), 10, 1), block_of(persons, products)
