@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quitanda.functions import block_search
 from quitanda.operators.ranking import highest, top_per_group
-from quitanda.operators.relational import lookup
+from quitanda.operators.relational import lookup, sift
 from quitanda.sources.scratch import materialise, materialise_measured
 
 # The search step travels with its tasks, so executors do not need this package installed.
@@ -59,7 +59,8 @@ def best_products(
         return _entries(found)
 
     unfinished = found.where("is_open")
-    searchers = persons.join(unfinished.select("person", "floor"), "person")
+    maybe_unfinished, _ = sift(persons, unfinished, "person")
+    searchers = maybe_unfinished.join(unfinished.select("person", "floor"), "person")
     others = products.join(first_block, "product_id", "left_anti").withColumn("cell", _cell(next_norm))
     further = _search_cells(searchers, owned, materialise(others), length, block_products)
     contenders = _entries(unfinished).union(_entries(further))
@@ -117,8 +118,9 @@ def _search_cells(
     cells = materialise(groups.join(blocks, "cell"))
     blocked = lookup(products, cells, "cell").selectExpr("*", "pmod(xxhash64(product_id), blocks) AS block")
 
+    owned_by_visitors, _ = sift(owned, visits, "person")
     barred = (
-        lookup(owned, blocked.select("product_id", "cell", "block"), "product_id")
+        lookup(owned_by_visitors, blocked.select("product_id", "cell", "block"), "product_id")
         .groupBy("person", "cell", "block")
         .agg(F.collect_set("product_id").alias("owned"))
     )

@@ -38,6 +38,23 @@ def test_search_equals_scoring_all_pairs(spark, monkeypatch, block_products, equ
         assert len(set(listed)) == len(listed) and not is_owned[person, listed].any()
 
 
+def test_purchases_of_persons_whose_list_is_final_are_not_joined_to_the_cells(spark, monkeypatch):
+    joined, lookup = [], factor_search.lookup
+
+    def recording(many, one, keys, how="inner"):
+        if keys == "product_id" and "cell" in one.columns:
+            joined.extend(many.collect())
+        return lookup(many, one, keys, how)
+
+    monkeypatch.setattr(factor_search, "lookup", recording)
+    tastes, traits = np.array([[0.0, 1]] + [[1, 0]] * 50), np.array([[9.0, 0], [8, 0], [0, 2], [0, 1]])
+    owned = spark.range(51).selectExpr("string(id) AS person", "'2' AS product_id")
+    persons, products = vectors(spark, tastes, "person"), vectors(spark, traits, "product_id")
+    found = factor_search.best_products(persons, products, owned, 1, 2).select("person", "product_id").collect()
+    assert sorted(found) == sorted((str(person), "0" if person else "3") for person in range(51))
+    assert joined == [("0", "2")]
+
+
 def test_most_products_are_skipped_even_if_all_norms_are_equal():
     draw = np.random.default_rng(1)
     tastes, traits = draw.exponential(size=(200, 4)), draw.exponential(size=(16_000, 4))
